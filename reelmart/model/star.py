@@ -29,7 +29,7 @@ def rebuild(model: TableStore, feeds: Feeds, build_id: str | None = None, facts:
     the same id resumes a stopped build after its dimensions, and leaves a finished build alone.
     """
     build_id = build_id or uuid.uuid4().hex
-    progress = model.snapshot().progress
+    progress = model.snapshot().properties
     if progress.get(_FINISHED_BUILD) == build_id:
         return
     if progress.get(_PENDING_BUILD) != build_id:
@@ -43,7 +43,7 @@ def store_pending_dimensions(model: TableStore, feeds: Feeds, build_id: str) ->
         side_by_side(
             model.spark, lambda name: change.replace(_pending(name), DIMENSIONS[name].build(feeds)), DIMENSIONS
         )
-        change.progress[_PENDING_BUILD] = build_id
+        change.properties[_PENDING_BUILD] = build_id
 
 
 def finish_pending_build(model: TableStore, feeds: Feeds, facts: Iterable[str] = FACTS) -> None:
@@ -60,12 +60,12 @@ def finish_pending_build(model: TableStore, feeds: Feeds, facts: Iterable[str] =
             lambda name: change.replace(name, resolve_keys(FACTS[name].events(feeds), dimensions)),
             {*facts} | {name for name in FACTS if name in change},
         )
-        change.progress[_FINISHED_BUILD] = change.progress.pop(_PENDING_BUILD)
+        change.properties[_FINISHED_BUILD] = change.properties.pop(_PENDING_BUILD)
 
 
 def build_id_of(snapshot: Snapshot) -> str | None:
     """The id of the rebuild that numbered the snapshot's keys."""
-    return snapshot.progress.get(_FINISHED_BUILD)
+    return snapshot.properties.get(_FINISHED_BUILD)
 
 
 def stored_model(snapshot: Snapshot) -> dict[str, DataFrame]:

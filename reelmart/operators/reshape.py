@@ -1,4 +1,4 @@
-"""Stacking and labelling DataFrames."""
+"""Stacking, labelling and repeating rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.session import shuffle_partitions
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
@@ -27,3 +29,14 @@ def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 def with_groups(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
     """Add a row of nulls for each value of ``column``, so that grouping by it gives those groups even without data."""
     return stack([df, df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))])
+
+
+def count_up(df: DataFrame, last: str, name: str, chunk: int = 4096) -> DataFrame:
+    """Repeat each row for ``name`` from 1 to its positive value of ``last``.
+
+    A long run is cut into chunks that are spread over the cluster before they are expanded.
+    """
+    chunks = df.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(chunk))))
+    spread = chunks.repartition(shuffle_partitions(df.sparkSession), *chunks.columns)
+    values = F.sequence("_first", F.least(last, F.col("_first") + chunk - 1))
+    return spread.withColumn(name, F.explode(values)).drop("_first")

@@ -61,7 +61,7 @@ def refresh_dashboard(model: Snapshot, reports: Layer) -> None:
     tables = stored_model(model)
     with reports.change() as change:
         side_by_side(reports.spark, lambda name: change.replace(name, CHARTS[name].rows(tables)), CHARTS)
-        change.progress[_MODEL_VERSION] = model.version
+        change.properties[_MODEL_VERSION] = model.version
     reports.publish_tables(CHARTS)
 
 

@@ -51,9 +51,9 @@ def ingest_extracts(input_dir: str, raw: Layer, run_id: str) -> Feeds:
         def ingest(feed: str) -> None:
             change.replace(feed, read_csv(raw.spark, f"{input_dir}/{FILE_NAMES[feed]}", feed))
 
-        if change.progress.get(_INGESTED_RUN) != run_id:
+        if change.properties.get(_INGESTED_RUN) != run_id:
             side_by_side(raw.spark, ingest, ALL_FEEDS)
-            change.progress[_INGESTED_RUN] = run_id
+            change.properties[_INGESTED_RUN] = run_id
     raw.publish_tables(ALL_FEEDS)
     return {feed: change.read(feed) for feed in ALL_FEEDS}
 

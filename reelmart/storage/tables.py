@@ -61,13 +61,13 @@ class Table:
 
 @dataclass
 class Snapshot:
-    """One version of a store. ``progress`` holds the markers by which jobs know what they have applied."""
+    """One version of a store. ``properties`` holds small values that go with the tables, such as progress markers."""
 
     spark: SparkSession
     root: Folder
     version: int
     tables: dict[str, Table]
-    progress: dict[str, Any]
+    properties: dict[str, Any]
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -122,7 +122,7 @@ class Change(Snapshot):
 
     def is_first_offer(self, job: str, batch_id: str) -> bool:
         """Record that ``job`` applies a batch in this version. False if an earlier version has applied it."""
-        applied = self.progress.setdefault(job, [])
+        applied = self.properties.setdefault(job, [])
         if batch_id in applied:
             return False
         applied.append(batch_id)
@@ -143,9 +143,9 @@ class TableStore:
     def snapshot(self) -> Snapshot:
         """The latest version. Later changes do not affect what is read from it."""
         version = self._latest_version()
-        saved = json.loads(self.root.read_text(_version_file(version))) if version else {"tables": {}, "progress": {}}
+        saved = json.loads(self.root.read_text(_version_file(version))) if version else {"tables": {}, "properties": {}}
         tables = {name: Table(**table) for name, table in saved["tables"].items()}
-        return Snapshot(self.spark, self.root, version, tables, saved["progress"])
+        return Snapshot(self.spark, self.root, version, tables, saved["properties"])
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table in the latest version."""
@@ -155,11 +155,11 @@ class TableStore:
     def change(self) -> Iterator[Change]:
         """Write the next version. It becomes visible when the block ends, unless it fails or changes nothing."""
         base = self.snapshot()
-        change = Change(self.spark, self.root, base.version + 1, *copy.deepcopy((base.tables, base.progress)))
+        change = Change(self.spark, self.root, base.version + 1, *copy.deepcopy((base.tables, base.properties)))
         yield change
-        if (change.tables, change.progress) != (base.tables, base.progress):
+        if (change.tables, change.properties) != (base.tables, base.properties):
             tables = {name: asdict(table) for name, table in change.tables.items()}
-            text = json.dumps({"tables": tables, "progress": change.progress}, indent=1, sort_keys=True)
+            text = json.dumps({"tables": tables, "properties": change.properties}, indent=1, sort_keys=True)
             self.root.create_text(_version_file(change.version), text)
 
     def replace(self, name: str, df: DataFrame, by_month: str | None = None) -> DataFrame:

@@ -98,11 +98,6 @@ class Warehouse:
         """Dashboard data and evaluation reports."""
         return self.layer("reports")
 
-    @property
-    def recommenders(self) -> Layer:
-        """Learned models and their predictions."""
-        return self.layer("recommenders")
-
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):

@@ -61,7 +61,7 @@ class Sink:
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             with self.store.change() as change:
-                last_applied = change.progress.get(name, -1)
+                last_applied = change.properties.get(name, -1)
                 if batch_id < last_applied:
                     raise RuntimeError(f"the checkpoint of {name} is older than its tables")
                 if batch_id == last_applied:
@@ -69,7 +69,7 @@ class Sink:
                     batch.write.format("noop").mode("append").save()
                 else:
                     apply(change, batch)
-                    change.progress[name] = batch_id
+                    change.properties[name] = batch_id
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(**trigger)
