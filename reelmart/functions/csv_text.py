@@ -44,6 +44,11 @@ def is_well_quoted(text: Column) -> Column:
     return text.rlike(_WELL_QUOTED)
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """True if a line ends on the other side of a double quote than it starts on."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
 def records(text: Column) -> Column:
     """The array of non-empty records of a well-quoted text. Line breaks inside quotes are data."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)

@@ -63,11 +63,6 @@ def finish_pending_build(model: TableStore, feeds: Feeds, facts: Iterable[str] =
         change.properties[_FINISHED_BUILD] = change.properties.pop(_PENDING_BUILD)
 
 
-def build_id_of(snapshot: Snapshot) -> str | None:
-    """The id of the rebuild that numbered the snapshot's keys."""
-    return snapshot.properties.get(_FINISHED_BUILD)
-
-
 def stored_model(snapshot: Snapshot) -> dict[str, DataFrame]:
     """The model tables of one version."""
     return {name: snapshot.read(name) for name in MODEL_TABLES if name in snapshot}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reelmart.plain_sql import expand
+from reelmart.plain_sql import expand, statement
 
 
 def _one_row(findings: str, label_start: str, *measures: str) -> str:
@@ -55,6 +55,10 @@ RECOMMENDATION_RULE = _rows("business_rule_issues", "^RECOMMENDATION", "issues")
 ORPHAN_USERS = expand("SELECT orphan_users FROM ${orphan_counts}")
 ORPHAN_MOVIES = expand("SELECT orphan_movies FROM ${orphan_counts}")
 ORPHAN_DATES = expand("SELECT orphan_dates FROM ${orphan_counts}")
+RATING_INVALID_VALUES = statement("impossible_ratings")
+BELIEF_DISTRIBUTION = statement("frequent_prediction_pairs")
+RECOMMENDATION_DISTRIBUTION = statement("served_prediction_histogram")
+RATING_MONTHLY = statement("monthly_ratings")
 RECOMMENDATION_MONTHLY = expand("""
     SELECT year, month, total_rows AS total_recommendations
     FROM ${monthly_volume} WHERE fact_name = 'fact_recommendation' ORDER BY ALL""")

@@ -7,11 +7,16 @@ does while it still accepts short records. So the fields are read as text and ty
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions import csv_text
+from reelmart.operators.ordered import running, sum_so_far
+from reelmart.session import byte_setting
 from reelmart.sources.feeds import ADDITIONAL, BELIEFS, COLUMNS, ELICITATION, HISTORY, MOVIES, RECOMMENDATIONS
+from reelmart.storage.files import Folder
 
 # The name under which each feed is sent. It may be one file or a folder of files, each with a header row.
 FILE_NAMES = {
@@ -29,21 +34,67 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 def read_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """A feed's typed rows. A faulty record fails the job that reads it, naming the file and the fault."""
     columns = COLUMNS[feed]
-    # Spark keeps the text of each record that does not have exactly the declared number of fields.
-    text = spark.read.schema(", ".join(f"{name} string" for name in [*columns, "irregular_record"])).csv(
-        path, multiLine=True, columnNameOfCorruptRecord="irregular_record", **_DIALECT
-    )
-    irregular = F.col("irregular_record")
-    fault = F.when(~csv_text.is_well_quoted(irregular), "broken quoting")
-    fault = fault.when(F.size(csv_text.fields(irregular)) > len(columns), "an extra field")
+    record = F.col("record")
+    fault = F.when(~csv_text.is_well_quoted(record), "broken quoting")
+    fault = fault.when(F.size(csv_text.fields(record)) > len(columns), "an extra field")
     for name, data_type in columns.items():
-        fault = fault.when(csv_text.is_unparsable(F.col(name), data_type, csv_text.EXPORTED_VALUES), f"a bad {name}")
-    failure = F.raise_error(F.concat(F.col("_metadata.file_path"), F.lit(" has a record with "), fault))
-    return text.where(F.when(fault.isNull(), True).otherwise(failure)).select(
-        *[csv_text.parsed(F.col(name), kind, csv_text.EXPORTED_VALUES).alias(name) for name, kind in columns.items()]
-    )
+        if data_type != "string":
+            is_bad = csv_text.is_unparsable(F.col(name), data_type, csv_text.EXPORTED_VALUES)
+            fault = fault.when(is_bad, f"a bad {name}")
+    failure = F.raise_error(F.concat("file", F.lit(" has a record with "), fault))
+    values = [csv_text.parsed(F.col(name), kind, csv_text.EXPORTED_VALUES).alias(name) for name, kind in columns.items()]
+    return _text_fields(spark, path, columns).where(F.when(fault.isNull(), True).otherwise(failure)).select(*values)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files that :func:`read_csv` reads back unchanged, but for empty text."""
     df.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_DIALECT).csv(path)
+
+
+def _text_fields(spark: SparkSession, path: str, names: Collection[str]) -> DataFrame:
+    """Each record's fields as text, its ``file``, and its own text in ``record`` unless it is known to be regular.
+
+    Allowing quoted line breaks makes Spark read each file in a single task. A file too large for that is first
+    searched for such breaks, in parallel, and then read line by line or put together from its lines.
+    """
+    is_large = Folder(spark, path).has_file_above(byte_setting(spark, "spark.sql.files.maxPartitionBytes"))
+    if is_large and not spark.read.text(path).where(csv_text.has_odd_quotes(F.col("value"))).isEmpty():
+        split = _joined_lines(spark, path).withColumn("fields", csv_text.fields(F.col("record")))
+        return split.select("file", "record", *[F.get("fields", at).alias(name) for at, name in enumerate(names)])
+    # Spark keeps the text of each record that does not have exactly the declared number of fields.
+    reader = spark.read.options(multiLine=not is_large, columnNameOfCorruptRecord="record", columnPruning=False)
+    fields = reader.csv(path, schema=", ".join(f"{name} string" for name in [*names, "record"]), **_DIALECT)
+    return fields.withColumn("file", F.col("_metadata.file_path"))
+
+
+def _joined_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The data records of files with quoted line breaks.
+
+    Lines with an odd number of quotes alternately open and close a record of several lines, so a running
+    count of them tells for every line which such record it is part of, if any.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        "value",
+        csv_text.has_odd_quotes(F.col("value")).alias("is_odd"),
+    )
+    has_text = ~csv_text.without_byte_order_mark(F.col("value")).isin("", "\r")
+    counted = running(
+        lines,
+        ["file"],
+        ["position"],
+        odd_lines=sum_so_far(F.col("is_odd").cast("int")),
+        text_lines=sum_so_far(has_text.cast("int")),
+    )
+    is_part = F.expr("is_odd OR odd_lines % 2 = 1")
+    in_order = F.array_sort(F.collect_list(F.struct("position", "value")))
+    joined = (
+        counted.where(is_part)
+        .groupBy("file", F.expr("(odd_lines + 1) div 2"))
+        .agg(F.array_join(in_order["value"], "\n").alias("value"), F.min("text_lines").alias("text_lines"))
+    )
+    # Parts are blanked rather than just filtered out, since Spark may move the validation below the filter.
+    whole = counted.withColumn("value", F.when(~is_part & has_text, F.col("value"))).where("value IS NOT NULL")
+    records = whole.select(joined.columns).union(joined)
+    return records.where("text_lines > 1").select("file", F.regexp_replace("value", r"\r\z", "").alias("record"))

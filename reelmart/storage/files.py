@@ -24,6 +24,10 @@ class Folder:
         """Whether an entry exists."""
         return self._fs.exists(self._entry(name))
 
+    def has_file_above(self, size: int) -> bool:
+        """Whether any file here has more than ``size`` bytes. The location may also be one file."""
+        return any(item.getLen() > size for item in self._fs.listStatus(self._to_path(self.uri)))
+
     def subfolders(self, name: str) -> list[str]:
         """The names of the folders inside an entry."""
         return sorted(item.getPath().getName() for item in self._fs.listStatus(self._entry(name)) if item.isDirectory())

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import copy
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.storage.files import Folder
 from reelmart.storage.scratch import scratch_folder
-from reelmart.storage.tables import Table, TableStore
+from reelmart.storage.tables import Change, Table, TableStore
 
 
 class Layer(TableStore):
@@ -20,6 +22,17 @@ class Layer(TableStore):
         super().__init__(spark, location)
         self.database = _identifier(database)
 
+    @contextmanager
+    def change(self) -> Iterator[Change]:
+        """Write the next version, and move the catalog names of its changed tables along with it."""
+        with super().change() as change:
+            before = copy.deepcopy(change.tables)
+            yield change
+        changed = [name for name, table in change.tables.items() if before.get(name, table) != table]
+        named = [name for name in changed if self.spark.catalog.tableExists(self.qualified(name))]
+        if named:
+            self.publish_tables(named)
+
     def qualified(self, name: str) -> str:
         """The name by which SQL clients reach a table or view of this layer."""
         return f"{self.database}.{_identifier(name)}"

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from reelmart.plain_sql import expand
 from reelmart.sources.feeds import ALL_FEEDS
 
 
+@cache
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that holds the tables of a data folder."""
     connection = duckdb.connect()
@@ -19,12 +22,16 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement, which may include the library's plain SQL by name."""
+    return duckdb_over(data_dir).execute(expand(sql)).fetchall()
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """The DataFrame has the columns and, in any order, the rows of the statement."""
-    with duckdb_over(data_dir) as connection:
-        result = connection.execute(sql)
-        assert df.columns == [column[0] for column in result.description]
-        assert_rows(df, result.fetchall())
+    result = duckdb_over(data_dir).execute(sql)
+    assert df.columns == [column[0] for column in result.description]
+    assert_rows(df, result.fetchall())
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:

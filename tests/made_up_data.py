@@ -45,12 +45,12 @@ _CATALOG = [
     ("10", "Alpha (1995)", "Action|Action"),
     ("2", 'Beta, The "Sequel" (2001)', "Comedy"),
     ("2", 'Beta, The "Sequel" (2001)', "Comedy"),
-    ("2", None, " Drama\t|comedy"),
+    ("2", None, "\u00a0Drama\t|comedy"),
     ("3", "Gamma\nPart II", "Drama||War"),
     ("4", "Delta\r\nReturns\\", None),
     ("5", " alpha (1995) ", ""),
     ("6", None, "|"),
-    ("7", "#Hash", "Science Fiction |  |Drama"),
+    ("7", "#Hash", "Science Fiction | \u2003|Drama"),
     ("8", "Ａ", "(unlisted)"),
     ("9", "😀", "Drama"),
     *[(str(number), f"Film {number}", "Drama|War" if number % 2 else "Music") for number in range(11, 17)],
@@ -64,14 +64,14 @@ _CATALOG = [
 # Deliberately malformed CSV, made up for the tests.
 _FAULTY_TEXTS = [
     "",
-    "﻿only,a,header",
+    "\ufeffonly,a,header",
     'h\n1,"never closed',
     'h\n1,stray"quote"\n',
     'h\n"1"2,3\n',
     "h\n1,2,3,4,5,6,7,8,9,10,11,\n",
     "h\n1,2,three\n",
     "\n\r\nh\r\n\r\n1\r\n\r\n",
-    '﻿"h\nh",2\n""\n \n,',
+    '\ufeff"h\nh",2\n""\n \n,',
 ]
 
 
@@ -81,11 +81,16 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFra
     return spark.createDataFrame(_arrow_table(columns, rows), ", ".join(map(" ".join, columns.items())))
 
 
+def write_table(path: Path, table: str, rows: Sequence[Sequence]) -> None:
+    """Write one Parquet file with the schema of a feed or of the landed files."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(_SCHEMAS[table], rows), path, row_group_size=300)
+
+
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
     """Write a data folder. Tables that are not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, columns in _SCHEMAS.items():
-        pq.write_table(_arrow_table(columns, tables.get(name, [])), folder / f"{name}.parquet", row_group_size=300)
+    for name in _SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
