@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions import csv_text
 from reelmart.operators.ordered import running, sum_so_far
+from reelmart.operators.reshape import stack
 from reelmart.session import byte_setting
 from reelmart.sources.feeds import ADDITIONAL, BELIEFS, COLUMNS, ELICITATION, HISTORY, MOVIES, RECOMMENDATIONS
 from reelmart.storage.files import Folder
@@ -96,5 +97,5 @@ def _joined_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     # Parts are blanked rather than just filtered out, since Spark may move the validation below the filter.
     whole = counted.withColumn("value", F.when(~is_part & has_text, F.col("value"))).where("value IS NOT NULL")
-    records = whole.select(joined.columns).union(joined)
+    records = stack([whole, joined])
     return records.where("text_lines > 1").select("file", F.regexp_replace("value", r"\r\z", "").alias("record"))
