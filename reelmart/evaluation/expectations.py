@@ -63,27 +63,25 @@ def error_by_segment(beliefs: DataFrame) -> DataFrame:
 
 def error_by_popularity(beliefs: DataFrame, ratings: DataFrame) -> DataFrame:
     """The metrics by the order of magnitude of the number of ratings that the movie had strictly before the belief."""
-    moments = (
-        with_values(scorable_beliefs(beliefs), "movieid", "tstamp")
-        .groupBy("movieid", "tstamp")
-        .agg(*error_sums(PREDICTED, EXPECTED))
-    )
-    asked = moments.groupBy("movieid").agg(F.min("tstamp").alias("first_asked"), F.max("tstamp").alias("last_asked"))
+    scored = with_values(scorable_beliefs(beliefs), "movieid", "tstamp").select("movieid", "tstamp", PREDICTED, EXPECTED)
+    rated = on_scale_ratings(ratings).select("movieid", "tstamp")
+    asked = scored.groupBy("movieid").agg(F.min("tstamp").alias("first_asked"), F.max("tstamp").alias("last_asked"))
     # Only ratings between a movie's first and last belief need their own time. Earlier ones become one row
     # with a null time, which sorts first, and later ones do not matter.
     arrivals = (
-        lookup(on_scale_ratings(ratings).select("movieid", "tstamp"), asked, ["movieid"])
+        lookup(rated, asked, ["movieid"])
         .where("tstamp < last_asked")
         .groupBy("movieid", F.expr("if(tstamp < first_asked, NULL, tstamp)").alias("tstamp"))
         .agg(F.count("*").alias("arrived"))
     )
     beliefs_first = ["tstamp", F.isnotnull("arrived")]
-    timeline = running(stack([moments, arrivals]), ["movieid"], beliefs_first, evidence=sum_so_far(F.col("arrived")))
+    evidence = {"evidence": sum_so_far(F.col("arrived"))}
+    timeline = running(stack([scored, arrivals]), ["movieid"], beliefs_first, evidence, stack([scored, rated]))
     observations, *metrics = error_metrics()
     return (
         timeline.where("arrived IS NULL")
         .groupBy(magnitude_band("evidence").alias("band"))
-        .agg(F.count_distinct("movieid").alias("movies"), *added_error_sums())
+        .agg(F.count_distinct("movieid").alias("movies"), *error_sums(PREDICTED, EXPECTED))
         .select("band", observations, "movies", *metrics)
     )
 

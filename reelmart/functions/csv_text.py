@@ -1,34 +1,49 @@
-"""Expressions that take apart RFC 4180 text held in a column.
+"""Expressions that validate and take apart RFC 4180 text held in a column.
 
 ``from_csv`` reads a single record, forgives stray quotes and cannot tell a short record from a long one, so
-it cannot validate a delivery. All repetitions below are possessive: the patterns never backtrack and need no
-stack, however long the text is.
+it cannot validate a delivery. All repetitions below are possessive: the patterns never backtrack beyond one
+field and need no stack, however long the text is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_WELL_QUOTED = rf'\A(?:[^"]++|(?<![^,\n]){_QUOTED}(?=,|\r?\n|\z))*+\z'
+_BARE = r'(?:[^",\r\n]++|\r(?!\n))*+'
+_FIELD_END = r"(?=,|\r?\n|\z)"
+_WELL_QUOTED = rf'\A(?:[^"]++|(?<![^,\n]){_QUOTED}{_FIELD_END})*+\z'
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 
+
+def _digits_up_to(limit: int) -> str:
+    """The pattern of the numbers from 0 to ``limit``: shorter ones, those lower in some digit, and itself."""
+    text = str(limit)
+    last = len(text) - 1
+    lower = [rf"{text[:at]}[0-{int(digit) - 1}]\d{{{last - at}}}" for at, digit in enumerate(text) if digit != "0"]
+    leading_zeros = r"(?:0(?=\d))*+"
+    return leading_zeros + "(?:" + "|".join([rf"\d{{1,{last}}}", *lower, text]) + ")"
+
+
 _DECIMAL = r"[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)"
+_MONTH_AND_DAY = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+_REAL_DATE = rf"(?!0000)(?:\d{{4}}-(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})-02-29)"
 
-# How deliveries must write a value of each type.
-PLAIN_VALUES = {
-    "bigint": r"[+-]?+\d++",
+# Exactly the values that a delivery may hold, per type.
+_PLAIN_VALUES = {
+    "bigint": rf"\+?+{_digits_up_to(2**63 - 1)}|-{_digits_up_to(2**63)}",
     "double": _DECIMAL,
-    "timestamp_ntz": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?",
+    "timestamp_ntz": rf"{_REAL_DATE} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{1,6}})?",
 }
 
-# What database exports write besides: exponents, NaN and infinity, and ISO 8601 times in UTC.
-EXPORTED_VALUES = {
-    "bigint": PLAIN_VALUES["bigint"],
+# The spellings of database exports, which also write exponents, NaN and infinity, and ISO 8601 times in UTC.
+_EXPORTED_VALUES = {
+    "bigint": r"[+-]?+\d++",
     "double": rf"{_DECIMAL}(?:[eE][+-]?+\d++)?+|(?i:nan|[+-]?inf(?:inity)?)",
     "timestamp_ntz": r"\d{4}-\d\d?-\d\d?(?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d{1,6})?(?:Z| UTC)?)?)?",
 }
@@ -44,6 +59,18 @@ def is_well_quoted(text: Column) -> Column:
     return text.rlike(_WELL_QUOTED)
 
 
+def fits_schema(text: Column, types: Sequence[str]) -> Column:
+    """Whether a whole file is well quoted and its records, after any header, hold plain values of these types.
+
+    Any field may be empty, and trailing ones may be missing.
+    """
+    anything = _field_pattern("string")
+    record = _field_pattern(types[-1])
+    for data_type in reversed(types[:-1]):
+        record = f"{_field_pattern(data_type)}(?:,{record})?+"
+    return text.rlike(rf"\A(?:\r?\n)*+{anything}(?:,{anything})*+(?:\r?\n{record})*+\z")
+
+
 def has_odd_quotes(line: Column) -> Column:
     """True if a line ends on the other side of a double quote than it starts on."""
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
@@ -55,23 +82,36 @@ def records(text: Column) -> Column:
 
 
 def fields(record: Column) -> Column:
-    """The array of fields of one record, with their quoting removed."""
-    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
+    """The array of fields of one record, as written."""
+    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
 
 
-def parsed(field: Column, data_type: str, spellings: Mapping[str, str]) -> Column:
-    """A field as ``data_type``. It is null if the field is empty or is not spelled as ``spellings`` demand."""
-    if data_type == "string":
-        return F.when(field != "", field)
-    return F.when(field.rlike(rf"\A(?:{spellings[data_type]})\z"), field.try_cast(data_type))
+def fields_once(record: Column) -> Column:
+    """:func:`fields` as a generator. Spark cannot push a later filter below it, which would repeat the split."""
+    return F.explode_outer(F.array(fields(record)))
+
+
+def unquoted(field: str) -> Column:
+    """The text of a field as written, given as a SQL expression, with its quoting removed."""
+    inner = f"substr({field}, 2, length({field}) - 2)"
+    return F.expr(f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})""")
 
 
-def is_unparsable(field: Column, data_type: str, spellings: Mapping[str, str]) -> Column:
-    """True if a field has text that is no value of ``data_type``."""
-    return (field != "") & parsed(field, data_type, spellings).isNull()
+def typed(field: Column, data_type: str) -> Column:
+    """The value of a field that has been validated. An empty field is null."""
+    return F.when(field != "", field.try_cast(data_type))
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def is_unparsable(field: Column, data_type: str) -> Column:
+    """True if an exported field has text that is no value of ``data_type``. A cast alone would accept ``4d``."""
+    is_well_spelled = field.rlike(rf"\A(?:{_EXPORTED_VALUES[data_type]})\z")
+    return (field != "") & ~(is_well_spelled & field.try_cast(data_type).isNotNull())
+
+
+def _field_pattern(data_type: str) -> str:
+    """One whole field of a type, which may be quoted or empty."""
+    if data_type == "string":
+        return f"(?>{_QUOTED}|{_BARE})"
+    value = _PLAIN_VALUES[data_type]
+    return f'(?>(?:{value}|"(?:{value})?"|){_FIELD_END})'

@@ -11,7 +11,7 @@ from reelmart.sources.deliveries import delivered_records
 from reelmart.sources.feeds import COLUMNS, HISTORY, RATING_FEEDS, RATING_SOURCES
 from reelmart.sources.usable import GRAIN, on_scale_ratings, valid_ratings, with_values
 from reelmart.storage.scratch import staged
-from reelmart.storage.tables import TableStore, months_in
+from reelmart.storage.tables import Snapshot, TableStore, months_in
 
 UNIQUE_RATINGS = "unique_ratings"
 MONTHLY_RATINGS = "monthly_ratings"
@@ -22,7 +22,8 @@ _APPENDED_FILES = "appended_files"
 def store_unique_ratings(store: TableStore, ratings: DataFrame) -> None:
     """Start the table that has one valid rating, the highest, per user, movie and time."""
     highest = valid_ratings(ratings).groupBy(*GRAIN).agg(F.max("rating").alias("rating"))
-    store.replace(UNIQUE_RATINGS, highest, by_month="tstamp")
+    with store.change() as change:
+        change.create(UNIQUE_RATINGS, highest, by_month="tstamp")
 
 
 def merge_rating_files(store: TableStore, files: DataFrame) -> DataFrame:
@@ -46,8 +47,8 @@ def merge_rating_files(store: TableStore, files: DataFrame) -> DataFrame:
 def store_monthly_ratings(store: TableStore, ratings: DataFrame) -> None:
     """Start the table that has every rating row, in the folder of its month."""
     with store.change() as change:
-        change.replace(MONTHLY_RATINGS, ratings, by_month="tstamp")
-        change.tables.pop(_APPENDED_FILES, None)
+        change.create(MONTHLY_RATINGS, ratings, by_month="tstamp")
+        change.drop(_APPENDED_FILES)
 
 
 def backfill_rating_files(store: TableStore, files: DataFrame) -> DataFrame:
@@ -61,15 +62,23 @@ def backfill_rating_files(store: TableStore, files: DataFrame) -> DataFrame:
     before = store.snapshot()
     if _APPENDED_FILES in before:
         unseen = unseen.join(before.read(_APPENDED_FILES), identity, "left_anti")
-    with store.change() as change:
-        new_files = files.join(change.append(_APPENDED_FILES, unseen), "file_id", "left_semi")
-        records = delivered_records(new_files, *RATING_FEEDS).replace(RATING_SOURCES, subset="feed")
-        added = change.append(MONTHLY_RATINGS, records.select(*COLUMNS[HISTORY], F.col("feed").alias("rating_source")))
+    unseen = staged(unseen)
+    records = delivered_records(files.join(unseen, "file_id", "left_semi"), *RATING_FEEDS)
+    rows = records.replace(RATING_SOURCES, subset="feed").select(*COLUMNS[HISTORY], F.col("feed").alias("rating_source"))
+    if not unseen.isEmpty():
+        with store.change() as change:
+            change.append(_APPENDED_FILES, unseen)
+            change.append(MONTHLY_RATINGS, rows)
+    return _changed_months(before, store.snapshot())
+
+
+def _changed_months(before: Snapshot, after: Snapshot) -> DataFrame:
+    added = after.appended_since(before, MONTHLY_RATINGS)
     months = months_in(added, "tstamp")
     states = {
         "rows_before": before.read(MONTHLY_RATINGS, months),
         "rows_added": added,
-        "rows_after": store.snapshot().read(MONTHLY_RATINGS, months),
+        "rows_after": after.read(MONTHLY_RATINGS, months),
     }
     counts = [F.count_if(F.col("state") == state).alias(state) for state in states]
     return stack_labelled(states, "state").groupBy(*year_and_month("tstamp")).agg(*counts)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import day_of, strict_date
 from reelmart.model.dimensions import DIMENSIONS
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, lookup_each
 from reelmart.sources.feeds import BELIEFS, RATING_FEEDS, RECOMMENDATIONS, Feeds, all_ratings
+from reelmart.storage.scratch import measured
 
 FACT_RATING = "fact_user_rating"
 FACT_BELIEF = "fact_belief"
@@ -32,7 +33,7 @@ def rating_events(feeds: Feeds) -> DataFrame:
 
 
 def belief_events(feeds: Feeds) -> DataFrame:
-    """The survey answers. A watch date that is not a plain, real date becomes null."""
+    """The answers of the belief study. A watch date that is not a plain, real date becomes null."""
     return feeds[BELIEFS].select(
         *_natural_keys(),
         F.col("isseen").alias("is_seen"),
@@ -73,13 +74,13 @@ FACTS = {
 
 def resolve_keys(events: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Swap each natural key for the surrogate key of its dimension, for the dimensions that are given."""
-    keys = []
-    for name, dimension in DIMENSIONS.items():
-        if name in dimensions:
-            members = dimensions[name].select(dimension.natural_key, dimension.key)
-            events = lookup(events, members, [dimension.natural_key], "left").drop(dimension.natural_key)
-            keys.append(dimension.key)
-    return events.select(*keys, *[column for column in events.columns if column not in keys])
+    given = {name: dimension for name, dimension in DIMENSIONS.items() if name in dimensions}
+    members = {
+        dimension.natural_key: dimensions[name].select(dimension.natural_key, dimension.key)
+        for name, dimension in given.items()
+    }
+    others = [column for column in events.columns if column not in members]
+    return lookup_each(events, members, "left").select(*[dimension.key for dimension in given.values()], *others)
 
 
 def repeat_per_listing(events: DataFrame, movies: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def repeat_per_listing(events: DataFrame, movies: DataFrame) -> DataFrame:
     """
     repeated = movies.where("movieid IS NOT NULL").groupBy("movieid").count().where("count > 1")
     listings = repeated.select("movieid", F.explode(F.sequence(F.lit(1), "count"))).select("movieid")
-    return lookup(events, listings, ["movieid"], "left")
+    return lookup(events, measured(listings), ["movieid"], "left")
 
 
 def _natural_keys() -> list[Column | str]:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reelmart.model.dimensions import DIM_DATE, DIM_MOVIE, DIM_USER, DIMENSIONS
 from reelmart.model.facts import FACT_BELIEF, FACT_RATING, FACT_RECOMMENDATION, FACTS
 from reelmart.model.star import MODEL_TABLES, rebuild, stored_model
-from reelmart.operators.checks import distinct_values, measure, row_count
-from reelmart.sources.feeds import ALL_FEEDS, MOVIES, TIMED_FEEDS, USER_FEEDS, feed_path, read_feeds, schema_of
+from reelmart.operators.reshape import stack_labelled
+from reelmart.sources.feeds import MOVIES, TIMED_FEEDS, USER_FEEDS, feed_path, read_feeds, schema_of
 from reelmart.storage.warehouse import Warehouse
 
 _KEY_COUNTS = {"user_sk": "user_keys", "movie_sk": "movie_keys", "date_sk": "date_keys"}
@@ -18,16 +18,12 @@ _KEY_COUNTS = {"user_sk": "user_keys", "movie_sk": "movie_keys", "date_sk": "dat
 def star_schema_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild and publish all six model tables, and count the rows and distinct keys of each as stored."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    warehouse.raw.publish_files({feed: (schema_of(feed), feed_path(data_dir, feed)) for feed in ALL_FEEDS})
-    rebuild(warehouse.model, {feed: warehouse.raw.published(feed) for feed in ALL_FEEDS})
+    feeds = read_feeds(spark, data_dir)
+    warehouse.raw.publish_files({feed: (schema_of(feed), feed_path(data_dir, feed)) for feed in feeds})
+    rebuild(warehouse.model, feeds)
     warehouse.model.publish_tables(MODEL_TABLES)
-    figures = {}
-    for name, table in stored_model(warehouse.model.snapshot()).items():
-        figures[name, "row_count"] = row_count(table)
-        for key in _KEY_COUNTS.keys() & table.columns:
-            figures[name, _KEY_COUNTS[key]] = distinct_values(table, key)
-    counted = measure(figures, ["table_name", "figure"])
-    return counted.groupBy("table_name").pivot("figure", ["row_count", *_KEY_COUNTS.values()]).agg(F.max("value"))
+    sizes = {name: _size_of(table) for name, table in stored_model(warehouse.model.snapshot()).items()}
+    return stack_labelled(sizes, "table_name").select("table_name", "row_count", *_KEY_COUNTS.values())
 
 
 def dim_movie(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -51,7 +47,7 @@ def fact_user_rating(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 
 def fact_belief(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the dimensions and the fact of survey answers."""
+    """Store the dimensions and the fact of the belief study's answers."""
     return _stored_fact(spark, data_dir, warehouse, FACT_BELIEF)
 
 
@@ -60,6 +56,11 @@ def fact_recommendation(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return _stored_fact(spark, data_dir, warehouse, FACT_RECOMMENDATION)
 
 
+def _size_of(table: DataFrame) -> DataFrame:
+    keys = [F.count_distinct(key).alias(name) for key, name in _KEY_COUNTS.items() if key in table.columns]
+    return table.agg(F.count("*").alias("row_count"), *keys)
+
+
 def _stored_dimension(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None, name: str, feeds: tuple[str, ...]
 ) -> DataFrame:

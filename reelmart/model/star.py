@@ -99,7 +99,7 @@ def used_keys(feeds: Feeds, name: str, dimension: DataFrame) -> dict[str, DataFr
     """Per fact, the keys of one dimension that it would hold. Each id is looked up once, not once per row."""
     natural_key = DIMENSIONS[name].natural_key
     return {
-        table: resolve_keys(fact.events(feeds).select(natural_key).distinct(), {name: dimension})
+        table: fact.events(feeds).select(natural_key).distinct().join(dimension, natural_key)
         for table, fact in FACTS.items()
     }
 

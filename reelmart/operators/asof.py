@@ -7,37 +7,53 @@ both sides are sorted into one sequence, and the nearest event is carried along
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import lookup
 from reelmart.operators.ordered import max_so_far, min_so_far, running
 from reelmart.operators.reshape import stack
 
+# Per direction: the order of the sequence, the total that keeps the nearest event, and the sign that lets
+# the highest value win a tie under that total.
+_DIRECTIONS = {"backward": (F.asc_nulls_first, max_so_far, 1), "forward": (F.desc_nulls_first, min_so_far, -1)}
 
-def with_previous_event(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Add ``event_time`` and the number ``value`` of the latest event strictly before each row, or nulls.
 
-    Both sides have the columns ``keys`` and ``time``. Of events at the same time, the highest value wins.
-    An event with a null key, time or value matches nothing.
-    """
-    return _with_nearest(rows, events, keys, time, value, look_back=True)
-
-
-def with_next_event(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Like :func:`with_previous_event`, for the earliest event strictly after each row."""
-    return _with_nearest(rows, events, keys, time, value, look_back=False)
-
-
-def _with_nearest(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, value: str, look_back: bool
+def asof_join(
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    direction: Literal["backward", "forward"],
+    how: Literal["left", "inner"] = "left",
 ) -> DataFrame:
-    # Looking ahead takes the minimum, so the value is negated to let the highest one win a tie there too.
-    sign, in_order, nearest = (1, F.asc_nulls_first, max_so_far) if look_back else (-1, F.desc_nulls_first, min_so_far)
+    """Add ``event_time`` and the number ``value`` of the nearest event strictly before, or after, each row.
+
+    Both sides have the columns ``keys`` and ``time``, and both are read more than once. Of events at the same
+    time, the highest value wins. An event with a null key, time or value matches nothing. A row without a
+    match gets nulls in a left join and drops out of an inner one.
+    """
+    in_order, nearest, sign = _DIRECTIONS[direction]
     event = F.struct(F.col(time).alias("time"), (sign * F.col(value)).alias("value")).alias("_event")
-    sequence = stack([rows, events.dropna(subset=[*keys, time, value]).select(*keys, time, event)])
+    events = events.dropna(subset=[*keys, time, value]).select(*keys, time, event)
+    all_keys = stack([rows, events]).select(*keys)
+    # Most keys occur on one side only. What cannot match and need not be kept is left out of the sort.
+    if how == "inner":
+        rows = _with_keys_of(rows, events, keys)
+    else:
+        events = _with_keys_of(events, rows, keys)
+
     # At equal times rows come before events, which makes the match strict.
-    carried = running(sequence, keys, [in_order(time), F.isnotnull("_event")], _nearest=nearest(F.col("_event")))
-    return carried.where(F.isnull("_event")).select(
+    order = [in_order(time), F.isnotnull("_event")]
+    sequence = running(stack([rows, events]), keys, order, {"_nearest": nearest(F.col("_event"))}, all_keys)
+    joined = sequence.where(F.isnull("_event")).select(
         *rows.columns, F.col("_nearest.time").alias("event_time"), (sign * F.col("_nearest.value")).alias(value)
     )
+    return joined.where(F.isnotnull("event_time")) if how == "inner" else joined
+
+
+def _with_keys_of(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup(df, other.select(*keys).distinct(), keys, "left_semi").select(*df.columns)

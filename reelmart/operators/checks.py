@@ -47,7 +47,8 @@ def domain_violations(df: DataFrame, column: str, allowed: Sequence) -> Figure:
 
 def distinct_values(df: DataFrame, column: str) -> Figure:
     """The exact number of distinct non-null values."""
-    return Figure(df, F.count(column), per=(column,))
+    # Using the count keeps this shuffle identical to that of the other checks of the column, so Spark runs it once.
+    return Figure(df, F.count_if(F.isnotnull(column) & (F.col("count") > 0)), per=(column,))
 
 
 def duplicate_keys(df: DataFrame, *keys: str) -> Figure:
@@ -62,14 +63,14 @@ def orphan_rows(fact: DataFrame, dimension: DataFrame, key: str) -> Figure:
     dimension every row counts. Spark would broadcast the dimension for ``NOT IN``, whatever its size; this
     groups both sides by key instead.
     """
-    sides = stack([fact.select(key, F.lit(1).alias("in_fact")), dimension.select(key, F.lit(1).alias("listed"))])
-    per_key = sides.groupBy(key).agg(F.count("in_fact").alias("fact_rows"), F.count("listed").alias("listings"))
+    used = fact.groupBy(key).agg(F.count("*").alias("fact_rows"))
+    listed = dimension.groupBy(key).agg(F.count("*").alias("listings"))
     orphans = f"""
         CASE WHEN count_if(listings > 0) = 0 THEN sum(fact_rows)
              WHEN count_if(listings > 0 AND {key} IS NULL) = 0
-             THEN sum(fact_rows) FILTER (WHERE listings = 0 AND {key} IS NOT NULL)
+             THEN sum(fact_rows) FILTER (WHERE listings IS NULL AND {key} IS NOT NULL)
         END"""
-    return Figure(per_key, F.expr(f"coalesce({orphans}, 0)"))
+    return Figure(used.join(listed, key, "full"), F.expr(f"coalesce({orphans}, 0)"))
 
 
 def measure(figures: Mapping[tuple[str | None, ...], Figure], labels: Sequence[str]) -> DataFrame:

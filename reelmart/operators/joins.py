@@ -7,72 +7,101 @@ salted: their events are spread over many tasks, and only their table rows are c
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.session import byte_setting, shuffle_partitions
+from reelmart.operators.skew import hot_key_condition
+from reelmart.session import broadcast_limit, is_small, shuffle_partitions, side_by_side
 
-# At most this many keys are salted, each at most this many ways. Adaptive execution splits lesser skew.
-MAX_SALTS = 1000
+Join = Callable[[DataFrame], DataFrame]
 
 _SALT = "_salt"
 
+# What a row of a few numbers takes in a broadcast table, besides its key.
+_ROW_BYTES = 48
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the planner's size estimate for ``df`` is within the session's broadcast threshold."""
-    estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= byte_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
+def lookup(
+    events: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sample_from: DataFrame | None = None
+) -> DataFrame:
+    """``events.join(table, keys, how)`` without a hot task. ``how`` is inner, left, left_semi or left_anti.
 
-def lookup(events: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """``events.join(table, keys, how)`` without a hot task. ``how`` is inner, left, left_semi or left_anti."""
+    If ``events`` is costly to compute, pass the rows that it derives from as ``sample_from``: hot keys are then
+    looked for there.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    if fits_broadcast(table) or fits_broadcast(events):
+    if is_small(table):
         return events.join(table, list(keys), how)
-    salting = _Salting(events, keys)
+    salting = _Salting(sample_from or events, keys)
     return salting.join(salting.spread(events), table, how)
 
 
+def lookup_each(
+    events: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner", sample_from: DataFrame | None = None
+) -> DataFrame:
+    """:func:`lookup` of several key columns, each in its own table, without running any join twice."""
+    joined = events
+    for key, table in tables.items():
+        joined = lookup(joined, table, [key], how, sample_from or events)
+    return joined
+
+
 @contextmanager
-def repeated_lookup(events: DataFrame, key: str, table_bytes: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Prepare ``events`` for inner joins with one table after another, as an iterative fit needs.
+def alternating_lookups(events: DataFrame, first: str, second: str) -> Iterator[tuple[Join, Join]]:
+    """Two inner joins for an iterative fit: with a table per ``first`` key, and with one per ``second`` key.
 
-    ``table_bytes`` bounds the size of those tables. Small ones are broadcast. For larger ones the events are
-    salted, partitioned and sorted once, so that each round shuffles only the table. The cached events keep
-    their lineage and are recomputed if an executor is lost.
+    Each table has one row of a few numbers per key, and each result is then aggregated by the other key. The
+    events are cached in the order of both keys, so they are not shuffled for any join. A large table is shuffled
+    to the copy in its own order. A small one is broadcast to the other copy, which the aggregation then finds
+    in order too. The copies keep their lineage and are recomputed if an executor is lost.
     """
     spark = events.sparkSession
-    if table_bytes <= byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold"):
-        yield lambda table: events.join(F.broadcast(table), key)
-        return
-    salting = _Salting(events, [key])
-    placed = salting.spread(events).repartition(shuffle_partitions(spark), key, _SALT)
-    placed = placed.sortWithinPartitions(key, _SALT).persist()
+    saltings = side_by_side(spark, lambda key: _Salting(events, [key]), [first, second])
+    copies = {key: salting.clustered(events).persist() for key, salting in saltings.items()}
+
+    def fits_broadcast(key: str) -> bool:
+        table_bytes = copies[key].select(key).distinct().agg(F.sum(F.octet_length(key) + _ROW_BYTES)).first()[0]
+        return (table_bytes or 0) <= broadcast_limit(spark)
+
+    def join(key: str, other: str, table: DataFrame) -> DataFrame:
+        if is_broadcast[key]:
+            return copies[other].drop(_SALT).join(F.broadcast(table), key)
+        return saltings[key].join(copies[key], table, "inner")
+
     try:
-        yield lambda table: salting.join(placed, table, "inner")
+        is_broadcast = side_by_side(spark, fits_broadcast, copies)
+        yield partial(join, first, second), partial(join, second, first)
     finally:
-        placed.unpersist()
+        for copy in copies.values():
+            copy.unpersist()
 
 
 class _Salting:
-    """The keys that hold more than one task's share of the events, found in one pass without a shuffle."""
+    """Adds a salt to the join keys if some of them are hot in the given rows, and does nothing otherwise."""
 
-    def __init__(self, events: DataFrame, keys: Sequence[str]):
-        self._keys = list(keys)
-        self._salts = min(shuffle_partitions(events.sparkSession), MAX_SALTS)
-        key_hash = F.xxhash64(*[F.col(key).try_cast(events.schema[key].dataType) for key in keys])
-        hot = events.select(key_hash.alias("key_hash")).freqItems(["key_hash"], 1 / self._salts).first()[0]
-        self._is_hot = key_hash.isin(hot)
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._tasks = shuffle_partitions(rows.sparkSession)
+        self._is_hot = hot_key_condition(rows, keys)
+        self._keys = list(keys) if self._is_hot is None else [*keys, _SALT]
 
     def spread(self, events: DataFrame) -> DataFrame:
         """Salting by input partition also separates exact copies, and a retried task repeats its choice."""
-        return events.withColumn(_SALT, F.when(self._is_hot, F.spark_partition_id() % self._salts).otherwise(0))
+        if self._is_hot is None:
+            return events
+        return events.withColumn(_SALT, F.when(self._is_hot, F.spark_partition_id() % self._tasks).otherwise(0))
+
+    def clustered(self, events: DataFrame) -> DataFrame:
+        """The spread events, partitioned and sorted as :meth:`join` needs them."""
+        return self.spread(events).repartition(self._tasks, *self._keys).sortWithinPartitions(*self._keys)
 
     def join(self, spread_events: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        last_salt = F.when(self._is_hot, self._salts - 1).otherwise(0)
-        copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-        return spread_events.join(copies, [*self._keys, _SALT], how).drop(_SALT)
+        """Join the spread events with the table, whose hot rows are copied once for each salt."""
+        if self._is_hot is not None:
+            last_salt = F.when(self._is_hot, self._tasks - 1).otherwise(0)
+            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return spread_events.join(table, self._keys, how).drop(_SALT)

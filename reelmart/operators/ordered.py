@@ -1,4 +1,4 @@
-"""Numbering and running totals that never put a whole table, or a whole key, into one task.
+"""Numbering and running totals that never put a whole table, or a hot key, into one task.
 
 A window sends each of its partitions to a single task. These operators cut the sorted rows into ranges of
 about equal size instead, work inside each range, and hand one small value from each range to the next.
@@ -6,13 +6,15 @@ about equal size instead, work inside each range, and hand one small value from
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.operators.skew import hot_key_condition
+from reelmart.session import shuffle_partitions
 from reelmart.storage.scratch import checkpointed
 
 _RANGE = "_range"
@@ -51,18 +53,47 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, start: int = 1)
     return ranged.select((F.lit(firsts)[F.col(_RANGE)] + F.col("_position")).alias(name), *df.columns)
 
 
-def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Total) -> DataFrame:
+def running(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    totals: Mapping[str, Total],
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """Add running totals per key, as a window over ``keys`` ordered by ``order`` would.
 
-    Rows that tie in ``order`` are taken in any order.
+    Rows that tie in ``order`` are taken in any order. Only hot keys are cut into ranges. They are looked for in
+    ``sample_from``, if ``df`` itself is costly to compute.
     """
-    ranged = checkpointed(_cut_into_ranges(df, [*keys, *order])).withColumn("_key", F.struct(*keys))
-    so_far = Window.partitionBy(_RANGE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumns({name: total.aggregate(total.value).over(so_far) for name, total in totals.items()})
-    # There are at most two carried rows per range, so their number is bounded by the shuffle partitions.
-    joined = local.join(F.broadcast(_carried_into_ranges(ranged, totals)), [_RANGE, "_key"], "left")
+    is_hot = hot_key_condition(sample_from or df, keys)
+    if is_hot is None:
+        return _in_window(df, keys, order, totals)
+    ordinary = _in_window(df.where(~is_hot), keys, order, totals)
+    return ordinary.unionByName(_across_ranges(df.where(is_hot), keys, order, totals))
+
+
+def _in_window(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Total]
+) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return df.withColumns({name: total.aggregate(total.value).over(so_far) for name, total in totals.items()})
+
+
+def _across_ranges(
+    hot_rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Total]
+) -> DataFrame:
+    """Accumulate inside each range, and add what the same key brings along from earlier ranges."""
+    part = [_RANGE, "_key"]
+    ranged = checkpointed(_cut_into_ranges(hot_rows, [*keys, *order])).withColumn("_key", F.struct(*keys))
+    subtotals = ranged.groupBy(*part).agg(*[total.aggregate(total.value).alias(name) for name, total in totals.items()])
+    earlier = Window.partitionBy("_key").orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*[total.aggregate(name).over(earlier).alias(name) for name, total in totals.items()])
+
+    local = _in_window(ranged.repartitionById(shuffle_partitions(ranged.sparkSession), _RANGE), part, order, totals)
+    # There is a subtotal per range and one more per hot key, so at most twice as many as shuffle partitions.
+    joined = local.join(F.broadcast(subtotals.select(*part, carried.alias("_carried"))), part)
     combined = [total.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, total in totals.items()]
-    return joined.select(*df.columns, *combined)
+    return joined.select(*hot_rows.columns, *combined)
 
 
 def _cut_into_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -72,17 +103,3 @@ def _cut_into_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """
     ranged = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
     return ranged.drop("_origin").withColumn(_RANGE, F.spark_partition_id())
-
-
-def _carried_into_ranges(ranged: DataFrame, totals: dict[str, Total]) -> DataFrame:
-    """The totals that a key brings along from earlier ranges. Only a range's first and last key can span several."""
-    outer_keys = F.array_distinct(F.array(F.min("_key"), F.max("_key")))
-    edges = ranged.groupBy(_RANGE).agg(outer_keys.alias("_keys")).select(_RANGE, F.explode("_keys").alias("_key"))
-    per_range = (
-        ranged.join(F.broadcast(edges), [_RANGE, "_key"])
-        .groupBy(_RANGE, "_key")
-        .agg(*[total.aggregate(total.value).alias(name) for name, total in totals.items()])
-    )
-    earlier = Window.partitionBy("_key").orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(*[total.aggregate(name).over(earlier).alias(name) for name, total in totals.items()])
-    return per_range.select(_RANGE, "_key", carried.alias("_carried"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.operators.skew import hot_key_condition
+
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered from 1 in the column ``place``.
@@ -18,14 +20,25 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return df.withColumn("place", place).where(F.col("place") <= k).withColumn("place", F.col("place").cast("bigint"))
 
 
-def mark_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def mark_repeats(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], sample_from: DataFrame | None = None
+) -> DataFrame:
     """Keep every row and add ``is_repeat``, which is false for the first row of each key in ``order``.
 
-    Each input partition nominates its own first row of a key, and only the nominees meet. So a key with any
-    number of rows, exact copies included, never gathers in one task.
+    A key with any number of rows, exact copies included, never gathers in one task. Hot keys are looked for in
+    ``sample_from``, if ``df`` itself is costly to compute.
     """
-    in_heat = Window.partitionBy(*keys, "_heat").orderBy(*order)
-    is_first = F.row_number().over(in_heat) == 1
+    is_repeat = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) > 1
+    is_hot = hot_key_condition(sample_from or df, keys)
+    if is_hot is None:
+        return df.withColumn("is_repeat", is_repeat)
+    ordinary = df.where(~is_hot).withColumn("is_repeat", is_repeat)
+    return ordinary.unionByName(_mark_in_heats(df.where(is_hot), keys, order))
+
+
+def _mark_in_heats(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each input partition is a heat with its own first row, and only those rows meet in the final, heat -1."""
+    is_first = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order)) == 1
     heats = df.withColumn("_heat", F.spark_partition_id())
     final = heats.withColumn("_heat", F.when(is_first, -1).otherwise(F.col("_heat")))
     return final.withColumn("is_repeat", ~(is_first & (F.col("_heat") == -1))).drop("_heat")

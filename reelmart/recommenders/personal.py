@@ -19,6 +19,7 @@ from reelmart.operators.ordered import running, sum_so_far
 from reelmart.operators.ranking import top_per_group
 from reelmart.operators.reshape import count_up, stack
 from reelmart.sources.usable import PAIR, catalog_ids, movie_genres
+from reelmart.storage.scratch import measured, staged
 from reelmart.storage.tables import Change, Snapshot
 
 SHELVES = "shelves"
@@ -27,6 +28,9 @@ AFFINITIES = "affinities"
 # Genre names are never empty, so this one is free for the shelf of all movies.
 _ANY_GENRE = ""
 
+# Shelves are joined in pages of this many movies, which is about what most users need of one.
+_PAGE = 16
+
 
 def fit_preferences(model: Change, ratings: DataFrame, movies: DataFrame, prior_ratings: float = 5.0) -> None:
     """From one rating per user and movie, store the ranked shelves and each user's affinity for them.
@@ -38,13 +42,12 @@ def fit_preferences(model: Change, ratings: DataFrame, movies: DataFrame, prior_
         F.count("*").alias("raters"), (F.count_if(F.col("rating") >= LIKED_RATING) + 0.5).alias("appeal")
     )
     shelved = stack([movie_genres(movies), catalog_ids(movies).withColumn("genre", F.lit(_ANY_GENRE))])
-    ranked = running(
-        shelved.join(popularity, "movieid"), ["genre"], [F.desc("appeal"), "movieid"], slot=sum_so_far(F.lit(1))
-    )
+    unranked = staged(shelved.join(popularity, "movieid"))
+    ranked = running(unranked, ["genre"], [F.desc("appeal"), "movieid"], {"slot": sum_so_far(F.lit(1))})
     shelves = model.replace(SHELVES, ranked)
 
     all_ratings = ratings.agg(F.count("*")).scalar()
-    usual = shelves.groupBy("genre").agg(F.sum("raters").alias("raters"), F.count("*").alias("length"))
+    usual = measured(shelves.groupBy("genre").agg(F.sum("raters").alias("raters"), F.count("*").alias("length")))
     genre_picks = lookup(ratings, shelves.where(F.col("genre") != _ANY_GENRE).select("movieid", "genre"), ["movieid"])
     picks = (
         stack([genre_picks, ratings.withColumn("genre", F.lit(_ANY_GENRE))])
@@ -59,13 +62,35 @@ def fit_preferences(model: Change, ratings: DataFrame, movies: DataFrame, prior_
 
 def recommend(model: Snapshot, ratings: DataFrame, k: int = 10) -> DataFrame:
     """Each user's ``k`` best-scoring catalogue movies that are not among the ``ratings`` the model was fitted on."""
-    depth = F.least(F.col("picks") + k, F.col("length")).alias("depth")
-    wanted = count_up(model.read(AFFINITIES).select("userid", "genre", "affinity", depth), "depth", "slot")
+    shelves = model.read(SHELVES)
+    pages = shelves.groupBy("genre", F.ceil(F.col("slot") / _PAGE).alias("page")).agg(
+        F.collect_list(F.struct("movieid", "appeal")).alias("movies")
+    )
+    affinities = model.read(AFFINITIES)
+    wanted = count_up(_search_bounds(affinities, shelves, k), "pages", "page")
     candidates = (
-        lookup(wanted, model.read(SHELVES), ["genre", "slot"])
+        lookup(wanted, pages, ["genre", "page"], sample_from=affinities.selectExpr("genre", "1L AS page"))
+        .select("userid", "affinity", "assured", F.inline("movies"))
+        .withColumn("score", F.expr("affinity * appeal"))
+        .where("score >= assured")
         .groupBy(*PAIR)
-        .agg(F.expr("max(affinity * appeal) AS score"))
+        .agg(F.max("score").alias("score"))
         .join(ratings, PAIR, "left_anti")
     )
     best = top_per_group(candidates, ["userid"], [F.desc("score"), "movieid"], k)
     return best.select("userid", "place", "movieid", "score")
+
+
+def _search_bounds(affinities: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
+    """How many ``pages`` of each shelf a user needs, and the score that their k-th best movie is ``assured`` of.
+
+    A shelf holds k unrated movies up to the slot ``picks + k``, so nothing that scores below that slot can win.
+    """
+    deepest = affinities.withColumn("slot", F.col("picks") + k)
+    return lookup(deepest, shelves.select("genre", "slot", "appeal"), ["genre", "slot"], "left").selectExpr(
+        "userid",
+        "genre",
+        "affinity",
+        f"ceil(least(slot, length) / {_PAGE}) AS pages",
+        "coalesce(max(affinity * appeal) OVER (PARTITION BY userid), 0) AS assured",
+    )

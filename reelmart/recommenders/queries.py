@@ -23,20 +23,20 @@ from reelmart.storage.tables import Change, Snapshot, TableStore
 from reelmart.storage.warehouse import Warehouse
 
 # The published baselines and weighted scores are those after this many alternations.
-ROUNDS = 10
+ITERATIONS = 10
 
 
 def rating_bias_baseline(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Separate generous users from good movies: the offset baseline that any replacement must beat."""
     store = _store(spark, warehouse, "baseline")
     with store.change() as model:
-        baselines.fit_offsets(model, _current_ratings(spark, data_dir), ROUNDS)
+        baselines.fit_offsets(model, _current_ratings(spark, data_dir), ITERATIONS)
     return baselines.baselines(store.snapshot())
 
 
 def reliability_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score movies with less weight on raters who disagree with everyone, so that they cannot steer the charts."""
-    return baselines.reliability_weighted_scores(_current_ratings(spark, data_dir), ROUNDS)
+    return baselines.reliability_weighted_scores(_current_ratings(spark, data_dir), ITERATIONS)
 
 
 def similar_movies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def replacement_impact_estimate(spark: SparkSession, data_dir: str, warehouse: W
         factors.fit_factors(model)
     _, later = split_at(read_feed(spark, data_dir, RECOMMENDATIONS), CUTOFF)
     scored = factors.with_factor_prediction(store.snapshot(), slate_entries(later))
-    entries = scored.selectExpr(*GRAIN, "predictedrating AS current", "baseline + taste AS replacement")
+    entries = staged(scored.selectExpr(*GRAIN, "predictedrating AS current", "baseline + taste AS replacement"))
     return replay_slates(entries, ratings, read_feed(spark, data_dir, BELIEFS))
 
 

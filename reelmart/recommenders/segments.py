@@ -80,7 +80,7 @@ def _genre_shares(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     genres = movie_genres(movies).withColumn("is_first", is_first_genre)
     rated = with_values(on_scale_ratings(ratings), *PAIR).select(*PAIR).distinct()
     counts = (
-        lookup(rated, genres, ["movieid"])
+        lookup(rated, genres, ["movieid"], sample_from=ratings)
         .groupBy("userid", "genre")
         .agg(F.count("*").alias("movies"), F.count_if("is_first").alias("firsts"))
     )

@@ -1,10 +1,10 @@
-"""Plain SQL for the two alternating models, with every round written out."""
+"""Plain SQL for the two alternating models, with every iteration written out."""
 
 from __future__ import annotations
 
 from reelmart.plain_sql import expand
 
-_OFFSET_ROUND = """,
+_OFFSET_STEP = """,
     movies{now} AS MATERIALIZED (
         SELECT movieid, count() AS n, sum(rating - mu - coalesce(shift, 0)) / (count() + 5) AS shift
         FROM kept LEFT JOIN users{before} USING (userid) GROUP BY movieid),
@@ -12,7 +12,7 @@ _OFFSET_ROUND = """,
         SELECT userid, count() AS n, sum(rating - mu - shift) / (count() + 5) AS shift
         FROM kept JOIN movies{now} USING (movieid) GROUP BY userid)"""
 
-_WEIGHT_ROUND = """,
+_WEIGHT_STEP = """,
     scores{now} AS MATERIALIZED (
         SELECT movieid, weighted_avg(rating, weight) AS score
         FROM (SELECT *, 1 / (0.25 + mean((rating - score) ** 2) OVER (PARTITION BY userid)) AS weight
@@ -20,19 +20,19 @@ _WEIGHT_ROUND = """,
         GROUP BY movieid)"""
 
 
-def _ten_times(one_round: str) -> str:
-    return "".join(one_round.format(before=before, now=before + 1) for before in range(10))
+def _ten_times(step: str) -> str:
+    return "".join(step.format(before=before, now=before + 1) for before in range(10))
 
 
 RATING_BASELINES = expand(f"""
     WITH kept AS MATERIALIZED (SELECT *, mean(rating) OVER () AS mu FROM ${{latest_ratings}}),
-    users0 AS (SELECT DISTINCT userid, 0 AS shift FROM kept){_ten_times(_OFFSET_ROUND)}
+    users0 AS (SELECT DISTINCT userid, 0 AS shift FROM kept){_ten_times(_OFFSET_STEP)}
     SELECT entity_type, userid AS entity_id, n AS total_ratings, (SELECT max(mu) FROM kept) AS global_mean,
            (SELECT max(mu) FROM kept) + shift AS baseline
     FROM (SELECT 'user' AS entity_type, * FROM users10 UNION ALL SELECT 'movie', * FROM movies10)""")
 
 RELIABILITY_WEIGHTED_SCORES = expand(f"""
     WITH kept AS MATERIALIZED ${{latest_ratings}},
-    scores0 AS (SELECT movieid, mean(rating) AS score FROM kept GROUP BY movieid){_ten_times(_WEIGHT_ROUND)}
+    scores0 AS (SELECT movieid, mean(rating) AS score FROM kept GROUP BY movieid){_ten_times(_WEIGHT_STEP)}
     SELECT movieid, count() AS total_ratings, mean(rating) AS avg_rating, score AS weighted_rating
     FROM kept JOIN scores10 USING (movieid) GROUP BY ALL""")

@@ -9,14 +9,15 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 K = TypeVar("K")
 V = TypeVar("V")
 
-# These settings only make jobs faster. Results are the same in any session and any time zone.
+# These settings only save time and space. Results are the same in any session and any time zone.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -43,6 +44,21 @@ def byte_setting(spark: SparkSession, key: str) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The largest table, in bytes, that the session allows to be broadcast."""
+    return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's size estimate. It is the size of the files for a stored table, and errs high after a join."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether Spark would broadcast ``df``, so that one task can also handle all of it."""
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a block and put the earlier values back afterwards."""

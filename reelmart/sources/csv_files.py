@@ -40,10 +40,9 @@ def read_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     fault = fault.when(F.size(csv_text.fields(record)) > len(columns), "an extra field")
     for name, data_type in columns.items():
         if data_type != "string":
-            is_bad = csv_text.is_unparsable(F.col(name), data_type, csv_text.EXPORTED_VALUES)
-            fault = fault.when(is_bad, f"a bad {name}")
+            fault = fault.when(csv_text.is_unparsable(F.col(name), data_type), f"a bad {name}")
     failure = F.raise_error(F.concat("file", F.lit(" has a record with "), fault))
-    values = [csv_text.parsed(F.col(name), kind, csv_text.EXPORTED_VALUES).alias(name) for name, kind in columns.items()]
+    values = [csv_text.typed(F.col(name), data_type).alias(name) for name, data_type in columns.items()]
     return _text_fields(spark, path, columns).where(F.when(fault.isNull(), True).otherwise(failure)).select(*values)
 
 
@@ -60,8 +59,9 @@ def _text_fields(spark: SparkSession, path: str, names: Collection[str]) -> Data
     """
     is_large = Folder(spark, path).has_file_above(byte_setting(spark, "spark.sql.files.maxPartitionBytes"))
     if is_large and not spark.read.text(path).where(csv_text.has_odd_quotes(F.col("value"))).isEmpty():
-        split = _joined_lines(spark, path).withColumn("fields", csv_text.fields(F.col("record")))
-        return split.select("file", "record", *[F.get("fields", at).alias(name) for at, name in enumerate(names)])
+        split = _joined_lines(spark, path).withColumn("fields", csv_text.fields_once(F.col("record")))
+        texts = [csv_text.unquoted(f"get(fields, {at})").alias(name) for at, name in enumerate(names)]
+        return split.select("file", "record", *texts)
     # Spark keeps the text of each record that does not have exactly the declared number of fields.
     reader = spark.read.options(multiLine=not is_large, columnNameOfCorruptRecord="record", columnPruning=False)
     fields = reader.csv(path, schema=", ".join(f"{name} string" for name in [*names, "record"]), **_DIALECT)
@@ -81,13 +81,8 @@ def _joined_lines(spark: SparkSession, path: str) -> DataFrame:
         csv_text.has_odd_quotes(F.col("value")).alias("is_odd"),
     )
     has_text = ~csv_text.without_byte_order_mark(F.col("value")).isin("", "\r")
-    counted = running(
-        lines,
-        ["file"],
-        ["position"],
-        odd_lines=sum_so_far(F.col("is_odd").cast("int")),
-        text_lines=sum_so_far(has_text.cast("int")),
-    )
+    counts = {"odd_lines": sum_so_far(F.col("is_odd").cast("int")), "text_lines": sum_so_far(has_text.cast("int"))}
+    counted = running(lines, ["file"], ["position"], counts)
     is_part = F.expr("is_odd OR odd_lines % 2 = 1")
     in_order = F.array_sort(F.collect_list(F.struct("position", "value")))
     joined = (
@@ -95,7 +90,5 @@ def _joined_lines(spark: SparkSession, path: str) -> DataFrame:
         .groupBy("file", F.expr("(odd_lines + 1) div 2"))
         .agg(F.array_join(in_order["value"], "\n").alias("value"), F.min("text_lines").alias("text_lines"))
     )
-    # Parts are blanked rather than just filtered out, since Spark may move the validation below the filter.
-    whole = counted.withColumn("value", F.when(~is_part & has_text, F.col("value"))).where("value IS NOT NULL")
-    records = stack([whole, joined])
+    records = stack([counted.where(~is_part & has_text), joined])
     return records.where("text_lines > 1").select("file", F.regexp_replace("value", r"\r\z", "").alias("record"))

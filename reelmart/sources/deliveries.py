@@ -6,7 +6,7 @@ fault cannot affect another.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelmart.functions import csv_text
 from reelmart.session import side_by_side
 from reelmart.sources.feeds import ALL_FEEDS, COLUMNS, feed_path
-from reelmart.storage.scratch import staged
+from reelmart.storage.scratch import staged_for_block
 from reelmart.storage.tables import Change
 from reelmart.storage.warehouse import Layer
 
@@ -26,6 +26,7 @@ LEDGER = "file_ledger"
 LOADED = "loaded"
 
 _FILE = ["file_id", "feed", "landed_at"]
+_LEDGER_COLUMNS = [*_FILE, "status", "rows_loaded"]
 
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,34 +37,32 @@ def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_files(files: DataFrame, feeds: Sequence[str] = ALL_FEEDS) -> DataFrame:
     """Validate files and split the good ones into records.
 
-    Each row has the file's ``status`` and ``rows_loaded``, and one record's ``position`` and text ``fields``.
-    A file that gives no records has one row without position.
+    Each row has the file's ``status`` and ``rows_loaded``, and one record's ``position`` and ``fields`` as written.
+    The header has position 0. A refused or empty file has one row without position.
     """
-    text = csv_text.without_byte_order_mark(F.col("content"))
-    after_header = F.filter(csv_text.records(text), lambda _, index: index > 0)
-    records = F.when(csv_text.is_well_quoted(text), F.transform(after_header, csv_text.fields))
-    judged = files.select(*_FILE, records.alias("records")).withColumn("status", _status(feeds))
-    accepted = F.when(F.col("status") == LOADED, F.col("records"))
-    return judged.select(
-        *_FILE,
-        "status",
-        F.coalesce(F.array_size(accepted), F.lit(0)).cast("bigint").alias("rows_loaded"),
-        accepted.alias("records"),
-    ).select(*_FILE, "status", "rows_loaded", F.posexplode_outer("records").alias("position", "fields"))
+    # Text compresses well and is costly to parse, so one input split may hold far more than one task's work.
+    texts = files.repartition("file_id").withColumn("text", csv_text.without_byte_order_mark(F.col("content")))
+    return (
+        texts.withColumn("status", _status(F.col("text"), feeds))
+        .withColumn("records", F.when(F.col("status") == LOADED, csv_text.records(F.col("text"))))
+        .withColumn("rows_loaded", F.expr("bigint(greatest(array_size(records) - 1, 0))"))
+        .select(*_LEDGER_COLUMNS, F.posexplode_outer("records").alias("position", "record"))
+        .select(*_LEDGER_COLUMNS, "position", csv_text.fields_once(F.col("record")).alias("fields"))
+    )
 
 
 def file_statuses(parsed: DataFrame) -> DataFrame:
     """One row per file of :func:`parse_files`."""
-    return parsed.where("position IS NULL OR position = 0").select(*_FILE, "status", "rows_loaded")
+    return parsed.where("position IS NULL OR position = 0").select(*_LEDGER_COLUMNS)
 
 
 def typed_records(parsed: DataFrame, *feeds: str) -> DataFrame:
     """The typed records of feeds that share one schema, each with its file and its position in the file."""
     values = [
-        csv_text.parsed(F.get("fields", index), data_type, csv_text.PLAIN_VALUES).alias(name)
+        csv_text.typed(csv_text.unquoted(f"get(fields, {index})"), data_type).alias(name)
         for index, (name, data_type) in enumerate(COLUMNS[feeds[0]].items())
     ]
-    return parsed.where(F.col("feed").isin(*feeds) & F.col("position").isNotNull()).select(*_FILE, "position", *values)
+    return parsed.where(F.col("feed").isin(*feeds)).where("position > 0").select(*_FILE, "position", *values)
 
 
 def delivered_records(files: DataFrame, *feeds: str) -> DataFrame:
@@ -80,48 +79,41 @@ def append_files(change: Change, files: DataFrame) -> None:
         files = files.join(change.read(LEDGER), "file_id", "left_anti")
         if files.isEmpty():
             return
-    tables = _tables_from(files, ALL_FEEDS, LEDGER)
-    side_by_side(change.spark, lambda name: change.append(name, tables[name]), tables)
+    _write_tables(change.append, files, ALL_FEEDS, LEDGER)
 
 
 def reload_feeds(raw: Layer, files: DataFrame, feeds: Sequence[str], report: str) -> None:
     """Replace and publish the tables of some feeds from all their files. ``report`` names the table of statuses."""
-    tables = _tables_from(files.where(F.col("feed").isin(*feeds)), feeds, report)
     with raw.change() as change:
-        side_by_side(raw.spark, lambda name: change.replace(name, tables[name]), tables)
-    raw.publish_tables(tables)
-
-
-def _tables_from(files: DataFrame, feeds: Sequence[str], ledger: str) -> dict[str, DataFrame]:
-    """Parse the files once, into a folder per feed, so that each table reads only its own records."""
-    target = F.when(F.col("status") == LOADED, F.col("feed")).otherwise("refused")
-    parsed = staged(parse_files(files, feeds).withColumn("target", target), "target")
-    tables = {
-        feed: typed_records(parsed.where(F.col("target") == feed), feed).select("file_id", *COLUMNS[feed])
-        for feed in feeds
-    }
-    return {**tables, ledger: file_statuses(parsed)}
-
-
-def _status(feeds: Sequence[str]) -> Column:
-    """The first fault of a file, or ``loaded``. Values out of range are not faults."""
-    status = F.when(~F.col("feed").isin(*feeds), "unknown_feed").when(F.col("records").isNull(), "broken_quoting")
-    for types in dict.fromkeys(tuple(COLUMNS[feed].values()) for feed in feeds):
-        alike = [feed for feed in feeds if tuple(COLUMNS[feed].values()) == types]
-        status = status.when(F.col("feed").isin(alike), _status_by_schema(types))
+        _write_tables(change.create, files.where(F.col("feed").isin(*feeds)), feeds, report)
+    raw.publish_tables([*feeds, report])
+
+
+def _write_tables(write: Callable[[str, DataFrame], None], files: DataFrame, feeds: Sequence[str], ledger: str) -> None:
+    """Parse the files once, into a folder per table, so that each table reads only its own rows."""
+    table = F.when(F.col("position") > 0, F.col("feed")).otherwise(ledger)
+    with staged_for_block(parse_files(files, feeds).withColumn("table", table), "table") as parsed:
+
+        def write_table(name: str) -> None:
+            rows = parsed.where(F.col("table") == name)
+            if name == ledger:
+                write(name, file_statuses(rows))
+            else:
+                write(name, typed_records(rows, name).select("file_id", *COLUMNS[name]))
+
+        side_by_side(files.sparkSession, write_table, [*feeds, ledger])
+
+
+def _status(text: Column, feeds: Sequence[str]) -> Column:
+    """``loaded``, which takes one pass over the text, or a file's first fault. Values out of range are not faults."""
+    status = F.when(~F.col("feed").isin(*feeds), "unknown_feed")
+    for feed in feeds:
+        types = list(COLUMNS[feed].values())
+        verdict = (
+            F.when(csv_text.fits_schema(text, types), LOADED)
+            .when(~csv_text.is_well_quoted(text), "broken_quoting")
+            .when(~csv_text.fits_schema(text, ["string"] * len(types)), "extra_field")
+            .otherwise("bad_value")
+        )
+        status = status.when(F.col("feed") == feed, verdict)
     return status
-
-
-def _status_by_schema(types: Sequence[str]) -> Column:
-    def has_bad_value(record: Column) -> Column:
-        bad = F.lit(False)
-        for index, data_type in enumerate(types):
-            if data_type != "string":
-                bad |= csv_text.is_unparsable(F.get(record, index), data_type, csv_text.PLAIN_VALUES)
-        return bad
-
-    return (
-        F.when(F.exists("records", lambda record: F.size(record) > len(types)), "extra_field")
-        .when(F.exists("records", has_bad_value), "bad_value")
-        .otherwise(LOADED)
-    )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,10 +55,23 @@ class Folder:
 
     def new_temporary_subfolder(self) -> str:
         """Make a subfolder with a fresh name, which is removed when the application ends, and return its URI."""
-        name = f"reelmart-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._entry(name))
-        self._fs.deleteOnExit(self._entry(name))
-        return self.path(name)
+        made = self._new_subfolder()
+        self._fs.deleteOnExit(made)
+        return made.toString()
+
+    @contextmanager
+    def subfolder_for_block(self) -> Iterator[str]:
+        """Make a subfolder with a fresh name, give its URI to a block, and remove it afterwards."""
+        made = self._new_subfolder()
+        try:
+            yield made.toString()
+        finally:
+            self._fs.delete(made, True)
+
+    def _new_subfolder(self):
+        entry = self._entry(f"reelmart-{uuid.uuid4().hex}")
+        self._fs.mkdirs(entry)
+        return entry
 
     def _entry(self, name: str):
         return self._to_path(self.path(name))

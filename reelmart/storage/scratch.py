@@ -5,9 +5,12 @@ from __future__ import annotations
 import re
 import tempfile
 import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.session import is_small
 from reelmart.storage.files import Folder
 
 _setting_up = threading.Lock()
@@ -38,8 +41,23 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def staged(df: DataFrame, *partition_by: str) -> DataFrame:
+def staged(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into Parquet. Unlike a checkpoint, it can be pruned and has a size the planner knows."""
-    folder = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.partitionBy(*partition_by).parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _written(df, scratch_folder(df.sparkSession))
+
+
+@contextmanager
+def staged_for_block(df: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """Like :func:`staged`, but the files last only as long as a block, so that a stream leaves none behind."""
+    with Folder(df.sparkSession, shared_folder(df.sparkSession)).subfolder_for_block() as folder:
+        yield _written(df, folder, partition_by)
+
+
+def measured(df: DataFrame) -> DataFrame:
+    """``df``, staged if the planner cannot tell that it is small. A join then broadcasts it by its real size."""
+    return df if is_small(df) else staged(df)
+
+
+def _written(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    df.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")

@@ -77,6 +77,11 @@ class Snapshot:
         table = self.tables[name]
         return self._scan(table.schema, table.folders if months is None else table.folders_of(months))
 
+    def appended_since(self, earlier: Snapshot, name: str) -> DataFrame:
+        """The rows that a table, which is only ever appended to, has gained since an earlier version."""
+        table = self.tables[name]
+        return self._scan(table.schema, sorted({*table.folders} - {*earlier.tables[name].folders}))
+
     def _scan(self, schema: str, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self.root.path, folders))
 
@@ -84,13 +89,22 @@ class Snapshot:
 class Change(Snapshot):
     """The next version while it is being written. Different tables may be written from different threads."""
 
-    def replace(self, name: str, df: DataFrame, by_month: str | None = None) -> DataFrame:
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole table and return the rows as stored."""
+        self.create(name, df)
+        return self.read(name)
+
+    def create(self, name: str, df: DataFrame, by_month: str | None = None) -> None:
+        """Start a table afresh, in folders by the month of the timestamp column ``by_month`` if that is given."""
+        self.drop(name)
+        self.append(name, df, by_month)
+
+    def drop(self, name: str) -> None:
+        """Leave a table, if there is one, out of this version. Its files stay for readers of earlier versions."""
         self.tables.pop(name, None)
-        return self.append(name, df, by_month)
 
-    def append(self, name: str, df: DataFrame, by_month: str | None = None) -> DataFrame:
-        """Add rows to a table, which is created if need be, and return the added rows as stored."""
+    def append(self, name: str, df: DataFrame, by_month: str | None = None) -> None:
+        """Add rows to a table, which is created if need be."""
         schema = ", ".join(f"`{column}` {data_type}" for column, data_type in df.dtypes)
         table = self.tables.setdefault(name, Table(schema, by_month))
         if table.schema != schema:
@@ -105,7 +119,6 @@ class Change(Snapshot):
             labelled.write.partitionBy(_MONTH).parquet(self.root.path(folder))
             written = [f"{folder}/{month}" for month in self.root.subfolders(folder) if month.startswith(_MONTH)]
         table.folders.extend(written)
-        return self._scan(schema, written)
 
     def swap_rows(self, name: str, keys: Sequence[str], retired: DataFrame, added: DataFrame) -> None:
         """Take the stored rows ``retired`` out of a table that is stored by month, and put ``added`` in.
@@ -162,15 +175,15 @@ class TableStore:
             text = json.dumps({"tables": tables, "properties": change.properties}, indent=1, sort_keys=True)
             self.root.create_text(_version_file(change.version), text)
 
-    def replace(self, name: str, df: DataFrame, by_month: str | None = None) -> DataFrame:
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as a table, replacing an earlier one, and return the rows as stored."""
         with self.change() as change:
-            return change.replace(name, df, by_month)
+            return change.replace(name, df)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many small appends have scattered."""
         with self.change() as change:
-            change.replace(name, change.read(name), change.tables[name].by_month)
+            change.create(name, change.read(name), change.tables[name].by_month)
 
     def unused_folders(self, name: str) -> list[str]:
         """The folders written under a table name that the latest version no longer reads."""

@@ -53,6 +53,10 @@ class Layer(TableStore):
         alone, so a client may briefly miss a table but never finds tables of two versions side by side.
         """
         self._create_database()
+        catalog = self.spark.catalog
+        for name in map(self.qualified, tables):
+            if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is not an external table, so withdrawing it could destroy data")
         for name in tables:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         for name, (schema, path) in tables.items():

@@ -3,30 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.sources.usable import PAIR, latest_ratings, valid_ratings
-from reelmart.storage.scratch import checkpointed
-from reelmart.storage.tables import Change
+from reelmart.storage.tables import TableStore
+from reelmart.storage.upserts import UpsertedTable
 from reelmart.streaming.runtime import Sink
 
-CURRENT_RATINGS = "current_ratings"
+CURRENT_RATINGS = UpsertedTable("current_ratings", PAIR, merge=latest_ratings)
 
 
 def track_current_ratings(ratings: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep one row per user and movie: the valid rating with the latest event time, whenever it arrives."""
-    return sink.start(CURRENT_RATINGS, valid_ratings(ratings), upsert_ratings)
-
-
-def upsert_ratings(change: Change, batch: DataFrame) -> None:
-    """Apply one batch. Only stored ratings of the batch's pairs are compared, and only beaten ones are replaced."""
-    if CURRENT_RATINGS not in change:
-        change.append(CURRENT_RATINGS, latest_ratings(batch), by_month="tstamp")
-        return
-    newest = checkpointed(latest_ratings(batch))
-    recency = F.struct("tstamp", "rating")
-    challenged = change.read(CURRENT_RATINGS).join(newest.select(*PAIR, recency.alias("challenger")), PAIR)
-    contests = checkpointed(challenged.select(*PAIR, "tstamp", (F.col("challenger") > recency).alias("is_beaten")))
-    winners = newest.join(contests.where("NOT is_beaten"), PAIR, "left_anti")
-    change.swap_rows(CURRENT_RATINGS, PAIR, retired=contests.where("is_beaten"), added=winners)
+    return sink.start(CURRENT_RATINGS.name, valid_ratings(ratings), CURRENT_RATINGS.upsert)
+
+
+def current_ratings(store: TableStore) -> DataFrame:
+    """The stored rating of each user and movie, with its time."""
+    return CURRENT_RATINGS.read(store.snapshot())

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,8 +27,8 @@ def track_outcomes(
     a busy pair of user and movie is split over many state entries, and a row meets only rows near it in time.
     """
     served_at, rated_at = F.col("recommended_at"), F.col("rated_at")
-    served = with_values(recommendations, *GRAIN).select(*PAIR, F.col("tstamp").alias("recommended_at")).distinct()
-    rated = valid_ratings(ratings).withColumnRenamed("tstamp", "rated_at").distinct()
+    served = _each_once(with_values(recommendations, *GRAIN).select(*PAIR, F.col("tstamp").alias("recommended_at")))
+    rated = _each_once(valid_ratings(ratings).withColumnRenamed("tstamp", "rated_at"))
     slot = time_slot(served_at, window)
     pairs = (
         served.withColumn("slot", F.explode(F.array(slot, slot + 1)))
@@ -35,3 +37,17 @@ def track_outcomes(
         .select(*PAIR, served_at, rated_at, "rating")
     )
     return sink.start(OUTCOMES, pairs, lambda change, batch: change.append(OUTCOMES, batch), state_on_disk=True)
+
+
+def _each_once(stream: DataFrame) -> DataFrame:
+    """The distinct rows of a stream.
+
+    Unlike a batch ``distinct``, the streaming one shuffles every row, so a flood of copies would meet in one
+    task. Copies within each Arrow batch are therefore removed first.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).distinct()

@@ -13,13 +13,15 @@ from reelmart.sources.deliveries import LANDED_FILES, LANDED_FILES_SCHEMA
 from reelmart.sources.feeds import schema_of
 from reelmart.storage.tables import Change, TableStore
 
-# For state that grows with the number of keys: keep it on disk, and save only each batch's changes.
+# For state that grows with the number of keys: keep it on disk, save only each batch's changes, and give a
+# join one store per partition instead of four.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 

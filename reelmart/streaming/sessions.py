@@ -16,75 +16,53 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmart.functions.dates import time_slot
 from reelmart.functions.ratings import is_on_scale
 from reelmart.sources.usable import with_values
-from reelmart.storage.scratch import checkpointed
-from reelmart.storage.tables import Change, TableStore, months_in
+from reelmart.storage.tables import Change, TableStore
+from reelmart.storage.upserts import UpsertedTable
 from reelmart.streaming.runtime import Sink
 
-SESSIONS = "rating_sessions"
 LONGEST_PAUSE = timedelta(minutes=30)
 
-_KEY = ["userid", "session_start"]
 
-
-def track_sessions(ratings: DataFrame, sink: Sink, pause: timedelta = LONGEST_PAUSE) -> StreamingQuery:
-    """Keep the stored sessions current. A late row may extend a session or join two into one."""
-    timed = with_values(ratings, "userid", "tstamp").select("userid", "tstamp", "rating")
-    return sink.start(SESSIONS, timed, lambda change, batch: merge_into_sessions(change, batch, pause))
-
-
-def current_sessions(store: TableStore) -> DataFrame:
-    """Every session with its time span, its number of rows and the mean of its ratings on the scale."""
-    return store.read(SESSIONS).withColumn("avg_rating", F.try_divide("stars", "ratings")).drop("stars", "ratings")
-
-
-def merge_into_sessions(change: Change, batch: DataFrame, pause: timedelta) -> None:
-    """Apply one batch. Stored sessions that no new row touches stay where they are."""
-    if SESSIONS not in change:
-        change.append(SESSIONS, _joined(_chained(_slots(batch, pause), pause)), by_month="session_end")
-        return
-    slots = checkpointed(_slots(batch, pause))
-    reach = slots.groupBy("userid").agg((F.min("session_start") - pause).alias("reach"))
-    first_month = min(months_in(reach, "reach"), default=None)
-    if first_month is None:
-        return
-    recent = change.read(SESSIONS, [month for month in change.tables[SESSIONS].months if month >= first_month])
-    nearby = recent.join(reach, "userid").where("session_end >= reach").drop("reach")
-    parts = nearby.withColumn("is_new", F.lit(False)).unionByName(slots.withColumn("is_new", F.lit(True)))
-    has_news = F.max("is_new").over(Window.partitionBy("userid", "chain"))
-    touched = checkpointed(_chained(parts, pause).withColumn("has_news", has_news).where("has_news"))
-    change.swap_rows(SESSIONS, _KEY, retired=touched.where("NOT is_new"), added=_joined(touched))
-
-
-def _slots(ratings: DataFrame, pause: timedelta) -> DataFrame:
-    counted = F.when(is_on_scale("rating"), F.col("rating"))
-    return (
-        ratings.groupBy("userid", time_slot(F.col("tstamp"), pause).alias("slot"))
-        .agg(
-            F.min("tstamp").alias("session_start"),
-            F.max("tstamp").alias("session_end"),
-            F.count("*").alias("total_rows"),
-            F.count(counted).alias("ratings"),
-            F.sum(counted).alias("stars"),
-        )
-        .drop("slot")
-    )
-
-
-def _chained(parts: DataFrame, pause: timedelta) -> DataFrame:
-    """Number each user's chains of parts that overlap or lie within one pause of each other."""
+def joined_sessions(parts: DataFrame) -> DataFrame:
+    """Join each user's sessions, or parts of them, that overlap or lie within one pause of each other."""
     in_time = Window.partitionBy("userid").orderBy("session_start")
     busy_until = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    opened = parts.withColumn("opens", F.col("session_start") > busy_until + pause)
-    return opened.withColumn("chain", F.count_if("opens").over(in_time)).drop("opens")
-
-
-def _joined(chains: DataFrame) -> DataFrame:
     return (
-        chains.groupBy("userid", "chain")
+        parts.withColumn("opens", F.col("session_start") > busy_until + LONGEST_PAUSE)
+        .withColumn("session", F.count_if("opens").over(in_time))
+        .groupBy("userid", "session")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             *[F.sum(total).alias(total) for total in ("total_rows", "ratings", "stars")],
         )
-        .drop("chain")
+        .drop("session")
     )
+
+
+SESSIONS = UpsertedTable("rating_sessions", ["userid"], merge=joined_sessions)
+
+
+def track_sessions(ratings: DataFrame, sink: Sink) -> StreamingQuery:
+    """Keep the stored sessions current. A late row may extend a session or join two into one."""
+    timed = with_values(ratings, "userid", "tstamp").select("userid", "tstamp", "rating")
+    return sink.start(SESSIONS.name, timed, add_to_sessions)
+
+
+def add_to_sessions(change: Change, ratings: DataFrame) -> None:
+    """Apply one batch of ratings that have a user and a time."""
+    counted = F.when(is_on_scale("rating"), F.col("rating"))
+    slots = ratings.groupBy("userid", time_slot(F.col("tstamp"), LONGEST_PAUSE).alias("slot")).agg(
+        F.min("tstamp").alias("session_start"),
+        F.max("tstamp").alias("session_end"),
+        F.count("*").alias("total_rows"),
+        F.count(counted).alias("ratings"),
+        F.sum(counted).alias("stars"),
+    )
+    SESSIONS.upsert(change, slots.drop("slot"))
+
+
+def current_sessions(store: TableStore) -> DataFrame:
+    """Every session with its time span, its number of rows and the mean of its ratings on the scale."""
+    sessions = SESSIONS.read(store.snapshot())
+    return sessions.withColumn("avg_rating", F.try_divide("stars", "ratings")).drop("stars", "ratings")

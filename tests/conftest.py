@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from reelmart.operators.skew import HOT_KEY_ROWS
 from reelmart.session import settings_applied, start_session
 from reelmart.storage.tables import TableStore
 from reelmart.storage.warehouse import Warehouse
@@ -36,6 +37,7 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
+        HOT_KEY_ROWS: "10",
     }
     with settings_applied(spark, settings):
         yield

@@ -1,7 +1,9 @@
 """Column expressions against plain Python."""
 
+import calendar
 import csv
 import io
+import itertools
 import math
 import random
 from datetime import date, datetime, timedelta
@@ -81,7 +83,12 @@ def test_records_and_fields_agree_with_the_csv_module(evaluate):
         csv.writer(text, lineterminator=draw.choice(["\n", "\r\n", "\r\n\n"])).writerows(table)
         texts.append(text.getvalue())
     assert all(evaluate(csv_text.is_well_quoted(F.col("x")), "string", texts))
-    assert evaluate(F.transform(csv_text.records(F.col("x")), csv_text.fields), "string", texts) == tables
+    written = evaluate(F.transform(csv_text.records(F.col("x")), csv_text.fields), "string", texts)
+    spellings = sorted({field for table in written for record in table for field in record})
+    plain = dict(zip(spellings, evaluate(csv_text.unquoted("x"), "string", spellings)))
+    assert [[[plain[field] for field in record] for record in table] for table in written] == tables
+    fits_three_columns = [all(len(record) <= 3 for record in table[1:]) for table in tables]
+    assert evaluate(csv_text.fits_schema(F.col("x"), ["string"] * 3), "string", texts) == fits_three_columns
 
 
 def test_stray_and_unclosed_quotes_are_found(evaluate):
@@ -90,16 +97,24 @@ def test_stray_and_unclosed_quotes_are_found(evaluate):
     assert not any(evaluate(csv_text.is_well_quoted(F.col("x")), "string", texts))
 
 
+def test_a_text_fits_a_wide_schema_exactly_if_it_is_well_quoted(evaluate):
+    texts = ["".join(marks) for length in range(7) for marks in itertools.product('a,"\r\n', repeat=length)]
+    fits = evaluate(csv_text.fits_schema(F.col("x"), ["string"] * 7), "string", texts)
+    assert fits == evaluate(csv_text.is_well_quoted(F.col("x")), "string", texts)
+
+
 def test_a_megabyte_of_quotes_needs_no_stack(evaluate):
     text = '"' + 'a""' * 200_000 + '"' + ',"b"' * 100_000
     sizes = F.transform(csv_text.records(F.col("x")), lambda record: F.size(csv_text.fields(record)))
     assert evaluate(F.struct(csv_text.is_well_quoted(F.col("x")), sizes), "string", [text]) == [(True, [100_001])]
+    many_records = "header" + "\n1,2" * 300_000
+    assert evaluate(csv_text.fits_schema(F.col("x"), ["bigint", "double"]), "string", [text, many_records]) == [True] * 2
 
 
 @pytest.mark.parametrize(
     ("data_type", "good", "bad"),
     [
-        ("bigint", ["-1", "007", "9223372036854775807"], ["1.0", " 1", "1\n", "9223372036854775808", "٣"]),
+        ("bigint", ["-1", "0", "007", "9223372036854775807"], ["1.0", " 1", "1\n", "9223372036854775808", "٣", "-"]),
         ("double", ["3", "-1.0", "0.25"], ["1e3", "NaN", "Infinity", "3,5", "4d", "0x1p3", "4 "]),
         (
             "timestamp_ntz",
@@ -109,5 +124,23 @@ def test_a_megabyte_of_quotes_needs_no_stack(evaluate):
     ],
 )
 def test_deliveries_must_spell_values_plainly(evaluate, data_type, good, bad):
-    is_bad = csv_text.is_unparsable(F.col("x"), data_type, csv_text.PLAIN_VALUES)
-    assert evaluate(is_bad, "string", ["", *good, *bad]) == [False] * (len(good) + 1) + [True] * len(bad)
+    files = [f'header\n"{value}"' for value in ["", *good, *bad]]
+    fits = evaluate(csv_text.fits_schema(F.col("x"), [data_type]), "string", files)
+    assert fits == [True] * (len(good) + 1) + [False] * len(bad)
+
+
+def test_exactly_the_64_bit_integers_fit(evaluate):
+    numbers = [sign * (2**63 + step * 10**power) for sign in (1, -1) for step in (-1, 0, 1) for power in range(20)]
+    files = [f"header\n{number:{padding}}" for number in numbers for padding in ("", "+030")]
+    fits = evaluate(csv_text.fits_schema(F.col("x"), ["bigint"]), "string", files)
+    assert fits == [-(2**63) <= number < 2**63 for number in numbers for _ in range(2)]
+
+
+def test_exactly_the_real_dates_fit(evaluate):
+    def is_real(year, month, day):
+        return year > 0 and 1 <= month <= 12 and 1 <= day <= calendar.monthrange(year, month)[1]
+
+    days = [*itertools.product([2023, 2024], range(14), range(33)), *[(year, 2, 29) for year in range(10_000)]]
+    files = [f"header\n{year:04d}-{month:02d}-{day:02d} 23:59:59" for year, month, day in days]
+    fits = evaluate(csv_text.fits_schema(F.col("x"), ["timestamp_ntz"]), "string", files)
+    assert fits == [is_real(*day) for day in days]

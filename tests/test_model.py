@@ -1,9 +1,10 @@
 """Rebuilding the star schema, and what is published and checked on the stored one."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from reelmart.model import star
-from reelmart.model.queries import dim_user
+from reelmart.model.queries import dim_user, star_schema_build
 from reelmart.model.star import MODEL_TABLES, rebuild, stored_model
 from reelmart.plain_sql import statement
 from reelmart.quality import single_checks, single_checks_sql
@@ -99,3 +100,9 @@ def test_renumbering_a_dimension_rebuilds_the_facts_that_use_it(spark, odd_dir,
     publish_views(warehouse.model)
     dim_user(spark, odd_dir, warehouse)
     assert_matches_sql(warehouse.model.published("fact_belief"), statement("fact_belief"), odd_dir)
+
+
+def test_a_missing_data_folder_fails_instead_of_building_an_empty_model(spark, tmp_path, warehouse):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        star_schema_build(spark, str(tmp_path / "mistyped"), warehouse)
+    assert warehouse.model.snapshot().version == 0

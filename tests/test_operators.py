@@ -9,14 +9,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.asof import with_next_event, with_previous_event
+from reelmart.operators.asof import asof_join
 from reelmart.operators.errors import prediction_error
-from reelmart.operators.joins import lookup, repeated_lookup
+from reelmart.operators.joins import alternating_lookups, lookup
 from reelmart.operators.ordered import max_so_far, min_so_far, number_rows, running, sum_so_far
 from reelmart.operators.overlap import overlapping_items
 from reelmart.operators.ranking import mark_repeats, top_per_group
 from reelmart.operators.regression import ridge_weights
 from reelmart.operators.reshape import count_up
+from reelmart.operators.skew import HOT_KEY_ROWS, hot_key_condition
+from reelmart.session import settings_applied
 from tests.comparison import assert_rows
 from tests.made_up_data import frame
 
@@ -52,12 +54,28 @@ def test_numbering_spreads_exact_copies_over_tasks(spark):
 def test_running_totals_equal_a_window(spark):
     df = frame(spark, "key string, at int, n int", [(key, at, n) for at, (key, _, n) in enumerate(skewed_rows(600))])
     n, window = F.col("n"), Window.partitionBy("key").orderBy(F.desc("at"))
-    totals = running(df, ["key"], [F.desc("at")], total=sum_so_far(n), high=max_so_far(n), low=min_so_far(n))
+    totals = running(df, ["key"], [F.desc("at")], {"sum": sum_so_far(n), "max": max_so_far(n), "min": min_so_far(n)})
     assert_rows(totals, df.select("*", *[aggregate(n).over(window) for aggregate in (F.sum, F.max, F.min)]))
 
 
-@pytest.mark.parametrize(("join", "direction"), [(with_previous_event, -1), (with_next_event, 1)])
-def test_as_of_join_finds_the_nearest_event_strictly_beyond(spark, join, direction):
+def test_running_totals_spread_a_hot_key(spark):
+    df = spark.range(20_000, numPartitions=8).selectExpr("if(id % 10 < 9, 0, id) AS key", "id AS at")
+    counted = running(df, ["key"], ["at"], {"n": sum_so_far(F.lit(1))})
+    assert largest_partition_share(counted.where("n > 0")) < 0.4
+
+
+def test_a_sample_finds_the_hot_keys_and_no_others(spark):
+    df = spark.range(90_000).selectExpr("CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS key")
+    with settings_applied(spark, {HOT_KEY_ROWS: "2000"}):
+        assert_rows(df.where(hot_key_condition(df, ["key"])).distinct(), [("hot",), (None,)])
+        assert hot_key_condition(spark.range(90_000), ["id"]) is None
+    with settings_applied(spark, {HOT_KEY_ROWS: "60000"}):
+        assert hot_key_condition(df, ["key"]) is None
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize(("looking", "direction"), [("backward", -1), ("forward", 1)])
+def test_as_of_join_finds_the_nearest_event_strictly_beyond(spark, looking, direction, how):
     rows = [row[:2] for row in skewed_rows(300, seed=1)] + [("hot", None)]
     events = [*skewed_rows(120, seed=2), ("hot", None, 1)]
 
@@ -66,8 +84,9 @@ def test_as_of_join_finds_the_nearest_event_strictly_beyond(spark, join, directi
         beyond = [(time, n) for _, time, n in usable if (time - at) * direction > 0]
         return min(beyond, key=lambda event: (event[0] * direction, -event[1]), default=(None, None))
 
-    joined = join(frame(spark, "key string, at int", rows), frame(spark, "key string, at int, n int", events), ["key"], "at", "n")
-    assert_rows(joined, [(*row, *nearest(*row)) for row in rows])
+    sides = frame(spark, "key string, at int", rows), frame(spark, "key string, at int, n int", events)
+    expected = [(*row, *nearest(*row)) for row in rows if how == "left" or nearest(*row) != (None, None)]
+    assert_rows(asof_join(*sides, ["key"], "at", "n", looking, how), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -91,12 +110,17 @@ def test_lookup_refuses_joins_that_salting_would_change(spark):
         lookup(spark.range(1), spark.range(1), ["id"], "full")
 
 
-def test_repeated_lookup_equals_a_plain_join_each_time(spark):
-    events = frame(spark, "key string, at int, n int", skewed_rows(400))
-    with repeated_lookup(events, "key", table_bytes=1) as join:
+@pytest.mark.parametrize("broadcast_limit", ["-1", "400", "10MB"], ids=["no table", "one table", "both tables"])
+def test_alternating_lookups_equal_plain_joins_whatever_is_broadcast(spark, broadcast_limit):
+    events = frame(spark, "key string, at string, n int", [(key, str(at), n) for key, at, n in skewed_rows(400)])
+    with (
+        settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}),
+        alternating_lookups(events, "key", "at") as joins,
+    ):
         for aggregate in (F.sum, F.max):
-            table = events.groupBy("key").agg(aggregate("n").alias("figure"))
-            assert_rows(join(table), events.join(table, "key"))
+            for key, join in zip(["key", "at"], joins):
+                table = events.groupBy(key).agg(aggregate("n").alias("figure"))
+                assert_rows(join(table), events.join(table, key))
 
 
 def test_top_per_group_limits_each_task_before_the_shuffle(spark, capsys):

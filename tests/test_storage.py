@@ -5,9 +5,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.session import settings_applied
-from reelmart.storage.scratch import scratch_folder, shared_folder
+from reelmart.storage import upserts
+from reelmart.storage.scratch import scratch_folder, shared_folder, staged_for_block
 from reelmart.storage.warehouse import Warehouse
 from tests.comparison import assert_rows
 from tests.made_up_data import frame
@@ -58,7 +60,8 @@ def test_swapping_rows_rewrites_only_the_months_that_lose_one(spark, store):
     def events(*rows):
         return frame(spark, "id int, at timestamp_ntz", rows)
 
-    store.replace("events", events((1, JANUARY), (2, JANUARY), (3, FEBRUARY), (4, None)), by_month="at")
+    with store.change() as change:
+        change.create("events", events((1, JANUARY), (2, JANUARY), (3, FEBRUARY), (4, None)), by_month="at")
     untouched = set(store.snapshot().read("events", {"2024-02", "unknown"}).inputFiles())
     with store.change() as change:
         change.swap_rows("events", ["id"], retired=events((1, JANUARY)), added=events((1, FEBRUARY)))
@@ -90,6 +93,42 @@ def test_a_view_follows_its_table_through_replacing_and_appending(spark, tmp_pat
     assert_rows(spark.newSession().table("following_model.size"), [(9,)])
 
 
+def test_publishing_never_drops_a_managed_table(spark, warehouse):
+    layer = warehouse.model
+    layer.replace("numbers", spark.range(2))
+    layer.publish_view("anything", "SELECT 1 AS one")
+    spark.range(5).write.saveAsTable(layer.qualified("numbers"))
+    with pytest.raises(ValueError, match="not an external table"):
+        layer.publish_tables(["numbers"])
+    assert layer.published("numbers").count() == 5
+
+
+def test_small_upserts_are_visible_without_a_rewrite_and_a_large_one_merges_them(spark, store, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_WAITING_BATCHES", 2)
+    totals = upserts.UpsertedTable("totals", ["id"], lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+
+    def upsert(start, end):
+        with store.change() as change:
+            totals.upsert(change, spark.range(start, end, numPartitions=1).selectExpr("id", "1L AS n"))
+        return totals.read(store.snapshot()).groupBy("n").count()
+
+    upsert(0, 100_000)
+    first_files = store.snapshot().tables["totals"]
+    for batch in (1, 2, 3):
+        assert_rows(upsert(-1, 2).where("n > 1"), [(batch + 1, 2), (batch, 1)][: min(batch, 2)])
+    assert store.snapshot().tables["totals"] == first_files
+    assert len(store.snapshot().tables["totals_waiting"].folders) == 1
+    assert_rows(upsert(0, 50_000), [(5, 2), (3, 1), (2, 49_998), (1, 50_000)])
+    assert list(store.snapshot().tables) == ["totals"]
+
+
+def test_rows_staged_for_a_block_are_gone_after_it(spark):
+    with staged_for_block(spark.range(3)) as rows:
+        files = [Path(name.removeprefix("file:")) for name in rows.inputFiles()]
+        assert rows.count() == 3 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark, tmp_path):
     with settings_applied(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings_applied(spark, {"spark.checkpoint.dir": str(tmp_path)}):
