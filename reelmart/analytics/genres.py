@@ -14,6 +14,7 @@ from reelmart.functions.dates import day_of
 from reelmart.operators.joins import lookup
 from reelmart.operators.reshape import stack
 from reelmart.sources.usable import movie_genres, on_scale_ratings, with_values
+from reelmart.storage.scratch import staged
 
 _TOTALS = ("total_ratings", "stars", "total_users", "total_movies")
 
@@ -33,17 +34,12 @@ def period_rollup(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         "year(day) AS year",
         "shiftleft(1, month(day) - 1 + if(rating_source = 'history', 0, 12)) AS months",
     )
-    movie_months = (
-        dated.groupBy("movieid", "year", "months")
-        .agg(F.count("*").alias("total_ratings"), F.sum("rating").alias("stars"))
-        .join(genres, "movieid")
+    movie_months = staged(
+        dated.groupBy("movieid", "year", "months").agg(F.count("*").alias("total_ratings"), F.sum("rating").alias("stars"))
     )
+    per_movie = stack([_also_for_all_time(movie_months), _masks(movie_months, ["movieid"], "total_movies")])
     user_months = lookup(with_values(dated, "userid").drop("rating"), genres, ["movieid"])
-    contributions = [
-        _also_for_all_time(movie_months).drop("movieid"),
-        _members(movie_months, "movieid", "total_movies"),
-        _members(user_months, "userid", "total_users"),
-    ]
+    contributions = [per_movie.join(genres, "movieid"), _masks(user_months, ["genre", "userid"], "total_users")]
     sums = [F.sum(total).alias(total) for total in _TOTALS]
     return (
         stack(contributions)
@@ -70,13 +66,13 @@ def _also_for_all_time(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.explode(F.array("year", F.lit(None))))
 
 
-def _members(df: DataFrame, member: str, count: str) -> DataFrame:
-    """One row per genre, year and member, with the mask of all months in which the member occurs."""
-    folded = _also_for_all_time(df).groupBy("genre", "year", member).agg(F.bit_or("months").alias("months"))
-    return folded.select("genre", "year", "months", F.lit(1).alias(count))
+def _masks(df: DataFrame, member: list[str], count: str) -> DataFrame:
+    """One row per year and member, with the mask of all months in which the member occurs, and a ``count`` of 1."""
+    return _also_for_all_time(df).groupBy("year", *member).agg(F.bit_or("months").alias("months"), F.lit(1).alias(count))
 
 
 def _periods_of_a_year() -> Column:
+    """For each rating source, the year itself, its quarters and its months, with the mask that each covers."""
     periods = {"": 0xFFF}
     periods.update({f"-Q{quarter + 1}": 0b111 << 3 * quarter for quarter in range(4)})
     periods.update({f"-{month + 1:02d}": 1 << month for month in range(12)})

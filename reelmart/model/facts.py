@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import day_of, strict_date
+from reelmart.functions.dates import day_of, strict_date, year_and_month
 from reelmart.model.dimensions import DIMENSIONS
 from reelmart.operators.joins import lookup, lookup_each
 from reelmart.sources.feeds import BELIEFS, RATING_FEEDS, RECOMMENDATIONS, Feeds, all_ratings
@@ -93,5 +93,11 @@ def repeat_per_listing(events: DataFrame, movies: DataFrame) -> DataFrame:
     return lookup(events, measured(listings), ["movieid"], "left")
 
 
+def rows_per_month(events: DataFrame, name: str) -> DataFrame:
+    """The number of events per ``year`` and ``month``, as a join with the date dimension would give it."""
+    daily = events.where("full_date IS NOT NULL").groupBy("full_date").count()
+    return daily.groupBy(*year_and_month("full_date")).agg(F.sum("count").alias(name))
+
+
 def _natural_keys() -> list[Column | str]:
     return ["userid", "movieid", day_of("tstamp").alias("full_date")]

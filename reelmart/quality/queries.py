@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.model.dimensions import DIM_DATE, DIM_MOVIE, DIM_USER, DIMENSIONS
-from reelmart.model.facts import FACT_BELIEF, FACT_RATING, FACT_RECOMMENDATION, FACTS
+from reelmart.model.facts import FACT_BELIEF, FACT_RATING, FACT_RECOMMENDATION, FACTS, rows_per_month
 from reelmart.model.star import Tables, derived_dimensions, derived_model, rebuild, stored_model, used_keys
 from reelmart.operators.checks import measure
 from reelmart.operators.reshape import stack, stack_labelled
@@ -115,9 +115,8 @@ def dq_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the monthly row volume of the rating and recommendation facts."""
-    tables = derived_model(read_feeds(spark, data_dir, MOVIES, *RATING_FEEDS, RECOMMENDATIONS), DIM_DATE)
-    listings = [CHECKS["rating_monthly"], CHECKS["recommendation_monthly"]]
-    volumes = {listing.table: listing.run(tables).toDF("year", "month", "total_rows") for listing in listings}
+    facts = derived_model(read_feeds(spark, data_dir, MOVIES, *RATING_FEEDS, RECOMMENDATIONS))
+    volumes = {name: rows_per_month(fact, "total_rows") for name, fact in facts.items()}
     return stack_labelled(volumes, "fact_name").orderBy("year", "month", "fact_name")
 
 

@@ -1,53 +1,75 @@
-"""Matching the recommendation stream with the rating streams."""
+"""Matching the recommendation stream with the rating streams.
 
-from __future__ import annotations
+Either side may arrive first, and years late. A stream-stream join would have to keep the whole history in
+the executors' state for that. Here the history is a table stored by month, and a batch reads only the months
+within reach of its rows.
+"""
 
-from collections.abc import Iterator
-from datetime import timedelta
+from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.evaluation.outcomes import RESPONSE_WINDOW
-from reelmart.functions.dates import time_slot
+from reelmart.functions.dates import day_of, time_slot
+from reelmart.operators.joins import lookup
+from reelmart.operators.reshape import stack
+from reelmart.session import side_by_side
 from reelmart.sources.usable import GRAIN, PAIR, valid_ratings, with_values
+from reelmart.storage.scratch import staged_for_block
+from reelmart.storage.tables import Change, Snapshot, months_in
 from reelmart.streaming.runtime import Sink
 
 OUTCOMES = "recommendation_outcomes"
 
+# Each recommendation and each valid rating seen so far, once. A recommendation is an event without a rating.
+_EVENTS = "seen_events"
 
-def track_outcomes(
-    recommendations: DataFrame, ratings: DataFrame, sink: Sink, window: timedelta = RESPONSE_WINDOW
-) -> StreamingQuery:
-    """Append each pair of a recommendation and a rating of it that follows within ``window``, once.
 
-    Either may arrive first, so both sides stay in the join's state. The time slot is part of the join key:
-    a busy pair of user and movie is split over many state entries, and a row meets only rows near it in time.
-    """
-    served_at, rated_at = F.col("recommended_at"), F.col("rated_at")
-    served = _each_once(with_values(recommendations, *GRAIN).select(*PAIR, F.col("tstamp").alias("recommended_at")))
-    rated = _each_once(valid_ratings(ratings).withColumnRenamed("tstamp", "rated_at"))
-    slot = time_slot(served_at, window)
-    pairs = (
-        served.withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .join(rated.withColumn("slot", time_slot(rated_at, window)), [*PAIR, "slot"])
-        .where((rated_at > served_at) & (rated_at <= served_at + window))
-        .select(*PAIR, served_at, rated_at, "rating")
-    )
-    return sink.start(OUTCOMES, pairs, lambda change, batch: change.append(OUTCOMES, batch), state_on_disk=True)
+def track_outcomes(recommendations: DataFrame, ratings: DataFrame, sink: Sink) -> StreamingQuery:
+    """Append each pair of a recommendation and a rating of it that follows within the response window, once."""
+    events = stack([valid_ratings(ratings), with_values(recommendations, *GRAIN).select(*GRAIN)])
+    return sink.start(OUTCOMES, events, _match_batch)
+
 
+def _match_batch(change: Change, batch: DataFrame) -> None:
+    """A pair is written by the batch that brings the later arrival of its two events."""
+    with staged_for_block(_with_history(batch, change)) as events:
+        new, old = events.where("is_new"), events.where("NOT is_new")
+        outputs = {
+            OUTCOMES: (stack([_pairs(served_in=new, rated_in=events), _pairs(served_in=old, rated_in=new)]), None),
+            _EVENTS: (new.drop("is_new"), "tstamp"),
+        }
+        side_by_side(change.spark, lambda name: change.append(name, *outputs[name]), outputs)
 
-def _each_once(stream: DataFrame) -> DataFrame:
-    """The distinct rows of a stream.
 
-    Unlike a batch ``distinct``, the streaming one shuffles every row, so a flood of copies would meet in one
-    task. Copies within each Arrow batch are therefore removed first.
-    """
+def _with_history(batch: DataFrame, stored: Snapshot) -> DataFrame:
+    """The batch's distinct events and the stored ones that they may repeat or match, told apart by ``is_new``."""
+    events = batch.withColumn("is_new", F.lit(True))
+    if _EVENTS in stored:
+        nearby = stored.read(_EVENTS, _months_in_reach(batch))
+        related = lookup(nearby, batch.select(*PAIR).distinct(), PAIR, "left_semi")
+        events = stack([events, related.withColumn("is_new", F.lit(False))])
+    return events.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
 
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(without_copies, stream.schema).distinct()
+def _months_in_reach(batch: DataFrame) -> set[str]:
+    days = batch.select(day_of("tstamp").alias("day")).distinct()
+    reach = F.sequence(F.date_sub("day", RESPONSE_WINDOW.days), F.date_add("day", RESPONSE_WINDOW.days))
+    return months_in(days.select(F.explode(reach).alias("day")), "day")
+
+
+def _pairs(served_in: DataFrame, rated_in: DataFrame) -> DataFrame:
+    """A rating can only follow a recommendation of its own time slot or the one before, so no others meet."""
+    served_at, rated_at = F.col("recommended_at"), F.col("rated_at")
+    slot = time_slot(F.col("tstamp"), RESPONSE_WINDOW)
+    served = served_in.where("rating IS NULL").select(
+        *PAIR, F.col("tstamp").alias("recommended_at"), F.explode(F.array(slot, slot + 1)).alias("slot")
+    )
+    rated = with_values(rated_in, "rating").select(*PAIR, F.col("tstamp").alias("rated_at"), "rating", slot.alias("slot"))
+    return (
+        lookup(rated, served, [*PAIR, "slot"])
+        .where((rated_at > served_at) & (rated_at <= served_at + RESPONSE_WINDOW))
+        .select(*PAIR, served_at, rated_at, "rating")
+    )

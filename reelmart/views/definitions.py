@@ -141,11 +141,14 @@ def error_by_genre(movie_key: str = "movie_sk") -> View:
         GROUP BY genre ORDER BY mae_genre DESC, genre""")
 
 
-def error_by_movie() -> View:
+def error_by_movie(movie_key: str = "movie_sk") -> View:
     """Mean absolute error per movie key. All unknown movies share the null key."""
+    key_lookup = "" if movie_key == "movie_sk" else f"LEFT JOIN {{dim_movie}} USING ({movie_key})"
     return View(f"""
-        SELECT movie_sk, {rounded_sql("absolute_sum / observations", 4)} AS mae_movie, observations AS total_predictions
-        FROM ({_error_totals("movie_sk")})""")
+        SELECT movie_sk, {rounded_sql("sum(absolute_sum) / sum(observations)", 4)} AS mae_movie,
+               sum(observations) AS total_predictions
+        FROM ({_error_totals(movie_key)}) {key_lookup}
+        GROUP BY movie_sk""")
 
 
 def _rating_totals(movie_key: str) -> str:

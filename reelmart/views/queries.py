@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.model.dimensions import DIM_DATE, DIM_MOVIE, DIM_USER
-from reelmart.model.facts import FACT_BELIEF, FACT_RATING, belief_events, rating_events
+from reelmart.model.dimensions import DIM_MOVIE, DIM_USER
+from reelmart.model.facts import FACT_BELIEF, FACT_RATING, belief_events, rating_events, rows_per_month
 from reelmart.model.star import Tables, derived_dimensions, derived_facts, derived_model, rebuild
 from reelmart.operators.reshape import stack_labelled
 from reelmart.sources.feeds import BELIEFS, MOVIES, RATING_FEEDS, USER_FEEDS, read_feeds
@@ -62,8 +62,8 @@ def vw_genre_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vw_ratings_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rows per month."""
-    feeds = read_feeds(spark, data_dir, MOVIES, *RATING_FEEDS)
-    return definitions.monthly_ratings().over(derived_model(feeds, DIM_DATE))
+    facts = derived_model(read_feeds(spark, data_dir, MOVIES, *RATING_FEEDS))
+    return rows_per_month(facts[FACT_RATING], "total_ratings").orderBy("year", "month")
 
 
 def vw_recommendation_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,9 @@ def vw_recommendation_error_by_genre(spark: SparkSession, data_dir: str) -> Data
 
 def vw_recommendation_error_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommender's mean absolute error per movie key."""
-    return definitions.error_by_movie().over(derived_model(read_feeds(spark, data_dir, MOVIES, BELIEFS), DIM_MOVIE))
+    feeds = read_feeds(spark, data_dir, MOVIES, BELIEFS)
+    tables = {**derived_dimensions(feeds, DIM_MOVIE), FACT_BELIEF: belief_events(feeds)}
+    return definitions.error_by_movie(movie_key="movieid").over(tables)
 
 
 def _catalog_and_ratings(spark: SparkSession, data_dir: str) -> Tables:
