@@ -34,9 +34,8 @@ def period_rollup(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         "year(day) AS year",
         "shiftleft(1, month(day) - 1 + if(rating_source = 'history', 0, 12)) AS months",
     )
-    movie_months = staged(
-        dated.groupBy("movieid", "year", "months").agg(F.count("*").alias("total_ratings"), F.sum("rating").alias("stars"))
-    )
+    volume = [F.count("*").alias("total_ratings"), F.sum("rating").alias("stars")]
+    movie_months = staged(dated.groupBy("movieid", "year", "months").agg(*volume))
     per_movie = stack([_also_for_all_time(movie_months), _masks(movie_months, ["movieid"], "total_movies")])
     user_months = lookup(with_values(dated, "userid").drop("rating"), genres, ["movieid"])
     contributions = [per_movie.join(genres, "movieid"), _masks(user_months, ["genre", "userid"], "total_users")]
@@ -68,7 +67,8 @@ def _also_for_all_time(df: DataFrame) -> DataFrame:
 
 def _masks(df: DataFrame, member: list[str], count: str) -> DataFrame:
     """One row per year and member, with the mask of all months in which the member occurs, and a ``count`` of 1."""
-    return _also_for_all_time(df).groupBy("year", *member).agg(F.bit_or("months").alias("months"), F.lit(1).alias(count))
+    masks = _also_for_all_time(df).groupBy("year", *member).agg(F.bit_or("months").alias("months"))
+    return masks.withColumn(count, F.lit(1))
 
 
 def _periods_of_a_year() -> Column:

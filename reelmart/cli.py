@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from types import ModuleType
 
@@ -21,7 +22,7 @@ from reelmart.recommenders import queries as recommenders
 from reelmart.session import start_session
 from reelmart.sources import queries as sources
 from reelmart.storage.warehouse import Warehouse
-from reelmart.streaming.jobs import STREAMS, start_stream
+from reelmart.streaming.jobs import STREAMS, start_stream, stream_result
 from reelmart.views import queries as views
 from reelmart.views.definitions import publish_views
 
@@ -48,12 +49,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("reelmart").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or start_session(options.master)
     warehouse = Warehouse(spark, options.warehouse, options.name) if options.warehouse else None
     result = options.run(spark, warehouse, options)
-    if result is not None and options.output:
+    if options.output:
         result.write.parquet(options.output)
-    elif result is not None:
+    else:
         result.show(options.rows, truncate=60)
 
 
@@ -76,9 +79,10 @@ def _sql(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace)
     return client.sql(options.statement)
 
 
-def _stream(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     query = start_stream(options.stream, options.landing, warehouse, options.interval, options.files_per_batch)
     query.awaitTermination()
+    return stream_result(options.stream, warehouse)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -63,8 +63,9 @@ def error_by_segment(beliefs: DataFrame) -> DataFrame:
 
 def error_by_popularity(beliefs: DataFrame, ratings: DataFrame) -> DataFrame:
     """The metrics by the order of magnitude of the number of ratings that the movie had strictly before the belief."""
-    scored = with_values(scorable_beliefs(beliefs), "movieid", "tstamp").select("movieid", "tstamp", PREDICTED, EXPECTED)
-    rated = on_scale_ratings(ratings).select("movieid", "tstamp")
+    moment = ["movieid", "tstamp"]
+    scored = with_values(scorable_beliefs(beliefs), *moment).select(*moment, PREDICTED, EXPECTED)
+    rated = on_scale_ratings(ratings).select(*moment)
     asked = scored.groupBy("movieid").agg(F.min("tstamp").alias("first_asked"), F.max("tstamp").alias("last_asked"))
     # Only ratings between a movie's first and last belief need their own time. Earlier ones become one row
     # with a null time, which sorts first, and later ones do not matter.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.evaluation import expectations, exposure, outcomes
+from reelmart.evaluation import consistency, expectations, exposure, outcomes
 from reelmart.sources.feeds import BELIEFS, MOVIES, RECOMMENDATIONS, read_feed, read_ratings
 from reelmart.storage.warehouse import Warehouse
 
@@ -63,3 +63,8 @@ def recommendation_ranking_quality(spark: SparkSession, data_dir: str) -> DataFr
 def recommendation_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per month how much of the catalogue the recommender serves, and how unevenly."""
     return exposure.concentration(read_feed(spark, data_dir, RECOMMENDATIONS), read_feed(spark, data_dir, MOVIES))
+
+
+def rating_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far users stray from their own earlier rating of a movie: the error that no model can remove."""
+    return consistency.self_agreement(read_ratings(spark, data_dir), read_feed(spark, data_dir, BELIEFS))

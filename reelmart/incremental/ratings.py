@@ -64,11 +64,11 @@ def backfill_rating_files(store: TableStore, files: DataFrame) -> DataFrame:
         unseen = unseen.join(before.read(_APPENDED_FILES), identity, "left_anti")
     unseen = staged(unseen)
     records = delivered_records(files.join(unseen, "file_id", "left_semi"), *RATING_FEEDS)
-    rows = records.replace(RATING_SOURCES, subset="feed").select(*COLUMNS[HISTORY], F.col("feed").alias("rating_source"))
+    tagged = records.replace(RATING_SOURCES, subset="feed").withColumnRenamed("feed", "rating_source")
     if not unseen.isEmpty():
         with store.change() as change:
             change.append(_APPENDED_FILES, unseen)
-            change.append(MONTHLY_RATINGS, rows)
+            change.append(MONTHLY_RATINGS, tagged.select(*COLUMNS[HISTORY], "rating_source"))
     return _changed_months(before, store.snapshot())
 
 

@@ -16,9 +16,8 @@ from reelmart.operators.joins import lookup
 from reelmart.operators.ordered import max_so_far, min_so_far, running
 from reelmart.operators.reshape import stack
 
-# Per direction: the order of the sequence, the total that keeps the nearest event, and the sign that lets
-# the highest value win a tie under that total.
-_DIRECTIONS = {"backward": (F.asc_nulls_first, max_so_far, 1), "forward": (F.desc_nulls_first, min_so_far, -1)}
+# Per direction: the order of the sequence, and the running total that keeps the nearest event.
+_DIRECTIONS = {"backward": (F.asc_nulls_first, max_so_far), "forward": (F.desc_nulls_first, min_so_far)}
 
 
 def asof_join(
@@ -36,22 +35,21 @@ def asof_join(
     time, the highest value wins. An event with a null key, time or value matches nothing. A row without a
     match gets nulls in a left join and drops out of an inner one.
     """
-    in_order, nearest, sign = _DIRECTIONS[direction]
-    event = F.struct(F.col(time).alias("time"), (sign * F.col(value)).alias("value")).alias("_event")
-    events = events.dropna(subset=[*keys, time, value]).select(*keys, time, event)
+    events = events.select(*keys, time, value).dropna()
     all_keys = stack([rows, events]).select(*keys)
     # Most keys occur on one side only. What cannot match and need not be kept is left out of the sort.
     if how == "inner":
         rows = _with_keys_of(rows, events, keys)
     else:
         events = _with_keys_of(events, rows, keys)
+    event = F.struct(F.col(time).alias("event_time"), F.max(value).alias(value)).alias("_event")
+    sequence = stack([rows, events.groupBy(*keys, time).agg(event)])
 
+    in_order, nearest = _DIRECTIONS[direction]
     # At equal times rows come before events, which makes the match strict.
     order = [in_order(time), F.isnotnull("_event")]
-    sequence = running(stack([rows, events]), keys, order, {"_nearest": nearest(F.col("_event"))}, all_keys)
-    joined = sequence.where(F.isnull("_event")).select(
-        *rows.columns, F.col("_nearest.time").alias("event_time"), (sign * F.col("_nearest.value")).alias(value)
-    )
+    carried = running(sequence, keys, order, {"_nearest": nearest(F.col("_event"))}, sample_from=all_keys)
+    joined = carried.where(F.isnull("_event")).select(*rows.columns, "_nearest.*")
     return joined.where(F.isnotnull("event_time")) if how == "inner" else joined
 
 

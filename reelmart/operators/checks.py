@@ -95,15 +95,15 @@ def value_counts(df: DataFrame, *values: Column | str, name: str = "qtd") -> Dat
 
 
 def rounded_histogram(df: DataFrame, columns: Mapping[str, str], digits: int = 1, top: int | None = None) -> DataFrame:
-    """The number of rows per combination of rounded values, in order, or only the ``top`` most frequent.
+    """The number of rows per combination of rounded values, or per one of the ``top`` most frequent.
 
-    ``columns`` maps each output column to the column that it rounds.
+    ``columns`` maps each output column to the column that it rounds. Ties for the top go to the lower values.
     """
     counts = value_counts(df, *[rounded(source, digits).alias(name) for name, source in columns.items()])
-    return counts.orderBy(*columns) if top is None else counts.orderBy(F.desc("qtd"), *columns).limit(top)
+    return counts if top is None else counts.orderBy(F.desc("qtd"), *columns).limit(top)
 
 
 def monthly_volume(fact: DataFrame, calendar: DataFrame, key: str, name: str) -> DataFrame:
     """The number of fact rows per ``year`` and ``month`` of a calendar. Rows without a date drop out."""
     daily = fact.groupBy(key).count().join(calendar, key)
-    return daily.groupBy("year", "month").agg(F.sum("count").alias(name)).orderBy("year", "month")
+    return daily.groupBy("year", "month").agg(F.sum("count").alias(name))

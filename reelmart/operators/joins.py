@@ -35,7 +35,7 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    if is_small(table):
+    if is_small(table) or is_small(sample_from or events):
         return events.join(table, list(keys), how)
     salting = _Salting(sample_from or events, keys)
     return salting.join(salting.spread(events), table, how)

@@ -84,22 +84,25 @@ def _across_ranges(
 ) -> DataFrame:
     """Accumulate inside each range, and add what the same key brings along from earlier ranges."""
     part = [_RANGE, "_key"]
-    ranged = checkpointed(_cut_into_ranges(hot_rows, [*keys, *order])).withColumn("_key", F.struct(*keys))
+    # Copies compress so well that Spark, left to choose the number of ranges by size, would merge them again.
+    ranges = shuffle_partitions(hot_rows.sparkSession)
+    ranged = checkpointed(_cut_into_ranges(hot_rows, [*keys, *order], ranges)).withColumn("_key", F.struct(*keys))
     subtotals = ranged.groupBy(*part).agg(*[total.aggregate(total.value).alias(name) for name, total in totals.items()])
     earlier = Window.partitionBy("_key").orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(*[total.aggregate(name).over(earlier).alias(name) for name, total in totals.items()])
 
-    local = _in_window(ranged.repartitionById(shuffle_partitions(ranged.sparkSession), _RANGE), part, order, totals)
+    local = _in_window(ranged.repartitionById(ranges, _RANGE), part, order, totals)
     # There is a subtotal per range and one more per hot key, so at most twice as many as shuffle partitions.
     joined = local.join(F.broadcast(subtotals.select(*part, carried.alias("_carried"))), part)
     combined = [total.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, total in totals.items()]
     return joined.select(*hot_rows.columns, *combined)
 
 
-def _cut_into_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _cut_into_ranges(df: DataFrame, order: Sequence[Column | str], ranges: int | None = None) -> DataFrame:
     """Range-partition ``df``. The bounds come from a sample, so callers must checkpoint before reading twice.
 
     The input partition breaks ties, which lets a long run of equal rows span several ranges.
     """
-    ranged = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    rows, by = df.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
+    ranged = rows.repartitionByRange(ranges, *by) if ranges else rows.repartitionByRange(*by)
     return ranged.drop("_origin").withColumn(_RANGE, F.spark_partition_id())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import hot_key_condition
+from reelmart.storage.scratch import checkpointed
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -33,12 +34,11 @@ def mark_repeats(
     if is_hot is None:
         return df.withColumn("is_repeat", is_repeat)
     ordinary = df.where(~is_hot).withColumn("is_repeat", is_repeat)
-    return ordinary.unionByName(_mark_in_heats(df.where(is_hot), keys, order))
+    return ordinary.unionByName(_mark_in_place(df.where(is_hot), keys, order))
 
 
-def _mark_in_heats(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Each input partition is a heat with its own first row, and only those rows meet in the final, heat -1."""
-    is_first = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order)) == 1
-    heats = df.withColumn("_heat", F.spark_partition_id())
-    final = heats.withColumn("_heat", F.when(is_first, -1).otherwise(F.col("_heat")))
-    return final.withColumn("is_repeat", ~(is_first & (F.col("_heat") == -1))).drop("_heat")
+def _mark_in_place(hot_rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Give every row an id, find the id of each hot key's first row, and mark all others without moving them."""
+    identified = checkpointed(hot_rows.withColumn("_id", F.monotonically_increasing_id()))
+    firsts = [row["_id"] for row in top_per_group(identified, keys, order, 1).select("_id").collect()]
+    return identified.withColumn("is_repeat", ~F.col("_id").isin(firsts)).drop("_id")

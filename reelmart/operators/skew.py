@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.session import is_small, shuffle_partitions
+from reelmart.session import estimated_bytes, shuffle_partitions
 
 # A key with fewer rows than this session setting says is never worth splitting.
 HOT_KEY_ROWS = "spark.reelmart.hotKeyRows"
@@ -19,6 +19,9 @@ _DEFAULT_HOT_KEY_ROWS = 20_000
 # The sample is just large enough to hold this many rows of the smallest hot key.
 _SAMPLED_ROWS = 100
 
+# About what a row takes in Parquet. An input too small to hold a hot key is not sampled at all.
+_STORED_ROW_BYTES = 16
+
 
 def hot_key_condition(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """The condition that a row's key holds more than one task's share of ``df``, or None if no key does.
@@ -26,11 +29,11 @@ def hot_key_condition(df: DataFrame, keys: Sequence[str]) -> Column | None:
     Null is a key like any other. There are at most as many hot keys as shuffle partitions. ``df`` is computed
     once to find them, so it should be a plain scan where possible.
     """
-    if is_small(df):
-        return None
     spark = df.sparkSession
     tasks = shuffle_partitions(spark)
     fewest_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    if estimated_bytes(df) < fewest_rows * _STORED_ROW_BYTES:
+        return None
     fraction = min(1.0, _SAMPLED_ROWS / fewest_rows)
 
     # The casts give equal keys the same hash on both sides of a join.

@@ -41,7 +41,7 @@ def run_audit(results: TableStore, model: Tables, feeds: Feeds) -> Audit:
         lacks_a_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
         figures[name, None, None, "null_keys"] = Figure(tables[name], F.count_if(lacks_a_key))
     outputs = {FIGURES: measure(figures, FIGURE_LABELS)}
-    outputs.update({table: CHECKS[name].run(tables) for name, table in _LISTINGS.items()})
+    outputs.update({table: CHECKS[name].rows(tables) for name, table in _LISTINGS.items()})
     with results.change() as change:
         side_by_side(results.spark, lambda table: change.replace(table, outputs[table]), outputs)
     return Audit(results.snapshot())
@@ -56,7 +56,7 @@ class Audit:
     def result(self, name: str) -> DataFrame:
         """The rows of one check, as running it alone would give them."""
         if name in _LISTINGS:
-            return self._snapshot.read(_LISTINGS[name])
+            return CHECKS[name].arranged(self._snapshot.read(_LISTINGS[name]))
         return CHECKS[name].arranged(self._snapshot.read(FIGURES).where(F.col("check_name") == name))
 
     def all_results(self) -> DataFrame:
@@ -80,9 +80,8 @@ class Audit:
         ).withColumn("passed", F.expr("repeated_keys = 0 AND null_keys = 0 AND count_gap = 0 AND rule_issues = 0"))
 
     def _as_figures(self, name: str) -> DataFrame:
-        listing = self.result(name)
+        listing = self._snapshot.read(_LISTINGS[name])
         *values, count = [column for column in listing.columns if column != "check_type"]
         described = F.format_string(", ".join(f"{column}=%s" for column in values), *values)
-        return listing.withColumns(
-            {"table_name": F.lit(CHECKS[name].table), "check_name": F.lit(name), "measure": described}
-        ).withColumnRenamed(count, "value").drop(*values)
+        labels = {"table_name": F.lit(CHECKS[name].table), "check_name": F.lit(name), "measure": described}
+        return listing.withColumns(labels).withColumnRenamed(count, "value").drop(*values)

@@ -1,12 +1,13 @@
-"""Monitors on the raw feeds: gaps in the catalogue, unusual daily volume, and drifting predictions."""
+"""Monitors on the raw feeds: catalogue gaps, lost watch dates, unusual daily volume and drifting predictions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import day_of, month_of, year_and_month
+from reelmart.functions.dates import day_of, month_of, strict_date, year_and_month
 from reelmart.functions.ratings import HIGHEST_RATING, LOWEST_RATING, is_on_scale
+from reelmart.operators.checks import value_counts
 from reelmart.operators.joins import lookup
 from reelmart.operators.reshape import stack_labelled
 from reelmart.sources.feeds import (
@@ -62,6 +63,24 @@ def repeated_movies(feeds: Feeds) -> DataFrame:
     return repeated.join(used, "movieid", "left").select(*repeated.columns, *surplus)
 
 
+def watch_date_states(beliefs: DataFrame) -> DataFrame:
+    """The number of answers per seen code and ``state`` of the watch date, which the belief fact nulls silently.
+
+    A date is ``repairable`` if only slashes, padding or a trailing time spoil it, and ``after_answer`` if it
+    parses but lies after the day on which the user gave it.
+    """
+    tidied = F.regexp_extract(F.translate("watchdate", "/", "-"), r"\A\s*(\d{4}-\d\d?-\d\d?)(?:[T\s]|\z)", 1)
+    state = (
+        F.when(F.isnull("watchdate") | (F.col("watchdate") == ""), "missing")
+        .when(strict_date("watchdate") > day_of("tstamp"), "after_answer")
+        .when(strict_date("watchdate").isNotNull(), "sound")
+        .when(strict_date("tidied").isNotNull(), "repairable")
+        .otherwise("unreadable")
+    )
+    answers = beliefs.withColumn("tidied", tidied)
+    return value_counts(answers, F.col("isseen").alias("is_seen"), state.alias("state"), name="answers")
+
+
 def daily_volume_alerts(feeds: Feeds, baseline_days: int = 28, factor: int = 3) -> DataFrame:
     """The days on which a feed has no rows, or ``factor`` times fewer or more than its recent daily mean.
 
@@ -80,7 +99,8 @@ def daily_volume_alerts(feeds: Feeds, baseline_days: int = 28, factor: int = 3)
     days_before = Window.partitionBy("feed").orderBy(F.unix_date("full_date")).rangeBetween(-baseline_days, -1)
     # Both sides are scaled to whole baselines, which keeps the comparisons in integers.
     recent, scaled = F.col("recent_rows"), F.col("day_rows") * baseline_days
-    alert = F.when(scaled == 0, "missing").when(scaled * factor < recent, "drop").when(scaled > recent * factor, "spike")
+    is_drop, is_spike = scaled * factor < recent, scaled > recent * factor
+    alert = F.when(scaled == 0, "missing").when(is_drop, "drop").when(is_spike, "spike")
     return (
         calendar.withColumn("recent_rows", F.sum("day_rows").over(days_before))
         .where((recent >= baseline_days) & alert.isNotNull())

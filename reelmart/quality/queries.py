@@ -70,7 +70,7 @@ def dq_fact_user_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the rating fact for null keys, range, sources, count parity and repeated grain."""
     tables = _with_fact(spark, data_dir, FACT_RATING)
     counts = _report(tables, "rating_null_keys", "rating_range", "rating_count", "rating_grain")
-    return counts.union(CHECKS["rating_sources"].run(tables))
+    return counts.union(CHECKS["rating_sources"].rows(tables))
 
 
 def dq_fact_belief(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def dq_fact_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_belief_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the seen codes and the certainty codes of the belief fact with their frequencies."""
     tables = derived_model(read_feeds(spark, data_dir, MOVIES, BELIEFS))
-    listings = [CHECKS[name].run(tables) for name in ("belief_seen_values", "belief_certainty_values")]
+    listings = [CHECKS[name].rows(tables) for name in ("belief_seen_values", "belief_certainty_values")]
     return stack(listing.toDF("check_type", "code", "qtd") for listing in listings)
 
 
@@ -137,6 +137,11 @@ def dq_repeated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.repeated_movies(read_feeds(spark, data_dir, MOVIES, *USER_FEEDS))
 
 
+def dq_watch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show why watch dates are null in the belief fact, and how many of them could be repaired."""
+    return monitors.watch_date_states(read_feed(spark, data_dir, BELIEFS))
+
+
 def dq_daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a feed is missing, collapses or spikes against the four weeks before."""
     return monitors.daily_volume_alerts(read_feeds(spark, data_dir, *USER_FEEDS))

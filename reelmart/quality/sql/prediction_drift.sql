@@ -3,7 +3,8 @@ WITH served AS (
     SELECT date_trunc('month', tstamp) AS first_day, predictedrating
     FROM raw_user_recommendation_history WHERE tstamp IS NOT NULL AND predictedrating BETWEEN 0.5 AND 5
 ), shares AS (
-    SELECT first_day, floor(2 * predictedrating) AS bucket, count() / sum(count()) OVER (PARTITION BY first_day) AS share
+    SELECT first_day, floor(2 * predictedrating) AS bucket,
+           count() / sum(count()) OVER (PARTITION BY first_day) AS share
     FROM served GROUP BY 1, 2
 ), shifts AS (
     SELECT first_day, sum(abs(coalesce(share, 0) - coalesce(earlier, 0))) / 2 AS drift

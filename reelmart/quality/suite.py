@@ -61,7 +61,17 @@ class Listing:
     """A check that lists values for a person to judge. Its last column counts rows."""
 
     table: str
-    run: Callable[[Tables], DataFrame]
+    rows: Callable[[Tables], DataFrame]
+    most_frequent_first: bool = False
+
+    def run(self, tables: Tables) -> DataFrame:
+        """The listed values, in order."""
+        return self.arranged(self.rows(tables))
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """This check's rows in the order that :meth:`run` gives."""
+        *values, count = rows.columns
+        return rows.orderBy(F.desc(count), *values) if self.most_frequent_first else rows.orderBy(*values)
 
 
 def figures_of(names: Iterable[str], tables: Tables) -> dict[tuple[str | None, ...], checks.Figure]:
@@ -135,18 +145,18 @@ def _belief_rules() -> Counts:
 
 
 def _codes(fact: str, label: str, column: str) -> Listing:
-    def run(tables: Tables) -> DataFrame:
-        return checks.value_counts(tables[fact], column).select(F.lit(label).alias("check_type"), "*").orderBy(column)
+    def rows(tables: Tables) -> DataFrame:
+        return checks.value_counts(tables[fact], column).select(F.lit(label).alias("check_type"), "*")
 
-    return Listing(fact, run)
+    return Listing(fact, rows)
 
 
 def _impossible_ratings(tables: Tables) -> DataFrame:
-    return checks.value_counts(tables[FACT_RATING].where(is_outside("rating", *POSSIBLE)), "rating").orderBy("rating")
+    return checks.value_counts(tables[FACT_RATING].where(is_outside("rating", *POSSIBLE)), "rating")
 
 
 def _histogram(fact: str, top: int | None = None, **columns: str) -> Listing:
-    return Listing(fact, lambda tables: checks.rounded_histogram(tables[fact], columns, top=top))
+    return Listing(fact, lambda tables: checks.rounded_histogram(tables[fact], columns, top=top), top is not None)
 
 
 def _monthly(fact: str, measure: str) -> Listing:

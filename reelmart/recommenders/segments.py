@@ -55,7 +55,8 @@ def fit_segments(model: Change, ratings: DataFrame, movies: DataFrame, segments:
 
 def segment_kpis(model: Snapshot, ratings: DataFrame, beliefs: DataFrame) -> DataFrame:
     """Per stored segment: its leading genre, its size, its ratings, and the present recommender's error for it."""
-    rated = on_scale_ratings(ratings).groupBy("userid").agg(F.count("*").alias("ratings"), F.sum("rating").alias("stars"))
+    volume = [F.count("*").alias("ratings"), F.sum("rating").alias("stars")]
+    rated = on_scale_ratings(ratings).groupBy("userid").agg(*volume)
     errors = scorable_beliefs(beliefs).groupBy("userid").agg(*error_sums(PREDICTED, EXPECTED))
     leading = F.min_by("genre", F.struct(-F.col("mean_share"), "genre")).alias("top_genre")
     return (

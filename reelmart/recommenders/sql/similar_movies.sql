@@ -1,5 +1,7 @@
 -- Each movie's ten nearest neighbours, from all pairs of movies that a user likes.
-WITH fans AS (SELECT userid, movieid, count() OVER (PARTITION BY movieid) AS n FROM ${latest_ratings} WHERE rating >= 4),
+WITH fans AS (
+    SELECT userid, movieid, count() OVER (PARTITION BY movieid) AS n FROM ${latest_ratings} WHERE rating >= 4
+),
 pairs AS (
     SELECT a.movieid, b.movieid AS neighbor_id, count() AS common_fans, count() / (a.n + b.n - count()) AS similarity
     FROM fans AS a JOIN fans AS b USING (userid)

@@ -31,7 +31,7 @@ def raw_ratings_load(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 
 def raw_beliefs_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish the records of the landed survey files as the raw belief table."""
+    """Publish the records of the landed files of study answers as the raw belief table."""
     return _reload(spark, data_dir, warehouse, [BELIEFS], "belief_files").published(BELIEFS)
 
 

@@ -1,4 +1,4 @@
--- The typed records of the good survey files.
+-- The typed records of the good belief files.
 SELECT file_id, fields[1] AS userid, fields[2] AS movieid, try_cast(fields[3] AS BIGINT) AS isseen,
        fields[4] AS watchdate, try_cast(fields[5] AS DOUBLE) AS userelicitratin,
        try_cast(fields[6] AS DOUBLE) AS userpredictrating, try_cast(fields[7] AS BIGINT) AS usercertainty,

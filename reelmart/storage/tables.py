@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Sequence
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 
 from reelmart.storage.files import Folder
 
+_log = logging.getLogger(__name__)
+
 _VERSIONS = "_versions"
 _MONTH = "stored_month"
 
@@ -74,6 +77,8 @@ class Snapshot:
 
     def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its months."""
+        if name not in self:
+            raise LookupError(f"{self.root.uri} has no table {name}")
         table = self.tables[name]
         return self._scan(table.schema, table.folders if months is None else table.folders_of(months))
 
@@ -174,6 +179,8 @@ class TableStore:
             tables = {name: asdict(table) for name, table in change.tables.items()}
             text = json.dumps({"tables": tables, "properties": change.properties}, indent=1, sort_keys=True)
             self.root.create_text(_version_file(change.version), text)
+            written = sorted(name for name, table in change.tables.items() if table != base.tables.get(name))
+            _log.info("%s is at version %d, which wrote %s", self.root.uri, change.version, ", ".join(written))
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as a table, replacing an earlier one, and return the rows as stored."""

@@ -7,45 +7,76 @@ from the warehouse's stored model as it is when they start.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.model.dimensions import DIM_MOVIE
+from reelmart.model.facts import FACT_RATING
 from reelmart.model.star import stored_model
 from reelmart.sources.deliveries import LANDED_FILES
 from reelmart.sources.feeds import BELIEFS, RATING_FEEDS, RECOMMENDATIONS, Feeds, all_ratings
-from reelmart.storage.tables import Snapshot
+from reelmart.storage.tables import Snapshot, TableStore
 from reelmart.storage.warehouse import Warehouse
-from reelmart.streaming.current_ratings import track_current_ratings
-from reelmart.streaming.ingest import append_rating_facts, check_recommendations, load_landed_files
-from reelmart.streaming.metrics import track_error_windows, track_genre_months, track_top_movies
-from reelmart.streaming.outcomes import track_outcomes
+from reelmart.streaming import current_ratings, ingest, metrics, outcomes, sessions
 from reelmart.streaming.runtime import Sink, arriving
-from reelmart.streaming.sessions import track_sessions
-
-# Each stream's input tables, and how it starts from their new rows, the stored model and its sink.
-STREAMS: dict[str, tuple[tuple[str, ...], Callable[[Feeds, Snapshot, Sink], StreamingQuery]]] = {
-    "landed_files": ((LANDED_FILES,), lambda new, model, sink: load_landed_files(new[LANDED_FILES], sink)),
-    "rating_facts": (RATING_FEEDS, lambda new, model, sink: append_rating_facts(new, stored_model(model), sink)),
-    "genre_months": (
-        RATING_FEEDS,
-        lambda new, model, sink: track_genre_months(all_ratings(new), model.read(DIM_MOVIE), sink),
-    ),
-    "top_movies": (
-        RATING_FEEDS,
-        lambda new, model, sink: track_top_movies(all_ratings(new), model.read(DIM_MOVIE), sink),
-    ),
-    "error_windows": ((BELIEFS,), lambda new, model, sink: track_error_windows(new[BELIEFS], sink)),
-    "recommendation_checks": (
-        (RECOMMENDATIONS,),
-        lambda new, model, sink: check_recommendations(new[RECOMMENDATIONS], model.read(DIM_MOVIE), sink),
-    ),
-    "current_ratings": (RATING_FEEDS, lambda new, model, sink: track_current_ratings(all_ratings(new), sink)),
-    "outcomes": (
-        (*RATING_FEEDS, RECOMMENDATIONS),
-        lambda new, model, sink: track_outcomes(new[RECOMMENDATIONS], all_ratings(new), sink),
-    ),
-    "sessions": (RATING_FEEDS, lambda new, model, sink: track_sessions(all_ratings(new), sink)),
+
+
+class Stream(NamedTuple):
+    """A stream's input tables, how it starts from their new rows and the stored model, and how its result is read."""
+
+    inputs: tuple[str, ...]
+    start: Callable[[Feeds, Snapshot, Sink], StreamingQuery]
+    result: Callable[[TableStore], DataFrame]
+
+
+STREAMS = {
+    "landed_files": Stream(
+        inputs=(LANDED_FILES,),
+        start=lambda new, model, sink: ingest.load_landed_files(new[LANDED_FILES], sink),
+        result=ingest.daily_deliveries,
+    ),
+    "rating_facts": Stream(
+        inputs=RATING_FEEDS,
+        start=lambda new, model, sink: ingest.append_rating_facts(new, stored_model(model), sink),
+        result=lambda store: store.read(FACT_RATING),
+    ),
+    "genre_months": Stream(
+        inputs=RATING_FEEDS,
+        start=lambda new, model, sink: metrics.track_genre_months(all_ratings(new), model.read(DIM_MOVIE), sink),
+        result=metrics.genre_months,
+    ),
+    "top_movies": Stream(
+        inputs=RATING_FEEDS,
+        start=lambda new, model, sink: metrics.track_top_movies(all_ratings(new), model.read(DIM_MOVIE), sink),
+        result=metrics.top_movies,
+    ),
+    "error_windows": Stream(
+        inputs=(BELIEFS,),
+        start=lambda new, model, sink: metrics.track_error_windows(new[BELIEFS], sink),
+        result=lambda store: store.read(metrics.ERROR_WINDOWS),
+    ),
+    "recommendation_checks": Stream(
+        inputs=(RECOMMENDATIONS,),
+        start=lambda new, model, sink: ingest.check_recommendations(new[RECOMMENDATIONS], model.read(DIM_MOVIE), sink),
+        result=ingest.daily_verdicts,
+    ),
+    "current_ratings": Stream(
+        inputs=RATING_FEEDS,
+        start=lambda new, model, sink: current_ratings.track_current_ratings(all_ratings(new), sink),
+        result=current_ratings.current_ratings,
+    ),
+    "outcomes": Stream(
+        inputs=(*RATING_FEEDS, RECOMMENDATIONS),
+        start=lambda new, model, sink: outcomes.track_outcomes(new[RECOMMENDATIONS], all_ratings(new), sink),
+        result=lambda store: store.read(outcomes.OUTCOMES),
+    ),
+    "sessions": Stream(
+        inputs=RATING_FEEDS,
+        start=lambda new, model, sink: sessions.track_sessions(all_ratings(new), sink),
+        result=sessions.current_sessions,
+    ),
 }
 
 
@@ -53,6 +84,15 @@ def start_stream(
     name: str, landing_dir: str, warehouse: Warehouse, interval: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Start or resume one of ``STREAMS``. Without an ``interval`` it stops once it has caught up."""
-    tables, start = STREAMS[name]
-    new = arriving(warehouse.spark, landing_dir, *tables, files_per_batch=files_per_batch)
-    return start(new, warehouse.model.snapshot(), Sink(warehouse.layer(f"live_{name}"), interval))
+    stream = STREAMS[name]
+    new = arriving(warehouse.spark, landing_dir, *stream.inputs, files_per_batch=files_per_batch)
+    return stream.start(new, warehouse.model.snapshot(), Sink(_store_of(name, warehouse), interval))
+
+
+def stream_result(name: str, warehouse: Warehouse) -> DataFrame:
+    """What one of ``STREAMS`` has committed so far. It can be read while the stream runs."""
+    return STREAMS[name].result(_store_of(name, warehouse))
+
+
+def _store_of(name: str, warehouse: Warehouse) -> TableStore:
+    return warehouse.layer(f"live_{name}")

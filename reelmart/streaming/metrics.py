@@ -84,6 +84,11 @@ def track_top_movies(
     return sink.start(TOP_MOVIES, per_movie, apply, output_mode="complete", state_on_disk=True)
 
 
+def top_movies(store: TableStore) -> DataFrame:
+    """The current chart, best first."""
+    return store.read(TOP_MOVIES).orderBy("place")
+
+
 def track_error_windows(beliefs: DataFrame, sink: Sink, days: int = 7) -> StreamingQuery:
     """Keep the four error metrics current for the window of ``days`` days that starts on each date.
 

@@ -67,7 +67,7 @@ def _pairs(served_in: DataFrame, rated_in: DataFrame) -> DataFrame:
     served = served_in.where("rating IS NULL").select(
         *PAIR, F.col("tstamp").alias("recommended_at"), F.explode(F.array(slot, slot + 1)).alias("slot")
     )
-    rated = with_values(rated_in, "rating").select(*PAIR, F.col("tstamp").alias("rated_at"), "rating", slot.alias("slot"))
+    rated = with_values(rated_in, "rating").withColumn("slot", slot).withColumnRenamed("tstamp", "rated_at")
     return (
         lookup(rated, served, [*PAIR, "slot"])
         .where((rated_at > served_at) & (rated_at <= served_at + RESPONSE_WINDOW))

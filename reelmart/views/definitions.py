@@ -55,12 +55,12 @@ def user_kpis(corrected: bool = False, user_key: str = "user_sk") -> View:
                    min(rating_timestamp) AS first_activity, max(rating_timestamp) AS last_activity,
                    count(DISTINCT movie_sk) AS movies_rated
             FROM {{fact_user_rating}} GROUP BY {user_key}
-        ), surveyed AS (
+        ), answered AS (
             SELECT {user_key}, count(*) AS belief_rows, count(DISTINCT if(is_seen = 1, movie_sk, NULL)) AS movies_seen
             FROM {{fact_belief}} GROUP BY {user_key}
         ), users AS (
             SELECT *, {copies} AS copies, double(ratings) * {copies} AS counted
-            FROM {{dim_user}} LEFT JOIN rated USING ({user_key}) LEFT JOIN surveyed USING ({user_key})
+            FROM {{dim_user}} LEFT JOIN rated USING ({user_key}) LEFT JOIN answered USING ({user_key})
         )
         SELECT user_sk, coalesce(ratings, 0) * copies AS total_ratings,
                avg_rating, {rounded_sql("avg_rating", 2)} AS avg_rating_round,

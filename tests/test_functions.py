@@ -108,7 +108,7 @@ def test_a_megabyte_of_quotes_needs_no_stack(evaluate):
     sizes = F.transform(csv_text.records(F.col("x")), lambda record: F.size(csv_text.fields(record)))
     assert evaluate(F.struct(csv_text.is_well_quoted(F.col("x")), sizes), "string", [text]) == [(True, [100_001])]
     many_records = "header" + "\n1,2" * 300_000
-    assert evaluate(csv_text.fits_schema(F.col("x"), ["bigint", "double"]), "string", [text, many_records]) == [True] * 2
+    assert all(evaluate(csv_text.fits_schema(F.col("x"), ["bigint", "double"]), "string", [text, many_records]))
 
 
 @pytest.mark.parametrize(

@@ -147,7 +147,7 @@ def test_counting_up_covers_long_runs_once(spark):
 
 @pytest.mark.parametrize(
     ("min_shared", "limits"),
-    [(1, {}), (3, {}), (3, {"work_per_task": 300, "list_length": 4}), (11, {"work_per_task": 300})],
+    [(1, {}), (3, {}), (3, {"work_per_block": 300, "list_length": 4}), (11, {"work_per_block": 300})],
 )
 def test_overlap_equals_comparing_all_pairs(spark, min_shared, limits):
     draw = random.Random(0)

@@ -101,8 +101,10 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, data_dir, samp
     lists = defaultdict(list)
     for row in queries.personal_top_10(spark, data_dir, warehouse).orderBy("place").collect():
         lists[row.userid].append(row)
-    rated = {user: set(seen) for user, seen in sql_rows(f"SELECT userid, list(movieid) FROM {TRAINING} GROUP BY 1", data_dir)}
-    by_raters = f"SELECT movieid FROM {TRAINING} SEMI JOIN raw_movies USING (movieid) GROUP BY 1 ORDER BY count() DESC, 1"
+    histories = sql_rows(f"SELECT userid, list(movieid) FROM {TRAINING} GROUP BY 1", data_dir)
+    rated = {user: set(seen) for user, seen in histories}
+    by_raters = f"""
+        SELECT movieid FROM {TRAINING} SEMI JOIN raw_movies USING (movieid) GROUP BY 1 ORDER BY count() DESC, 1"""
     popular = [movie for (movie,) in sql_rows(by_raters, data_dir)]
     model = warehouse.layer("personal")
     shelves, scores = defaultdict(list), defaultdict(Counter)
@@ -159,7 +161,8 @@ def test_segment_kpis_describe_each_stored_segment(spark, odd_dir, warehouse):
     beliefs = sql_rows("SELECT userid, miss FROM ${scorable_beliefs}", odd_dir)
     assert {row.segment: row.users for row in kpis} == Counter(segment_of.values())
     for row in kpis:
-        stars, misses = ([value for user, value in rows if segment_of.get(user) == row.segment] for rows in (ratings, beliefs))
+        stars = [rating for user, rating in ratings if segment_of.get(user) == row.segment]
+        misses = [miss for user, miss in beliefs if segment_of.get(user) == row.segment]
         assert (row.total_ratings, row.observations) == (len(stars), len(misses))
         assert row.avg_rating == pytest.approx(np.mean(stars))
         assert row.rmse == (pytest.approx(rmse(misses)) if misses else None)
@@ -174,7 +177,8 @@ def test_replay_credits_the_policy_that_shows_what_was_taken_up(spark):
     ratings += [("a", "known", 3.0, served), ("a", "known", 5.0, served + day)]
     beliefs = [("a", "seen", 1, None, None, None, None, served + day, None, None, None)]
     schema = "userid string, tstamp timestamp_ntz, movieid string, current double, replacement double"
-    impact = replay_slates(frame(spark, schema, entries), frame(spark, HISTORY, ratings), frame(spark, BELIEFS, beliefs), 2)
+    responses = frame(spark, HISTORY, ratings), frame(spark, BELIEFS, beliefs)
+    impact = replay_slates(frame(spark, schema, entries), *responses, shown=2)
     rates = {"engagement_rate": 0.5, "watch_rate": 0.5, "acceptance_rate": 0.25, "like_rate": 0.25}
     assert_rows(impact.drop("std_error"), [(name, 2, 0.0, rate, rate, None) for name, rate in rates.items()])
 
