@@ -40,9 +40,11 @@ def rebuild(model: TableStore, feeds: Feeds, build_id: str | None = None, facts:
 def store_pending_dimensions(model: TableStore, feeds: Feeds, build_id: str) -> None:
     """The first half of a rebuild: store the new dimensions under names that readers do not use."""
     with model.change() as change:
-        side_by_side(
-            model.spark, lambda name: change.replace(_pending(name), DIMENSIONS[name].build(feeds)), DIMENSIONS
-        )
+
+        def store(name: str) -> None:
+            change.prepare(name, DIMENSIONS[name].build(feeds), draft_name=_pending(name))
+
+        side_by_side(model.spark, store, DIMENSIONS)
         change.properties[_PENDING_BUILD] = build_id
 
 

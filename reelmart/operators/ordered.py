@@ -49,8 +49,9 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, start: int = 1)
     position = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     ranged = checkpointed(_cut_into_ranges(df, order).sortWithinPartitions(*order).withColumn("_position", position))
     sizes = dict(ranged.groupBy(_RANGE).count().collect())
-    firsts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start))
-    return ranged.select((F.lit(firsts)[F.col(_RANGE)] + F.col("_position")).alias(name), *df.columns)
+    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
+    first_of_range = F.expr(f"array({', '.join(map(str, firsts))})[{_RANGE}]")
+    return ranged.select((first_of_range + F.col("_position")).alias(name), *df.columns)
 
 
 def running(

@@ -54,20 +54,29 @@ def write_csv(df: DataFrame, path: str) -> None:
 def _text_fields(spark: SparkSession, path: str, names: Collection[str]) -> DataFrame:
     """Each record's fields as text, its ``file``, and its own text in ``record`` unless it is known to be regular.
 
-    Allowing quoted line breaks makes Spark read each file in a single task. A file too large for that is first
-    searched for such breaks, in parallel, and then read line by line or put together from its lines.
+    Allowing quoted line breaks makes Spark read each file in a single task. Where that would leave cores idle,
+    the files are first searched for such breaks, in parallel. Without any they are read line by line, and a
+    file that has some and is too large for one task is put together from its lines.
     """
-    is_large = Folder(spark, path).has_file_above(byte_setting(spark, "spark.sql.files.maxPartitionBytes"))
-    if is_large and not spark.read.text(path).where(csv_text.has_odd_quotes(F.col("value"))).isEmpty():
+    sizes = Folder(spark, path).file_sizes()
+    largest, share_of_a_core = max(sizes, default=0), sum(sizes) / spark.sparkContext.defaultParallelism
+    must_split = largest > byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    pays_to_split = largest > 2 * max(share_of_a_core, byte_setting(spark, "spark.sql.files.openCostInBytes"))
+    by_line = (must_split or pays_to_split) and not _has_quoted_line_breaks(spark, path)
+    if must_split and not by_line:
         split = _joined_lines(spark, path).withColumn("fields", csv_text.fields_once(F.col("record")))
         texts = [csv_text.unquoted(f"get(fields, {at})").alias(name) for at, name in enumerate(names)]
         return split.select("file", "record", *texts)
     # Spark keeps the text of each record that does not have exactly the declared number of fields.
-    reader = spark.read.options(multiLine=not is_large, columnNameOfCorruptRecord="record", columnPruning=False)
+    reader = spark.read.options(multiLine=not by_line, columnNameOfCorruptRecord="record", columnPruning=False)
     fields = reader.csv(path, schema=", ".join(f"{name} string" for name in [*names, "record"]), **_DIALECT)
     return fields.withColumn("file", F.col("_metadata.file_path"))
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    return spark.read.text(path).where(csv_text.has_odd_quotes(F.col("value"))).count() > 0
+
+
 def _joined_lines(spark: SparkSession, path: str) -> DataFrame:
     """The data records of files with quoted line breaks.
 

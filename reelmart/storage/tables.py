@@ -110,20 +110,11 @@ class Change(Snapshot):
 
     def append(self, name: str, df: DataFrame, by_month: str | None = None) -> None:
         """Add rows to a table, which is created if need be."""
-        schema = ", ".join(f"`{column}` {data_type}" for column, data_type in df.dtypes)
+        schema = _schema_of(df)
         table = self.tables.setdefault(name, Table(schema, by_month))
         if table.schema != schema:
             raise ValueError(f"{name} has the columns ({table.schema}), not ({schema})")
-        folder = f"{name}/{self.version:06d}-{uuid.uuid4().hex[:12]}"
-        if table.by_month is None:
-            df.write.parquet(self.root.path(folder))
-            written = [folder]
-        else:
-            # Rebalancing gives each month few files, yet splits a month that is too large for one task.
-            labelled = df.withColumn(_MONTH, month_label(table.by_month)).hint("rebalance", _MONTH)
-            labelled.write.partitionBy(_MONTH).parquet(self.root.path(folder))
-            written = [f"{folder}/{month}" for month in self.root.subfolders(folder) if month.startswith(_MONTH)]
-        table.folders.extend(written)
+        self._write(df, table, folder_name=name)
 
     def swap_rows(self, name: str, keys: Sequence[str], retired: DataFrame, added: DataFrame) -> None:
         """Take the stored rows ``retired`` out of a table that is stored by month, and put ``added`` in.
@@ -146,10 +137,26 @@ class Change(Snapshot):
         applied.append(batch_id)
         return True
 
+    def prepare(self, name: str, df: DataFrame, draft_name: str) -> None:
+        """Write a table's next content to its folder, but list it as ``draft_name`` until :meth:`rename` is called."""
+        self.tables[draft_name] = draft = Table(_schema_of(df))
+        self._write(df, draft, folder_name=name)
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a table another name, replacing any table of that name. No rows move."""
         self.tables[new_name] = self.tables.pop(name)
 
+    def _write(self, df: DataFrame, table: Table, folder_name: str) -> None:
+        folder = f"{folder_name}/{self.version:06d}-{uuid.uuid4().hex[:12]}"
+        if table.by_month is None:
+            df.write.parquet(self.root.path(folder))
+            table.folders.append(folder)
+        else:
+            # Rebalancing gives each month few files, yet splits a month that is too large for one task.
+            labelled = df.withColumn(_MONTH, month_label(table.by_month)).hint("rebalance", _MONTH)
+            labelled.write.partitionBy(_MONTH).parquet(self.root.path(folder))
+            table.folders += [f"{folder}/{month}" for month in self.root.subfolders(folder) if month.startswith(_MONTH)]
+
 
 class TableStore:
     """The tables under one folder."""
@@ -192,11 +199,12 @@ class TableStore:
         with self.change() as change:
             change.create(name, change.read(name), change.tables[name].by_month)
 
-    def unused_folders(self, name: str) -> list[str]:
-        """The folders written under a table name that the latest version no longer reads."""
+    def unused_folders(self) -> list[str]:
+        """The folders that the latest version does not read. Ask while no job is writing to the store."""
         tables = self.snapshot().tables.values()
         used = {"/".join(folder.split("/")[:2]) for table in tables for folder in table.folders}
-        written = [f"{name}/{folder}" for folder in self.root.subfolders(name)]
+        names = [name for name in self.root.subfolders() if not name.startswith("_")]
+        written = [f"{name}/{folder}" for name in names for folder in self.root.subfolders(name)]
         return [self.root.path(folder) for folder in written if folder not in used]
 
     def _latest_version(self) -> int:
@@ -211,5 +219,9 @@ class TableStore:
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
 
+def _schema_of(df: DataFrame) -> str:
+    return ", ".join(f"`{column}` {data_type}" for column, data_type in df.dtypes)
+
+
 def _version_file(version: int) -> str:
     return f"{_VERSIONS}/{version:010d}.json"

@@ -53,12 +53,12 @@ class Layer(TableStore):
         alone, so a client may briefly miss a table but never finds tables of two versions side by side.
         """
         self._create_database()
-        catalog = self.spark.catalog
-        for name in map(self.qualified, tables):
-            if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+        old_names = [name for name in map(self.qualified, tables) if self.spark.catalog.tableExists(name)]
+        for name in old_names:
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} is not an external table, so withdrawing it could destroy data")
-        for name in tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        for name in old_names:
+            self.spark.sql(f"DROP TABLE {name}")
         for name, (schema, path) in tables.items():
             location = _literal(Folder(self.spark, path).uri)
             self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({schema}) USING parquet LOCATION {location}")
@@ -88,7 +88,7 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared checkpoint folder that lasts as long as the application."""
+        """An empty warehouse in the shared checkpoint folder, whose files last as long as the application."""
         return cls(spark, scratch_folder(spark), f"reelmart_{uuid.uuid4().hex[:12]}")
 
     def layer(self, name: str) -> Layer:

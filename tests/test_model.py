@@ -87,6 +87,8 @@ def test_a_stopped_rebuild_is_invisible_and_resumes_after_its_dimensions(spark,
     assert restarted.snapshot().version == 4
     for name in MODEL_TABLES:
         assert_matches_sql(restarted.read(name), statement(name), odd_dir)
+    assert restarted.unused_folders() == sorted(store.root.path(table.folders[0]) for table in before.values())
+    assert store.root.subfolders() == sorted(["_versions", *MODEL_TABLES])
 
 
 def test_dimensions_left_by_another_build_are_not_reused(spark, odd_dir, empty_dir, store):

@@ -74,10 +74,10 @@ def test_compaction_keeps_the_rows_and_lists_the_old_folders(spark, store):
     for _ in range(3):
         with store.change() as change:
             change.append("numbers", spark.range(2))
-    assert store.unused_folders("numbers") == []
+    assert store.unused_folders() == []
     store.compact("numbers")
     assert store.read("numbers").count() == 6
-    assert [Path(folder.removeprefix("file:")).exists() for folder in store.unused_folders("numbers")] == [True] * 3
+    assert [Path(folder.removeprefix("file:")).exists() for folder in store.unused_folders()] == [True] * 3
 
 
 def test_a_view_follows_its_table_through_replacing_and_appending(spark, tmp_path):
