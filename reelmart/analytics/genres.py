@@ -14,7 +14,6 @@ from reelmart.functions.dates import day_of
 from reelmart.operators.joins import lookup
 from reelmart.operators.reshape import stack
 from reelmart.sources.usable import movie_genres, on_scale_ratings, with_values
-from reelmart.storage.scratch import staged
 
 _TOTALS = ("total_ratings", "stars", "total_users", "total_movies")
 
@@ -34,11 +33,15 @@ def period_rollup(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         "year(day) AS year",
         "shiftleft(1, month(day) - 1 + if(rating_source = 'history', 0, 12)) AS months",
     )
-    volume = [F.count("*").alias("total_ratings"), F.sum("rating").alias("stars")]
-    movie_months = staged(dated.groupBy("movieid", "year", "months").agg(*volume))
-    per_movie = stack([_also_for_all_time(movie_months), _masks(movie_months, ["movieid"], "total_movies")])
-    user_months = lookup(with_values(dated, "userid").drop("rating"), genres, ["movieid"])
-    contributions = [per_movie.join(genres, "movieid"), _masks(user_months, ["genre", "userid"], "total_users")]
+    by_genre = lookup(dated, genres, ["movieid"])
+    volume = by_genre.groupBy("genre", "year", "months").agg(
+        F.count("*").alias("total_ratings"), F.sum("rating").alias("stars")
+    )
+    contributions = [
+        _also_for_all_time(volume),
+        _masks(with_values(by_genre, "userid"), ["genre", "userid"], "total_users"),
+        _masks(dated, ["movieid"], "total_movies").join(genres, "movieid"),
+    ]
     sums = [F.sum(total).alias(total) for total in _TOTALS]
     return (
         stack(contributions)
@@ -66,9 +69,11 @@ def _also_for_all_time(df: DataFrame) -> DataFrame:
 
 
 def _masks(df: DataFrame, member: list[str], count: str) -> DataFrame:
-    """One row per year and member, with the mask of all months in which the member occurs, and a ``count`` of 1."""
-    masks = _also_for_all_time(df).groupBy("year", *member).agg(F.bit_or("months").alias("months"))
-    return masks.withColumn(count, F.lit(1))
+    """Per member, for each year and for all time: the mask of the months in which it occurs, and a ``count`` of 1."""
+    mask = F.bit_or("months").alias("months")
+    yearly = df.groupBy("year", *member).agg(mask)
+    all_time = yearly.groupBy(*member).agg(mask)
+    return stack([yearly, all_time]).withColumn(count, F.lit(1))
 
 
 def _periods_of_a_year() -> Column:

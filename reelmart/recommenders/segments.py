@@ -19,7 +19,7 @@ from reelmart.sources.usable import (
     scorable_beliefs,
     with_values,
 )
-from reelmart.storage.scratch import checkpointed, staged
+from reelmart.storage.scratch import checkpointed, measured, staged
 from reelmart.storage.tables import Change, Snapshot
 
 SEGMENT_PROFILES = "segment_profiles"
@@ -78,7 +78,7 @@ def segment_kpis(model: Snapshot, ratings: DataFrame, beliefs: DataFrame) -> Dat
 def _genre_shares(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each user's profile, as one row per genre."""
     is_first_genre = F.row_number().over(Window.partitionBy("movieid").orderBy("genre")) == 1
-    genres = movie_genres(movies).withColumn("is_first", is_first_genre)
+    genres = measured(movie_genres(movies).withColumn("is_first", is_first_genre))
     rated = with_values(on_scale_ratings(ratings), *PAIR).select(*PAIR).distinct()
     counts = (
         lookup(rated, genres, ["movieid"], sample_from=ratings)

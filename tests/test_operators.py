@@ -168,6 +168,19 @@ def test_overlap_equals_comparing_all_pairs(spark, min_shared, limits):
     assert_rows(overlapping_items(members, min_shared, **limits), expected)
 
 
+@pytest.mark.parametrize("limits", [{}, {"work_per_block": 150}], ids=["whole items", "some split items"])
+def test_pruning_by_jaccard_keeps_the_best_pairs_and_their_ties(spark, limits):
+    draw = random.Random(0)
+    rows = [(str(group), str(item), 1.0) for group in range(60) for item in {0, *draw.sample(range(30), 8)}]
+    members = frame(spark, "group string, item string, weight double", rows)
+    complete, pruned = (overlapping_items(members, 2, top, **limits).collect() for top in (None, 3))
+
+    def beaten_by(pair):
+        return sum(rival.item == pair.item and rival.jaccard > pair.jaccard for rival in complete)
+
+    assert {pair for pair in complete if beaten_by(pair) < 3} <= set(pruned) < set(complete)
+
+
 def test_ridge_recovers_a_line_and_keeps_the_prior_without_rows(spark):
     xs = np.linspace(-5, 5, 400).tolist()
     df = frame(spark, "one double, x double, y double", [(1.0, x, 2 - 3 * x) for x in xs])
