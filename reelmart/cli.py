@@ -14,13 +14,17 @@ from reelmart.analytics import queries as analytics
 from reelmart.evaluation import queries as evaluation
 from reelmart.incremental import queries as incremental
 from reelmart.model import queries as model
+from reelmart.model.star import stored_model
 from reelmart.plans import queries as plans
 from reelmart.plans.refresh import full_refresh
 from reelmart.quality import queries as quality
 from reelmart.quality import single_checks
+from reelmart.quality.audit import run_audit
+from reelmart.quality.suite import CHECKS
 from reelmart.recommenders import queries as recommenders
 from reelmart.session import start_session
 from reelmart.sources import queries as sources
+from reelmart.sources.feeds import ALL_FEEDS
 from reelmart.storage.warehouse import Warehouse
 from reelmart.streaming.jobs import STREAMS, start_stream, stream_result
 from reelmart.views import queries as views
@@ -64,6 +68,14 @@ def _refresh(spark: SparkSession, warehouse: Warehouse, options: argparse.Namesp
     return full_refresh(options.extracts, warehouse, options.run_id)
 
 
+def _check(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    raw, model = warehouse.raw.snapshot(), stored_model(warehouse.model.snapshot())
+    feeds = {feed: raw.read(feed) for feed in ALL_FEEDS}
+    if options.check:
+        return CHECKS[options.check].run({**feeds, **model})
+    return run_audit(warehouse.quality, model, feeds).summary()
+
+
 def _run(spark: SparkSession, warehouse: Warehouse | None, options: argparse.Namespace) -> DataFrame:
     query = QUERIES[options.query]
     stores_tables = "warehouse" in inspect.signature(query).parameters
@@ -104,6 +116,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("extracts", help="folder of the extracts")
     refresh.add_argument("--run-id", help="repeat the id of a stopped run to resume it")
 
+    check = command("check", _check, "check the stored model of a refreshed warehouse against its raw tables")
+    check.add_argument("check", nargs="?", choices=CHECKS, metavar="check", help="one check to run instead of all")
+
     run = command("run", _run, "run one query on a folder of Parquet feeds", needs_warehouse=False)
     run.add_argument("query", choices=QUERIES, metavar="query")
     run.add_argument("data", help="folder that holds <feed>.parquet")

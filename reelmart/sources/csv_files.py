@@ -17,7 +17,6 @@ from reelmart.operators.ordered import running, sum_so_far
 from reelmart.operators.reshape import stack
 from reelmart.session import byte_setting
 from reelmart.sources.feeds import ADDITIONAL, BELIEFS, COLUMNS, ELICITATION, HISTORY, MOVIES, RECOMMENDATIONS
-from reelmart.storage.files import Folder
 
 # The name under which each feed is sent. It may be one file or a folder of files, each with a header row.
 FILE_NAMES = {
@@ -58,8 +57,9 @@ def _text_fields(spark: SparkSession, path: str, names: Collection[str]) -> Data
     the files are first searched for such breaks, in parallel. Without any they are read line by line, and a
     file that has some and is too large for one task is put together from its lines.
     """
-    sizes = Folder(spark, path).file_sizes()
-    largest, share_of_a_core = max(sizes, default=0), sum(sizes) / spark.sparkContext.defaultParallelism
+    files = spark.read.format("binaryFile").load(path)
+    largest, total = files.selectExpr("coalesce(max(length), 0)", "coalesce(sum(length), 0)").first()
+    share_of_a_core = total / spark.sparkContext.defaultParallelism
     must_split = largest > byte_setting(spark, "spark.sql.files.maxPartitionBytes")
     pays_to_split = largest > 2 * max(share_of_a_core, byte_setting(spark, "spark.sql.files.openCostInBytes"))
     by_line = (must_split or pays_to_split) and not _has_quoted_line_breaks(spark, path)

@@ -26,10 +26,6 @@ class Folder:
         """Whether an entry exists."""
         return self._fs.exists(self._entry(name))
 
-    def file_sizes(self) -> list[int]:
-        """The size in bytes of each file here. The location may also be one file."""
-        return [item.getLen() for item in self._fs.listStatus(self._to_path(self.uri))]
-
     def subfolders(self, name: str = "") -> list[str]:
         """The names of the folders here, or inside an entry."""
         return sorted(item.getPath().getName() for item in self._fs.listStatus(self._entry(name)) if item.isDirectory())

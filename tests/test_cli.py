@@ -1,4 +1,4 @@
-"""The command line. The commands ``refresh`` and ``sql`` are tested with the full refresh."""
+"""The command line. The commands ``refresh``, ``check`` and ``sql`` are tested with the full refresh."""
 
 import pytest
 

@@ -211,6 +211,16 @@ def test_a_second_run_from_the_command_line_changes_no_row(spark, refreshed, tab
     assert "1.1524" in capsys.readouterr().out
 
 
+def test_the_stored_model_can_be_checked_from_the_command_line(spark, refreshed, tmp_path):
+    def result_of(*check):
+        output = str(tmp_path / "_".join(["check", *check]))
+        main(["check", *check, "--warehouse", refreshed.location, "--name", refreshed.name, "--output", output])
+        return spark.read.parquet(output)
+
+    assert_rows(result_of("rating_invalid_values"), FINDINGS["rating_invalid_values"])
+    assert_rows(result_of().where("passed").select("table_name"), [("dim_movie",), ("dim_user",)])
+
+
 def test_the_dashboard_publishes_six_panels_in_one_version(refreshed):
     refresh_dashboard(refreshed.model.snapshot(), refreshed.reports)
     assert len({chart.panel for chart in CHARTS.values()}) == 6
