@@ -29,4 +29,5 @@ def self_agreement(ratings: DataFrame, beliefs: DataFrame) -> DataFrame:
         .withColumn("days", F.date_diff(day_of("tstamp"), day_of("event_time")))
         .withColumn("days_band", magnitude_band("days"))
     )
-    return prediction_error(compared, "previous", "rating", by=["occasion", "days_band"])
+    groups = ["occasion", "days_band"]
+    return prediction_error(compared, "previous", "rating", by=groups).orderBy(*groups)

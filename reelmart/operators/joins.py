@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import hot_key_condition
-from reelmart.session import broadcast_limit, is_small, shuffle_partitions, side_by_side
+from reelmart.session import broadcast_limit, estimated_bytes, is_small, shuffle_partitions, side_by_side
 
 Join = Callable[[DataFrame], DataFrame]
 
@@ -24,6 +24,9 @@ _SALT = "_salt"
 # What a row of a few numbers takes in a broadcast table, besides its key.
 _ROW_BYTES = 48
 
+# Spark does not merge the partitions of cached rows, so small inputs are given fewer from the start.
+_FEWEST_BYTES_PER_TASK = 4 * 1024**2
+
 
 def lookup(
     events: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sample_from: DataFrame | None = None
@@ -97,7 +100,9 @@ class _Salting:
 
     def clustered(self, events: DataFrame) -> DataFrame:
         """The spread events, partitioned and sorted as :meth:`join` needs them."""
-        return self.spread(events).repartition(self._tasks, *self._keys).sortWithinPartitions(*self._keys)
+        cores = events.sparkSession.sparkContext.defaultParallelism
+        tasks = min(self._tasks, max(cores, estimated_bytes(events) // _FEWEST_BYTES_PER_TASK))
+        return self.spread(events).repartition(tasks, *self._keys).sortWithinPartitions(*self._keys)
 
     def join(self, spread_events: DataFrame, table: DataFrame, how: str) -> DataFrame:
         """Join the spread events with the table, whose hot rows are copied once for each salt."""

@@ -77,8 +77,8 @@ def watch_date_states(beliefs: DataFrame) -> DataFrame:
         .when(strict_date("tidied").isNotNull(), "repairable")
         .otherwise("unreadable")
     )
-    answers = beliefs.withColumn("tidied", tidied)
-    return value_counts(answers, F.col("isseen").alias("is_seen"), state.alias("state"), name="answers")
+    answers = beliefs.withColumn("tidied", tidied).select(F.col("isseen").alias("is_seen"), state.alias("state"))
+    return value_counts(answers, "is_seen", "state", name="answers").orderBy("is_seen", "state")
 
 
 def daily_volume_alerts(feeds: Feeds, baseline_days: int = 28, factor: int = 3) -> DataFrame:
