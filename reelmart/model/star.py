@@ -11,6 +11,7 @@ from reelmart.model.dimensions import DIM_MOVIE, DIMENSIONS
 from reelmart.model.facts import FACTS, repeat_per_listing, resolve_keys
 from reelmart.session import side_by_side
 from reelmart.sources.feeds import MOVIES, Feeds
+from reelmart.storage.scratch import measured
 from reelmart.storage.tables import Snapshot, TableStore
 
 Tables = Mapping[str, DataFrame]
@@ -77,9 +78,12 @@ def derived_model(feeds: Feeds, *dimensions: str) -> dict[str, DataFrame]:
 
 
 def derived_dimensions(feeds: Feeds, *dimensions: str) -> dict[str, DataFrame]:
-    """The named dimensions, numbered from the feeds that are given."""
+    """The named dimensions, numbered from the feeds that are given.
+
+    They are measured, because the planner would take them to be as large as those feeds and shuffle every fact.
+    """
     spark = next(iter(feeds.values())).sparkSession
-    return side_by_side(spark, lambda name: DIMENSIONS[name].build(feeds), dimensions)
+    return side_by_side(spark, lambda name: measured(DIMENSIONS[name].build(feeds)), dimensions)
 
 
 def derived_facts(feeds: Feeds, dimensions: Tables) -> dict[str, DataFrame]:

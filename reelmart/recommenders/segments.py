@@ -96,7 +96,7 @@ def _genre_shares(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def _clustered(shares: DataFrame, segments: int) -> DataFrame:
     """Each user's segment, by k-means on the profiles."""
-    genres = number_rows(shares.select("genre").distinct(), ["genre"], "number", start=0)
+    genres = measured(number_rows(shares.select("genre").distinct(), ["genre"], "number", start=0))
     coordinates = min(genres.count(), MAX_COORDINATES)
     if coordinates == 0:
         return shares.selectExpr("userid", "0L AS segment")

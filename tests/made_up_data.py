@@ -113,6 +113,23 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     return {**tables, LANDED_FILES: [(file_id, *file) for file_id, file in enumerate(landed)]}
 
 
+def extreme_tables() -> dict[str, list[tuple]]:
+    """Odd tables that also reach the ends of the calendar and of 64 bits, with unwieldy ids and 2,000 genres."""
+    tables = odd_tables(seed=2)
+    ids = ["x" * 10_000, "a\0b", 'q"u,o\nte', "null"]
+    many_genres = "|".join(f"genre {number}" for number in range(2000))
+    tables[MOVIES] = [*_CATALOG, *[(name, name, f"all|{name}") for name in ids], ("1", "Everything", many_genres)]
+    for name in ids:
+        for time, code in [(datetime.min, -(2**63)), (datetime.max, 2**63 - 1)]:
+            tables[HISTORY].append((name, name, 4.0, time))
+            tables[RECOMMENDATIONS].append((name, time.replace(hour=0), name, 3.0))
+            tables[ELICITATION].append((name, code, code, time))
+            tables[BELIEFS].append((name, name, 0, "9999-12-31", 4.0, 3.0, code, time, code, code, 1e30))
+    text = f"header\n1,1,4.0,{datetime.max}\n1,1,{'9' * 400},{datetime.min}"
+    tables[LANDED_FILES] += [(2**63 - 1, HISTORY, datetime.max, text), (-(2**63), "", datetime.min, text)]
+    return tables
+
+
 class _Draws(random.Random):
     def time(self) -> datetime | None:
         if self.random() < 0.05:

@@ -8,6 +8,8 @@ import pytest
 from reelmart.analytics import queries as analytics
 from reelmart.cli import queries_in
 from reelmart.evaluation import queries as evaluation
+from reelmart.quality.single_checks import dq_rating_null_keys
+from reelmart.session import settings_applied
 from reelmart.views import queries as views
 
 # The reports that store nothing, so that the returned plan shows their work.
@@ -42,6 +44,11 @@ def test_ratings_are_pruned_and_aggregated_before_they_meet_the_catalogue(plan_o
     assert steps.index("HashAggregate") < steps.index("BroadcastHashJoin") < steps.index("Generate")
 
 
+def test_a_small_dimension_of_large_feeds_is_broadcast(spark, plan_of):
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "50KB"}):
+        assert "SortMergeJoin" not in plan_of(dq_rating_null_keys)
+
+
 def test_the_rating_scale_is_pushed_into_the_scan(plan_of):
     assert plan_of(analytics.top_movies_by_genre).count("GreaterThanOrEqual(rating,0.5)") == 2
 
