@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.session import estimated_bytes, shuffle_partitions
@@ -23,6 +23,11 @@ _SAMPLED_ROWS = 100
 _STORED_ROW_BYTES = 16
 
 
+def fewest_hot_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key may be worth splitting."""
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_key_condition(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """The condition that a row's key holds more than one task's share of ``df``, or None if no key does.
 
@@ -31,7 +36,7 @@ def hot_key_condition(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     spark = df.sparkSession
     tasks = shuffle_partitions(spark)
-    fewest_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    fewest_rows = fewest_hot_rows(spark)
     if estimated_bytes(df) < fewest_rows * _STORED_ROW_BYTES:
         return None
     fraction = min(1.0, _SAMPLED_ROWS / fewest_rows)
