@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.llm.bm25 import build_index
 from reelmart.llm.corpus import read_table
+from reelmart.llm.jaccard_join import jaccard_join
+from reelmart.llm.language import identify_languages, train_language_model
+from reelmart.llm.licenses import scan_licenses, train_license_classifier
 from reelmart.llm.packing import pack_documents
+from reelmart.llm.segmentations import sample_segmentations
 from reelmart.llm.substring_dedup import remove_repeated_spans
 from reelmart.llm.token_store import write_token_store
+from reelmart.llm.toxicity import score_toxicity, train_toxicity_model
 from reelmart.llm.words import WORD
 from reelmart.storage.scratch import scratch_folder
 
@@ -26,6 +32,47 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all documents with the whole text of every hundredth, and give the ten best by BM25."""
+    docs = read_table(spark, data_dir, "documents")
+    return build_index(docs).search(docs.where("doc_id % 100 = 0").selectExpr("doc_id AS query_id", "text"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, holding a quarter out of training so that accuracy can be measured."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(4) == 2)
+    predicted = identify_languages(docs, train_language_model(docs.where("NOT held_out")))
+    return predicted.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw three different SentencePiece segmentations of every document, and decode each again."""
+    return sample_segmentations(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a similarity of 0.8 or more, and count their links."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, holding a fifth of the labels out so that accuracy can be measured."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    scored = score_toxicity(docs, train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licence families that each document states, with the paragraphs that state them."""
+    docs = read_table(spark, data_dir, "documents")
+    return scan_licenses(docs, train_license_classifier(docs)).select("doc_id", "licenses", "findings")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document's tokens in training sequences of 512 to 8,192 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
