@@ -11,14 +11,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-_ITERATIONS = 50
+_ITERATIONS = 100
 _SMOOTHING = 0.5
+# Weaker dependencies are left out, since they would explain away agreement that is really due to the label.
+_LEAST_CORRELATION = 0.15
 
 
 class LabelModel(NamedTuple):
     """``joint[y, i, j, a, b]`` is the chance under label ``y`` that voter ``i`` says ``a`` and voter ``j`` says ``b``.
 
-    A voter says 1 to flag a row and 0 to abstain. The root of the tree is its own parent.
+    A voter says 1 to flag a row and 0 to abstain. One that depends on no other is its own parent.
     """
 
     prior: np.ndarray
@@ -56,14 +58,16 @@ class LabelModel(NamedTuple):
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
     """Fit to patterns of ``votes`` that occur ``counts`` times. ``known`` is a pattern's label, or NaN without one."""
-    said = np.eye(2)[votes]
+    said, voters = np.eye(2)[votes], np.arange(votes.shape[1])
     belief = np.where(np.isnan(known), 1 - 0.99 * 0.3 ** votes.sum(axis=1), known)
     for _ in range(_ITERATIONS):
         mass = counts * np.stack((1 - belief, belief))
         prior = (mass.sum(axis=1) + _SMOOTHING) / (mass.sum() + 2 * _SMOOTHING)
-        pairs = np.einsum("yn,nia,njb->yijab", mass, said, said, optimize=True) + _before_any_row(votes.shape[1])
+        pairs = np.einsum("yn,nia,njb->yijab", mass, said, said, optimize=True) + _before_any_row(len(voters))
         joint = pairs / pairs.sum(axis=(3, 4), keepdims=True)
         model = LabelModel(prior, joint, _strongest_tree(prior, joint))
+        is_dependent = np.abs(model.correlations[voters, model.parents]) >= _LEAST_CORRELATION
+        model = model._replace(parents=np.where(is_dependent, model.parents, voters))
         belief = np.where(np.isnan(known), model.posterior(votes), known)
     return model
 

@@ -36,7 +36,6 @@ GRANTS = (
     "This work is licensed under {}.",
     "This project is made available under {}.",
     "Use of this source code is governed by {}.",
-    "License: {}",
     "SPDX-License-Identifier: {}",
 )
 
@@ -88,7 +87,9 @@ ORDINARY = (
 
 def templates() -> list[tuple[str, str]]:
     """Every family with each wording that states it."""
-    named = [(family, grant.format(name)) for family, names in NAMES.items() for name in names for grant in GRANTS]
+    # A bare label says too little to grant anything unless a known name follows.
+    forms = (*GRANTS, "License: {}")
+    named = [(family, form.format(name)) for family, names in NAMES.items() for name in names for form in forms]
     quoted = [(family, passage) for family, passages in PASSAGES.items() for passage in passages]
     # The other GNU licences use the same notice with their own name.
     notice = PASSAGES["GPL"][0]

@@ -35,8 +35,8 @@ class LicenseClassifier:
 
     def __init__(self, background: Sequence[str] = (), min_probability: float = 0.5, min_similarity: float = 0.7):
         self._min_probability, self._min_similarity = min_probability, min_similarity
-        families, wordings = zip(*templates())
-        self.classes = [_NO_LICENSE, UNKNOWN, *sorted(set(families))]
+        families, wordings = zip(*templates(), *[(UNKNOWN, grant.format("")) for grant in GRANTS])
+        self.classes = [_NO_LICENSE, *sorted(set(families))]
         known = pa.array([*wordings, *MENTIONS, *ORDINARY])
         self._words = split_terms(known).vocabulary
         self._grams = np.unique(self._gram_keys(known)[1])
@@ -59,26 +59,28 @@ class LicenseClassifier:
         self.model = fitted.calibrated(rows.take(check), labels[check])
 
     def findings(self, texts: pa.Array) -> pa.ListArray:
-        """For each text, the paragraphs that more likely than not state a licence."""
+        """For each text, the paragraphs that more likely than not state a licence and resemble some template."""
         paragraphs = pc.split_pattern(texts.fill_null(""), "\n")
         rows = self._features(paragraphs.flatten())
         probabilities = self.model.probabilities(rows)
         stating = np.flatnonzero(probabilities[:, 0] < 0.5)
         predicted = 1 + probabilities[stating, 1:].argmax(axis=1)
         probability = probabilities[stating, predicted]
-        similarity = (self._similarities(rows.take(stating)) * (self._family_of == predicted[:, None])).max(axis=1)
+        similarities = self._similarities(rows.take(stating))
+        similarity = (similarities * (self._family_of == predicted[:, None])).max(axis=1)
         is_confirmed = (probability >= self._min_probability) & (similarity >= self._min_similarity)
+        has_template = similarities.max(axis=1) >= self._min_similarity
 
-        firsts = offsets_of(paragraphs.value_lengths().to_numpy())
-        offsets, names = np.searchsorted(stating, firsts), pa.array(self.classes)
+        firsts, names = offsets_of(paragraphs.value_lengths().to_numpy()), pa.array(self.classes)
         fields = {
-            "paragraph": stating - np.repeat(firsts[:-1], np.diff(offsets)),
+            "paragraph": stating - firsts[np.searchsorted(firsts, stating, "right") - 1],
             "family": names.take(np.where(is_confirmed, predicted, self.classes.index(UNKNOWN))),
             "predicted": names.take(predicted),
             "probability": probability,
             "similarity": similarity.round(6),
         }
-        return to_lists(pa.record_batch(fields).to_struct_array(), offsets)
+        found = pa.record_batch(fields).filter(has_template).to_struct_array()
+        return to_lists(found, np.searchsorted(stating[has_template], firsts))
 
     def _similarities(self, rows: SparseRows) -> np.ndarray:
         """The share of each template that each paragraph contains."""

@@ -14,7 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.arrays import find, from_lists, list_sums, offsets_of, owners, ranges, scramble, to_lists, value_counts
+from reelmart.llm.arrays import (
+    find,
+    from_lists,
+    list_sums,
+    offsets_of,
+    owners,
+    ranges,
+    scramble,
+    to_lists,
+    value_counts,
+)
 from reelmart.llm.corpus import map_chunks, text_function
 from reelmart.llm.words import hash_strings, split_terms, text_bytes
 
