@@ -57,9 +57,15 @@ class LabelModel(NamedTuple):
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
-    """Fit to patterns of ``votes`` that occur ``counts`` times. ``known`` is a pattern's label, or NaN without one."""
+    """Fit to patterns of ``votes`` that occur ``counts`` times. ``known`` is a pattern's label, or NaN without one.
+
+    Where labelled rows have the same votes, their labels outweigh the model's own guess at the unlabelled ones.
+    Otherwise the many unlabelled rows could pull the label towards whatever else the voters agree on.
+    """
     said, voters = np.eye(2)[votes], np.arange(votes.shape[1])
     belief = np.where(np.isnan(known), 1 - 0.99 * 0.3 ** votes.sum(axis=1), known)
+    pattern = np.unique(votes, axis=0, return_inverse=True)[1].ravel()
+    positives, labelled = (np.bincount(pattern, counts * rows)[pattern] for rows in (known == 1, known >= 0))
     for _ in range(_ITERATIONS):
         mass = counts * np.stack((1 - belief, belief))
         prior = (mass.sum(axis=1) + _SMOOTHING) / (mass.sum() + 2 * _SMOOTHING)
@@ -68,7 +74,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) ->
         model = LabelModel(prior, joint, _strongest_tree(prior, joint))
         is_dependent = np.abs(model.correlations[voters, model.parents]) >= _LEAST_CORRELATION
         model = model._replace(parents=np.where(is_dependent, model.parents, voters))
-        belief = np.where(np.isnan(known), model.posterior(votes), known)
+        belief = np.where(np.isnan(known), (positives + model.posterior(votes)) / (labelled + 1), known)
     return model
 
 

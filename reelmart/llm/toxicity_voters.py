@@ -1,6 +1,7 @@
 """The lexicons and patterns that vote on toxicity, and how further lexicons are induced from labelled texts.
 
-A lexicon is a set of *cues*: hashes of whole words or of stems, which are the first bytes of a word.
+A lexicon is a set of *cues*: hashes of whole words or of stems, which are the first bytes of a word. A word or
+stem that is *dense* in a text gives a second cue, since some are harmless in passing and abusive when piled up.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ PATTERNS = {
 }
 
 _STEM_BYTES = range(3, 13)
-# A lexicon's second voter asks for several hits that make up this share of the words.
+# Hits are dense if there are several and they make up this share of the words.
 _DENSE_SHARE = 0.005
 
 _CANDIDATE_CUES = 20_000
@@ -68,7 +69,11 @@ class Cues(NamedTuple):
 
     def within(self, lexicon: np.ndarray) -> np.ndarray:
         """For every cue of every text, its place in an ascending lexicon, or -1."""
-        return find(lexicon, self.hashes)[self.codes]
+        may_be_listed = np.zeros(1 << 16, bool)
+        may_be_listed[lexicon & 0xFFFF] = True
+        places, likely = np.full(len(self.hashes), -1), np.flatnonzero(may_be_listed[self.hashes & 0xFFFF])
+        places[likely] = find(lexicon, self.hashes[likely])
+        return places[self.codes]
 
 
 class Voters(NamedTuple):
@@ -87,7 +92,7 @@ class Voters(NamedTuple):
         votes = []
         for lexicon in self.lexicons.values():
             hits = list_sums(cues.counts * (cues.within(lexicon) >= 0), cues.offsets)
-            votes += [hits > 0, hits >= np.maximum(2, _DENSE_SHARE * cues.n_words)]
+            votes += [hits > 0, _is_dense(hits, cues.n_words)]
         for pattern in self.patterns.values():
             matches = pc.match_substring_regex(texts, pattern, ignore_case=True)
             votes.append(matches.fill_null(False).to_numpy(zero_copy_only=False))
@@ -120,8 +125,17 @@ def find_cues(texts: pa.Array) -> Cues:
     per_term = cues_of_word[terms.codes]
     codes = distinct.indices.to_numpy()[ranges(first_cue[terms.codes], per_term)]
     keys, counts = value_counts(np.repeat(np.arange(len(texts)) << 32, list_sums(per_term, terms.offsets)) | codes)
+    hashes, codes = distinct.dictionary.to_numpy(), keys & 0xFFFFFFFF
+    dense = np.flatnonzero(_is_dense(counts, terms.counts[keys >> 32]))
+    dense_hashes, dense_codes = np.unique(hashes[codes[dense]] ^ 2, return_inverse=True)
     text_offsets = np.searchsorted(keys, np.arange(len(texts) + 1) << 32)
-    return Cues(distinct.dictionary.to_numpy(), keys & 0xFFFFFFFF, counts, text_offsets, terms.counts)
+    return Cues(
+        np.append(hashes, dense_hashes),
+        np.insert(codes, dense, len(hashes) + dense_codes),
+        np.insert(counts, dense, counts[dense]),
+        text_offsets + np.searchsorted(dense, text_offsets),
+        terms.counts,
+    )
 
 
 def induce_lexicons(labelled: DataFrame, chunk_bytes: int) -> dict[str, np.ndarray]:
@@ -152,6 +166,10 @@ def induce_lexicons(labelled: DataFrame, chunk_bytes: int) -> dict[str, np.ndarr
     }
 
 
+def _is_dense(hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    return (hits > 1) & (hits >= _DENSE_SHARE * n_words)
+
+
 def _cover(places: np.ndarray, offsets: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.ndarray:
     """Choose cues one by one for the toxic texts that no chosen cue explains yet.
 
