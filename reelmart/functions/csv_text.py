@@ -73,7 +73,7 @@ def fits_schema(text: Column, types: Sequence[str]) -> Column:
 
 def has_odd_quotes(line: Column) -> Column:
     """True if a line ends on the other side of a double quote than it starts on."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    return line.contains('"') & ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1)
 
 
 def records(text: Column) -> Column:

@@ -1,22 +1,23 @@
 """Full extracts of the feeds as CSV files.
 
-Fields bind by position after one header row. Quoted fields may hold line breaks, and a record may lack
-trailing fields. An extra field or an unparsable value fails the read, which none of Spark's parse modes
-does while it still accepts short records. So the fields are read as text and typed afterwards.
+Fields bind by position after one header record. Lines end in LF or CRLF, empty ones are skipped, quoted fields
+may hold line breaks, and a record may lack trailing fields. Broken quoting, an extra field or an unparsable value
+fails the read.
+
+Spark's CSV parser forgives stray and unclosed quotes, and cannot split a file with quoted line breaks. So files
+of every size are read as lines, in parallel, and every record is held to the one grammar of ``csv_text``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions import csv_text
 from reelmart.operators.ordered import running, sum_so_far
 from reelmart.operators.reshape import stack
-from reelmart.session import byte_setting
 from reelmart.sources.feeds import ADDITIONAL, BELIEFS, COLUMNS, ELICITATION, HISTORY, MOVIES, RECOMMENDATIONS
+from reelmart.storage.scratch import staged
 
 # The name under which each feed is sent. It may be one file or a folder of files, each with a header row.
 FILE_NAMES = {
@@ -34,15 +35,17 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 def read_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """A feed's typed rows. A faulty record fails the job that reads it, naming the file and the fault."""
     columns = COLUMNS[feed]
-    record = F.col("record")
-    fault = F.when(~csv_text.is_well_quoted(record), "broken quoting")
-    fault = fault.when(F.size(csv_text.fields(record)) > len(columns), "an extra field")
+    texts = {name: csv_text.unquoted(f"get(fields, {at})") for at, name in enumerate(columns)}
+    fault = F.when(F.col("record").contains('"') & ~csv_text.is_well_quoted(F.col("record")), "broken quoting")
+    fault = fault.when(F.col("is_header"), None).when(F.size("fields") > len(columns), "an extra field")
     for name, data_type in columns.items():
         if data_type != "string":
-            fault = fault.when(csv_text.is_unparsable(F.col(name), data_type), f"a bad {name}")
-    failure = F.raise_error(F.concat("file", F.lit(" has a record with "), fault))
-    values = [csv_text.typed(F.col(name), data_type).alias(name) for name, data_type in columns.items()]
-    return _text_fields(spark, path, columns).where(F.when(fault.isNull(), True).otherwise(failure)).select(*values)
+            fault = fault.when(csv_text.is_unparsable(texts[name], data_type), f"a bad {name}")
+    split = _records(spark, path).withColumn("fields", csv_text.fields_once(F.col("record")))
+    failure = F.raise_error(F.concat("file", F.lit(" has a record with "), "fault"))
+    judged = split.withColumn("fault", F.explode(F.array(fault)))
+    data = judged.where(F.when(F.isnull("fault"), ~F.col("is_header")).otherwise(failure))
+    return data.select(*[csv_text.typed(texts[name], data_type).alias(name) for name, data_type in columns.items()])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -50,56 +53,51 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_DIALECT).csv(path)
 
 
-def _text_fields(spark: SparkSession, path: str, names: Collection[str]) -> DataFrame:
-    """Each record's fields as text, its ``file``, and its own text in ``record`` unless it is known to be regular.
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``record`` with its ``file`` and ``is_header``.
 
-    Allowing quoted line breaks makes Spark read each file in a single task. Where that would leave cores idle,
-    the files are first searched for such breaks, in parallel. Without any they are read line by line, and a
-    file that has some and is too large for one task is put together from its lines.
+    Most lines are a data record wherever they stand, and are never shuffled. Their place matters only in a file
+    with quoted line breaks, and for lines that look like their file's first.
     """
-    files = spark.read.format("binaryFile").load(path)
-    largest, total = files.selectExpr("coalesce(max(length), 0)", "coalesce(sum(length), 0)").first()
-    share_of_a_core = total / spark.sparkContext.defaultParallelism
-    must_split = largest > byte_setting(spark, "spark.sql.files.maxPartitionBytes")
-    pays_to_split = largest > 2 * max(share_of_a_core, byte_setting(spark, "spark.sql.files.openCostInBytes"))
-    by_line = (must_split or pays_to_split) and not _has_quoted_line_breaks(spark, path)
-    if must_split and not by_line:
-        split = _joined_lines(spark, path).withColumn("fields", csv_text.fields_once(F.col("record")))
-        texts = [csv_text.unquoted(f"get(fields, {at})").alias(name) for at, name in enumerate(names)]
-        return split.select("file", "record", *texts)
-    # Spark keeps the text of each record that does not have exactly the declared number of fields.
-    reader = spark.read.options(multiLine=not by_line, columnNameOfCorruptRecord="record", columnPruning=False)
-    fields = reader.csv(path, schema=", ".join(f"{name} string" for name in [*names, "record"]), **_DIALECT)
-    return fields.withColumn("file", F.col("_metadata.file_path"))
-
-
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    return spark.read.text(path).where(csv_text.has_odd_quotes(F.col("value"))).count() > 0
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+    )
+    value, text = F.col("value"), lines.where(_has_text())
+    per_split = text.groupBy("file", "split").agg(
+        F.min_by(F.xxhash64(value), "line").alias("first"), F.bool_or(csv_text.has_odd_quotes(value)).alias("breaks")
+    )
+    files = staged(per_split.groupBy("file").agg(F.expr("min_by(first, split) first"), F.expr("any(breaks) breaks")))
+    # This is no larger than the list of files, which Spark holds in memory anyway.
+    known = lines.join(F.broadcast(files), "file")
+    needs_place = F.col("breaks") | (F.xxhash64(value) == F.col("first"))
+    placed = _joined_lines(staged(known.where(needs_place).select(*lines.columns)))
+    plain = known.where(~needs_place & _has_text()).select("file", "value", F.lit(False).alias("is_header"))
+    without_line_end = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return stack([plain, placed]).select("file", "is_header", without_line_end.alias("record"))
 
 
-def _joined_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The data records of files with quoted line breaks.
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """The records that some lines make up. The first of each file is its header.
 
     Lines with an odd number of quotes alternately open and close a record of several lines, so a running
     count of them tells for every line which such record it is part of, if any.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-        "value",
-        csv_text.has_odd_quotes(F.col("value")).alias("is_odd"),
+    is_odd = csv_text.has_odd_quotes(F.col("value"))
+    counts = {"odd_lines": sum_so_far(is_odd.cast("int")), "text_lines": sum_so_far(_has_text().cast("int"))}
+    is_part = is_odd | (F.col("odd_lines") % 2 == 1)
+    record = F.when(is_part, -F.expr("(odd_lines + 1) div 2")).otherwise(F.col("text_lines"))
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
+    return (
+        running(lines, ["file"], ["split", "line"], counts)
+        .where(is_part | _has_text())
+        .groupBy("file", record.alias("record"))
+        .agg(F.array_join(in_order["value"], "\n").alias("value"), (F.min("text_lines") == 1).alias("is_header"))
+        .drop("record")
     )
-    has_text = ~csv_text.without_byte_order_mark(F.col("value")).isin("", "\r")
-    counts = {"odd_lines": sum_so_far(F.col("is_odd").cast("int")), "text_lines": sum_so_far(has_text.cast("int"))}
-    counted = running(lines, ["file"], ["position"], counts)
-    is_part = F.expr("is_odd OR odd_lines % 2 = 1")
-    in_order = F.array_sort(F.collect_list(F.struct("position", "value")))
-    joined = (
-        counted.where(is_part)
-        .groupBy("file", F.expr("(odd_lines + 1) div 2"))
-        .agg(F.array_join(in_order["value"], "\n").alias("value"), F.min("text_lines").alias("text_lines"))
-    )
-    # Parts are blanked rather than just filtered out, since Spark may move the validation below the filter.
-    whole = counted.withColumn("value", F.when(~is_part & has_text, F.col("value"))).where("value IS NOT NULL")
-    records = stack([whole, joined])
-    return records.where("text_lines > 1").select("file", F.regexp_replace("value", r"\r\z", "").alias("record"))
+
+
+def _has_text() -> Column:
+    return ~F.col("value").isin("", "\r")

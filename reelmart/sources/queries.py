@@ -46,6 +46,7 @@ def raw_recommendations_load(spark: SparkSession, data_dir: str, warehouse: Ware
 
 
 def _reload(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, feeds: list[str], report: str) -> Layer:
-    raw = (warehouse or Warehouse.scratch(spark)).raw
-    reload_feeds(raw, read_landed_files(spark, data_dir), feeds, report)
-    return raw
+    """These tables hold only what has landed, so they are kept apart from the full extracts of the raw layer."""
+    delivered = (warehouse or Warehouse.scratch(spark)).layer("delivered")
+    reload_feeds(delivered, read_landed_files(spark, data_dir), feeds, report)
+    return delivered

@@ -59,6 +59,29 @@ def test_a_faulty_record_fails_the_read(spark, tmp_path, any_file_size, record,
         read_csv(spark, str(tmp_path / "ratings.csv"), HISTORY).select("userid").collect()
 
 
+@pytest.mark.parametrize("split_bytes", ["7", "64", "128m"])
+@pytest.mark.parametrize("has_breaks", [False, True])
+def test_the_same_bytes_give_the_same_rows_at_any_split_size(spark, tmp_path, split_bytes, has_breaks):
+    records = {
+        b"   ": ("   ", None, None),
+        b"1,A\rB,G": ("1", "A\rB", "G"),
+        b"id,title,genres": ("id", "title", "genres"),
+        b'2,"12"" Single",""': ("2", '12" Single', None),
+        b",,": (None, None, None),
+    } | ({b'3,"A\r\n\r\nB",G': ("3", "A\r\n\r\nB", "G")} if has_breaks else {})
+    (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbf" + b"\r\n" * 9 + b"\r\n".join([b"id,title,genres", *records, b""]))
+    (tmp_path / "b.csv").write_bytes(b"other,header,with,more,fields\n4,T\n\n4,T")
+    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert_rows(read_csv(spark, str(tmp_path), MOVIES), [*records.values(), *[("4", "T", None)] * 2])
+
+
+@pytest.mark.parametrize("start", ['h\nx,T,"Drama', 'h\nx,12" Single,G', 'h\nx,The "Best" Film,G', 'id,"title'])
+def test_a_stray_or_unclosed_quote_always_fails(spark, tmp_path, any_file_size, start):
+    (tmp_path / "movies.csv").write_text(start + "\n1,Title,Genre" * 400)
+    with pytest.raises(Exception, match="movies.csv has a record with broken quoting"):
+        read_csv(spark, str(tmp_path / "movies.csv"), MOVIES).count()
+
+
 def test_each_landed_file_gets_its_first_fault(spark, tmp_path):
     files = [
         ("raw_other", 'h\n"', "unknown_feed", 0),
@@ -93,5 +116,7 @@ def test_reloading_a_feed_replaces_its_table_and_reports_refused_files(spark, od
     raw_movies_load(spark, odd_dir, warehouse)
     landed = [(1, MOVIES, NOON, 'h\n1,"A\r\n""B""",""'), (2, MOVIES, NOON, "h\n2,B,Drama,extra")]
     raw_movies_load(spark, write_tables(tmp_path, {"landed_files": landed}), warehouse)
-    assert_rows(warehouse.raw.published(MOVIES), [(1, "1", 'A\r\n"B"', None)])
-    assert_rows(warehouse.raw.published("movie_files").select("file_id", "status"), [(1, "loaded"), (2, "extra_field")])
+    delivered = warehouse.layer("delivered")
+    assert_rows(delivered.published(MOVIES), [(1, "1", 'A\r\n"B"', None)])
+    assert_rows(delivered.published("movie_files").select("file_id", "status"), [(1, "loaded"), (2, "extra_field")])
+    assert warehouse.raw.snapshot().version == 0
