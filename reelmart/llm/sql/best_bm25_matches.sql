@@ -6,10 +6,11 @@ WITH counts AS MATERIALIZED (
     SELECT term, ln(1 + ((SELECT count(*) FROM documents) - count(*) + 0.5) / (count(*) + 0.5)) AS weight
     FROM counts
     GROUP BY term
+), mean_length AS (
+    SELECT sum(frequency) / (SELECT count(*) FROM documents) FROM counts
 ), impacts AS (
     SELECT doc_id, term,
-           length * (SELECT count(*) FROM documents) / (SELECT sum(frequency) FROM counts) AS relative_length,
-           weight * frequency * 2.2 / (frequency + 1.2 * (0.25 + 0.75 * relative_length)) AS impact
+           weight * frequency * 2.2 / (frequency + 1.2 * (0.25 + 0.75 * length / (FROM mean_length))) AS impact
     FROM counts JOIN weights USING (term)
 ), scores AS (
     SELECT asked.doc_id AS query_id, impacts.doc_id, round(sum(impact), 6) AS score

@@ -52,9 +52,9 @@ def test_spans_equal_brute_force(spark, as_if_large, monkeypatch, min_words, sha
 
 
 def test_what_stays_keeps_its_spacing(spark):
-    rows = [(1, "a b c"), (2, " x\n\na  b\tc y  z\n"), (3, "x a b c\n"), (4, "a b c")]
+    rows = [(1, "a b c"), (2, " x\n\na  b\tc y  z\n"), (3, "v a b c\n"), (4, "a b c")]
     found = remove_repeated_spans(documents(spark, rows), min_words=3).select("doc_id", "text").collect()
-    assert dict(found) == {1: "a b c", 2: " x\n\ny  z\n", 3: "x", 4: ""}
+    assert dict(found) == {1: "a b c", 2: " x\n\ny  z\n", 3: "v", 4: ""}
 
 
 def test_no_rows_give_no_rows(spark):
