@@ -50,7 +50,7 @@ def edited(text: str, seed: int, edits: int) -> str:
 def odd_rows(texts: Iterable[str | None] = ()) -> list[tuple]:
     """Odd texts, a very long one and the given ones, then extreme, missing and repeated ids."""
     rows = list(enumerate([*ODD_TEXTS, prose(99, 30_000), *texts], -3))
-    return [*rows, (-(2**63), "lowest id"), (2**63 - 1, "highest id"), (None, "no id"), rows[3], (rows[4][0], "Another")]
+    return [*rows, (-(2**63), "lowest id"), (2**63 - 1, "highest id"), (None, "no id"), rows[3], (rows[4][0], "Again")]
 
 
 def by_id(rows: Iterable[tuple]) -> dict[int, str | None]:
