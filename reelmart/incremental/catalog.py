@@ -7,30 +7,49 @@ from pyspark.sql import functions as F
 
 from reelmart.model.dimensions import DIM_MOVIE, DIMENSIONS
 from reelmart.operators.joins import lookup
-from reelmart.sources.deliveries import delivered_records
-from reelmart.sources.feeds import MOVIES
+from reelmart.operators.ranking import top_per_group
+from reelmart.sources.deliveries import delivered_records, unseen_files
+from reelmart.sources.feeds import COLUMNS, MOVIES
 from reelmart.sources.usable import with_values
-from reelmart.storage.scratch import staged
-from reelmart.storage.tables import TableStore
+from reelmart.storage.tables import Change, TableStore
+
+_CORRECTIONS = "catalog_corrections"
+_MERGED_FILES = "catalog_files"
+
+
+def latest_corrections(change: Change, records: DataFrame) -> DataFrame:
+    """The winning delivered record of each movie, among ``records`` and all that this store has been given before.
+
+    The last record of the latest file wins. The winners are stored with that order, so an older file that is
+    offered later overwrites nothing.
+    """
+    known = with_values(records, "movieid")
+    if _CORRECTIONS in change:
+        known = known.unionByName(change.read(_CORRECTIONS))
+    latest = top_per_group(known, ["movieid"], [F.desc(name) for name in ("landed_at", "file_id", "position")], 1)
+    return change.replace(_CORRECTIONS, latest.drop("place")).select(*COLUMNS[MOVIES])
+
+
+def corrected(movies: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The same rows, with title and genres replaced where their id has a correction."""
+    texts = F.struct("title", "genres")
+    matched = lookup(movies, corrections.select("movieid", texts.alias("latest")), ["movieid"], "left")
+    replaced = {name: F.coalesce("latest", texts)[name] for name in ("title", "genres")}
+    return matched.withColumns(replaced).select(*movies.columns)
 
 
 def merge_catalog_files(model: TableStore, files: DataFrame) -> DataFrame:
     """Apply the landed catalogue files and return the new dimension with each row's ``merge_action``.
 
-    The last record of the latest file wins and replaces title and genres in every stored row of its id. Keys
-    never change and nothing is deleted, so stored facts stay valid. New ids get the next keys.
+    Only files not seen before are parsed. Keys never change and nothing is deleted, so stored facts stay valid.
+    New ids get the next keys.
     """
-    latest = F.max_by(F.struct("title", "genres"), F.struct("landed_at", "file_id", "position")).alias("latest")
-    updates = staged(with_values(delivered_records(files, MOVIES), "movieid").groupBy("movieid").agg(latest))
     with model.change() as change:
+        unseen = unseen_files(change, files, _MERGED_FILES, MOVIES)
+        updates = latest_corrections(change, delivered_records(unseen, MOVIES))
         before = change.read(DIM_MOVIE)
-        corrected = (
-            lookup(before, updates, ["movieid"], "left")
-            .withColumn("latest", F.coalesce("latest", F.struct("title", "genres")))
-            .select("movie_sk", "movieid", "latest.*")
-        )
-        inserted = DIMENSIONS[DIM_MOVIE].additions(before, {MOVIES: updates.select("movieid", "latest.*")})
-        after = change.replace(DIM_MOVIE, corrected.unionByName(inserted))
+        inserted = DIMENSIONS[DIM_MOVIE].additions(before, {MOVIES: updates})
+        after = change.replace(DIM_MOVIE, corrected(before, updates).unionByName(inserted))
     earlier = before.select("movie_sk", F.struct("title", "genres").alias("earlier"))
     action = F.when(F.isnull("earlier"), "inserted").when(F.col("earlier") != F.struct("title", "genres"), "updated")
     return after.join(earlier, "movie_sk", "left").select(

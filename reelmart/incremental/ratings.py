@@ -7,35 +7,42 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import year_and_month
 from reelmart.operators.reshape import stack_labelled
-from reelmart.sources.deliveries import delivered_records
+from reelmart.sources.deliveries import delivered_records, unseen_files
 from reelmart.sources.feeds import COLUMNS, HISTORY, RATING_FEEDS, RATING_SOURCES
 from reelmart.sources.usable import GRAIN, on_scale_ratings, valid_ratings, with_values
 from reelmart.storage.scratch import staged
-from reelmart.storage.tables import Snapshot, TableStore, months_in
+from reelmart.storage.tables import Snapshot, TableStore, month_of, months_in
 
 UNIQUE_RATINGS = "unique_ratings"
 MONTHLY_RATINGS = "monthly_ratings"
 
 _APPENDED_FILES = "appended_files"
+_MERGED_FILES = "merged_files"
+_MERGED_RECORDS = "merged_records"
 
 
 def store_unique_ratings(store: TableStore, ratings: DataFrame) -> None:
     """Start the table that has one valid rating, the highest, per user, movie and time."""
     highest = valid_ratings(ratings).groupBy(*GRAIN).agg(F.max("rating").alias("rating"))
     with store.change() as change:
-        change.create(UNIQUE_RATINGS, highest, by_month="tstamp")
+        change.create(UNIQUE_RATINGS, highest, month_of("tstamp"))
+        change.drop(_MERGED_FILES)
+        change.drop(_MERGED_RECORDS)
 
 
 def merge_rating_files(store: TableStore, files: DataFrame) -> DataFrame:
     """Upsert the valid records of the landed files and return the net changes, each with its ``old_rating``.
 
-    The latest file wins, and within it the highest rating. Only months with a delivered record are read,
-    and only months in which a stored rating changes are rewritten.
+    The latest file wins, in whichever run it comes, and within it the highest rating. Only new files are parsed,
+    only months with a delivered record are read, and only months in which a stored rating changes are rewritten.
     """
-    records = with_values(on_scale_ratings(delivered_records(files, *RATING_FEEDS)), *GRAIN)
-    winner = F.max(F.struct("landed_at", "file_id", "rating")).alias("winner")
-    winners = staged(records.groupBy(*GRAIN).agg(winner).select(*GRAIN, "winner.rating", "winner.file_id"))
     with store.change() as change:
+        records = delivered_records(unseen_files(change, files, _MERGED_FILES, *RATING_FEEDS), *RATING_FEEDS)
+        winner = F.max(F.struct("landed_at", "file_id", "rating")).alias("winner")
+        offered = staged(with_values(on_scale_ratings(records), *GRAIN).groupBy(*GRAIN).agg(winner))
+        change.append(_MERGED_RECORDS, offered, month_of("tstamp"))
+        rivals = change.read(_MERGED_RECORDS, months_in(offered, "tstamp")).join(offered, GRAIN, "left_semi")
+        winners = staged(rivals.groupBy(*GRAIN).agg(F.max("winner").alias("winner")).select(*GRAIN, "winner.*"))
         stored = change.read(UNIQUE_RATINGS, months_in(winners, "tstamp")).withColumnRenamed("rating", "old_rating")
         compared = winners.join(stored.join(winners, GRAIN, "left_semi"), GRAIN, "left")
         changes = staged(compared.where("NOT rating <=> old_rating").select(*GRAIN, "old_rating", "rating", "file_id"))
@@ -47,7 +54,7 @@ def merge_rating_files(store: TableStore, files: DataFrame) -> DataFrame:
 def store_monthly_ratings(store: TableStore, ratings: DataFrame) -> None:
     """Start the table that has every rating row, in the folder of its month."""
     with store.change() as change:
-        change.create(MONTHLY_RATINGS, ratings, by_month="tstamp")
+        change.create(MONTHLY_RATINGS, ratings, month_of("tstamp"))
         change.drop(_APPENDED_FILES)
 
 

@@ -14,15 +14,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.skew import hot_key_condition
+from reelmart.operators.skew import fewest_hot_rows, hot_key_condition
 from reelmart.session import broadcast_limit, estimated_bytes, is_small, shuffle_partitions, side_by_side
+from reelmart.storage.scratch import checkpointed
 
 Join = Callable[[DataFrame], DataFrame]
 
 _SALT = "_salt"
 
-# What a row of a few numbers takes in a broadcast table, besides its key.
-_ROW_BYTES = 48
+# What a row takes in a broadcast table, besides its key and its numbers.
+_ROW_BYTES = 24
 
 # Spark does not merge the partitions of cached rows, so small inputs are given fewer from the start.
 _FEWEST_BYTES_PER_TASK = 4 * 1024**2
@@ -54,11 +55,35 @@ def lookup_each(
     return joined
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of distinct rows in which both sides may have many per key. Each side is read more than once.
+
+    A key's work is the product of its two counts. Where that is large, both sides are cut into strips, and every
+    pair of strips meets on its own.
+    """
+    spark = left.sparkSession
+    strip = max(2, fewest_hot_rows(spark) // 20)
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    counts = sides.groupBy(*keys).agg(F.expr("count_if(is_left) AS _rows"), F.expr("count_if(!is_left) AS _columns"))
+    strips = {name: F.ceil(F.col(name) / strip) for name in ("_rows", "_columns")}
+    heavy = checkpointed(counts.where(F.expr("double(_rows) * _columns") > strip**2).withColumns(strips))
+    if heavy.isEmpty():
+        return left.join(right, list(keys))
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        cut = lookup(side, heavy, keys, "left").fillna(1, list(strips))
+        placed = cut.withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return copied.repartition(shuffle_partitions(spark), *keys, *strips)
+
+    return tiled(left, "_rows", "_columns").join(tiled(right, "_columns", "_rows"), [*keys, *strips]).drop(*strips)
+
+
 @contextmanager
-def alternating_lookups(events: DataFrame, first: str, second: str) -> Iterator[tuple[Join, Join]]:
+def alternating_lookups(events: DataFrame, first: str, second: str, numbers: int = 3) -> Iterator[tuple[Join, Join]]:
     """Two inner joins for an iterative fit: with a table per ``first`` key, and with one per ``second`` key.
 
-    Each table has one row of a few numbers per key, and each result is then aggregated by the other key. The
+    Each table has one row of ``numbers`` values per key, and each result is then aggregated by the other key. The
     events are cached in the order of both keys, so they are not shuffled for any join. A large table is shuffled
     to the copy in its own order. A small one is broadcast to the other copy, which the aggregation then finds
     in order too. The copies keep their lineage and are recomputed if an executor is lost.
@@ -68,7 +93,8 @@ def alternating_lookups(events: DataFrame, first: str, second: str) -> Iterator[
     copies = {key: salting.clustered(events).persist() for key, salting in saltings.items()}
 
     def fits_broadcast(key: str) -> bool:
-        table_bytes = copies[key].select(key).distinct().agg(F.sum(F.octet_length(key) + _ROW_BYTES)).first()[0]
+        row_bytes = F.octet_length(key) + _ROW_BYTES + 8 * numbers
+        table_bytes = copies[key].select(key).distinct().agg(F.sum(row_bytes)).first()[0]
         return (table_bytes or 0) <= broadcast_limit(spark)
 
     def join(key: str, other: str, table: DataFrame) -> DataFrame:

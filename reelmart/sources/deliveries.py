@@ -70,6 +70,16 @@ def delivered_records(files: DataFrame, *feeds: str) -> DataFrame:
     return typed_records(parse_files(files, feeds), *feeds)
 
 
+def unseen_files(change: Change, files: DataFrame, ledger: str, *feeds: str) -> DataFrame:
+    """The files of some feeds that the table ``ledger`` does not list yet. This change adds them to it."""
+    files = files.where(F.col("feed").isin(*feeds))
+    if ledger in change:
+        files = files.join(change.read(ledger), _FILE, "left_anti")
+    if not files.isEmpty():
+        change.append(ledger, files.select(*_FILE))
+    return files
+
+
 def append_files(change: Change, files: DataFrame) -> None:
     """Append each new good file to its feed's table, and every new file to the ledger.
 

@@ -20,7 +20,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.storage.files import Folder
@@ -28,38 +28,37 @@ from reelmart.storage.files import Folder
 _log = logging.getLogger(__name__)
 
 _VERSIONS = "_versions"
-_MONTH = "stored_month"
+_PARTITION = "stored_in"
 
 
-def month_label(time: str) -> Column:
-    """The name of the month folder in which a row with this timestamp is stored."""
-    day = F.col(time).cast("date")
-    return F.coalesce(F.substring_index(day.cast("string"), "-", 2), F.lit("unknown"))
+def month_of(time: str) -> str:
+    """The SQL expression that names the month of a timestamp column."""
+    return f"coalesce(substring_index(string(date({time})), '-', 2), 'unknown')"
+
+
+def partitions_in(df: DataFrame, partition_by: str) -> set[str]:
+    """The partitions that the rows of ``df`` fall into. There are no more than a table has folders."""
+    return {label for (label,) in df.selectExpr(partition_by).distinct().collect()}
 
 
 def months_in(df: DataFrame, time: str) -> set[str]:
-    """The month labels that occur in ``df``. The calendar bounds their number."""
-    return {label for (label,) in df.select(month_label(time)).distinct().collect()}
+    """The months that occur in a timestamp column."""
+    return partitions_in(df, month_of(time))
 
 
 @dataclass
 class Table:
-    """What a version records about one table. ``by_month`` names the timestamp column that lays it out."""
+    """What a version records about one table. ``partition_by`` is a SQL expression that names a row's folder."""
 
     schema: str
-    by_month: str | None = None
+    partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
 
-    @property
-    def months(self) -> set[str]:
-        """The labels of the months that have rows."""
-        return {folder.rpartition("=")[2] for folder in self.folders}
-
-    def folders_of(self, months: Collection[str]) -> list[str]:
-        """The folders that hold the given months."""
-        if self.by_month is None:
-            raise ValueError("the table is not stored by month")
-        return [folder for folder in self.folders if folder.rpartition("=")[2] in months]
+    def folders_of(self, partitions: Collection[str]) -> list[str]:
+        """The folders that hold the given partitions."""
+        if self.partition_by is None:
+            raise ValueError("the table is not partitioned")
+        return [folder for folder in self.folders if folder.rpartition("=")[2] in partitions]
 
 
 @dataclass
@@ -75,12 +74,12 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
-        """The rows of a table, or of some of its months."""
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its partitions."""
         if name not in self:
             raise LookupError(f"{self.root.uri} has no table {name}")
         table = self.tables[name]
-        return self._scan(table.schema, table.folders if months is None else table.folders_of(months))
+        return self._scan(table.schema, table.folders if partitions is None else table.folders_of(partitions))
 
     def appended_since(self, earlier: Snapshot, name: str) -> DataFrame:
         """The rows that a table, which is only ever appended to, has gained since an earlier version."""
@@ -99,30 +98,30 @@ class Change(Snapshot):
         self.create(name, df)
         return self.read(name)
 
-    def create(self, name: str, df: DataFrame, by_month: str | None = None) -> None:
-        """Start a table afresh, in folders by the month of the timestamp column ``by_month`` if that is given."""
+    def create(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
+        """Start a table afresh, in a folder for each value of the SQL expression ``partition_by`` if that is given."""
         self.drop(name)
-        self.append(name, df, by_month)
+        self.append(name, df, partition_by)
 
     def drop(self, name: str) -> None:
         """Leave a table, if there is one, out of this version. Its files stay for readers of earlier versions."""
         self.tables.pop(name, None)
 
-    def append(self, name: str, df: DataFrame, by_month: str | None = None) -> None:
+    def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Add rows to a table, which is created if need be."""
         schema = _schema_of(df)
-        table = self.tables.setdefault(name, Table(schema, by_month))
+        table = self.tables.setdefault(name, Table(schema, partition_by))
         if table.schema != schema:
             raise ValueError(f"{name} has the columns ({table.schema}), not ({schema})")
         self._write(df, table, folder_name=name)
 
     def swap_rows(self, name: str, keys: Sequence[str], retired: DataFrame, added: DataFrame) -> None:
-        """Take the stored rows ``retired`` out of a table that is stored by month, and put ``added`` in.
+        """Take the stored rows ``retired`` out of a partitioned table, and put ``added`` in.
 
-        ``keys`` identify a row. Only the months that lose a row are rewritten; others are appended to.
+        ``keys`` identify a row. Only the partitions that lose a row are rewritten; others are appended to.
         """
         table = self.tables[name]
-        rewritten = table.folders_of(months_in(retired, table.by_month))
+        rewritten = table.folders_of(partitions_in(retired, table.partition_by))
         if rewritten:
             kept = self._scan(table.schema, rewritten).join(retired, list(keys), "left_anti")
             added = added.unionByName(kept)
@@ -148,14 +147,16 @@ class Change(Snapshot):
 
     def _write(self, df: DataFrame, table: Table, folder_name: str) -> None:
         folder = f"{folder_name}/{self.version:06d}-{uuid.uuid4().hex[:12]}"
-        if table.by_month is None:
+        if table.partition_by is None:
             df.write.parquet(self.root.path(folder))
             table.folders.append(folder)
         else:
-            # Rebalancing gives each month few files, yet splits a month that is too large for one task.
-            labelled = df.withColumn(_MONTH, month_label(table.by_month)).hint("rebalance", _MONTH)
-            labelled.write.partitionBy(_MONTH).parquet(self.root.path(folder))
-            table.folders += [f"{folder}/{month}" for month in self.root.subfolders(folder) if month.startswith(_MONTH)]
+            # Rebalancing gives each partition few files, yet splits one that is too large for a task. Sorting by
+            # the first column lets a filter on it skip most pages of those files.
+            labelled = df.withColumn(_PARTITION, F.expr(table.partition_by)).hint("rebalance", _PARTITION)
+            ordered = labelled.sortWithinPartitions(_PARTITION, df.columns[0])
+            ordered.write.partitionBy(_PARTITION).parquet(self.root.path(folder))
+            table.folders += [f"{folder}/{own}" for own in self.root.subfolders(folder) if own.startswith(_PARTITION)]
 
 
 class TableStore:
@@ -197,7 +198,7 @@ class TableStore:
     def compact(self, name: str) -> None:
         """Rewrite a table that many small appends have scattered."""
         with self.change() as change:
-            change.create(name, change.read(name), change.tables[name].by_month)
+            change.create(name, change.read(name), change.tables[name].partition_by)
 
     def unused_folders(self) -> list[str]:
         """The folders that the latest version does not read. Ask while no job is writing to the store."""

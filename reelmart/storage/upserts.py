@@ -1,9 +1,4 @@
-"""Upserts whose cost follows the size of the batch, not of the table.
-
-The keys of even a small batch are scattered over all files of a large table, so merging at once would rewrite
-all of it every time. Small batches therefore wait beside the table, and readers merge them in for the keys
-that they touch. Once enough has gathered to justify a rewrite, it is merged for good.
-"""
+"""Upserts into a table that is partitioned by a hash of its key, so that a batch rewrites only what it touches."""
 
 from __future__ import annotations
 
@@ -13,19 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from reelmart.operators.reshape import stack
-from reelmart.session import estimated_bytes
-from reelmart.storage.tables import Change, Snapshot
-
-# The table is rewritten once the waiting rows reach this share of its size.
-REWRITE_SHARE = 0.1
+from reelmart.session import byte_setting, estimated_bytes
+from reelmart.storage.scratch import staged_for_block
+from reelmart.storage.tables import Change, Snapshot, partitions_in
 
-# From this many batches on, the waiting rows are gathered into one folder.
-MAX_WAITING_BATCHES = 30
+FEWEST_BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class UpsertedTable:
-    """A stored table and its rule for combining rows.
+    """A stored table and its rule for combining rows. Under its name, it always holds merged rows.
 
     ``merge`` takes stored and new rows alike and returns what remains of them. It must treat each value of
     ``keys`` on its own, and give the same result whether rows are merged all at once or bit by bit.
@@ -36,27 +28,29 @@ class UpsertedTable:
     merge: Callable[[DataFrame], DataFrame]
 
     def upsert(self, change: Change, rows: DataFrame) -> None:
-        """Apply new rows, whose keys are not null. They are computed once."""
-        stored = {name: change.read(name) for name in (self.name, self._waiting) if name in change}
-        unmerged = stack([rows, stored[self._waiting]]) if self._waiting in stored else rows
-        if self.name not in stored or estimated_bytes(unmerged) >= REWRITE_SHARE * estimated_bytes(stored[self.name]):
-            change.replace(self.name, self.merge(stack([rows, *stored.values()])))
-            change.drop(self._waiting)
-        elif self._waiting in stored and len(change.tables[self._waiting].folders) >= MAX_WAITING_BATCHES:
-            change.replace(self._waiting, unmerged)
-        else:
-            change.append(self._waiting, rows)
-
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        """The table with every upsert applied."""
-        table = snapshot.read(self.name)
-        if self._waiting not in snapshot:
-            return table
-        waiting = snapshot.read(self._waiting)
-        touched = waiting.select(*self.keys).distinct()
-        merged = self.merge(stack([table.join(touched, self.keys, "left_semi"), waiting]))
-        return stack([table.join(touched, self.keys, "left_anti"), merged]).select(*table.columns)
-
-    @property
-    def _waiting(self) -> str:
-        return f"{self.name}_waiting"
+        """Apply new rows, whose keys are not null. They are computed once.
+
+        Once a bucket outgrows an input split, the table is dealt to more buckets. One late row thus rewrites a
+        bounded amount at any size of table.
+        """
+        with staged_for_block(rows) as new:
+            if self.name not in change:
+                change.create(self.name, self.merge(new), self._bucket(FEWEST_BUCKETS))
+            else:
+                table = change.tables[self.name]
+                touched = partitions_in(new, table.partition_by)
+                merged = self.merge(stack([change.read(self.name, touched), new]))
+                table.folders = sorted({*table.folders} - {*table.folders_of(touched)})
+                change.append(self.name, merged)
+        stored = change.read(self.name)
+        splits = estimated_bytes(stored) // byte_setting(change.spark, "spark.sql.files.maxPartitionBytes")
+        if splits > change.properties.get(f"{self.name}_buckets", FEWEST_BUCKETS):
+            change.properties[f"{self.name}_buckets"] = 2 * splits
+            change.create(self.name, stored, self._bucket(2 * splits))
+
+    def read_buckets_of(self, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+        """The part of the table that may hold the keys of ``rows``."""
+        return snapshot.read(self.name, partitions_in(rows, snapshot.tables[self.name].partition_by))
+
+    def _bucket(self, buckets: int) -> str:
+        return f"string(pmod(xxhash64({', '.join(self.keys)}), {buckets}))"

@@ -20,4 +20,4 @@ def track_current_ratings(ratings: DataFrame, sink: Sink) -> StreamingQuery:
 
 def current_ratings(store: TableStore) -> DataFrame:
     """The stored rating of each user and movie, with its time."""
-    return CURRENT_RATINGS.read(store.snapshot())
+    return store.read(CURRENT_RATINGS.name)

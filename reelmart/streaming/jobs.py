@@ -19,7 +19,7 @@ from reelmart.sources.deliveries import LANDED_FILES
 from reelmart.sources.feeds import BELIEFS, RATING_FEEDS, RECOMMENDATIONS, Feeds, all_ratings
 from reelmart.storage.tables import Snapshot, TableStore
 from reelmart.storage.warehouse import Warehouse
-from reelmart.streaming import current_ratings, ingest, metrics, outcomes, sessions
+from reelmart.streaming import attribution, current_ratings, ingest, metrics, outcomes, sessions
 from reelmart.streaming.runtime import Sink, arriving
 
 
@@ -72,6 +72,11 @@ STREAMS = {
         start=lambda new, model, sink: outcomes.track_outcomes(new[RECOMMENDATIONS], all_ratings(new), sink),
         result=lambda store: store.read(outcomes.OUTCOMES),
     ),
+    "attribution": Stream(
+        inputs=(*RATING_FEEDS, RECOMMENDATIONS),
+        start=lambda new, model, sink: attribution.track_attribution(new[RECOMMENDATIONS], all_ratings(new), sink),
+        result=lambda store: store.read(attribution.CREDITED_RATINGS),
+    ),
     "sessions": Stream(
         inputs=RATING_FEEDS,
         start=lambda new, model, sink: sessions.track_sessions(all_ratings(new), sink),

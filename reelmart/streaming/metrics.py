@@ -10,6 +10,7 @@ from reelmart.functions.dates import day_of, year_and_month
 from reelmart.functions.numeric import rounded
 from reelmart.operators.errors import added_error_sums, error_metrics, error_sums
 from reelmart.sources.usable import EXPECTED, PREDICTED, movie_genres, on_scale_ratings, scorable_beliefs, with_values
+from reelmart.storage.scratch import staged
 from reelmart.storage.tables import Change, TableStore
 from reelmart.streaming.runtime import Sink
 from reelmart.views.definitions import CHART_SIZE, CHART_THRESHOLD
@@ -25,7 +26,7 @@ def track_genre_months(ratings: DataFrame, movies: DataFrame, sink: Sink) -> Str
     Each batch shrinks to one row per movie and month before it meets the genres, and is then added to the
     stored totals. A late rating simply adds to an old month.
     """
-    genres = movie_genres(movies)
+    genres = staged(movie_genres(movies))
 
     def apply(change: Change, batch: DataFrame) -> None:
         totals = (

@@ -1,7 +1,7 @@
 """Matching the recommendation stream with the rating streams.
 
 Either side may arrive first, and years late. A stream-stream join would have to keep the whole history in
-the executors' state for that. Here the history is a table stored by month, and a batch reads only the months
+the executors' state for that. Here the history is a table stored by month, and a batch reads only what is
 within reach of its rows.
 """
 
@@ -13,12 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.evaluation.outcomes import RESPONSE_WINDOW
 from reelmart.functions.dates import day_of, time_slot
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import join_in_tiles, lookup
 from reelmart.operators.reshape import stack
 from reelmart.session import side_by_side
 from reelmart.sources.usable import GRAIN, PAIR, valid_ratings, with_values
 from reelmart.storage.scratch import staged_for_block
-from reelmart.storage.tables import Change, Snapshot, months_in
+from reelmart.storage.tables import Change, Snapshot, month_of
+from reelmart.streaming.history import history_around
 from reelmart.streaming.runtime import Sink
 
 OUTCOMES = "recommendation_outcomes"
@@ -39,7 +40,7 @@ def _match_batch(change: Change, batch: DataFrame) -> None:
         new, old = events.where("is_new"), events.where("NOT is_new")
         outputs = {
             OUTCOMES: (stack([_pairs(served_in=new, rated_in=events), _pairs(served_in=old, rated_in=new)]), None),
-            _EVENTS: (new.drop("is_new"), "tstamp"),
+            _EVENTS: (new.drop("is_new"), month_of("tstamp")),
         }
         side_by_side(change.spark, lambda name: change.append(name, *outputs[name]), outputs)
 
@@ -48,16 +49,17 @@ def _with_history(batch: DataFrame, stored: Snapshot) -> DataFrame:
     """The batch's distinct events and the stored ones that they may repeat or match, told apart by ``is_new``."""
     events = batch.withColumn("is_new", F.lit(True))
     if _EVENTS in stored:
-        nearby = stored.read(_EVENTS, _months_in_reach(batch))
+        nearby = history_around(stored, _EVENTS, _days_in_reach(batch))
         related = lookup(nearby, batch.select(*PAIR).distinct(), PAIR, "left_semi")
         events = stack([events, related.withColumn("is_new", F.lit(False))])
     return events.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
 
 
-def _months_in_reach(batch: DataFrame) -> set[str]:
-    days = batch.select(day_of("tstamp").alias("day")).distinct()
-    reach = F.sequence(F.date_sub("day", RESPONSE_WINDOW.days), F.date_add("day", RESPONSE_WINDOW.days))
-    return months_in(days.select(F.explode(reach).alias("day")), "day")
+def _days_in_reach(batch: DataFrame) -> DataFrame:
+    """For each event, a day in every month where it may find a copy or a match. Ratings look back, the others ahead."""
+    half_window = F.when(F.isnull("rating"), 1).otherwise(-1) * -(RESPONSE_WINDOW.days // -2)
+    days = [F.date_add(day_of("tstamp"), half_window * halves) for halves in range(3)]
+    return batch.select("userid", F.explode(F.array(*days)).alias("tstamp"))
 
 
 def _pairs(served_in: DataFrame, rated_in: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def _pairs(served_in: DataFrame, rated_in: DataFrame) -> DataFrame:
     )
     rated = with_values(rated_in, "rating").withColumn("slot", slot).withColumnRenamed("tstamp", "rated_at")
     return (
-        lookup(rated, served, [*PAIR, "slot"])
+        join_in_tiles(rated, served, [*PAIR, "slot"])
         .where((rated_at > served_at) & (rated_at <= served_at + RESPONSE_WINDOW))
         .select(*PAIR, served_at, rated_at, "rating")
     )

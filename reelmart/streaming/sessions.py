@@ -64,5 +64,5 @@ def add_to_sessions(change: Change, ratings: DataFrame) -> None:
 
 def current_sessions(store: TableStore) -> DataFrame:
     """Every session with its time span, its number of rows and the mean of its ratings on the scale."""
-    sessions = SESSIONS.read(store.snapshot())
+    sessions = store.read(SESSIONS.name)
     return sessions.withColumn("avg_rating", F.try_divide("stars", "ratings")).drop("stars", "ratings")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.session import settings_applied
 from reelmart.storage import upserts
 from reelmart.storage.scratch import scratch_folder, shared_folder, staged_for_block
+from reelmart.storage.tables import month_of
 from reelmart.storage.warehouse import Warehouse
 from tests.comparison import assert_rows
 from tests.made_up_data import frame
@@ -61,7 +62,7 @@ def test_swapping_rows_rewrites_only_the_months_that_lose_one(spark, store):
         return frame(spark, "id int, at timestamp_ntz", rows)
 
     with store.change() as change:
-        change.create("events", events((1, JANUARY), (2, JANUARY), (3, FEBRUARY), (4, None)), by_month="at")
+        change.create("events", events((1, JANUARY), (2, JANUARY), (3, FEBRUARY), (4, None)), month_of("at"))
     untouched = set(store.snapshot().read("events", {"2024-02", "unknown"}).inputFiles())
     with store.change() as change:
         change.swap_rows("events", ["id"], retired=events((1, JANUARY)), added=events((1, FEBRUARY)))
@@ -103,22 +104,23 @@ def test_publishing_never_drops_a_managed_table(spark, warehouse):
     assert layer.published("numbers").count() == 5
 
 
-def test_small_upserts_are_visible_without_a_rewrite_and_a_large_one_merges_them(spark, store, monkeypatch):
-    monkeypatch.setattr(upserts, "MAX_WAITING_BATCHES", 2)
+def test_an_upsert_rewrites_only_its_buckets_and_they_multiply_as_the_table_grows(spark, store):
     totals = upserts.UpsertedTable("totals", ["id"], lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
 
     def upsert(start, end):
         with store.change() as change:
             totals.upsert(change, spark.range(start, end, numPartitions=1).selectExpr("id", "1L AS n"))
-        return totals.read(store.snapshot()).groupBy("n").count()
+        return store.read("totals").groupBy("n").count()
 
     upsert(0, 100_000)
-    first_files = store.snapshot().tables["totals"]
+    first_folders = {*store.snapshot().tables["totals"].folders}
     for batch in (1, 2, 3):
         assert_rows(upsert(-1, 2).where("n > 1"), [(batch + 1, 2), (batch, 1)][: min(batch, 2)])
-    assert store.snapshot().tables["totals"] == first_files
-    assert len(store.snapshot().tables["totals_waiting"].folders) == 1
-    assert_rows(upsert(0, 50_000), [(5, 2), (3, 1), (2, 49_998), (1, 50_000)])
+    assert len(first_folders - {*store.snapshot().tables["totals"].folders}) <= 3
+    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        assert_rows(upsert(0, 50_000), [(5, 2), (3, 1), (2, 49_998), (1, 50_000)])
+    assert len(store.snapshot().tables["totals"].folders) > len(first_folders) == upserts.FEWEST_BUCKETS
+    assert_rows(upsert(0, 1).where("n > 4"), [(6, 1), (5, 1)])
     assert list(store.snapshot().tables) == ["totals"]
 
 
