@@ -10,7 +10,7 @@ user is ever scored against the whole catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.ratings import LIKED_RATING
@@ -68,8 +68,9 @@ def recommend(model: Snapshot, ratings: DataFrame, k: int = 10) -> DataFrame:
     )
     affinities = model.read(AFFINITIES)
     wanted = count_up(_search_bounds(affinities, shelves, k), "pages", "page")
+    demand = affinities.select("genre", F.explode(F.sequence(F.lit(1), _pages(k))).alias("page"))
     candidates = (
-        lookup(wanted, pages, ["genre", "page"], sample_from=affinities.selectExpr("genre", "1L AS page"))
+        lookup(wanted, pages, ["genre", "page"], sample_from=demand)
         .select("userid", "affinity", "assured", F.inline("movies"))
         .withColumn("score", F.expr("affinity * appeal"))
         .where("score >= assured")
@@ -87,10 +88,14 @@ def _search_bounds(affinities: DataFrame, shelves: DataFrame, k: int) -> DataFra
     A shelf holds k unrated movies up to the slot ``picks + k``, so nothing that scores below that slot can win.
     """
     deepest = affinities.withColumn("slot", F.col("picks") + k)
-    return lookup(deepest, shelves.select("genre", "slot", "appeal"), ["genre", "slot"], "left").selectExpr(
+    return lookup(deepest, shelves.select("genre", "slot", "appeal"), ["genre", "slot"], "left").select(
         "userid",
         "genre",
         "affinity",
-        f"ceil(least(slot, length) / {_PAGE}) AS pages",
-        "coalesce(max(affinity * appeal) OVER (PARTITION BY userid), 0) AS assured",
+        _pages(k).alias("pages"),
+        F.expr("coalesce(max(affinity * appeal) OVER (PARTITION BY userid), 0) AS assured"),
     )
+
+
+def _pages(k: int) -> Column:
+    return F.ceil(F.least(F.col("picks") + k, "length") / _PAGE)

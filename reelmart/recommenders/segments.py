@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from reelmart.operators.errors import added_error_sums, error_metrics, error_sums
 from reelmart.operators.joins import lookup
@@ -19,16 +20,12 @@ from reelmart.sources.usable import (
     scorable_beliefs,
     with_values,
 )
-from reelmart.storage.scratch import checkpointed, measured, staged
+from reelmart.storage.scratch import checkpointed, measured, scratch_folder, staged
 from reelmart.storage.tables import Change, Snapshot
 
 SEGMENT_PROFILES = "segment_profiles"
 USER_SEGMENTS = "user_segments"
 
-# Genres are free text. Beyond this many, some share a coordinate while clustering; stored means and distances
-# always tell all genres apart.
-MAX_COORDINATES = 512
-
 
 def fit_segments(model: Change, ratings: DataFrame, movies: DataFrame, segments: int = 8) -> None:
     """Cluster users by the share of each genre in what they rated; store the mean profiles and the members."""
@@ -95,21 +92,17 @@ def _genre_shares(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def _clustered(shares: DataFrame, segments: int) -> DataFrame:
-    """Each user's segment, by k-means on the profiles."""
+    """Each user's segment, by k-means on sparse profiles with a coordinate for every genre."""
     genres = measured(number_rows(shares.select("genre").distinct(), ["genre"], "number", start=0))
-    coordinates = min(genres.count(), MAX_COORDINATES)
+    coordinates = genres.count()
     if coordinates == 0:
         return shares.selectExpr("userid", "0L AS segment")
-    vector = F.expr(f"transform(sequence(0, {coordinates - 1}), at -> coalesce(entries[at], 0D))")
-    vectors = checkpointed(
-        lookup(shares, genres, ["genre"])
-        .repartition("userid")
-        .groupBy("userid", F.pmod("number", F.lit(coordinates)).cast("int").alias("at"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("userid")
-        .agg(F.map_from_entries(F.collect_list(F.struct("at", "share"))).alias("entries"))
-        .sortWithinPartitions("userid")
-        .select("userid", array_to_vector(vector).alias("features"))
-    )
+    entries = F.sort_array(F.collect_list(F.expr("struct(int(number) AS at, share)"))).alias("entries")
+    profiles = lookup(shares, genres, ["genre"]).groupBy("userid").agg(entries).sortWithinPartitions("userid")
+    # No SQL function builds a sparse vector, but Parquet holds one as just this struct.
+    sparse = f"struct(0Y AS type, {coordinates} AS size, entries.at AS indices, entries.share AS values) AS features"
+    folder, as_vectors = scratch_folder(shares.sparkSession), StructType().add("userid", StringType())
+    profiles.selectExpr("userid", sparse).write.parquet(f"{folder}/profiles")
+    vectors = shares.sparkSession.read.schema(as_vectors.add("features", VectorUDT())).parquet(f"{folder}/profiles")
     clusters = KMeans(k=segments, seed=0, maxIter=30, tol=2e-3).fit(vectors)
     return clusters.transform(vectors).selectExpr("userid", "bigint(prediction) AS segment")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.asof import asof_join
 from reelmart.operators.errors import prediction_error
-from reelmart.operators.joins import alternating_lookups, lookup
+from reelmart.operators.joins import alternating_lookups, join_in_tiles, lookup
 from reelmart.operators.ordered import max_so_far, min_so_far, number_rows, running, sum_so_far
-from reelmart.operators.overlap import overlapping_items
+from reelmart.operators.overlap import Best, overlapping_items
 from reelmart.operators.ranking import mark_repeats, top_per_group
 from reelmart.operators.regression import ridge_weights
 from reelmart.operators.reshape import count_up
@@ -169,16 +169,32 @@ def test_overlap_equals_comparing_all_pairs(spark, min_shared, limits):
 
 
 @pytest.mark.parametrize("limits", [{}, {"work_per_block": 150}], ids=["whole items", "some split items"])
-def test_pruning_by_jaccard_keeps_the_best_pairs_and_their_ties(spark, limits):
+@pytest.mark.parametrize("best", [Best(3, "jaccard"), Best(3, "cosine", 2.0)], ids=["jaccard", "cosine"])
+def test_pruning_keeps_the_best_pairs_and_breaks_ties_by_id(spark, limits, best):
     draw = random.Random(0)
-    rows = [(str(group), str(item), 1.0) for group in range(60) for item in {0, *draw.sample(range(30), 8)}]
-    members = frame(spark, "group string, item string, weight double", rows)
-    complete, pruned = (overlapping_items(members, 2, top, **limits).collect() for top in (None, 3))
+    pairs = [(str(group), str(item)) for group in range(60) for item in {0, *draw.sample(range(30), 8)}]
+    members = frame(spark, "group string, item string, weight double", [(*own, draw.uniform(-1, 1)) for own in pairs])
+    complete, pruned = (overlapping_items(members, 3, top, **limits).collect() for top in (None, best))
+
+    def leaders(found):
+        ranked = sorted(found, key=lambda p: (-p[best.by] * (p.shared / (p.shared + best.shrinkage)), p.other))
+        return [pair for item in range(30) for pair in [own for own in ranked if own.item == str(item)][: best.k]]
+
+    assert_rows(leaders(pruned), leaders(complete))
+    assert len(pruned) < len(complete) if limits else len(pruned) == len(leaders(complete))
+
+
+def test_equal_long_lists_emit_only_k_pairs_for_each_item(spark):
+    members = spark.range(3 * 2_000).selectExpr("string(id % 3) AS group", "string(id div 3) AS item", "1D AS weight")
+    assert overlapping_items(members, 3, Best(10, "jaccard")).count() == 20_000
 
-    def beaten_by(pair):
-        return sum(rival.item == pair.item and rival.jaccard > pair.jaccard for rival in complete)
 
-    assert {pair for pair in complete if beaten_by(pair) < 3} <= set(pruned) < set(complete)
+def test_a_key_with_a_large_product_is_joined_in_several_tasks(spark):
+    left = frame(spark, "key string, a int", [*[("hot", n) for n in range(9)], ("1", 1), (None, 1)])
+    right = frame(spark, "key string, b int", [*[("hot", n) for n in range(200)], ("1", 1), ("2", 1), (None, 1)])
+    rows = join_in_tiles(left, right, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([row[:3] for row in rows], left.join(right, "key"))
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
 
 
 def test_ridge_recovers_a_line_and_keeps_the_prior_without_rows(spark):

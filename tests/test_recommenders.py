@@ -7,12 +7,12 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
+from reelmart.operators import joins
 from reelmart.recommenders import factors, personal, queries, segments
-from reelmart.recommenders.holdout import CUTOFF, split_at
+from reelmart.recommenders.holdout import CUTOFF
 from reelmart.recommenders.impact import replay_slates
-from reelmart.recommenders.residuals import fit_residuals
-from reelmart.sources.feeds import BELIEFS, HISTORY, RATING_FEEDS, read_ratings
-from reelmart.sources.usable import latest_ratings
+from reelmart.recommenders.residuals import RESIDUALS, fit_residuals
+from reelmart.sources.feeds import BELIEFS, HISTORY, MOVIES, RATING_FEEDS
 from reelmart.storage.scratch import staged
 from tests.comparison import assert_rows, sql_rows
 from tests.made_up_data import frame, odd_tables, write_tables
@@ -42,16 +42,43 @@ def test_every_held_out_rating_is_predicted_better_than_by_the_mean(spark, data_
         assert rmse(row.predicted_rating - row.rating for row in warm) < ratio * rmse(mean - row.rating for row in warm)
 
 
-def test_splitting_busy_users_and_movies_into_aliases_keeps_the_factors_useful(spark, sample_dir, store):
-    training, held_out = split_at(staged(latest_ratings(read_ratings(spark, sample_dir))), CUTOFF)
+def test_the_factor_of_a_hot_movie_equals_a_direct_solve(spark, store, as_if_large):
+    draw = np.random.default_rng(0)
+    rows = [(str(user), movie, draw.integers(1, 11) / 2) for user in range(300) for movie in ("hit", str(user % 9))]
     with store.change() as model:
-        fit_residuals(model, training)
-        factors.fit_factors(model, ratings_per_alias=60)
-    rows = factors.with_factor_prediction(store.snapshot(), held_out).collect()
-    assert len(rows) == held_out.count()
-    warm = [row for row in rows if not row.is_cold]
-    without_factors = rmse(row.baseline - row.rating for row in warm)
-    assert rmse(row.predicted_rating - row.rating for row in warm) < 0.93 * without_factors
+        fit_residuals(model, frame(spark, "userid string, movieid string, rating double", rows))
+        factors.fit_factors(model, rank=3, regularization=0.2, iterations=2)
+    users, movies = (dict(store.read(name).drop("offset").collect()) for name in ("user_factors", "movie_factors"))
+    raters, residuals = zip(*store.read(RESIDUALS).where("movieid = 'hit'").drop("movieid").collect())
+    known = np.array([users[user] for user in raters])
+    assert movies["hit"] == pytest.approx(np.linalg.solve(known.T @ known + 0.2 * 300 * np.eye(3), known.T @ residuals))
+
+
+def test_every_page_that_many_users_want_is_salted(spark, store, as_if_large, monkeypatch):
+    def noting(df, keys, find=joins.hot_key_condition):
+        conditions[tuple(keys)] = find(df, keys)
+        return conditions[tuple(keys)]
+
+    conditions = {}
+    ratings = staged(spark.range(4_000).selectExpr("string(id div 10) userid", "string(id % 37) movieid", "5D rating"))
+    with store.change() as model:
+        personal.fit_preferences(model, ratings, spark.range(37).selectExpr("string(id) movieid", "'' genres"))
+    monkeypatch.setattr(joins, "hot_key_condition", noting)
+    assert personal.recommend(store.snapshot(), ratings).count() == 4_000
+    pages = frame(spark, "genre string, page bigint", [("", page) for page in (1, 2, 3)])
+    assert_rows(pages.where(conditions["genre", "page"]), [("", 1), ("", 2)])
+
+
+def test_audiences_stay_apart_among_hundreds_of_genres(spark, store):
+    movies = [(str(number), "Title", f"genre {number:03d}") for number in range(520)]
+    favourites = (0, 1, 2, 3, 512, 513, 514, 515)
+    ratings = [(str(user), str(favourites[user % 8]), 3.0, None) for user in range(800)]
+    ratings += [("omnivore", movie, 3.0, None) for movie, _, _ in movies]
+    with store.change() as model:
+        segments.fit_segments(model, frame(spark, HISTORY, ratings), frame(spark, MOVIES, movies))
+    members = store.read(segments.USER_SEGMENTS).collect()
+    assert sorted(Counter(row.segment for row in members).values()) == [100] * 7 + [101]
+    assert sum(row.distance**2 for row in members) < 1
 
 
 def test_the_hybrid_predicts_every_later_belief_better_than_the_present_system(spark, data_dir, sample_dir):
