@@ -14,21 +14,25 @@ from reelmart.analytics import queries as analytics
 from reelmart.evaluation import queries as evaluation
 from reelmart.incremental import queries as incremental
 from reelmart.model import queries as model
-from reelmart.model.star import stored_model
+from reelmart.model.facts import FACTS
+from reelmart.model.star import rebuild_fact, stored_model
 from reelmart.plans import queries as plans
+from reelmart.plans.deliveries import refresh_from_deliveries
 from reelmart.plans.refresh import full_refresh
+from reelmart.plans.reopen import reopen
 from reelmart.quality import queries as quality
 from reelmart.quality import single_checks
 from reelmart.quality.audit import run_audit
+from reelmart.quality.reconcile import reconcile
 from reelmart.quality.suite import CHECKS
 from reelmart.recommenders import queries as recommenders
 from reelmart.session import start_session
 from reelmart.sources import queries as sources
+from reelmart.sources.deliveries import LEDGER, read_landed_files
 from reelmart.sources.feeds import ALL_FEEDS
 from reelmart.storage.warehouse import Warehouse
 from reelmart.streaming.jobs import STREAMS, start_stream, stream_result
 from reelmart.views import queries as views
-from reelmart.views.definitions import publish_views
 
 
 def queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
@@ -68,9 +72,21 @@ def _refresh(spark: SparkSession, warehouse: Warehouse, options: argparse.Namesp
     return full_refresh(options.extracts, warehouse, options.run_id)
 
 
+def _deliver(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    refresh_from_deliveries(warehouse, read_landed_files(spark, options.data))
+    return warehouse.raw.read(LEDGER)
+
+
+def _rebuild(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return rebuild_fact(warehouse.model, options.fact, _raw_tables(warehouse, FACTS[options.fact].feeds))
+
+
+def _reconcile(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return reconcile(warehouse, _raw_tables(warehouse))
+
+
 def _check(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    raw, model = warehouse.raw.snapshot(), stored_model(warehouse.model.snapshot())
-    feeds = {feed: raw.read(feed) for feed in ALL_FEEDS}
+    feeds, model = _raw_tables(warehouse), stored_model(warehouse.model.snapshot())
     if options.check:
         return CHECKS[options.check].run({**feeds, **model})
     return run_audit(warehouse.quality, model, feeds).summary()
@@ -83,9 +99,8 @@ def _run(spark: SparkSession, warehouse: Warehouse | None, options: argparse.Nam
 
 
 def _sql(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    # Without a metastore the catalog starts empty in every application.
     if not spark.catalog.databaseExists(warehouse.model.database):
-        publish_views(warehouse.model)
+        reopen(warehouse)
     client = spark.newSession()
     client.catalog.setCurrentDatabase(warehouse.model.database)
     return client.sql(options.statement)
@@ -97,6 +112,11 @@ def _stream(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespa
     return stream_result(options.stream, warehouse)
 
 
+def _raw_tables(warehouse: Warehouse, feeds: Sequence[str] = ALL_FEEDS) -> dict[str, DataFrame]:
+    raw = warehouse.raw.snapshot()
+    return {feed: raw.read(feed) for feed in feeds}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -116,6 +136,14 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("extracts", help="folder of the extracts")
     refresh.add_argument("--run-id", help="repeat the id of a stopped run to resume it")
 
+    deliver = command("deliver", _deliver, "take landed files into a refreshed warehouse and publish it again")
+    deliver.add_argument("data", help="folder that holds landed_files.parquet")
+
+    rebuild = command("rebuild", _rebuild, "rebuild one fact from its raw tables and the stored dimensions")
+    rebuild.add_argument("fact", choices=FACTS)
+
+    command("reconcile", _reconcile, "compare the stored model row by row with its raw tables")
+
     check = command("check", _check, "check the stored model of a refreshed warehouse against its raw tables")
     check.add_argument("check", nargs="?", choices=CHECKS, metavar="check", help="one check to run instead of all")
 
@@ -123,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=QUERIES, metavar="query")
     run.add_argument("data", help="folder that holds <feed>.parquet")
 
-    sql = command("sql", _sql, "run SQL on the published model tables and views")
+    sql = command("sql", _sql, "run SQL on the tables and views of all layers")
     sql.add_argument("statement")
 
     stream = command("stream", _stream, "start or resume a streaming job")

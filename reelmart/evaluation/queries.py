@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.evaluation import consistency, expectations, exposure, outcomes
+from reelmart.evaluation import consistency, expectations, exposure, funnel, outcomes
 from reelmart.sources.feeds import BELIEFS, MOVIES, RECOMMENDATIONS, read_feed, read_ratings
 from reelmart.storage.warehouse import Warehouse
 
@@ -68,3 +68,9 @@ def recommendation_concentration(spark: SparkSession, data_dir: str) -> DataFram
 def rating_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far users stray from their own earlier rating of a movie: the error that no model can remove."""
     return consistency.self_agreement(read_ratings(spark, data_dir), read_feed(spark, data_dir, BELIEFS))
+
+
+def expectation_watch_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow unseen movies from a user's expectation to watching, to find the wanted ones that were never served."""
+    beliefs, served = read_feed(spark, data_dir, BELIEFS), read_feed(spark, data_dir, RECOMMENDATIONS)
+    return funnel.watch_funnel(beliefs, read_ratings(spark, data_dir), served)

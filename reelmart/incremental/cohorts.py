@@ -5,28 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.model.dimensions import DIM_DATE, DIM_USER, DIMENSIONS
+from reelmart.model.dimensions import DIM_USER, DIMENSIONS
 from reelmart.model.facts import FACT_RATING, rating_events, resolve_keys
-from reelmart.session import side_by_side
-from reelmart.sources.feeds import RATING_SOURCES, Feeds
+from reelmart.model.star import RATING_DELIVERIES, extend_dimensions
+from reelmart.sources.feeds import RATING_SOURCES, Feeds, all_ratings
 from reelmart.storage.tables import Snapshot, TableStore
 
 
-def append_ratings(model: TableStore, delivery: Feeds, delivery_id: str) -> None:
+def append_ratings(model: TableStore, delivery: Feeds, delivery_id: str | None = None) -> None:
     """Extend the user and date dimensions and append the facts of the rating feeds in ``delivery``.
 
-    Stored rows keep their keys and their files. A ``delivery_id`` that was applied before is ignored.
+    Stored rows keep their keys and their files. A ``delivery_id`` that was applied since the fact was last built
+    is ignored. Without one, a delivery is known by its rows: it is ignored if it was applied before, or if the
+    fact holds all of them already, as it does after a build from the same feed.
     """
+    if delivery_id is None and _is_stored(model.snapshot(), delivery):
+        return
     with model.change() as change:
-        if not change.is_first_offer("rating_deliveries", delivery_id):
-            return
-
-        def extend(name: str) -> None:
-            change.append(name, DIMENSIONS[name].additions(change.read(name), delivery))
-
-        side_by_side(model.spark, extend, [DIM_USER, DIM_DATE])
-        dimensions = {name: change.read(name) for name in DIMENSIONS}
-        change.append(FACT_RATING, resolve_keys(rating_events(delivery), dimensions))
+        if change.is_first_offer(RATING_DELIVERIES, delivery_id or _digest(all_ratings(delivery))):
+            change.append(FACT_RATING, resolve_keys(rating_events(delivery), extend_dimensions(change, delivery)))
 
 
 def rating_rows_per_user(model: Snapshot) -> DataFrame:
@@ -35,3 +32,15 @@ def rating_rows_per_user(model: Snapshot) -> DataFrame:
     counts = [F.count_if(F.col("rating_source") == source).alias(name) for name, source in columns.items()]
     per_user = model.read(FACT_RATING).groupBy("user_sk").agg(*counts)
     return model.read(DIM_USER).join(per_user, "user_sk", "left").fillna(0, subset=list(columns))
+
+
+def _digest(rows: DataFrame) -> str:
+    """The same for the same rows in any order."""
+    return str(rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*")), "tstamp").cast("decimal(38)"))).first()[0])
+
+
+def _is_stored(model: Snapshot, delivery: Feeds) -> bool:
+    keyed = resolve_keys(rating_events(delivery), {name: model.read(name) for name in DIMENSIONS})
+    sources = [RATING_SOURCES[feed] for feed in delivery]
+    stored = model.read(FACT_RATING).where(F.col("rating_source").isin(sources))
+    return keyed.distinct().subtract(stored.distinct()).isEmpty()

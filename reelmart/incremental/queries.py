@@ -13,7 +13,7 @@ from reelmart.model.dimensions import DIM_MOVIE, DIM_USER, DIMENSIONS
 from reelmart.model.facts import FACT_RATING
 from reelmart.model.star import rebuild
 from reelmart.sources.deliveries import read_landed_files
-from reelmart.sources.feeds import ADDITIONAL, MOVIES, RATING_SOURCES, read_feeds, read_ratings
+from reelmart.sources.feeds import ADDITIONAL, MOVIES, read_feeds, read_ratings
 from reelmart.storage.warehouse import Warehouse
 
 
@@ -26,15 +26,14 @@ def movie_catalog_upsert(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 
 def additional_cohort_append(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Add the second cohort to a model that lacks it, and list every user with their rating facts by source."""
+    """Add the folder's cohort to a model that lacks it, and list every user with their rating facts by source."""
     model = (warehouse or Warehouse.scratch(spark)).model
     feeds = read_feeds(spark, data_dir)
     cohort = {ADDITIONAL: feeds.pop(ADDITIONAL)}
     if FACT_RATING not in model.snapshot():
         rebuild(model, feeds, facts=[FACT_RATING])
     before = model.snapshot()
-    if before.read(FACT_RATING).where(F.col("rating_source") == RATING_SOURCES[ADDITIONAL]).isEmpty():
-        cohorts.append_ratings(model, cohort, delivery_id=ADDITIONAL)
+    cohorts.append_ratings(model, cohort)
     last_key = before.read(DIM_USER).agg(F.coalesce(F.max("user_sk"), F.lit(0))).scalar()
     return cohorts.rating_rows_per_user(model.snapshot()).select(
         "user_sk", "userid", (F.col("user_sk") > last_key).alias("is_new"), "history_rows", "additional_rows"

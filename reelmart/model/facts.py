@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import day_of, strict_date, year_and_month
 from reelmart.model.dimensions import DIMENSIONS
+from reelmart.operators.checks import COPIES, value_counts
 from reelmart.operators.joins import lookup, lookup_each
 from reelmart.sources.feeds import BELIEFS, RATING_FEEDS, RECOMMENDATIONS, Feeds, all_ratings
 from reelmart.storage.scratch import measured
@@ -83,20 +84,19 @@ def resolve_keys(events: DataFrame, dimensions: Mapping[str, DataFrame]) -> Data
     return lookup_each(events, members, "left").select(*[dimension.key for dimension in given.values()], *others)
 
 
-def repeat_per_listing(events: DataFrame, movies: DataFrame) -> DataFrame:
-    """The rows that the movie lookup would give, without the movie key.
+def weigh_by_listings(events: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add ``copies``, the number of rows that the movie lookup would make of each event.
 
     Only the few ids that the catalogue lists more than once take part in the join.
     """
-    repeated = movies.where("movieid IS NOT NULL").groupBy("movieid").count().where("count > 1")
-    listings = repeated.select("movieid", F.explode(F.sequence(F.lit(1), "count"))).select("movieid")
-    return lookup(events, measured(listings), ["movieid"], "left")
+    listings = movies.where("movieid IS NOT NULL").groupBy("movieid").agg(F.count("*").alias(COPIES))
+    return lookup(events, measured(listings.where(F.col(COPIES) > 1)), ["movieid"], "left").fillna(1, [COPIES])
 
 
-def rows_per_month(events: DataFrame, name: str) -> DataFrame:
-    """The number of events per ``year`` and ``month``, as a join with the date dimension would give it."""
-    daily = events.where("full_date IS NOT NULL").groupBy("full_date").count()
-    return daily.groupBy(*year_and_month("full_date")).agg(F.sum("count").alias(name))
+def rows_per_month(events: DataFrame, movies: DataFrame, name: str) -> DataFrame:
+    """The number of fact rows that events give per ``year`` and ``month``, without looking up any key."""
+    daily = value_counts(weigh_by_listings(events.where("full_date IS NOT NULL"), movies), "full_date", name=name)
+    return daily.groupBy(*year_and_month("full_date")).agg(F.sum(name).alias(name))
 
 
 def _natural_keys() -> list[Column | str]:

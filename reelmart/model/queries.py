@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.model.dimensions import DIM_DATE, DIM_MOVIE, DIM_USER, DIMENSIONS
 from reelmart.model.facts import FACT_BELIEF, FACT_RATING, FACT_RECOMMENDATION, FACTS
-from reelmart.model.star import MODEL_TABLES, rebuild, stored_model
+from reelmart.model.star import MODEL_TABLES, extend_dimensions, rebuild, store_fact, stored_model
 from reelmart.operators.reshape import stack_labelled
 from reelmart.sources.feeds import MOVIES, TIMED_FEEDS, USER_FEEDS, feed_path, read_feeds, schema_of
 from reelmart.storage.warehouse import Warehouse
@@ -19,7 +19,8 @@ def star_schema_build(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     """Rebuild and publish all six model tables, and count the rows and distinct keys of each as stored."""
     warehouse = warehouse or Warehouse.scratch(spark)
     feeds = read_feeds(spark, data_dir)
-    warehouse.raw.publish_files({feed: (schema_of(feed), feed_path(data_dir, feed)) for feed in feeds})
+    unstored = feeds.keys() - warehouse.raw.snapshot().tables.keys()
+    warehouse.raw.publish_files({feed: (schema_of(feed), feed_path(data_dir, feed)) for feed in unstored})
     rebuild(warehouse.model, feeds)
     warehouse.model.publish_tables(MODEL_TABLES)
     sizes = {name: _size_of(table) for name, table in stored_model(warehouse.model.snapshot()).items()}
@@ -73,6 +74,8 @@ def _stored_dimension(
 
 
 def _stored_fact(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, name: str) -> DataFrame:
-    model = (warehouse or Warehouse.scratch(spark)).model
-    rebuild(model, read_feeds(spark, data_dir), facts=[name])
-    return model.read(name)
+    """Stored dimensions are only extended, so their corrections and the keys of the other facts stay."""
+    feeds = read_feeds(spark, data_dir)
+    with (warehouse or Warehouse.scratch(spark)).model.change() as change:
+        extend_dimensions(change, feeds)
+        return store_fact(change, name, feeds)

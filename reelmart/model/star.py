@@ -3,31 +3,42 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmart.model.dimensions import DIM_MOVIE, DIMENSIONS
-from reelmart.model.facts import FACTS, repeat_per_listing, resolve_keys
+from reelmart.model.facts import FACT_RATING, FACTS, resolve_keys, weigh_by_listings
 from reelmart.session import side_by_side
 from reelmart.sources.feeds import MOVIES, Feeds
 from reelmart.storage.scratch import measured
-from reelmart.storage.tables import Snapshot, TableStore
+from reelmart.storage.tables import Change, Snapshot, TableStore
 
 Tables = Mapping[str, DataFrame]
 
 MODEL_TABLES = (*DIMENSIONS, *FACTS)
 
+# The property that lists what has been appended to the rating fact since it was built.
+RATING_DELIVERIES = "rating_deliveries"
+
 _PENDING_BUILD = "pending_build"
 _FINISHED_BUILD = "finished_build"
 
 
-def rebuild(model: TableStore, feeds: Feeds, build_id: str | None = None, facts: Iterable[str] = FACTS) -> None:
+def rebuild(
+    model: TableStore,
+    feeds: Feeds,
+    build_id: str | None = None,
+    facts: Iterable[str] = FACTS,
+    review: Callable[[Tables], object] | None = None,
+) -> None:
     """Store the three dimensions and then the facts, replacing the earlier model in one step.
 
     Readers keep the earlier model until the last table is complete, so they never see old facts against
     renumbered keys. ``build_id`` names the input, for example by a scheduler's run id. Calling again with
     the same id resumes a stopped build after its dimensions, and leaves a finished build alone.
+    ``review`` is given the stored tables before any reader sees them; if it raises, the earlier model stays.
     """
     build_id = build_id or uuid.uuid4().hex
     progress = model.snapshot().properties
@@ -35,7 +46,52 @@ def rebuild(model: TableStore, feeds: Feeds, build_id: str | None = None, facts:
         return
     if progress.get(_PENDING_BUILD) != build_id:
         store_pending_dimensions(model, feeds, build_id)
-    finish_pending_build(model, feeds, facts)
+    finish_pending_build(model, feeds, facts, review)
+
+
+def ensure_model(model: TableStore, feeds: Feeds) -> dict[str, DataFrame]:
+    """All six tables as they are stored. Only those that the store lacks are built."""
+    stored = model.snapshot()
+    if not any(name in stored for name in MODEL_TABLES):
+        rebuild(model, feeds)
+    else:
+        with model.change() as change:
+            for name in DIMENSIONS.keys() - change.tables.keys():
+                change.create(name, DIMENSIONS[name].build(feeds))
+            for name in FACTS.keys() - change.tables.keys():
+                store_fact(change, name, feeds)
+    return stored_model(model.snapshot())
+
+
+def extend_dimensions(change: Change, feeds: Feeds) -> dict[str, DataFrame]:
+    """Give the members of ``feeds`` that the dimensions lack the next keys, and return all three dimensions."""
+
+    def extend(name: str) -> DataFrame:
+        if name not in change:
+            change.create(name, DIMENSIONS[name].build(feeds))
+        elif name != DIM_MOVIE or MOVIES in feeds:
+            additions = DIMENSIONS[name].additions(change.read(name), feeds)
+            if not additions.isEmpty():
+                change.append(name, additions)
+        return change.read(name)
+
+    return side_by_side(change.spark, extend, DIMENSIONS)
+
+
+def store_fact(change: Change, name: str, feeds: Feeds) -> DataFrame:
+    """Replace one fact by the rows of its own feeds, keyed by the dimensions as they are stored."""
+    if name == FACT_RATING:
+        change.properties.pop(RATING_DELIVERIES, None)
+    dimensions = {dimension: change.read(dimension) for dimension in DIMENSIONS}
+    return change.replace(name, resolve_keys(FACTS[name].events(feeds), dimensions))
+
+
+def rebuild_fact(model: TableStore, name: str, feeds: Feeds) -> DataFrame:
+    """Rebuild one fact and leave the other five tables as they are. Returns how many of its rows lack each key."""
+    with model.change() as change:
+        fact = store_fact(change, name, feeds)
+    lacking = [F.count_if(F.isnull(own.key)).alias(f"null_{own.key}") for own in DIMENSIONS.values()]
+    return fact.agg(F.count("*").alias("row_count"), *lacking)
 
 
 def store_pending_dimensions(model: TableStore, feeds: Feeds, build_id: str) -> None:
@@ -49,7 +105,9 @@ def store_pending_dimensions(model: TableStore, feeds: Feeds, build_id: str) ->
         change.properties[_PENDING_BUILD] = build_id
 
 
-def finish_pending_build(model: TableStore, feeds: Feeds, facts: Iterable[str] = FACTS) -> None:
+def finish_pending_build(
+    model: TableStore, feeds: Feeds, facts: Iterable[str] = FACTS, review: Callable[[Tables], object] | None = None
+) -> None:
     """The second half: key the facts by the pending dimensions and switch readers to all of them.
 
     Facts that are stored already are rebuilt whether or not ``facts`` names them, as their keys would be stale.
@@ -57,12 +115,10 @@ def finish_pending_build(model: TableStore, feeds: Feeds, facts: Iterable[str] =
     with model.change() as change:
         for name in DIMENSIONS:
             change.rename(_pending(name), name)
-        dimensions = {name: change.read(name) for name in DIMENSIONS}
-        side_by_side(
-            model.spark,
-            lambda name: change.replace(name, resolve_keys(FACTS[name].events(feeds), dimensions)),
-            {*facts} | {name for name in FACTS if name in change},
-        )
+        stale = {name for name in FACTS if name in change}
+        side_by_side(model.spark, lambda name: store_fact(change, name, feeds), {*facts} | stale)
+        if review:
+            review(stored_model(change))
         change.properties[_FINISHED_BUILD] = change.properties.pop(_PENDING_BUILD)
 
 
@@ -89,14 +145,15 @@ def derived_dimensions(feeds: Feeds, *dimensions: str) -> dict[str, DataFrame]:
 def derived_facts(feeds: Feeds, dimensions: Tables) -> dict[str, DataFrame]:
     """The facts that the given feeds allow.
 
-    They have exactly the rows of stored facts, but keep the natural key of any dimension that is not given.
+    They keep the natural key of any dimension that is not given. Without the movie dimension, a row has a number of
+    ``copies`` instead of being repeated for each listing of its movie.
     """
     facts = {}
     for name, fact in FACTS.items():
         if MOVIES in feeds and any(feed in feeds for feed in fact.feeds):
             events = fact.events(feeds)
             if DIM_MOVIE not in dimensions:
-                events = repeat_per_listing(events, feeds[MOVIES])
+                events = weigh_by_listings(events, feeds[MOVIES])
             facts[name] = resolve_keys(events, dimensions)
     return facts
 

@@ -2,6 +2,7 @@
 
 Checks that give one number are described as a :class:`Figure` and computed by :func:`measure`, which
 answers all figures over the same rows in one pass. Checks that give a list return a DataFrame.
+If a DataFrame has the column ``copies``, each of its rows counts that many times.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.numeric import is_outside, rounded
 from reelmart.operators.reshape import stack
 
+COPIES = "copies"
+
 
 class Figure(NamedTuple):
     """An aggregate over the rows of ``df`` or, with ``per``, over the ``count`` of each value of those columns."""
@@ -27,22 +30,22 @@ class Figure(NamedTuple):
 
 def row_count(df: DataFrame) -> Figure:
     """The number of rows."""
-    return Figure(df, F.count("*"))
+    return Figure(df, _count(df))
 
 
 def null_count(df: DataFrame, column: str) -> Figure:
     """The number of nulls in a column. Empty text and NaN are values."""
-    return Figure(df, F.count_if(F.isnull(column)))
+    return Figure(df, _count(df, F.isnull(column)))
 
 
 def range_violations(df: DataFrame, column: str, low: float, high: float) -> Figure:
     """The number of values outside the closed interval. Null and NaN are not violations."""
-    return Figure(df, F.count_if(is_outside(column, low, high)))
+    return Figure(df, _count(df, is_outside(column, low, high)))
 
 
 def domain_violations(df: DataFrame, column: str, allowed: Sequence) -> Figure:
     """The number of non-null values that are not among the allowed ones."""
-    return Figure(df, F.count_if(~F.col(column).isin(*allowed)))
+    return Figure(df, _count(df, ~F.col(column).isin(*allowed)))
 
 
 def distinct_values(df: DataFrame, column: str) -> Figure:
@@ -63,7 +66,7 @@ def orphan_rows(fact: DataFrame, dimension: DataFrame, key: str) -> Figure:
     dimension every row counts. Spark would broadcast the dimension for ``NOT IN``, whatever its size; this
     groups both sides by key instead.
     """
-    used = fact.groupBy(key).agg(F.count("*").alias("fact_rows"))
+    used = value_counts(fact, key, name="fact_rows")
     listed = dimension.groupBy(key).agg(F.count("*").alias("listings"))
     orphans = f"""
         CASE WHEN count_if(listings > 0) = 0 THEN sum(fact_rows)
@@ -85,13 +88,13 @@ def _measure_together(figures: Mapping[tuple[str | None, ...], Figure], labels:
     df, _, per = next(iter(figures.values()))
     rows = [F.struct(*map(F.lit, key), figure.value) for key, figure in figures.items()]
     row_type = "struct<" + "".join(f"{label}: string, " for label in labels) + "value: bigint>"
-    source = df.groupBy(*per).count() if per else df
+    source = value_counts(df, *per, name="count") if per else df
     return source.agg(F.array(*[row.cast(row_type) for row in rows]).alias("rows")).select(F.inline_outer("rows"))
 
 
 def value_counts(df: DataFrame, *values: Column | str, name: str = "qtd") -> DataFrame:
     """The number of rows per value or combination of values. Null is a value."""
-    return df.groupBy(*values).agg(F.count("*").alias(name))
+    return df.groupBy(*values).agg(_count(df).alias(name))
 
 
 def rounded_histogram(df: DataFrame, columns: Mapping[str, str], digits: int = 1, top: int | None = None) -> DataFrame:
@@ -105,5 +108,11 @@ def rounded_histogram(df: DataFrame, columns: Mapping[str, str], digits: int = 1
 
 def monthly_volume(fact: DataFrame, calendar: DataFrame, key: str, name: str) -> DataFrame:
     """The number of fact rows per ``year`` and ``month`` of a calendar. Rows without a date drop out."""
-    daily = fact.groupBy(key).count().join(calendar, key)
+    daily = value_counts(fact, key, name="count").join(calendar, key)
     return daily.groupBy("year", "month").agg(F.sum("count").alias(name))
+
+
+def _count(df: DataFrame, condition: Column | None = None) -> Column:
+    if COPIES not in df.columns:
+        return F.count("*") if condition is None else F.count_if(condition)
+    return F.coalesce(F.sum(F.col(COPIES) if condition is None else F.when(condition, F.col(COPIES))), F.lit(0))

@@ -1,11 +1,13 @@
-"""Entry point for the dashboard on the feeds of a data folder."""
+"""Entry points that run whole parts of the warehouse on the feeds of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.model.star import MODEL_TABLES, rebuild
+from reelmart.model.star import ensure_model
+from reelmart.plans.clean import SCREENED, publish_clean_model
 from reelmart.plans.dashboard import dashboard_figures, refresh_dashboard
+from reelmart.quality.screening import outcome_counts
 from reelmart.sources.feeds import read_feeds
 from reelmart.storage.warehouse import Warehouse
 
@@ -16,7 +18,13 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     The warehouse's stored model is used if it has one; otherwise the model is built from the feeds first.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    if not warehouse.model.snapshot().tables.keys() >= set(MODEL_TABLES):
-        rebuild(warehouse.model, read_feeds(spark, data_dir))
+    ensure_model(warehouse.model, read_feeds(spark, data_dir))
     refresh_dashboard(warehouse.model.snapshot(), warehouse.reports)
     return dashboard_figures(warehouse.reports.snapshot())
+
+
+def clean_warehouse_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish a model of only the rows that keep the quality rules, and count each feed's rows by outcome."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    publish_clean_model(warehouse, read_feeds(spark, data_dir))
+    return outcome_counts(warehouse.layer(SCREENED).snapshot())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.model.dimensions import DIM_DATE, DIM_MOVIE, DIM_USER
 from reelmart.model.facts import FACT_BELIEF, FACT_RATING, FACT_RECOMMENDATION
-from reelmart.model.star import rebuild, stored_model
+from reelmart.model.star import rebuild
 from reelmart.operators.reshape import stack
 from reelmart.quality.audit import RESULT_TABLES, Audit, run_audit
 from reelmart.session import side_by_side
@@ -37,11 +37,25 @@ def full_refresh(input_dir: str, warehouse: Warehouse, run_id: str | None = None
     """
     run_id = run_id or uuid.uuid4().hex
     feeds = ingest_extracts(input_dir, warehouse.raw, run_id)
-    rebuild(warehouse.model, feeds, run_id)
-    audit = run_audit(warehouse.quality, stored_model(warehouse.model.snapshot()), feeds)
+    return _summary(feeds, warehouse.model, publish_from_raw(warehouse))
+
+
+def publish_from_raw(warehouse: Warehouse) -> Audit:
+    """Rebuild the model unless it was built from the raw tables as they are now, check it, and then publish it."""
+    raw = warehouse.raw.snapshot()
+    feeds = {feed: raw.read(feed) for feed in ALL_FEEDS}
+    build_id = f"raw version {raw.version}"
+    rebuild(warehouse.model, feeds, build_id, review=lambda model: run_audit(warehouse.quality, model, feeds))
     warehouse.quality.publish_tables(RESULT_TABLES)
     publish_views(warehouse.model)
-    return _summary(feeds, warehouse.model, audit)
+    return Audit(warehouse.quality.snapshot())
+
+
+def store_feeds(raw: Layer, feeds: Feeds) -> None:
+    """Replace and publish the raw tables."""
+    with raw.change() as change:
+        side_by_side(raw.spark, lambda feed: change.create(feed, feeds[feed]), feeds)
+    raw.publish_tables(feeds)
 
 
 def ingest_extracts(input_dir: str, raw: Layer, run_id: str) -> Feeds:

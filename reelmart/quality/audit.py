@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.model.dimensions import DIMENSIONS
-from reelmart.model.star import MODEL_TABLES, Tables
+from reelmart.model.star import MODEL_TABLES, Tables, ensure_model
 from reelmart.operators.checks import Figure, measure
 from reelmart.operators.reshape import stack
 from reelmart.quality.suite import CHECKS, FIGURE_LABELS, FOREIGN_KEYS, Counts, Listing, figures_of
 from reelmart.session import side_by_side
-from reelmart.sources.feeds import Feeds
+from reelmart.sources.feeds import Feeds, read_feeds
 from reelmart.storage.tables import Snapshot, TableStore
+from reelmart.storage.warehouse import Warehouse
 
 FIGURES = "check_figures"
 
@@ -32,6 +33,12 @@ _REPEATED_KEY_CHECKS = (
 _RULE_CHECKS = ("rating_rule", "belief_rules", "recommendation_rule")
 
 
+def stored_tables(warehouse: Warehouse, data_dir: str) -> Tables:
+    """What the checks read: the feeds of a data folder and the warehouse's model. No stored table is rebuilt."""
+    feeds = read_feeds(warehouse.spark, data_dir)
+    return {**feeds, **ensure_model(warehouse.model, feeds)}
+
+
 def run_audit(results: TableStore, model: Tables, feeds: Feeds) -> Audit:
     """Check the model against the feeds and store all results, replacing earlier ones. Findings raise nothing."""
     tables = {**feeds, **model}

@@ -1,6 +1,7 @@
 """Entry points that check the feeds of a data folder and the model built from them.
 
 The reports here group the suite's checks by subject. :mod:`reelmart.quality.single_checks` runs them one by one.
+Given a warehouse, they read the model as it is stored there, and build only the tables that it lacks.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 
 from reelmart.model.dimensions import DIM_DATE, DIM_MOVIE, DIM_USER, DIMENSIONS
 from reelmart.model.facts import FACT_BELIEF, FACT_RATING, FACT_RECOMMENDATION, FACTS, rows_per_month
-from reelmart.model.star import Tables, derived_dimensions, derived_model, rebuild, stored_model, used_keys
-from reelmart.operators.checks import measure
+from reelmart.model.star import Tables, derived_dimensions, derived_model, ensure_model, used_keys
+from reelmart.operators.checks import measure, monthly_volume
 from reelmart.operators.reshape import stack, stack_labelled
 from reelmart.operators.sketches import heavy_keys, profile_columns
 from reelmart.quality import monitors
-from reelmart.quality.audit import Audit, run_audit
+from reelmart.quality.audit import Audit, run_audit, stored_tables
 from reelmart.quality.quarantine import QUARANTINED_RATINGS, quarantine_ratings
 from reelmart.quality.suite import CHECKS, FIGURE_LABELS, figures_of
 from reelmart.sources.feeds import (
@@ -39,84 +40,89 @@ HEAVY_SHARE = 0.005
 
 
 def quality_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the model, run and store all 41 checks, and summarise the findings per table."""
+    """Run and store all 41 checks on the stored model, and summarise the findings per table."""
     return _audit(spark, data_dir, warehouse).summary()
 
 
 def quality_check_results(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the model, run all 41 checks, and return every number that they give, by table and check."""
+    """Run all 41 checks on the stored model, and return every number that they give, by table and check."""
     return _audit(spark, data_dir, warehouse).all_results()
 
 
-def dq_dim_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_dim_movie(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check the movie dimension for repeated keys, nulls and count parity with the catalogue."""
-    tables = _with_dimension(spark, data_dir, DIM_MOVIE, [MOVIES])
+    tables = _with_dimension(spark, data_dir, warehouse, DIM_MOVIE, [MOVIES])
     return _report(tables, "movie_duplicate_id", "movie_duplicate_sk", "movie_nulls", "movie_count")
 
 
-def dq_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_dim_user(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check the user dimension for repeated keys, nulls and count parity with the user feeds."""
-    tables = _with_dimension(spark, data_dir, DIM_USER, USER_FEEDS)
+    tables = _with_dimension(spark, data_dir, warehouse, DIM_USER, USER_FEEDS)
     return _report(tables, "user_duplicate_id", "user_duplicate_sk", "user_nulls", "user_count")
 
 
-def dq_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_dim_date(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check the date dimension for repeated keys, nulls and count parity with the timed feeds."""
-    tables = _with_dimension(spark, data_dir, DIM_DATE, TIMED_FEEDS)
+    tables = _with_dimension(spark, data_dir, warehouse, DIM_DATE, TIMED_FEEDS)
     return _report(tables, "date_duplicate_date", "date_duplicate_sk", "date_nulls", "date_count")
 
 
-def dq_fact_user_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_fact_user_rating(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check the rating fact for null keys, range, sources, count parity and repeated grain."""
-    tables = _with_fact(spark, data_dir, FACT_RATING)
+    tables = _with_fact(spark, data_dir, warehouse, FACT_RATING)
     counts = _report(tables, "rating_null_keys", "rating_range", "rating_count", "rating_grain")
     return counts.union(CHECKS["rating_sources"].rows(tables))
 
 
-def dq_fact_belief(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_fact_belief(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check the belief fact for null keys, null predictions, count parity and repeated grain."""
-    tables = _with_fact(spark, data_dir, FACT_BELIEF)
+    tables = _with_fact(spark, data_dir, warehouse, FACT_BELIEF)
     return _report(tables, "belief_null_keys", "belief_null_measures", "belief_count", "belief_grain")
 
 
-def dq_fact_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_fact_recommendation(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check the recommendation fact for null keys, prediction range, count parity and repeated grain."""
-    tables = _with_fact(spark, data_dir, FACT_RECOMMENDATION)
+    tables = _with_fact(spark, data_dir, warehouse, FACT_RECOMMENDATION)
     return _report(
         tables, "recommendation_null_keys", "recommendation_range", "recommendation_count", "recommendation_grain"
     )
 
 
-def dq_belief_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_belief_code_values(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """List the seen codes and the certainty codes of the belief fact with their frequencies."""
-    tables = derived_model(read_feeds(spark, data_dir, MOVIES, BELIEFS))
+    tables = _without_keys(spark, data_dir, warehouse, BELIEFS)
     listings = [CHECKS[name].rows(tables) for name in ("belief_seen_values", "belief_certainty_values")]
     return stack(listing.toDF("check_type", "code", "qtd") for listing in listings)
 
 
-def dq_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_business_rules(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the values off the rating scale and the unknown seen codes in all three facts."""
-    tables = derived_model(read_feeds(spark, data_dir, MOVIES, *USER_FEEDS))
+    tables = _without_keys(spark, data_dir, warehouse, *USER_FEEDS)
     issues = _report(tables, "rating_rule", "belief_rules", "recommendation_rule")
     return issues.select("check_type", F.col("value").alias("issues"))
 
 
-def dq_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_key_coverage(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Compare how many users, movies and dates each fact uses with the size of each dimension."""
     feeds = read_feeds(spark, data_dir)
-    dimensions = derived_dimensions(feeds, *DIMENSIONS)
+    tables = stored_tables(warehouse, data_dir) if warehouse else derived_dimensions(feeds, *DIMENSIONS)
     figures = {}
     for name, check in {DIM_USER: "user_coverage", DIM_MOVIE: "movie_coverage", DIM_DATE: "date_coverage"}.items():
-        figures.update(figures_of([check], {**dimensions, **used_keys(feeds, name, dimensions[name])}))
+        figures.update(figures_of([check], {**used_keys(feeds, name, tables[name]), **tables}))
     sides = measure(figures, FIGURE_LABELS).withColumn("side", F.substring_index("measure", "_", 1))
     counts = sides.groupBy("check_type").pivot("side", ["fact", "dim"]).agg(F.max("value"))
     return counts.toDF("check_type", "fact_keys", "dim_keys")
 
 
-def dq_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_monthly_volume(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Show the monthly row volume of the rating and recommendation facts."""
-    facts = derived_model(read_feeds(spark, data_dir, MOVIES, *RATING_FEEDS, RECOMMENDATIONS))
-    volumes = {name: rows_per_month(fact, "total_rows") for name, fact in facts.items()}
+    facts = (FACT_RATING, FACT_RECOMMENDATION)
+    if warehouse:
+        tables = stored_tables(warehouse, data_dir)
+        volumes = {name: monthly_volume(tables[name], tables[DIM_DATE], "date_sk", "total_rows") for name in facts}
+    else:
+        feeds = read_feeds(spark, data_dir, MOVIES, *RATING_FEEDS, RECOMMENDATIONS)
+        volumes = {name: rows_per_month(FACTS[name].events(feeds), feeds[MOVIES], "total_rows") for name in facts}
     return stack_labelled(volumes, "fact_name").orderBy("year", "month", "fact_name")
 
 
@@ -166,20 +172,31 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def _audit(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Audit:
     warehouse = warehouse or Warehouse.scratch(spark)
     feeds = read_feeds(spark, data_dir)
-    rebuild(warehouse.model, feeds)
-    return run_audit(warehouse.quality, stored_model(warehouse.model.snapshot()), feeds)
+    return run_audit(warehouse.quality, ensure_model(warehouse.model, feeds), feeds)
 
 
-def _with_dimension(spark: SparkSession, data_dir: str, dimension: str, sources: Iterable[str]) -> Tables:
+def _with_dimension(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, dimension: str, sources: Iterable[str]
+) -> Tables:
+    if warehouse:
+        return stored_tables(warehouse, data_dir)
     feeds = read_feeds(spark, data_dir, *sources)
     return {**feeds, **derived_dimensions(feeds, dimension)}
 
 
-def _with_fact(spark: SparkSession, data_dir: str, fact: str) -> Tables:
-    """The fact is written once, because its checks read it several times."""
+def _with_fact(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, fact: str) -> Tables:
+    """A derived fact is written once, because its checks read it several times."""
+    if warehouse:
+        return stored_tables(warehouse, data_dir)
     feeds = read_feeds(spark, data_dir, MOVIES, *FACTS[fact].feeds)
     return {**feeds, fact: staged(derived_model(feeds, *DIMENSIONS)[fact])}
 
 
+def _without_keys(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, *sources: str) -> Tables:
+    if warehouse:
+        return stored_tables(warehouse, data_dir)
+    return derived_model(read_feeds(spark, data_dir, MOVIES, *sources))
+
+
 def _report(tables: Tables, *checks: str) -> DataFrame:
     return measure(figures_of(checks, tables), FIGURE_LABELS).select("check_type", "measure", "value")

@@ -1,7 +1,7 @@
 """Entry points that run one check of the suite on the feeds of a data folder, to follow up a single finding.
 
-Each derives only the dimensions and keys that its check reads. On a stored model, use
-``CHECKS[name].run(tables)`` instead.
+Given a warehouse, a check reads the model as it is stored there. Otherwise it derives from the feeds just the
+dimensions and keys that it needs.
 """
 
 from __future__ import annotations
@@ -12,225 +12,233 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.model.dimensions import DIM_DATE, DIM_MOVIE, DIM_USER, DIMENSIONS
 from reelmart.model.star import derived_model, used_keys
+from reelmart.quality.audit import stored_tables
 from reelmart.quality.suite import CHECKS
 from reelmart.sources.feeds import BELIEFS, MOVIES, RATING_FEEDS, RECOMMENDATIONS, TIMED_FEEDS, USER_FEEDS, read_feeds
+from reelmart.storage.warehouse import Warehouse
 
 _RATINGS = (MOVIES, *RATING_FEEDS)
 _BELIEFS = (MOVIES, BELIEFS)
 _RECOMMENDATIONS = (MOVIES, RECOMMENDATIONS)
 
 
-def dq_movie_duplicate_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_movie_duplicate_id(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the movie ids that several dimension rows hold."""
-    return _run(spark, data_dir, "movie_duplicate_id", [MOVIES], DIM_MOVIE)
+    return _run(spark, data_dir, warehouse, "movie_duplicate_id", [MOVIES], DIM_MOVIE)
 
 
-def dq_movie_duplicate_sk(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_movie_duplicate_sk(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the movie keys that several dimension rows hold."""
-    return _run(spark, data_dir, "movie_duplicate_sk", [MOVIES], DIM_MOVIE)
+    return _run(spark, data_dir, warehouse, "movie_duplicate_sk", [MOVIES], DIM_MOVIE)
 
 
-def dq_movie_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_movie_nulls(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the null ids, keys and titles of the movie dimension."""
-    return _run(spark, data_dir, "movie_nulls", [MOVIES], DIM_MOVIE)
+    return _run(spark, data_dir, warehouse, "movie_nulls", [MOVIES], DIM_MOVIE)
 
 
-def dq_movie_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_movie_count(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Set the catalogue's distinct ids beside the rows of the movie dimension."""
-    return _run(spark, data_dir, "movie_count", [MOVIES], DIM_MOVIE)
+    return _run(spark, data_dir, warehouse, "movie_count", [MOVIES], DIM_MOVIE)
 
 
-def dq_user_duplicate_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_user_duplicate_id(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the user ids that several dimension rows hold."""
-    return _run(spark, data_dir, "user_duplicate_id", USER_FEEDS, DIM_USER)
+    return _run(spark, data_dir, warehouse, "user_duplicate_id", USER_FEEDS, DIM_USER)
 
 
-def dq_user_duplicate_sk(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_user_duplicate_sk(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the user keys that several dimension rows hold."""
-    return _run(spark, data_dir, "user_duplicate_sk", USER_FEEDS, DIM_USER)
+    return _run(spark, data_dir, warehouse, "user_duplicate_sk", USER_FEEDS, DIM_USER)
 
 
-def dq_user_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_user_nulls(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the null ids and keys of the user dimension."""
-    return _run(spark, data_dir, "user_nulls", USER_FEEDS, DIM_USER)
+    return _run(spark, data_dir, warehouse, "user_nulls", USER_FEEDS, DIM_USER)
 
 
-def dq_user_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_user_count(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Set the feeds' distinct users beside the rows of the user dimension."""
-    return _run(spark, data_dir, "user_count", USER_FEEDS, DIM_USER)
+    return _run(spark, data_dir, warehouse, "user_count", USER_FEEDS, DIM_USER)
 
 
-def dq_date_duplicate_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_date_duplicate_date(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the dates that several dimension rows hold."""
-    return _run(spark, data_dir, "date_duplicate_date", TIMED_FEEDS, DIM_DATE)
+    return _run(spark, data_dir, warehouse, "date_duplicate_date", TIMED_FEEDS, DIM_DATE)
 
 
-def dq_date_duplicate_sk(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_date_duplicate_sk(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the date keys that several dimension rows hold."""
-    return _run(spark, data_dir, "date_duplicate_sk", TIMED_FEEDS, DIM_DATE)
+    return _run(spark, data_dir, warehouse, "date_duplicate_sk", TIMED_FEEDS, DIM_DATE)
 
 
-def dq_date_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_date_nulls(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the null keys and dates of the date dimension."""
-    return _run(spark, data_dir, "date_nulls", TIMED_FEEDS, DIM_DATE)
+    return _run(spark, data_dir, warehouse, "date_nulls", TIMED_FEEDS, DIM_DATE)
 
 
-def dq_date_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_date_count(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Set the feeds' distinct dates beside the rows of the date dimension."""
-    return _run(spark, data_dir, "date_count", TIMED_FEEDS, DIM_DATE)
+    return _run(spark, data_dir, warehouse, "date_count", TIMED_FEEDS, DIM_DATE)
 
 
-def dq_rating_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_rating_null_keys(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the rating facts without a user, movie or date key."""
-    return _run(spark, data_dir, "rating_null_keys", _RATINGS, *DIMENSIONS)
+    return _run(spark, data_dir, warehouse, "rating_null_keys", _RATINGS, *DIMENSIONS)
 
 
-def dq_rating_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_rating_range(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the ratings below 0 or above 5."""
-    return _run(spark, data_dir, "rating_range", _RATINGS)
+    return _run(spark, data_dir, warehouse, "rating_range", _RATINGS)
 
 
-def dq_rating_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_rating_sources(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the rating facts of each source."""
-    return _run(spark, data_dir, "rating_sources", _RATINGS)
+    return _run(spark, data_dir, warehouse, "rating_sources", _RATINGS)
 
 
-def dq_rating_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_rating_count(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Set the rows of both rating feeds beside the rows of their fact."""
-    return _run(spark, data_dir, "rating_count", _RATINGS, DIM_MOVIE)
+    return _run(spark, data_dir, warehouse, "rating_count", _RATINGS, DIM_MOVIE)
 
 
-def dq_rating_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_rating_grain(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the triples of user, movie and time that several rating facts hold."""
-    return _run(spark, data_dir, "rating_grain", _RATINGS, DIM_USER, DIM_MOVIE)
+    return _run(spark, data_dir, warehouse, "rating_grain", _RATINGS, DIM_USER, DIM_MOVIE)
 
 
-def dq_belief_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_belief_null_keys(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the belief facts without a user, movie or date key."""
-    return _run(spark, data_dir, "belief_null_keys", _BELIEFS, *DIMENSIONS)
+    return _run(spark, data_dir, warehouse, "belief_null_keys", _BELIEFS, *DIMENSIONS)
 
 
-def dq_belief_null_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_belief_null_measures(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the belief facts that lack the user's or the system's prediction."""
-    return _run(spark, data_dir, "belief_null_measures", _BELIEFS)
+    return _run(spark, data_dir, warehouse, "belief_null_measures", _BELIEFS)
 
 
-def dq_belief_seen_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_belief_seen_values(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the belief facts of each seen code."""
-    return _run(spark, data_dir, "belief_seen_values", _BELIEFS)
+    return _run(spark, data_dir, warehouse, "belief_seen_values", _BELIEFS)
 
 
-def dq_belief_certainty_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_belief_certainty_values(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the belief facts of each certainty code."""
-    return _run(spark, data_dir, "belief_certainty_values", _BELIEFS)
+    return _run(spark, data_dir, warehouse, "belief_certainty_values", _BELIEFS)
 
 
-def dq_belief_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_belief_count(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Set the rows of the belief feed beside the rows of its fact."""
-    return _run(spark, data_dir, "belief_count", _BELIEFS, DIM_MOVIE)
+    return _run(spark, data_dir, warehouse, "belief_count", _BELIEFS, DIM_MOVIE)
 
 
-def dq_belief_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_belief_grain(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the triples of user, movie and time that several belief facts hold."""
-    return _run(spark, data_dir, "belief_grain", _BELIEFS, DIM_USER, DIM_MOVIE)
+    return _run(spark, data_dir, warehouse, "belief_grain", _BELIEFS, DIM_USER, DIM_MOVIE)
 
 
-def dq_recommendation_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_recommendation_null_keys(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the recommendation facts without a user, movie or date key."""
-    return _run(spark, data_dir, "recommendation_null_keys", _RECOMMENDATIONS, *DIMENSIONS)
+    return _run(spark, data_dir, warehouse, "recommendation_null_keys", _RECOMMENDATIONS, *DIMENSIONS)
 
 
-def dq_recommendation_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_recommendation_range(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the served predictions below 0 or above 5."""
-    return _run(spark, data_dir, "recommendation_range", _RECOMMENDATIONS)
+    return _run(spark, data_dir, warehouse, "recommendation_range", _RECOMMENDATIONS)
 
 
-def dq_recommendation_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_recommendation_count(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Set the rows of the recommendation feed beside the rows of its fact."""
-    return _run(spark, data_dir, "recommendation_count", _RECOMMENDATIONS, DIM_MOVIE)
+    return _run(spark, data_dir, warehouse, "recommendation_count", _RECOMMENDATIONS, DIM_MOVIE)
 
 
-def dq_recommendation_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_recommendation_grain(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the triples of user, movie and time that several recommendation facts hold."""
-    return _run(spark, data_dir, "recommendation_grain", _RECOMMENDATIONS, DIM_USER, DIM_MOVIE)
+    return _run(spark, data_dir, warehouse, "recommendation_grain", _RECOMMENDATIONS, DIM_USER, DIM_MOVIE)
 
 
-def dq_user_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_user_coverage(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Set the users that each fact uses beside the size of the user dimension."""
-    return _run_coverage(spark, data_dir, "user_coverage", DIM_USER)
+    return _run_coverage(spark, data_dir, warehouse, "user_coverage", DIM_USER)
 
 
-def dq_movie_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_movie_coverage(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Set the movies that each fact uses beside the size of the movie dimension."""
-    return _run_coverage(spark, data_dir, "movie_coverage", DIM_MOVIE)
+    return _run_coverage(spark, data_dir, warehouse, "movie_coverage", DIM_MOVIE)
 
 
-def dq_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_date_coverage(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Set the dates that each fact uses beside the size of the date dimension."""
-    return _run_coverage(spark, data_dir, "date_coverage", DIM_DATE)
+    return _run_coverage(spark, data_dir, warehouse, "date_coverage", DIM_DATE)
 
 
-def dq_orphan_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_orphan_users(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the rating facts whose user key is not in the dimension."""
-    return _run(spark, data_dir, "orphan_users", _RATINGS, DIM_USER)
+    return _run(spark, data_dir, warehouse, "orphan_users", _RATINGS, DIM_USER)
 
 
-def dq_orphan_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_orphan_movies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the rating facts whose movie key is not in the dimension."""
-    return _run(spark, data_dir, "orphan_movies", _RATINGS, DIM_MOVIE)
+    return _run(spark, data_dir, warehouse, "orphan_movies", _RATINGS, DIM_MOVIE)
 
 
-def dq_orphan_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_orphan_dates(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the rating facts whose date key is not in the dimension."""
-    return _run(spark, data_dir, "orphan_dates", _RATINGS, DIM_DATE)
+    return _run(spark, data_dir, warehouse, "orphan_dates", _RATINGS, DIM_DATE)
 
 
-def dq_rating_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_rating_rule(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the ratings off the scale of 0.5 to 5."""
-    return _run(spark, data_dir, "rating_rule", _RATINGS)
+    return _run(spark, data_dir, warehouse, "rating_rule", _RATINGS)
 
 
-def dq_rating_invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_rating_invalid_values(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """List the ratings below 0 or above 5, and how often each occurs."""
-    return _run(spark, data_dir, "rating_invalid_values", _RATINGS)
+    return _run(spark, data_dir, warehouse, "rating_invalid_values", _RATINGS)
 
 
-def dq_belief_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_belief_rules(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the predictions off the rating scale and the unknown seen codes among the beliefs."""
-    return _run(spark, data_dir, "belief_rules", _BELIEFS)
+    return _run(spark, data_dir, warehouse, "belief_rules", _BELIEFS)
 
 
-def dq_recommendation_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_recommendation_rule(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the served predictions off the scale of 0.5 to 5."""
-    return _run(spark, data_dir, "recommendation_rule", _RECOMMENDATIONS)
+    return _run(spark, data_dir, warehouse, "recommendation_rule", _RECOMMENDATIONS)
 
 
-def dq_belief_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_belief_distribution(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Show the twenty most frequent pairs of user and system prediction, at one decimal."""
-    return _run(spark, data_dir, "belief_distribution", _BELIEFS)
+    return _run(spark, data_dir, warehouse, "belief_distribution", _BELIEFS)
 
 
-def dq_recommendation_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_recommendation_distribution(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Show the histogram of served predictions, at one decimal."""
-    return _run(spark, data_dir, "recommendation_distribution", _RECOMMENDATIONS)
+    return _run(spark, data_dir, warehouse, "recommendation_distribution", _RECOMMENDATIONS)
 
 
-def dq_rating_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_rating_monthly(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the rating facts of each month."""
-    return _run(spark, data_dir, "rating_monthly", _RATINGS, DIM_DATE)
+    return _run(spark, data_dir, warehouse, "rating_monthly", _RATINGS, DIM_DATE)
 
 
-def dq_recommendation_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_recommendation_monthly(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the recommendation facts of each month."""
-    return _run(spark, data_dir, "recommendation_monthly", _RECOMMENDATIONS, DIM_DATE)
+    return _run(spark, data_dir, warehouse, "recommendation_monthly", _RECOMMENDATIONS, DIM_DATE)
 
 
-def _run(spark: SparkSession, data_dir: str, check: str, sources: Iterable[str], *dimensions: str) -> DataFrame:
+def _run(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, check: str, sources: Iterable[str], *keyed_by: str
+) -> DataFrame:
+    if warehouse:
+        return CHECKS[check].run(stored_tables(warehouse, data_dir))
     feeds = read_feeds(spark, data_dir, *sources)
-    return CHECKS[check].run({**feeds, **derived_model(feeds, *dimensions)})
+    return CHECKS[check].run({**feeds, **derived_model(feeds, *keyed_by)})
 
 
-def _run_coverage(spark: SparkSession, data_dir: str, check: str, name: str) -> DataFrame:
+def _run_coverage(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, check: str, name: str) -> DataFrame:
+    if warehouse:
+        return CHECKS[check].run(stored_tables(warehouse, data_dir))
     feeds = read_feeds(spark, data_dir)
     dimension = DIMENSIONS[name].build(feeds)
     return CHECKS[check].run({name: dimension, **used_keys(feeds, name, dimension)})

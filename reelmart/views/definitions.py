@@ -120,14 +120,18 @@ def monthly_ratings() -> View:
         GROUP BY ALL ORDER BY ALL""")
 
 
-def recommendation_quality(tolerance: float = TOLERANCE) -> View:
-    """The four error metrics over all scorable beliefs, at four decimals; null if there are none."""
+def recommendation_quality(tolerance: float = TOLERANCE, copies: str = "1L") -> View:
+    """The four error metrics over all scorable beliefs, each counted ``copies`` times; null if there are none."""
+
+    def mean(value: str) -> str:
+        return f"sum({value} * {copies}) / sum({copies})"
+
     return View(f"""
-        SELECT {rounded_sql("avg(abs(error))", 4)} AS mae_global,
-               {rounded_sql("sqrt(avg(error * error))", 4)} AS rmse_global,
-               {rounded_sql("avg(error)", 4)} AS bias_global,
-               {rounded_sql(f"avg(int(abs(error) <= {float(tolerance)!r}D))", 4)} AS accuracy_rate,
-               count(error) AS total_observations
+        SELECT {rounded_sql(mean("abs(error)"), 4)} AS mae_global,
+               {rounded_sql(f"sqrt({mean('error * error')})", 4)} AS rmse_global,
+               {rounded_sql(mean("error"), 4)} AS bias_global,
+               {rounded_sql(mean(f"int(abs(error) <= {float(tolerance)!r}D)"), 4)} AS accuracy_rate,
+               coalesce(sum({copies}), 0) AS total_observations
         FROM ({_ERRORS})""")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelmart.model.dimensions import DIM_MOVIE, DIM_USER
 from reelmart.model.facts import FACT_BELIEF, FACT_RATING, belief_events, rating_events, rows_per_month
 from reelmart.model.star import Tables, derived_dimensions, derived_facts, derived_model, rebuild
+from reelmart.operators.checks import COPIES
 from reelmart.operators.reshape import stack_labelled
 from reelmart.sources.feeds import BELIEFS, MOVIES, RATING_FEEDS, USER_FEEDS, read_feeds
 from reelmart.storage.warehouse import Warehouse
@@ -62,13 +63,14 @@ def vw_genre_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vw_ratings_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rows per month."""
-    facts = derived_model(read_feeds(spark, data_dir, MOVIES, *RATING_FEEDS))
-    return rows_per_month(facts[FACT_RATING], "total_ratings").orderBy("year", "month")
+    feeds = read_feeds(spark, data_dir, MOVIES, *RATING_FEEDS)
+    return rows_per_month(rating_events(feeds), feeds[MOVIES], "total_ratings").orderBy("year", "month")
 
 
 def vw_recommendation_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommender's overall MAE, RMSE, bias and accuracy rate against users' expectations."""
-    return definitions.recommendation_quality().over(derived_model(read_feeds(spark, data_dir, MOVIES, BELIEFS)))
+    beliefs = derived_model(read_feeds(spark, data_dir, MOVIES, BELIEFS))
+    return definitions.recommendation_quality(copies=COPIES).over(beliefs)
 
 
 def vw_recommendation_error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:

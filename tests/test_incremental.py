@@ -13,7 +13,7 @@ from reelmart.plain_sql import statement
 from reelmart.quality.quarantine import CLEAN_RATINGS
 from reelmart.quality.queries import dq_rating_quarantine
 from reelmart.sources.deliveries import LANDED_FILES
-from reelmart.sources.feeds import ADDITIONAL, HISTORY, read_feeds, read_ratings
+from reelmart.sources.feeds import ADDITIONAL, HISTORY, MOVIES, read_feeds, read_ratings
 from reelmart.storage.files import Folder
 from reelmart.views.definitions import monthly_ratings
 from tests.comparison import assert_matches_sql, assert_rows
@@ -50,6 +50,27 @@ def test_a_cohort_is_appended_once_beside_the_stored_files(spark, odd_dir, store
     assert_matches_sql(monthly_ratings().over(stored_model(after)), statement("monthly_ratings"), odd_dir)
 
 
+def test_two_cohorts_both_load_and_neither_loads_twice(spark, tmp_path, warehouse):
+    def cohort(name):
+        return write_tables(tmp_path / name, {ADDITIONAL: [(name, "1", 3.0, MAY)] * 2, MOVIES: [("1", "Title", None)]})
+
+    built_in, first, second = cohort("a"), cohort("b"), cohort("c")
+    rebuild(warehouse.model, read_feeds(spark, built_in))
+    for folder in (built_in, first, second, first):
+        users = queries.additional_cohort_append(spark, folder, warehouse)
+    assert_rows(users, [(key, name, False, 0, 2) for key, name in enumerate("abc", 1)])
+
+
+def test_an_older_file_that_comes_later_overwrites_nothing(spark, tmp_path, warehouse):
+    for number, (landed, title, rating) in enumerate([(JULY, "New", 5.0), (MAY, "Old", 1.0)]):
+        files = [(number, MOVIES, landed, f"h\n1,{title}"), (9 + number, HISTORY, landed, f"h\n1,1,{rating},{MAY}")]
+        folder = write_tables(tmp_path / title, {LANDED_FILES: files})
+        queries.movie_catalog_upsert(spark, folder, warehouse)
+        queries.rating_delivery_merge(spark, folder, warehouse)
+    assert_rows(warehouse.model.read("dim_movie"), [(1, "1", "New", None)])
+    assert_rows(warehouse.layer("curated").read(ratings.UNIQUE_RATINGS), [("1", "1", MAY, 5.0)])
+
+
 def test_a_merge_survives_a_stop_and_keeps_other_months(spark, delivery_dir, warehouse, monkeypatch):
     def stop(*_):
         raise InterruptedError

@@ -8,7 +8,7 @@ import pytest
 from reelmart.analytics import queries as analytics
 from reelmart.cli import queries_in
 from reelmart.evaluation import queries as evaluation
-from reelmart.quality.single_checks import dq_rating_null_keys
+from reelmart.quality.single_checks import dq_rating_null_keys, dq_rating_rule
 from reelmart.session import settings_applied
 from reelmart.views import queries as views
 
@@ -49,6 +49,12 @@ def test_a_small_dimension_of_large_feeds_is_broadcast(spark, plan_of):
         assert "SortMergeJoin" not in plan_of(dq_rating_null_keys)
 
 
+@pytest.mark.parametrize("query", [views.vw_ratings_temporal, views.vw_recommendation_quality_metrics, dq_rating_rule])
+def test_repeated_listings_weigh_rows_instead_of_repeating_them(plan_of, query):
+    plan = plan_of(query)
+    assert "copies" in plan and "explode" not in plan
+
+
 def test_the_rating_scale_is_pushed_into_the_scan(plan_of):
     assert plan_of(analytics.top_movies_by_genre).count("GreaterThanOrEqual(rating,0.5)") == 2
 
