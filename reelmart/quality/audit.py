@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.numeric import rounded
+from reelmart.functions.ratings import is_on_scale
 from reelmart.model.dimensions import DIMENSIONS
+from reelmart.model.facts import FACTS
 from reelmart.model.star import MODEL_TABLES, Tables, ensure_model
-from reelmart.operators.checks import Figure, measure
+from reelmart.operators.checks import COPIES, measure, null_count
 from reelmart.operators.reshape import stack
-from reelmart.quality.suite import CHECKS, FIGURE_LABELS, FOREIGN_KEYS, Counts, Listing, figures_of
+from reelmart.quality.suite import CHECKS, FIGURE_LABELS, FOREIGN_KEYS, Counts, Listing, figures_of, rows_for
 from reelmart.session import side_by_side
 from reelmart.sources.feeds import Feeds, read_feeds
+from reelmart.storage.scratch import staged
 from reelmart.storage.tables import Snapshot, TableStore
 from reelmart.storage.warehouse import Warehouse
 
@@ -32,6 +36,11 @@ _REPEATED_KEY_CHECKS = (
 )
 _RULE_CHECKS = ("rating_rule", "belief_rules", "recommendation_rule")
 
+# The columns of the facts whose values are checked, and one that is null unless a row has all three keys.
+_CODES = ("rating_source", "is_seen", "user_certainty")
+_RATINGS = ("rating", "user_predict_rating", "system_predict_rating", "predicted_rating")
+_ALL_KEYS = "all_keys"
+
 
 def stored_tables(warehouse: Warehouse, data_dir: str) -> Tables:
     """What the checks read: the feeds of a data folder and the warehouse's model. No stored table is rebuilt."""
@@ -40,13 +49,17 @@ def stored_tables(warehouse: Warehouse, data_dir: str) -> Tables:
 
 
 def run_audit(results: TableStore, model: Tables, feeds: Feeds) -> Audit:
-    """Check the model against the feeds and store all results, replacing earlier ones. Findings raise nothing."""
+    """Check the model against the feeds and store all results, replacing earlier ones. Findings raise nothing.
+
+    Each fact is read twice: for its grain, and for the tallies from which all other checks are answered.
+    """
     tables = {**feeds, **model}
+    for tallies in side_by_side(results.spark, lambda name: _tallies(name, model[name]), FACTS).values():
+        tables |= tallies
     figures = figures_of(_COUNTS, tables)
     for name in MODEL_TABLES:
-        keys = [DIMENSIONS[name].natural_key] if name in DIMENSIONS else FOREIGN_KEYS
-        lacks_a_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-        figures[name, None, None, "null_keys"] = Figure(tables[name], F.count_if(lacks_a_key))
+        key = DIMENSIONS[name].natural_key if name in DIMENSIONS else _ALL_KEYS
+        figures[name, None, None, "null_keys"] = null_count(rows_for(tables, name, key), key)
     outputs = {FIGURES: measure(figures, FIGURE_LABELS)}
     outputs.update({table: CHECKS[name].rows(tables) for name, table in _LISTINGS.items()})
     with results.change() as change:
@@ -54,6 +67,23 @@ def run_audit(results: TableStore, model: Tables, feeds: Feeds) -> Audit:
     return Audit(results.snapshot())
 
 
+def _tallies(name: str, fact: DataFrame) -> dict[str, DataFrame]:
+    """From one pass over a fact, its ``copies`` of each key and of each combination of the checked values.
+
+    No check looks at a prediction on the scale more closely than to one decimal, so few combinations remain.
+    """
+    values = [column for column in fact.columns if column in _CODES + _RATINGS]
+    coarse = {own: F.when(is_on_scale(own), rounded(own, 1)).otherwise(fact[own]) for own in _RATINGS if own in values}
+    has_all_keys = F.when(F.expr(" AND ".join(f"{key} IS NOT NULL" for key in FOREIGN_KEYS)), True)
+    sets = [*[[key] for key in FOREIGN_KEYS], [_ALL_KEYS, *values]]
+    tally = F.coalesce(*[F.when(F.grouping(columns[0]) == 0, columns[0]) for columns in sets]).alias("tally")
+    grouped = fact.withColumns({_ALL_KEYS: has_all_keys, **coarse}).groupingSets(sets, *FOREIGN_KEYS, *sets[-1])
+    counted = staged(grouped.agg(tally, F.count("*").alias(COPIES)))
+    parts = {columns[0]: counted.where(F.col("tally") == columns[0]).select(*columns, COPIES) for columns in sets}
+    parts |= dict.fromkeys(["", ",".join(coarse), *values], parts[_ALL_KEYS])
+    return {f"{name}.{columns}": part for columns, part in parts.items()}
+
+
 class Audit:
     """The stored results of one run of the suite."""
 

@@ -81,8 +81,14 @@ def figures_of(names: Iterable[str], tables: Tables) -> dict[tuple[str | None, .
     }
 
 
+def rows_for(tables: Tables, table: str, *columns: str) -> DataFrame:
+    """What a check of some columns reads: their tally if ``tables`` has one as ``table.column``, else the table."""
+    return tables.get(f"{table}.{','.join(columns)}", tables[table])
+
+
 def _on(table: str, check: Callable[..., checks.Figure], *arguments) -> Probe:
-    return lambda tables: check(tables[table], *arguments)
+    columns = [argument for argument in arguments if isinstance(argument, str)]
+    return lambda tables: check(rows_for(tables, table, *columns), *arguments)
 
 
 def _duplicates(table: str, label: str, *keys: str) -> Counts:
@@ -130,7 +136,8 @@ def _coverage(dimension: str, entity: str) -> Counts:
 
 def _orphans(dimension: str, measure: str) -> Counts:
     def probe(tables: Tables) -> checks.Figure:
-        return checks.orphan_rows(tables[FACT_RATING], tables[dimension], DIMENSIONS[dimension].key)
+        key = DIMENSIONS[dimension].key
+        return checks.orphan_rows(rows_for(tables, FACT_RATING, key), tables[dimension], key)
 
     return Counts(FACT_RATING, {(None, measure): probe})
 
@@ -146,21 +153,27 @@ def _belief_rules() -> Counts:
 
 def _codes(fact: str, label: str, column: str) -> Listing:
     def rows(tables: Tables) -> DataFrame:
-        return checks.value_counts(tables[fact], column).select(F.lit(label).alias("check_type"), "*")
+        return checks.value_counts(rows_for(tables, fact, column), column).select(F.lit(label).alias("check_type"), "*")
 
     return Listing(fact, rows)
 
 
 def _impossible_ratings(tables: Tables) -> DataFrame:
-    return checks.value_counts(tables[FACT_RATING].where(is_outside("rating", *POSSIBLE)), "rating")
+    return checks.value_counts(rows_for(tables, FACT_RATING, "rating").where(is_outside("rating", *POSSIBLE)), "rating")
 
 
 def _histogram(fact: str, top: int | None = None, **columns: str) -> Listing:
-    return Listing(fact, lambda tables: checks.rounded_histogram(tables[fact], columns, top=top), top is not None)
+    def rows(tables: Tables) -> DataFrame:
+        return checks.rounded_histogram(rows_for(tables, fact, *columns.values()), columns, top=top)
+
+    return Listing(fact, rows, top is not None)
 
 
 def _monthly(fact: str, measure: str) -> Listing:
-    return Listing(fact, lambda tables: checks.monthly_volume(tables[fact], tables[DIM_DATE], "date_sk", measure))
+    def rows(tables: Tables) -> DataFrame:
+        return checks.monthly_volume(rows_for(tables, fact, "date_sk"), tables[DIM_DATE], "date_sk", measure)
+
+    return Listing(fact, rows)
 
 
 CHECKS: dict[str, Counts | Listing] = {

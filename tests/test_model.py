@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from reelmart.model import star
 from reelmart.model.queries import dim_user, star_schema_build
@@ -68,6 +69,18 @@ def test_check_matches_plain_sql_alone_and_in_the_suite(spark, odd_dir, audit, c
     assert_matches_sql(audit.result(check), sql, odd_dir)
 
 
+def test_the_audit_scans_each_fact_twice(spark, odd_dir, published, store, monkeypatch):
+    def noting(writer, path, write=DataFrameWriter.parquet):
+        leaves = writer._df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        scanned.extend(leaves.apply(at).relation().inputFiles()[0].split("/")[-3] for at in range(leaves.size()))
+        write(writer, path)
+
+    scanned = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    run_audit(store, stored_model(published.model.snapshot()), read_feeds(spark, odd_dir))
+    assert [scanned.count(fact) for fact in star.FACTS] == [2, 2, 2]
+
+
 def test_a_stopped_rebuild_is_invisible_and_resumes_after_its_dimensions(spark, odd_dir, store, monkeypatch):
     def stop(*_):
         raise InterruptedError
