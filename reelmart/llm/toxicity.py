@@ -19,8 +19,7 @@ from reelmart.llm.arrays import owners, run_offsets
 from reelmart.llm.corpus import shared, spread, text_function, workspace
 from reelmart.llm.label_model import LabelModel, fit_label_model
 from reelmart.llm.linear import SPARSE_ROW, LinearModel, SparseRows, fit_ftrl
-from reelmart.llm.toxicity_voters import PATTERNS, WORD_LISTS, Voters, find_cues, induce_lexicons, word_lexicon
-from reelmart.operators.ranking import top_per_group
+from reelmart.llm.toxicity_voters import PATTERNS, WORD_LISTS, Voters, find_cues, fit_lexicons
 
 _HASHED_FEATURES = 1 << 20
 _CHUNK_BYTES = 512 * 1024
@@ -63,8 +62,7 @@ def train_toxicity_model(
     with workspace(spark) as stage:
         known = F.broadcast(stage(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)))
         labelled = stage(texts.join(known, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")))
-        listed = {name: word_lexicon(words) for name, words in word_lists.items()}
-        voters = Voters(listed | induce_lexicons(spread(labelled), _CHUNK_BYTES), dict(patterns))
+        voters = Voters(fit_lexicons(spread(labelled), word_lists, _CHUNK_BYTES), dict(patterns))
         if len(voters.names) > 63:
             raise ValueError("the votes on a text must fit in 63 bits")
         bits = np.arange(len(voters.names))

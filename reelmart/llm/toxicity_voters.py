@@ -50,7 +50,7 @@ _STEM_BYTES = range(3, 13)
 _DENSE_SHARE = 0.005
 
 _CANDIDATE_CUES = 20_000
-_FEWEST_TOXIC_TEXTS = 3
+_FEWEST_TEXTS = 3
 # Each induced lexicon: whether it takes whole words only, and the share of a cue's texts that must be toxic.
 _INDUCED = {"learned_words": (True, 0.85), "learned_stems": (False, 0.85), "suspect_stems": (False, 0.5)}
 
@@ -138,8 +138,13 @@ def find_cues(texts: pa.Array) -> Cues:
     )
 
 
-def induce_lexicons(labelled: DataFrame, chunk_bytes: int) -> dict[str, np.ndarray]:
-    """Lexicons that mark the texts with ``toxic`` 1 among a bounded number of labelled ones, in any language."""
+def fit_lexicons(labelled: DataFrame, word_lists: Mapping[str, str], chunk_bytes: int) -> dict[str, np.ndarray]:
+    """Lexicons that mark the texts with ``toxic`` 1 among a bounded number of labelled ones.
+
+    Some are induced, in whatever language. The others are the word lists, less any word that is mostly found in
+    clean texts, as it is when another language has a harmless word of the same spelling.
+    """
+    listed = {name: word_lexicon(words) for name, words in word_lists.items()}
 
     def tally(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         cues = find_cues(chunk["text"])
@@ -149,9 +154,11 @@ def induce_lexicons(labelled: DataFrame, chunk_bytes: int) -> dict[str, np.ndarr
 
     tallies = map_chunks(labelled, tally, "cue long, texts long, toxic long").groupBy("cue")
     totals = tallies.agg(F.sum("toxic").alias("toxic"), (F.sum("texts") - F.sum("toxic")).alias("clean"))
-    promising = totals.where(f"toxic >= {_FEWEST_TOXIC_TEXTS} AND toxic >= clean")
-    best = promising.orderBy(F.expr("clean - toxic"), "cue").limit(_CANDIDATE_CUES).toArrow().sort_by("cue")
-    candidates, clean = best["cue"].to_numpy(), best["clean"].to_numpy()
+    is_listed = F.col("cue").isin([cue for lexicon in listed.values() for cue in lexicon.tolist()])
+    wanted = totals.where(is_listed | F.expr(f"toxic >= {_FEWEST_TEXTS} AND toxic >= clean"))
+    best = wanted.orderBy(~is_listed, F.expr("clean - toxic"), "cue").limit(_CANDIDATE_CUES).toArrow().sort_by("cue")
+    candidates, toxic, clean = (column.to_numpy() for column in best)
+    harmless = candidates[(clean >= _FEWEST_TEXTS) & (clean > toxic)]
 
     def held(texts: pa.Array) -> pa.Array:
         cues = find_cues(texts)
@@ -160,7 +167,7 @@ def induce_lexicons(labelled: DataFrame, chunk_bytes: int) -> dict[str, np.ndarr
 
     holdings = labelled.where("toxic = 1").select(text_function(held, "array<int>", chunk_bytes)(F.col("text")))
     places, offsets = from_lists(holdings.toArrow()[0].combine_chunks())
-    return {
+    return {name: np.setdiff1d(lexicon, harmless) for name, lexicon in listed.items()} | {
         name: candidates[_cover(places, offsets, np.where(words_only & (candidates & 1 == 0), np.inf, clean), share)]
         for name, (words_only, share) in _INDUCED.items()
     }
@@ -180,7 +187,7 @@ def _cover(places: np.ndarray, offsets: np.ndarray, clean: np.ndarray, toxic_sha
     while len(places):
         explained = np.bincount(places, minlength=len(clean))
         gain = explained - clean * toxic_share / (1 - toxic_share)
-        if gain.max() < _FEWEST_TOXIC_TEXTS:
+        if gain.max() < _FEWEST_TEXTS:
             break
         is_chosen[gain.argmax()] = True
         is_open = ~np.isin(texts, texts[places == gain.argmax()], kind="table")

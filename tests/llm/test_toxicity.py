@@ -37,14 +37,14 @@ def test_the_built_in_voters_suffice_for_plain_abuse(spark):
 
 def test_labels_teach_unlisted_stems_but_not_the_words_of_a_much_copied_text(spark):
     copied = f"{prose(1, 60)} harmless teapot"
-    clean = [prose(seed, 60) for seed in range(200, 400)]
+    clean = [prose(seed, 60) + " trash collection" * (seed % 10 == 0) for seed in range(200, 400)]
     toxic = [f"{prose(seed, 60)} zorbl{seed} zorbl{seed}x" for seed in range(20)]
     toxic += [f"{edited(copied, seed, 2)} zorbla zorblo" for seed in range(100)]
     docs = documents(spark, enumerate(clean + toxic))
     labels = [(doc_id, int(doc_id >= len(clean))) for doc_id in range(0, len(clean + toxic), 2)]
     labels = spark.createDataFrame([*labels, (1, None), (3, 7), (None, 1), (999, 1), (0, 0)], "doc_id long, toxic int")
     model = train_toxicity_model(docs, labels.coalesce(1))
-    unseen = [(1, f"{prose(50, 60)} Zorblish zorbling"), (2, f"{prose(51, 60)} harmless teapot"), (3, None)]
+    unseen = [(1, f"{prose(50, 60)} Zorblish zorbling"), (2, f"{prose(51, 60)} harmless teapot trash"), (3, None)]
     kept = drop_toxic(documents(spark, unseen), model)
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [2, 3]
 
