@@ -97,7 +97,9 @@ def _routes(corpus: Corpus, min_words: int) -> DataFrame:
     chance that a window is misrouted, and then kept, stays near 1e-13 at any size of corpus.
     """
     buckets = corpus.tasks(_TEXT_BYTES_PER_BUCKET)
-    parcels = map_chunks(corpus.texts(), partial(_send_windows, min_words=min_words, buckets=buckets), PARCELS)
+    # What a task sends depends on its chunks, so a retried task must meet its rows in the same order.
+    in_order = corpus.texts().sortWithinPartitions("doc_id")
+    parcels = map_chunks(in_order, partial(_send_windows, min_words=min_words, buckets=buckets), PARCELS)
     return map_buckets(parcels, buckets, _route_bucket, ", ".join(f"{name} long" for name in _ROUTE)).distinct()
 
 
