@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import lookup
+
 # A kana or Han character, or up to 16 letters and digits. Pass "(?s)." to winnow single characters.
 WORD_UNITS = r"[\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]|[\p{L}\p{M}\p{N}]{1,16}"
 
@@ -68,7 +70,7 @@ def shared_fingerprints(docs: DataFrame) -> DataFrame:
     """
     marks = docs.select("doc_id", F.inline("fingerprints"))
     holders = marks.groupBy("hash").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-    shared = marks.join(holders.where("first_doc_id < last_doc_id"), "hash")
+    shared = lookup(marks, holders.where("first_doc_id < last_doc_id"), ["hash"])
     return shared.select("doc_id", "position", "hash", "first_doc_id")
 
 
