@@ -42,5 +42,7 @@ def _digest(rows: DataFrame) -> str:
 def _is_stored(model: Snapshot, delivery: Feeds) -> bool:
     keyed = resolve_keys(rating_events(delivery), {name: model.read(name) for name in DIMENSIONS})
     sources = [RATING_SOURCES[feed] for feed in delivery]
-    stored = model.read(FACT_RATING).where(F.col("rating_source").isin(sources))
-    return keyed.distinct().subtract(stored.distinct()).isEmpty()
+    stored = model.read(FACT_RATING).where(F.col("rating_source").isin(sources)).distinct()
+    # A row may have been stored before its movie was listed.
+    as_if_unlisted = keyed.distinct().subtract(stored).withColumn("movie_sk", F.lit(None).cast("bigint"))
+    return as_if_unlisted.subtract(stored).isEmpty()

@@ -52,10 +52,12 @@ def test_a_cohort_is_appended_once_beside_the_stored_files(spark, odd_dir, store
 
 def test_two_cohorts_both_load_and_neither_loads_twice(spark, tmp_path, warehouse):
     def cohort(name):
-        return write_tables(tmp_path / name, {ADDITIONAL: [(name, "1", 3.0, MAY)] * 2, MOVIES: [("1", "Title", None)]})
+        files = [(1, MOVIES, MAY, "h\n1,Listed late")]
+        return write_tables(tmp_path / name, {ADDITIONAL: [(name, "1", 3.0, MAY)] * 2, LANDED_FILES: files})
 
     built_in, first, second = cohort("a"), cohort("b"), cohort("c")
     rebuild(warehouse.model, read_feeds(spark, built_in))
+    queries.movie_catalog_upsert(spark, built_in, warehouse)
     for folder in (built_in, first, second, first):
         users = queries.additional_cohort_append(spark, folder, warehouse)
     assert_rows(users, [(key, name, False, 0, 2) for key, name in enumerate("abc", 1)])
