@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from reelmart.llm.arrays import offsets_of, owners, run_offsets
+from reelmart.llm.arrays import offsets_of, owners, run_offsets, scramble
 
 
 class Grammar(NamedTuple):
@@ -92,7 +92,8 @@ def _ranked_pairs(left: np.ndarray, right: np.ndarray, symbols: int, min_count:
     runs = run_offsets(keys)
     counts = np.diff(runs)
     frequent = np.flatnonzero(counts >= min_count)
-    frequent = frequent[np.argsort(counts[frequent], kind="stable")]
+    # Ties are broken by hash. By value, a repeated run of ascending ids would have one winner in each pass.
+    frequent = frequent[np.argsort(counts[frequent] << 32 | (scramble(keys[runs[frequent]]) >> 32).view(np.int64))]
     rank_of_run = np.zeros(len(counts), np.int32)
     rank_of_run[frequent] = np.arange(1, len(frequent) + 1)
     rank = np.empty(len(keys), np.int32)

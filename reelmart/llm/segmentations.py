@@ -201,7 +201,9 @@ def _push_turns(
         keys = -np.logaddexp(-popped.key[walk[fit]], -free[fit])
         agenda = agenda.merged(_Agenda(text[fit], keys, stored_at + offsets[walk[fit]], step[fit], turn[fit]), keep)
 
-        bar, steps = agenda.keys_at(keep - 1, len(seeds)), steps + _STEPS_AT_ONCE
+        bar = agenda.keys_at(keep - 1, len(seeds))
+        # The fewer walks remain, the more steps of each can be taken at once.
+        steps = steps[-1] + 1 + np.arange(min(2 * len(steps), max(_STEPS_AT_ONCE, 4_096 // len(walks))))
         goes_on = (steps[0] < lengths[walks]) & (reached[:, -1] + _MOST_NOISE > bar[popped.text[walks]])
         walks, so_far = walks[goes_on], reached[goes_on, -1]
     return agenda

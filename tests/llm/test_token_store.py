@@ -72,6 +72,11 @@ def test_repeats_cost_logarithmic_space():
     assert grammar.extract(51_298, 51_302).tolist() == [98, 99, 0, 1]
 
 
+def test_rules_for_ascending_ids_stay_shallow():
+    grammar = compress(np.tile(np.arange(4_096), 4))
+    assert grammar.lengths.sum() / 4_096 < 30
+
+
 def test_a_store_holds_every_document_in_order(spark, encode, tmp_path):
     rows = odd_rows(prose(seed, 2_000) for seed in range(70))
     write_token_store(documents(spark, rows), str(tmp_path), end_id=7, shard_bytes=30_000)
