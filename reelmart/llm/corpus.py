@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import offsets_of, run_offsets
+from reelmart.llm.memory import memory_returned
 from reelmart.session import byte_setting, estimated_bytes, settings_applied
 from reelmart.storage.scratch import staged_for_block
 
@@ -95,9 +96,10 @@ def chunk_bounds(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[tuple[
 
 def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``chunk_bytes`` in the column ``text``."""
-    for batch in batches:
-        for start, stop in chunk_bounds(batch["text"], chunk_bytes):
-            yield batch[start:stop]
+    with memory_returned():
+        for batch in batches:
+            for start, stop in chunk_bounds(batch["text"], chunk_bytes):
+                yield batch[start:stop]
 
 
 def map_chunks(
@@ -116,7 +118,8 @@ def text_function(
     """A column function that gives ``function`` chunks of texts and expects one value for each text."""
 
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[start:stop]) for start, stop in chunk_bounds(texts, chunk_bytes)])
+        with memory_returned():
+            return pa.concat_arrays([function(texts[start:stop]) for start, stop in chunk_bounds(texts, chunk_bytes)])
 
     udf = F.arrow_udf(by_chunk, result_type)
     return lambda text: udf(text.cast("string"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import pack, run_offsets, unpack
+from reelmart.llm.memory import memory_returned
 
 # Settled records were already finished by their sender, and are only handed on.
 PARCELS = "bucket int, settled boolean, records binary"
@@ -54,7 +55,12 @@ def map_buckets(
     schema: str,
 ) -> DataFrame:
     """Run ``function`` in one task per bucket, on the parcels sent to that bucket."""
-    return parcels.repartitionById(buckets, "bucket").mapInArrow(function, schema)
+
+    def in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with memory_returned():
+            yield from function(batches)
+
+    return parcels.repartitionById(buckets, "bucket").mapInArrow(in_bucket, schema)
 
 
 def in_lanes(hosts: DataFrame, guests: DataFrame, key: str, load: Column, lane_load: int) -> GroupedData:

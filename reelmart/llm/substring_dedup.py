@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.arrays import owners, ranges, run_offsets, scramble
 from reelmart.llm.corpus import Corpus, free_name, identified, map_chunks, with_fields, workspace
 from reelmart.llm.exchange import PARCELS, from_parcels, in_lanes, map_buckets, split_settled, to_parcels
+from reelmart.llm.memory import memory_returned
 from reelmart.llm.suffix_automaton import SuffixAutomaton, build_automaton
 from reelmart.llm.words import HASH_BASES, WORD, gram_hashes, split_words, white_space
 from reelmart.storage.scratch import staged
@@ -58,7 +59,8 @@ def remove_repeated_spans(
     # A document has no more maximal spans in a shard than it has words.
     per_document = found.groupBy("doc_id").agg(F.flatten(F.collect_set(F.array("start", "stop"))).alias(spans))
     joined = corpus.docs.join(per_document, corpus.docs["doc_id"] == per_document["doc_id"], "left")
-    cut = F.arrow_udf(_cut_spans, "text string, n_words long, n_removed long")
+    # The mark keeps Spark from running the function a second time, in a second worker, for a filter on its result.
+    cut = F.arrow_udf(_cut_spans, "text string, n_words long, n_removed long").asNondeterministic()
     return with_fields(joined.drop(per_document["doc_id"]), cut(F.col("text").cast("string"), spans)).drop(spans)
 
 
@@ -199,8 +201,9 @@ def _matches(
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    rows = [_without(text.as_py(), bounds.as_py()) for text, bounds in zip(texts.cast(pa.large_binary()), spans)]
-    return pa.array(rows, pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()}))
+    with memory_returned():
+        rows = [_without(text.as_py(), bounds.as_py()) for text, bounds in zip(texts.cast(pa.large_binary()), spans)]
+        return pa.array(rows, pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()}))
 
 
 def _without(text: bytes | None, bounds: list[int] | None) -> tuple[bytes | None, int, int]:
