@@ -74,6 +74,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if is_narrow else df
 
 
+def drawn(df: DataFrame, key: Column, most: int, rows: int | None = None) -> DataFrame:
+    """At most ``most`` rows, those with the smallest 64-bit hash ``key``. ``rows`` is their total, if known.
+
+    A plain top-k would have every task send that many rows to one place. Knowing the total, all but a few more
+    than are wanted can be left out beforehand.
+    """
+    share = (1.25 * most + 100) / max(df.count() if rows is None else rows, 1)
+    return df.where(key / 2.0**64 + 0.5 <= share).orderBy(key).limit(most)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """A name for a working column that ``df`` does not have."""
     while name in map(str.lower, df.columns):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import owners, run_offsets
-from reelmart.llm.corpus import shared, spread, text_function, workspace
+from reelmart.llm.corpus import drawn, shared, spread, text_function, workspace
 from reelmart.llm.label_model import LabelModel, fit_label_model
 from reelmart.llm.linear import SPARSE_ROW, LinearModel, SparseRows, fit_ftrl
 from reelmart.llm.toxicity_voters import PATTERNS, WORD_LISTS, Voters, find_cues, fit_lexicons
@@ -60,7 +60,7 @@ def train_toxicity_model(
     verdicts = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     with workspace(spark) as stage:
-        known = F.broadcast(stage(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)))
+        known = F.broadcast(stage(drawn(verdicts, F.xxhash64("doc_id"), max_labelled)))
         labelled = stage(texts.join(known, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")))
         voters = Voters(fit_lexicons(spread(labelled), word_lists, _CHUNK_BYTES), dict(patterns))
         if len(voters.names) > 63:
@@ -78,10 +78,11 @@ def train_toxicity_model(
         label_model = fit_label_model(votes, tally["count"].to_numpy(float), tally["toxic"].to_numpy(float))
 
         is_likely = F.col("ballot").isin(tally["ballot"][label_model.posterior(votes) >= 0.5].tolist())
-        distinct = ballots.groupBy("key", "ballot").agg(F.max("toxic").alias("toxic")).withColumn("likely", is_likely)
-        drawn = F.broadcast(top_per_group(distinct, ["likely"], ["key"], max_rows // 2))
+        distinct = stage(ballots.groupBy("key", "ballot").agg(F.max("toxic").alias("toxic")))
+        likely, others = (drawn(distinct.where(own), F.col("key"), max_rows // 2) for own in (is_likely, ~is_likely))
+        both = F.broadcast(likely.union(others))
         vector = text_function(lambda own: _features(own, voters).to_arrow(), SPARSE_ROW, _CHUNK_BYTES)
-        chosen = texts.select(F.xxhash64("text").alias("key"), "text").join(drawn, "key").distinct()
+        chosen = texts.select(F.xxhash64("text").alias("key"), "text").join(both, "key").distinct()
         sample = chosen.select("key", "ballot", "toxic", vector(F.col("text")).alias("vector")).toArrow().sort_by("key")
 
     given = sample["toxic"].cast(pa.float64()).to_numpy()
