@@ -43,14 +43,7 @@ def winnow(text: Column, k: int = 3, window: int = 4, units: str = WORD_UNITS) -
     codes = F.transform(found, lambda unit: F.pmod(F.xxhash64(unit), F.lit(UNIT_CODES)) + 1)
 
     def select(hashes: Column) -> Column:
-        def rightmost_minimum(start: Column) -> Column:
-            def position(backwards: Column) -> Column:
-                return start + F.size(backwards) - F.array_position(backwards, F.array_min(backwards)).cast("int")
-
-            return _once(F.reverse(F.slice(hashes, start + 1, window)), position)
-
-        starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - window, F.lit(0)))
-        positions = F.array_distinct(F.transform(starts, rightmost_minimum))
+        positions = F.array_distinct(_rightmost_minima(hashes, window))
         return F.transform(positions, lambda at: F.struct(at.alias("position"), hashes[at].alias("hash")))
 
     selected = _once(codes, lambda own: F.when(F.size(own) > 0, _once(_rolling_hashes(own, k), select)))
@@ -83,17 +76,39 @@ def as_text(fingerprints: Column) -> Column:
 def _rolling_hashes(codes: Column, k: int) -> Column:
     """The hash of each run of ``k`` codes follows from the one before, by taking one code out and one in."""
     last = F.greatest(F.size(codes) - k, F.lit(0))
-    leaving = MODULUS - pow(BASE, k, MODULUS)
+    weight = MODULUS - pow(BASE, k, MODULUS)
+    changes = F.zip_with(F.slice(codes, 1, last), F.slice(codes, k + 1, last), lambda out, new: out * weight + new)
 
-    def roll(start: Column) -> Column:
-        def step(hashes: Column, entering: Column) -> Column:
-            rolled = F.element_at(hashes, -1) * BASE + entering + codes[start + F.size(hashes) - 1] * leaving
-            return F.concat(hashes, F.array(rolled % MODULUS))
+    def step(hashes: Column, change: Column) -> Column:
+        return F.array_append(hashes, (F.element_at(hashes, -1) * BASE + change) % MODULUS)
 
+    def roll(start: Column, own: Column) -> Column:
         first = F.aggregate(F.slice(codes, start + 1, k), F.lit(0).cast("long"), lambda h, c: (h * BASE + c) % MODULUS)
-        return F.aggregate(F.slice(codes, start + k + 1, _ROLL - 1), F.array(first), step)
+        return F.aggregate(F.slice(own, start + 1, _ROLL - 1), F.array(first), step)
+
+    starts = F.sequence(F.lit(0), last, F.lit(_ROLL))
+    return _once(changes, lambda own: F.flatten(F.transform(starts, lambda start: roll(start, own))))
+
+
+def _rightmost_minima(hashes: Column, window: int) -> Column:
+    """The position of the minimum of each window, found by joining ever wider spans.
+
+    A span is summed up by its least ``hash * window - offset``, so that of equal hashes the later one wins.
+    """
+    least, width = F.transform(hashes, lambda own: own * window), 1
+    while width < window:
+        shift = min(width, window - width)
+        least, width = _widened(least, shift), width + shift
+    whole = F.slice(least, 1, F.greatest(F.size(hashes) - window + 1, F.lit(1)))
+    return F.transform(whole, lambda own, start: start + F.pmod(-own, F.lit(window)).cast("int"))
+
+
+def _widened(least: Column, shift: int) -> Column:
+    def joined(spans: Column) -> Column:
+        later = F.slice(spans, shift + 1, F.size(spans))
+        return F.zip_with(spans, later, lambda left, right: F.least(left, right - shift))
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(_ROLL)), roll))
+    return _once(least, joined)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
