@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.arrays import from_lists, offsets_of, owners, pack, to_lists, unpack, value_counts
 from reelmart.llm.block_max import BlockMaxSearch, PostingLists
 from reelmart.llm.corpus import identified, map_chunks, text_function, workspace
+from reelmart.llm.memory import memory_returned
 from reelmart.llm.words import split_terms
 from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import top_per_group
@@ -47,7 +48,7 @@ class Bm25Index(NamedTuple):
         k1: float = 1.2,
         b: float = 0.75,
         block_terms: int = 1_000_000,
-        shards_per_task: int = 32,
+        shards_per_task: int = 16,
     ) -> DataFrame:
         """The best ``k`` documents for each row of ``query_id`` and ``text``, with their ``rank`` and ``score``.
 
@@ -70,7 +71,8 @@ class Bm25Index(NamedTuple):
                 asked.append(batch.select(["query_id", "terms", "weights"]).filter(is_query))
                 for row in range(is_query.true_count, len(batch)):
                     search = search or _start_search(pa.concat_batches(asked), k)
-                    search.visit(_posting_lists(batch[row : row + 1], k1, b, mean_length))
+                    with memory_returned():
+                        search.visit(_posting_lists(batch[row : row + 1], k1, b, mean_length))
             if search:
                 yield pa.record_batch(list(search.results()), ["query_id", "doc_id", "score"])
 
