@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import find, offsets_of, owners, to_lists, value_counts
-from reelmart.llm.corpus import shared, spread, text_function
+from reelmart.llm.corpus import drawn, shared, spread, text_function
 from reelmart.llm.license_templates import GRANTS, MENTIONS, NAMES, ORDINARY, templates
 from reelmart.llm.linear import SparseRows, fit_ftrl
 from reelmart.llm.words import split_terms
@@ -116,9 +116,11 @@ class LicenseClassifier:
 def train_license_classifier(docs: DataFrame, max_background: int = 2_000) -> LicenseClassifier:
     """A classifier whose ordinary text is at most ``max_background`` paragraphs of ``docs``, drawn by hash."""
     text = F.col("text").cast("string")
-    split = docs.where(text != "").select(F.split(text, "\n").alias("all"), F.xxhash64(text).alias("draw"))
-    one_each = split.select("draw", F.col("all")[F.pmod("draw", F.size("all")).cast("int")])
-    return LicenseClassifier(sorted({paragraph for _, paragraph in one_each.orderBy("draw").take(max_background)}))
+    paragraphs = F.split(text, "\n")
+    any_paragraph = F.get(paragraphs, F.pmod(F.hash(text), F.size(paragraphs)))
+    one_each = docs.where(text != "").select(F.xxhash64(text).alias("draw"), any_paragraph)
+    sample = drawn(one_each, F.col("draw"), max_background, docs.count()).collect()
+    return LicenseClassifier(sorted({paragraph for _, paragraph in sample}))
 
 
 def scan_licenses(docs: DataFrame, classifier: LicenseClassifier) -> DataFrame:
