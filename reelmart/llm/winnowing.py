@@ -16,6 +16,8 @@ from reelmart.operators.joins import lookup
 
 # A kana or Han character, or up to 16 letters and digits. Pass "(?s)." to winnow single characters.
 WORD_UNITS = r"[\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]|[\p{L}\p{M}\p{N}]{1,16}"
+# What a text without any unit is read by, so that different texts of symbols do not all look alike.
+_SIGNS = r"\S"
 
 # Karp-Rabin hashes modulo a 40-bit prime. Base and unit codes stay below 2**22, so no step overflows 64 bits.
 MODULUS = 2**40 - 87
@@ -35,11 +37,13 @@ def winnow(text: Column, k: int = 3, window: int = 4, units: str = WORD_UNITS) -
     """The fingerprints of a text in order, each a struct of ``position`` (in units, from 0) and ``hash``.
 
     Of equal hashes in a window, the rightmost is kept. A text too short for one run or one window has a single
-    fingerprint; a null text, or one without units, has none.
+    fingerprint. One without units is read sign by sign, and only a null or blank text has no fingerprint.
     """
     if k < 1 or window < 1:
         raise ValueError("k and window are at least 1")
-    found = F.regexp_extract_all(F.lower(F.coalesce(text.cast("string"), F.lit(""))), F.lit(units), 0)
+    lowered = F.lower(F.coalesce(text.cast("string"), F.lit("")))
+    in_units, in_signs = (F.regexp_extract_all(lowered, F.lit(pattern), 0) for pattern in (units, _SIGNS))
+    found = _once(in_units, lambda own: F.when(F.size(own) > 0, own).otherwise(in_signs))
     codes = F.transform(found, lambda unit: F.pmod(F.xxhash64(unit), F.lit(UNIT_CODES)) + 1)
 
     def select(hashes: Column) -> Column:

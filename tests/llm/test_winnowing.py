@@ -54,3 +54,12 @@ def test_the_plan_has_no_python_and_no_shuffle(spark, sample_dir):
     marked = fingerprint_documents(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     assert not regex.search("Python|Arrow|Exchange", marked._jdf.queryExecution().executedPlan().toString())
     assert fingerprint_documents(documents(spark, [])).collect() == []
+
+
+def test_texts_of_symbols_alone_are_told_apart(spark):
+    texts = ["#$%& *+-/ <=>?", "#$%&*+-/<=>?\n", "🙂🙂 !!!! ....", " \n"]
+    marked = fingerprint_documents(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    first, respaced, other, blank = ({mark.hash for mark in row.fingerprints} for row in marked)
+    assert first and first == respaced
+    assert other and not first & other
+    assert not blank
