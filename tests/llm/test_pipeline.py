@@ -2,11 +2,35 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelmart.storage.scratch import staged
-from tests.llm.corpora import documents, edited, prose
+from tests.comparison import assert_rows
+from tests.llm.corpora import by_id, documents, edited, odd_rows, prose
+
+STAGES = dict(corpus_pipeline.STAGES)
+ODD_ROWS = odd_rows(prose(seed, 40) for seed in range(200, 220))
+
+# What each filtering stage keeps of the odd rows. None is toxic, and only "One" copies another.
+KEPT = {
+    "toxicity": ODD_ROWS,
+    "language_id": [row for row in ODD_ROWS if any(map(str.isalpha, row[1] or ""))],
+    "jaccard_join": [row for row in by_id(ODD_ROWS).items() if row[1] != "One"],
+    "substring_dedup": list(by_id(ODD_ROWS).items()),
+}
+
+
+def with_gaps_and_clashes(spark, rows):
+    """Documents with nulls in every column, and with columns named like the operators' results."""
+    clashing = ("lang_pred", "component_id", "n_shingles", "n_removed", "sequence_id", "key", "ballot")
+    columns = {
+        "lang": F.when(F.col("doc_id") % 3 > 0, "xa"),
+        "source": F.lit(None).cast("string"),
+        "n_chars": F.when(F.col("doc_id") % 2 == 0, F.length("text")),
+    }
+    return staged(documents(spark, rows).withColumns(columns | dict.fromkeys(clashing, F.lit("extra"))))
 
 
 def write_labels(folder, labels):
@@ -42,3 +66,18 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_labels(tmp_path, {})
     documents(spark, []).withColumn("lang", F.lit("xa")).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("name", KEPT)
+def test_a_stage_alone_leaves_the_odd_rows_that_it_keeps_unchanged(spark, tmp_path, name):
+    write_labels(tmp_path, {None: 1, 0: None, 1: 7, 10: 0, 11: 0})
+    kept = STAGES[name](spark, with_gaps_and_clashes(spark, ODD_ROWS), str(tmp_path))
+    expected = with_gaps_and_clashes(spark, KEPT[name])
+    assert kept.dtypes == expected.dtypes
+    assert_rows(kept, expected)
+
+
+def test_packing_alone_places_each_id_of_the_odd_rows_once(spark, tmp_path):
+    pieces = STAGES["best_fit_packing"](spark, with_gaps_and_clashes(spark, ODD_ROWS), str(tmp_path)).collect()
+    assert sorted(piece.doc_id for piece in pieces if piece.token_start == 0) == list(by_id(ODD_ROWS))
+    assert [piece.n_tokens for piece in pieces if not by_id(ODD_ROWS)[piece.doc_id]] == [1, 1]
