@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, pack.
 
-Every stage takes all that the one before it kept, and all but the last return rows of documents.
+Every stage takes all that the one before it kept, and all but the last return rows of documents, with any further
+columns unchanged. Each also works on its own: it reads texts of any length whole, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -18,22 +19,34 @@ from reelmart.storage.scratch import staged
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic, by a model learned from them and the folder's ``labels``."""
+    """Drop the documents that score as toxic, by a model learned from them and the folder's ``labels``.
+
+    Each row is judged by its text alone, a null text as an empty one. Repeated rows and rows without an id stay.
+    """
     return drop_toxic(docs, train_toxicity_model(docs, read_table(spark, data_dir, "labels")))
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents without letters, null and empty ones included, and those in no likely language."""
+    """Drop the documents without letters, null and empty ones included, and those in no likely language.
+
+    A row with a null ``lang`` teaches nothing but is judged like any other. Repeated rows and rows without an id stay.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Rows need an id, and each id stays once."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Rows need an id, and each id stays once, with its greatest text. A text without words is a copy of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document holds, renew ``n_chars``, and drop what thereby loses all words."""
+    """Cut the passages that an earlier document holds, renew ``n_chars``, and drop what thereby loses all words.
+
+    Rows need an id, and each id stays once, with its greatest text. Null and empty texts stay as they are.
+    """
     cleaned = remove_repeated_spans(docs.select("doc_id", "text", F.struct("*").alias("row")))
     renewed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
@@ -44,7 +57,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def as_packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document's tokens in a training sequence; one row for each piece of a document."""
+    """Place every document's tokens in a training sequence; one row for each piece of a document.
+
+    Rows need an id, and each id is packed once, with its greatest text. A null or empty text is one end token.
+    """
     return pack_documents(docs)
 
 
