@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.literals import text_literal
 from reelmart.functions.numeric import is_outside, rounded
 from reelmart.operators.reshape import stack
 
@@ -86,10 +87,11 @@ def measure(figures: Mapping[tuple[str | None, ...], Figure], labels: Sequence[s
 
 def _measure_together(figures: Mapping[tuple[str | None, ...], Figure], labels: Sequence[str]) -> DataFrame:
     df, _, per = next(iter(figures.values()))
-    rows = [F.struct(*map(F.lit, key), figure.value) for key, figure in figures.items()]
-    row_type = "struct<" + "".join(f"{label}: string, " for label in labels) + "value: bigint>"
     source = value_counts(df, *per, name="count") if per else df
-    return source.agg(F.array(*[row.cast(row_type) for row in rows]).alias("rows")).select(F.inline_outer("rows"))
+    values = source.agg(*[figure.value for figure in figures.values()]).toDF(*[f"v{at}" for at in range(len(figures))])
+    keys = ("".join(f"{text_literal(part)} AS {label}, " for part, label in zip(key, labels)) for key in figures)
+    rows = ", ".join(f"struct({key}bigint(v{at}) AS value)" for at, key in enumerate(keys))
+    return values.selectExpr(f"inline_outer(array({rows}))")
 
 
 def value_counts(df: DataFrame, *values: Column | str, name: str = "qtd") -> DataFrame:

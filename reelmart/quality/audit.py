@@ -56,17 +56,28 @@ def run_audit(results: TableStore, model: Tables, feeds: Feeds) -> Audit:
     tables = {**feeds, **model}
     for tallies in side_by_side(results.spark, lambda name: _tallies(name, model[name]), FACTS).values():
         tables |= tallies
-    figures = figures_of(_COUNTS, tables)
-    for name in MODEL_TABLES:
-        key = DIMENSIONS[name].natural_key if name in DIMENSIONS else _ALL_KEYS
-        figures[name, None, None, "null_keys"] = null_count(rows_for(tables, name, key), key)
-    outputs = {FIGURES: measure(figures, FIGURE_LABELS)}
-    outputs.update({table: CHECKS[name].rows(tables) for name, table in _LISTINGS.items()})
     with results.change() as change:
-        side_by_side(results.spark, lambda table: change.replace(table, outputs[table]), outputs)
+
+        def store(name: str) -> None:
+            if name in _LISTINGS:
+                change.create(_LISTINGS[name], CHECKS[name].rows(tables))
+            else:
+                change.append(FIGURES, _figures(name, tables))
+
+        change.drop(FIGURES)
+        # Spark plans a whole query anew after each of its shuffles, so a query per table beats one for all.
+        side_by_side(results.spark, store, [*MODEL_TABLES, *_LISTINGS])
     return Audit(results.snapshot())
 
 
+def _figures(table: str, tables: Tables) -> DataFrame:
+    """The figures of one table's counting checks, and the number of its rows that lack a key."""
+    figures = figures_of([name for name in _COUNTS if CHECKS[name].table == table], tables)
+    key = DIMENSIONS[table].natural_key if table in DIMENSIONS else _ALL_KEYS
+    figures[table, None, None, "null_keys"] = null_count(rows_for(tables, table, key), key)
+    return measure(figures, FIGURE_LABELS).coalesce(1)
+
+
 def _tallies(name: str, fact: DataFrame) -> dict[str, DataFrame]:
     """From one pass over a fact, its ``copies`` of each key and of each combination of the checked values.
 

@@ -91,7 +91,7 @@ class Snapshot:
 
 
 class Change(Snapshot):
-    """The next version while it is being written. Different tables may be written from different threads."""
+    """The next version while it is being written. Threads may write different tables, or append to one."""
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole table and return the rows as stored."""

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.functions.literals import text_literal
 from reelmart.storage.files import Folder
 from reelmart.storage.scratch import scratch_folder
 from reelmart.storage.tables import Change, Table, TableStore
@@ -60,7 +61,7 @@ class Layer(TableStore):
         for name in old_names:
             self.spark.sql(f"DROP TABLE {name}")
         for name, (schema, path) in tables.items():
-            location = _literal(Folder(self.spark, path).uri)
+            location = text_literal(Folder(self.spark, path).uri)
             self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({schema}) USING parquet LOCATION {location}")
 
     def publish_view(self, name: str, query: str) -> None:
@@ -69,7 +70,7 @@ class Layer(TableStore):
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
     def _create_database(self) -> None:
-        location = _literal(self.root.path("_catalog"))
+        location = text_literal(self.root.path("_catalog"))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
 
     def _path_pattern(self, table: Table) -> str:
@@ -120,7 +121,3 @@ def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"{name!r} is not a valid catalog name")
     return name
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
