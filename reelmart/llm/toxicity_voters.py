@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import (
@@ -26,7 +26,7 @@ from reelmart.llm.arrays import (
     to_lists,
     value_counts,
 )
-from reelmart.llm.corpus import map_chunks, text_function
+from reelmart.llm.corpus import map_chunks, text_function, workspace
 from reelmart.llm.words import hash_strings, split_terms, text_bytes
 
 # Common English abuse, by kind.
@@ -49,7 +49,8 @@ _STEM_BYTES = range(3, 13)
 # Hits are dense if there are several and they make up this share of the words.
 _DENSE_SHARE = 0.005
 
-_CANDIDATE_CUES = 20_000
+# So many cues are fetched at a time. The lexicons are the same for any number.
+_CUES_PER_PASS = 20_000
 _FEWEST_TEXTS = 3
 # Each induced lexicon: whether it takes whole words only, and the share of a cue's texts that must be toxic.
 _INDUCED = {"learned_words": (True, 0.85), "learned_stems": (False, 0.85), "suspect_stems": (False, 0.5)}
@@ -145,6 +146,24 @@ def fit_lexicons(labelled: DataFrame, word_lists: Mapping[str, str], chunk_bytes
     clean texts, as it is when another language has a harmless word of the same spelling.
     """
     listed = {name: word_lexicon(words) for name, words in word_lists.items()}
+    is_listed = F.col("cue").isin([cue for lexicon in listed.values() for cue in lexicon.tolist()])
+    is_harmless = is_listed & F.expr(f"clean >= {_FEWEST_TEXTS} AND clean > toxic")
+    with workspace(labelled.sparkSession) as stage:
+        totals = stage(_tally(labelled).where(is_harmless | F.expr(f"toxic >= {_FEWEST_TEXTS} AND toxic >= clean")))
+        harmless = totals.where(is_harmless).toArrow()["cue"].to_numpy()
+        toxic, words = labelled.where("toxic = 1"), totals.where("cue & 1 = 1")
+        return {name: np.setdiff1d(lexicon, harmless) for name, lexicon in listed.items()} | {
+            name: _induce(toxic, words if words_only else totals, share, chunk_bytes)
+            for name, (words_only, share) in _INDUCED.items()
+        }
+
+
+def _is_dense(hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    return (hits > 1) & (hits >= _DENSE_SHARE * n_words)
+
+
+def _tally(labelled: DataFrame) -> DataFrame:
+    """Every ``cue`` with the numbers of ``toxic`` and ``clean`` texts that hold it."""
 
     def tally(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         cues = find_cues(chunk["text"])
@@ -153,43 +172,56 @@ def fit_lexicons(labelled: DataFrame, word_lists: Mapping[str, str], chunk_bytes
         yield pa.record_batch({"cue": cues.hashes, "texts": texts, "toxic": toxic})
 
     tallies = map_chunks(labelled, tally, "cue long, texts long, toxic long").groupBy("cue")
-    totals = tallies.agg(F.sum("toxic").alias("toxic"), (F.sum("texts") - F.sum("toxic")).alias("clean"))
-    is_listed = F.col("cue").isin([cue for lexicon in listed.values() for cue in lexicon.tolist()])
-    wanted = totals.where(is_listed | F.expr(f"toxic >= {_FEWEST_TEXTS} AND toxic >= clean"))
-    best = wanted.orderBy(~is_listed, F.expr("clean - toxic"), "cue").limit(_CANDIDATE_CUES).toArrow().sort_by("cue")
-    candidates, toxic, clean = (column.to_numpy() for column in best)
-    harmless = candidates[(clean >= _FEWEST_TEXTS) & (clean > toxic)]
+    return tallies.agg(F.sum("toxic").alias("toxic"), (F.sum("texts") - F.sum("toxic")).alias("clean"))
+
+
+def _induce(toxic: DataFrame, totals: DataFrame, toxic_share: float, chunk_bytes: int) -> np.ndarray:
+    """The lexicon that results from always choosing, of all cues in ``totals``, the one that gains most.
+
+    A pass fetches the best cues and chooses among them while they beat the best one left behind, whose gain can
+    only fall. Then all cues are counted again in the toxic texts that are still unexplained, until none gains.
+    """
+    costs = totals.withColumn("cost", F.col("clean") * toxic_share / (1 - toxic_share))
+    lexicon, unexplained, counted = np.empty(0, np.int64), toxic, costs
+    while True:
+        gaining = counted.withColumn("gain", F.expr("toxic - cost")).where(F.col("gain") >= _FEWEST_TEXTS)
+        best = gaining.orderBy(F.desc("gain"), "cue").limit(_CUES_PER_PASS + 1).toArrow()
+        if not len(best):
+            return lexicon
+        fetched, left = best[:_CUES_PER_PASS].sort_by("cue"), best[_CUES_PER_PASS:].to_pylist()
+        candidates = fetched["cue"].to_numpy()
+        places, offsets = from_lists(unexplained.select(_held(candidates, chunk_bytes)).toArrow()[0].combine_chunks())
+        for place, gain in _cover(places, offsets, fetched["cost"].to_numpy()):
+            if left and (-gain, candidates[place]) > (-left[0]["gain"], left[0]["cue"]):
+                break
+            lexicon = np.union1d(lexicon, candidates[[place]])
+        if not left:
+            return lexicon
+        unexplained = toxic.where(F.size(_held(lexicon, chunk_bytes)) == 0)
+        counted = _tally(unexplained).join(costs.select("cue", "cost"), "cue")
+
+
+def _held(lexicon: np.ndarray, chunk_bytes: int) -> Column:
+    """The places in an ascending lexicon of the cues that a row's ``text`` holds."""
 
     def held(texts: pa.Array) -> pa.Array:
         cues = find_cues(texts)
-        places = cues.within(candidates)
+        places = cues.within(lexicon)
         return to_lists(places[places >= 0].astype(np.int32), offsets_of(places >= 0)[cues.offsets])
 
-    holdings = labelled.where("toxic = 1").select(text_function(held, "array<int>", chunk_bytes)(F.col("text")))
-    places, offsets = from_lists(holdings.toArrow()[0].combine_chunks())
-    return {name: np.setdiff1d(lexicon, harmless) for name, lexicon in listed.items()} | {
-        name: candidates[_cover(places, offsets, np.where(words_only & (candidates & 1 == 0), np.inf, clean), share)]
-        for name, (words_only, share) in _INDUCED.items()
-    }
-
-
-def _is_dense(hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    return (hits > 1) & (hits >= _DENSE_SHARE * n_words)
+    return text_function(held, "array<int>", chunk_bytes)(F.col("text"))
 
 
-def _cover(places: np.ndarray, offsets: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.ndarray:
-    """Choose cues one by one for the toxic texts that no chosen cue explains yet.
+def _cover(places: np.ndarray, offsets: np.ndarray, costs: np.ndarray) -> Iterator[tuple[int, float]]:
+    """Choose cues one by one for the toxic texts that no chosen cue explains yet, and give each with its gain.
 
     So the harmless words of a much-copied toxic text are never chosen: its abuse explains all its copies first.
     """
     texts = owners(np.diff(offsets))
-    is_chosen = np.zeros(len(clean), bool)
     while len(places):
-        explained = np.bincount(places, minlength=len(clean))
-        gain = explained - clean * toxic_share / (1 - toxic_share)
+        gain = np.bincount(places, minlength=len(costs)) - costs
         if gain.max() < _FEWEST_TEXTS:
             break
-        is_chosen[gain.argmax()] = True
+        yield gain.argmax(), gain.max()
         is_open = ~np.isin(texts, texts[places == gain.argmax()], kind="table")
         places, texts = places[is_open], texts[is_open]
-    return is_chosen

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelmart.llm import toxicity_voters
 from reelmart.llm.label_model import fit_label_model
 from reelmart.llm.queries import toxicity_scores
 from reelmart.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
@@ -49,6 +50,28 @@ def test_labels_teach_unlisted_stems_but_not_the_words_of_a_much_copied_text(spa
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [2, 3]
 
 
+def test_near_copies_of_a_long_text_do_not_crowd_out_rarer_abuse(spark):
+    copied = " ".join(f"long{number}" for number in range(21_000))
+    clean = [prose(seed, 60) for seed in range(200, 300)]
+    toxic = [f"{prose(seed, 60)} zorbl{seed} zorbl{seed}x" for seed in range(8)]
+    toxic += [f"{edited(copied, seed, 2)} grumph grumph" for seed in range(12)]
+    labels = [(doc_id, int(doc_id >= len(clean))) for doc_id in range(len(clean + toxic))]
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int").coalesce(1)
+    model = train_toxicity_model(documents(spark, enumerate(clean + toxic)), labels)
+    abusive, harmless = model.score(pa.array([f"{prose(50, 60)} Zorblish zorbling", prose(51, 60)])).to_pylist()
+    assert harmless < 0.5 <= abusive
+
+
+def test_lexicons_do_not_depend_on_how_many_cues_are_fetched_at_a_time(spark, monkeypatch):
+    abuse = ["zorbl grumph"] * 6 + ["grumph snarf"] * 3 + ["snarf"] * 2 + ["blig"] * 4
+    rows = [(f"{prose(seed, 10)} {words}", int(bool(words))) for seed, words in enumerate(abuse + [""] * 40)]
+    labelled = spark.createDataFrame(pa.table(list(zip(*rows)), ["text", "toxic"])).coalesce(1)
+    at_once = toxicity_voters.fit_lexicons(labelled, {}, 2**16)
+    monkeypatch.setattr(toxicity_voters, "_CUES_PER_PASS", 2)
+    in_passes = toxicity_voters.fit_lexicons(labelled, {}, 2**16)
+    assert all(len(cues) > 1 and np.array_equal(cues, in_passes[name]) for name, cues in at_once.items())
+
+
 def test_no_rows_give_a_model_that_flags_nothing(spark):
     docs = documents(spark, [])
     model = train_toxicity_model(docs)
