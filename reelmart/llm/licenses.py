@@ -9,6 +9,7 @@ from __future__ import annotations
 import random
 import string
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from reelmart.llm.arrays import find, offsets_of, owners, to_lists, value_counts
 from reelmart.llm.corpus import drawn, shared, spread, text_function
 from reelmart.llm.license_templates import GRANTS, MENTIONS, NAMES, ORDINARY, templates
 from reelmart.llm.linear import SparseRows, fit_ftrl
-from reelmart.llm.words import split_terms
+from reelmart.llm.words import Words, split_terms
 
 UNKNOWN = "unknown"
 
@@ -30,6 +31,14 @@ _EXAMPLES_PER_CLASS = 250
 _FINDINGS = "array<struct<paragraph: long, family: string, predicted: string, probability: double, similarity: double>>"
 
 
+class _Grams(NamedTuple):
+    """N-gram ``i`` has the number ``keys[i]`` and runs from the line ``first[i]`` to the line ``last[i]``."""
+
+    first: np.ndarray
+    last: np.ndarray
+    keys: np.ndarray
+
+
 class LicenseClassifier:
     """Trained on the templates, altered and set among ``background`` paragraphs, which also show ordinary text."""
 
@@ -37,9 +46,11 @@ class LicenseClassifier:
         self._min_probability, self._min_similarity = min_probability, min_similarity
         families, wordings = zip(*templates(), *[(UNKNOWN, grant.format("")) for grant in GRANTS])
         self.classes = [_NO_LICENSE, *sorted(set(families))]
-        known = pa.array([*wordings, *MENTIONS, *ORDINARY])
-        self._words = split_terms(known).vocabulary
-        self._grams = np.unique(self._gram_keys(known)[1])
+        self._unknown = self.classes.index(UNKNOWN)
+        known = split_terms(pa.array([*wordings, *MENTIONS, *ORDINARY]))
+        self._words = known.vocabulary
+        first, last, keys = self._gram_keys(known)
+        self._grams = np.unique(keys[first == last])
 
         # A template is the share of its weight that each n-gram has. An n-gram of many families weighs little.
         self._family_of = np.array([self.classes.index(family) for family in families])
@@ -59,9 +70,45 @@ class LicenseClassifier:
         self.model = fitted.calibrated(rows.take(check), labels[check])
 
     def findings(self, texts: pa.Array) -> pa.ListArray:
-        """For each text, the paragraphs that more likely than not state a licence and resemble some template."""
-        paragraphs = pc.split_pattern(texts.fill_null(""), "\n")
-        rows = self._features(paragraphs.flatten())
+        """For each text, the paragraphs that more likely than not state a licence and resemble some template.
+
+        A text is read line by line, then with the lines joined that a phrase of a template runs through, and then
+        from blank line to blank line. The narrower readings tell apart notices that no blank line separates.
+        """
+        split = pc.split_pattern(texts.fill_null(""), "\n")
+        lines, firsts = split.flatten(), offsets_of(split.value_lengths().to_numpy())
+        terms = split_terms(lines)
+        grams = self._known_grams(terms)
+        found = self._classify(grams, np.arange(len(lines)))
+
+        follows = (terms.counts > 0) & np.roll(terms.counts > 0, 1)
+        follows[firsts[:-1]] = False
+        after_stop = np.roll(pc.match_substring_regex(lines, r"[.!?]\s*$").to_numpy(zero_copy_only=False), 1)
+        in_phrase = np.isin(np.arange(len(lines)), grams.last[grams.first < grams.last])
+        runs = np.cumsum(~(follows & in_phrase & ~after_stop)) - 1
+        wrapped = self._classify(grams, runs)
+        # A grant that is cut off from the name of its licence only seems to be of unknown family.
+        is_fragment = (found["family"] == self._unknown) & self._is_named(wrapped, runs)[found["line"]]
+        found = self._merged(found[~is_fragment], wrapped, runs)
+
+        # A finished notice stays apart, lest its grant be read together with a licence that is only mentioned nearby.
+        is_named = self._is_named(found, runs)
+        blocks = np.cumsum(~follows | after_stop & (is_named | np.roll(is_named, 1))) - 1
+        found = self._merged(found, self._classify(grams, blocks), blocks)
+
+        names = pa.array(self.classes)
+        fields = {
+            "paragraph": found["line"] - firsts[np.searchsorted(firsts, found["line"], "right") - 1],
+            "family": names.take(found["family"]),
+            "predicted": names.take(found["predicted"]),
+            "probability": found["probability"],
+            "similarity": found["similarity"].round(6),
+        }
+        return to_lists(pa.record_batch(fields).to_struct_array(), np.searchsorted(found["line"], firsts))
+
+    def _classify(self, grams: _Grams, paragraph_of: np.ndarray) -> np.ndarray:
+        """A record with the first ``line`` of each paragraph that states a licence, given every line's paragraph."""
+        rows = _feature_rows(grams, paragraph_of)
         probabilities = self.model.probabilities(rows)
         stating = np.flatnonzero(probabilities[:, 0] < 0.5)
         predicted = 1 + probabilities[stating, 1:].argmax(axis=1)
@@ -71,16 +118,20 @@ class LicenseClassifier:
         is_confirmed = (probability >= self._min_probability) & (similarity >= self._min_similarity)
         has_template = similarities.max(axis=1) >= self._min_similarity
 
-        firsts, names = offsets_of(paragraphs.value_lengths().to_numpy()), pa.array(self.classes)
-        fields = {
-            "paragraph": stating - firsts[np.searchsorted(firsts, stating, "right") - 1],
-            "family": names.take(np.where(is_confirmed, predicted, self.classes.index(UNKNOWN))),
-            "predicted": names.take(predicted),
-            "probability": probability,
-            "similarity": similarity.round(6),
-        }
-        found = pa.record_batch(fields).filter(has_template).to_struct_array()
-        return to_lists(found, np.searchsorted(stating[has_template], firsts))
+        family = np.where(is_confirmed, predicted, self._unknown)
+        fields = np.searchsorted(paragraph_of, stating), family, predicted, probability, similarity
+        return np.rec.fromarrays(fields, names="line,family,predicted,probability,similarity")[has_template]
+
+    def _is_named(self, found: np.ndarray, paragraph_of: np.ndarray) -> np.ndarray:
+        """For every line, whether its paragraph has a finding of a known family."""
+        return np.isin(paragraph_of, paragraph_of[found["line"][found["family"] != self._unknown]])
+
+    def _merged(self, found: np.ndarray, wider: np.ndarray, paragraph_of: np.ndarray) -> np.ndarray:
+        """``found`` and those findings of wider paragraphs that tell more than their parts, in order of line."""
+        parts, wholes, classes = paragraph_of[found["line"]], paragraph_of[wider["line"]], len(self.classes)
+        is_repeat = np.isin(wholes * classes + wider["family"], parts * classes + found["family"])
+        is_vaguer = (wider["family"] == self._unknown) & np.isin(wholes, parts)
+        return np.sort(np.concatenate((found, wider[~is_repeat & ~is_vaguer])), order="line")
 
     def _similarities(self, rows: SparseRows) -> np.ndarray:
         """The share of each template that each paragraph contains."""
@@ -92,25 +143,25 @@ class LicenseClassifier:
         return table
 
     def _features(self, paragraphs: pa.Array) -> SparseRows:
-        """Which known n-grams each paragraph holds. Unscaled, so that a notice counts in a long paragraph too."""
-        rows, grams = self._gram_keys(paragraphs)
-        features = find(self._grams, grams)
-        keys, _ = value_counts((rows << 32 | features)[features >= 0])
-        offsets = np.searchsorted(keys, np.arange(len(paragraphs) + 1) << 32)
-        return SparseRows(keys & 0xFFFFFFFF, np.ones(len(keys), np.float32), offsets)
-
-    def _gram_keys(self, paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The paragraph and a number for every run of up to three words that all occur in the templates."""
-        terms = split_terms(paragraphs)
-        words = np.append((pc.index_in(terms.vocabulary, self._words).fill_null(-1).to_numpy() + 1)[terms.codes], 0)
-        paragraph = np.append(owners(terms.counts), -1)
+        return _feature_rows(self._known_grams(split_terms(paragraphs)), np.arange(len(paragraphs)))
+
+    def _known_grams(self, lines: Words) -> _Grams:
+        """The n-grams that the classifier knows, numbered as its features."""
+        first, last, keys = self._gram_keys(lines)
+        features = find(self._grams, keys)
+        return _Grams(*(own[features >= 0] for own in (first, last, features)))
+
+    def _gram_keys(self, lines: Words) -> _Grams:
+        """Every run of up to three words that all occur in the templates, also across the ends of lines."""
+        words = np.append((pc.index_in(lines.vocabulary, self._words).fill_null(-1).to_numpy() + 1)[lines.codes], 0)
+        line = owners(lines.counts)
         ends = np.flatnonzero(words)
-        found = [(paragraph[ends], words[ends])]
-        for _ in range(_LONGEST_GRAM - 1):
-            goes_on = (words[ends + 1] > 0) & (paragraph[ends + 1] == paragraph[ends])
+        found = [(line[ends], line[ends], words[ends])]
+        for extra in range(1, _LONGEST_GRAM):
+            goes_on = words[ends + 1] > 0
             ends = ends[goes_on] + 1
-            found.append((paragraph[ends], found[-1][1][goes_on] * (len(self._words) + 1) + words[ends]))
-        return tuple(map(np.concatenate, zip(*found)))
+            found.append((line[ends - extra], line[ends], found[-1][2][goes_on] * (len(self._words) + 1) + words[ends]))
+        return _Grams(*map(np.concatenate, zip(*found)))
 
 
 def train_license_classifier(docs: DataFrame, max_background: int = 2_000) -> LicenseClassifier:
@@ -126,9 +177,10 @@ def train_license_classifier(docs: DataFrame, max_background: int = 2_000) -> Li
 def scan_licenses(docs: DataFrame, classifier: LicenseClassifier) -> DataFrame:
     """Add to every row its ``findings`` and, as ``licenses``, their distinct families in order.
 
-    Each line of the whole text is a paragraph. A finding gives the ``paragraph`` from 0, the ``predicted`` class
-    with its ``probability``, and the ``similarity`` to that family's closest template. Its ``family`` is the
-    predicted one if both are high enough, and ``unknown`` otherwise. A null or empty text has no findings.
+    Each line of the whole text is a paragraph, and so are lines joined up to a blank one, so a notice may be wrapped
+    at any width. A finding gives its first line from 0 as ``paragraph``, the ``predicted`` class with its
+    ``probability``, and the ``similarity`` to that family's closest template. Its ``family`` is the predicted one
+    if both are high enough, and ``unknown`` otherwise. A null or empty text has no findings.
     """
     sent = shared(docs.sparkSession, classifier)
     find_in = text_function(lambda texts: sent.value.findings(texts), _FINDINGS, 256 * 1024)
@@ -136,6 +188,14 @@ def scan_licenses(docs: DataFrame, classifier: LicenseClassifier) -> DataFrame:
     return scanned.withColumn("licenses", F.array_sort(F.array_distinct(F.col("findings")["family"])))
 
 
+def _feature_rows(grams: _Grams, paragraph_of: np.ndarray) -> SparseRows:
+    """Which known n-grams each paragraph holds. Unscaled, so that a notice counts in a long paragraph too."""
+    rows = paragraph_of[grams.first]
+    keys, _ = value_counts((rows << 32 | grams.keys)[rows == paragraph_of[grams.last]])
+    offsets = np.searchsorted(keys, np.arange(paragraph_of.max(initial=-1) + 2) << 32)
+    return SparseRows(keys & 0xFFFFFFFF, np.ones(len(keys), np.float32), offsets)
+
+
 def _examples(background: list[str], words: list[str]) -> Iterator[tuple[str, str]]:
     """Labelled paragraphs for every class."""
     draw = random.Random(0)

@@ -1,5 +1,7 @@
 """Licence scans. The notices and the Teapot licence are made up for the tests."""
 
+import textwrap
+
 import pyarrow as pa
 import pytest
 
@@ -21,6 +23,20 @@ UNSEEN = {
     "All rooms are reserved, and the public is under the impression that this is right.": [],
 }
 
+NOTICES = {
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    'associated documentation files (the "Software"), to deal in the Software without restriction.',
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met:",
+    "GPL": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+    "Public License as published by the Free Software Foundation; either version 2 of the License, or any later one.",
+}
+
+
+def families_by_line(classifier, *texts):
+    found = classifier.findings(pa.array(texts)).to_pylist()
+    return [[(finding["paragraph"], finding["family"]) for finding in own] for own in found]
+
 
 @pytest.fixture(scope="module")
 def classifier():
@@ -32,6 +48,31 @@ def test_unseen_wordings(classifier, text, families):
     assert [finding["family"] for finding in classifier.findings(pa.array([text]))[0].as_py()] == families
 
 
+@pytest.mark.parametrize("family", NOTICES)
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n * "])
+def test_a_notice_is_found_once_at_any_width(classifier, family, line_break):
+    wrapped = [textwrap.wrap(NOTICES[family], width, break_long_words=False) for width in range(1, 121)]
+    for own in families_by_line(classifier, *map(line_break.join, wrapped)):
+        assert [name for _, name in own] == [family]
+
+
+def test_notices_without_a_blank_line_between_them_are_all_found(classifier):
+    mit, bsd = (textwrap.fill(NOTICES[family], 76) for family in ("MIT", "BSD"))
+    text = f"Licensed under the Teapot License.\nAll rights reserved.\n{mit}\n{bsd}"
+    assert families_by_line(classifier, text) == [[(0, "unknown"), (1, "proprietary"), (2, "MIT"), (5, "BSD")]]
+
+
+def test_a_notice_may_be_wrapped_where_it_is_reworded(classifier):
+    text = f"{prose(1, 20)}\n\n" + NOTICES["BSD"].replace("without ", "without further\n")
+    assert families_by_line(classifier, text) == [[(2, "BSD")]]
+
+
+def test_joining_lines_invents_no_notice(classifier):
+    halves = textwrap.wrap(NOTICES["BSD"], 78)
+    mention = "Released under the MIT License.\nThe talk explained the history of the GNU General Public License."
+    assert families_by_line(classifier, *halves, mention) == [[], [], [(0, "MIT")]]
+
+
 def test_findings_name_their_paragraph_in_a_text_of_any_length(spark, classifier):
     text = f"All rights reserved.\n\n{prose(1, 20_000)}\n{prose(2, 500)} Licensed under CC BY 4.0. {prose(3, 500)}"
     rows = odd_rows([text])
