@@ -54,14 +54,16 @@ def train_language_model(
     """
     rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(rows.groupBy("lang").count().orderBy("lang").take(max_rows + 1))
+    counts = rows.groupBy("lang").agg(F.count("*").alias("rows"), F.count_distinct(F.xxhash64("text")).alias("texts"))
+    counts = counts.orderBy("lang").take(max_rows + 1)
+    sizes = {own.lang: own.texts for own in counts}
     if len(sizes) > max_rows:
         raise ValueError("there are more languages than rows to learn from")
     if not sizes:
         return LanguageModel([], np.zeros(0, np.float32), None)
-    idf = _inverse_frequencies(spread(rows.select("text")), sum(sizes.values()))
+    idf = _inverse_frequencies(spread(rows.select("text")), sum(own.rows for own in counts))
 
-    # Scaled by its language's size, a row's hash estimates its place within that language.
+    # Scaled by its language's number of distinct texts, a text's hash estimates its place among them.
     size = F.create_map(*[F.lit(item) for pair in sizes.items() for item in pair])[F.col("lang")]
     placed = rows.withColumn("place", (F.xxhash64("text") / 2.0**64 + 0.5) * size)
     drawn = placed.where(F.col("place") <= max_rows / len(sizes)).distinct().orderBy("place", "lang").limit(max_rows)

@@ -66,6 +66,22 @@ def test_only_the_wanted_languages_are_kept(spark, model):
     assert [row.doc_id for row in keep_identified(docs, model, ["xb"]).collect()] == [2]
 
 
+def test_copies_of_a_text_do_not_shrink_the_training_sample(spark, monkeypatch):
+    fitted = []
+
+    def counting_fit(rows, targets, *settings):
+        fitted.append(targets.sum(axis=0).tolist())
+        return fit_ftrl(rows, targets, *settings)
+
+    monkeypatch.setattr("reelmart.llm.language.fit_ftrl", counting_fit)
+    draw = random.Random(0)
+    rows = [("".join(draw.choices(ALPHABETS[lang], k=60)), lang) for lang in ["xa"] * 100 + ["xb"] * 30]
+    for copies in (0, 1_000):
+        labelled = spark.createDataFrame(rows + rows[-1:] * copies, "text string, lang string")
+        train_language_model(labelled.coalesce(2), max_rows=80)
+    assert fitted[0] == fitted[1] and fitted[1][1] == 24
+
+
 def test_without_labels_nothing_is_determined(spark):
     docs = documents(spark, [(1, "text"), (2, "42")]).withColumn("lang", F.lit(None))
     unlearned = train_language_model(docs)
