@@ -2,7 +2,8 @@
 
 Each task indexes the documents that it reads, so building needs no shuffle. Scores use the statistics of the whole
 corpus, which makes the best ``k`` of the shards' best ``k`` the exact answer. Neither the queries nor the index need
-fit in one place: a search task takes one block of queries through a bounded number of shards.
+fit in one place: a search task takes one block of queries through a bounded number of shards, which it reads one by
+one from where they are stored. Shards are never shuffled or sorted.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from reelmart.llm.memory import memory_returned
 from reelmart.llm.words import split_terms
 from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import top_per_group
-from reelmart.storage.scratch import staged
+from reelmart.storage.scratch import checkpointed, staged
 
 _SHARDS = (
     "doc_ids array<long>, lengths array<long>, terms array<string>, holders array<int>, "
@@ -65,13 +66,11 @@ class Bm25Index(NamedTuple):
         mean_length = total / rows if total else 1.0
 
         def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            asked, search = [], None
+            search = None
             for batch in batches:
-                is_query = pc.is_valid(batch["query_id"])
-                asked.append(batch.select(["query_id", "terms", "weights"]).filter(is_query))
-                for row in range(is_query.true_count, len(batch)):
-                    search = search or _start_search(pa.concat_batches(asked), k)
+                for row in range(len(batch)):
                     with memory_returned():
+                        search = search or _start_search(batch["queries"][row].as_buffer(), k)
                         search.visit(_posting_lists(batch[row : row + 1], k1, b, mean_length))
             if search:
                 yield pa.record_batch(list(search.results()), ["query_id", "doc_id", "score"])
@@ -80,17 +79,15 @@ class Bm25Index(NamedTuple):
             terms = text_function(_distinct_terms, "array<string>")(F.col("text"))
             named = queries.where(F.col("query_id").isNotNull())
             asked = stage(named.select(F.col("query_id").cast("long"), F.explode(terms).alias("term")).distinct())
-            weighted = stage(self._weighted(asked, rows or 0))
-
             blocks = max(1, math.ceil(asked.count() / block_terms))
-            wanted = max(math.ceil(spark.sparkContext.defaultParallelism / blocks), math.ceil(shards / shards_per_task))
-            groups = max(1, min(shards, wanted))
-            block = F.pmod(F.hash("query_id"), F.lit(blocks)) * groups
-            group = F.pmod(F.hash(F.col("doc_ids")[0]), F.lit(groups))
-            to_groups = weighted.withColumn("task", F.explode(F.sequence(block, block + groups - 1)))
-            every_block = F.sequence(group, F.lit(blocks * groups - 1), F.lit(groups))
-            both = to_groups.unionByName(self.shards.withColumn("task", F.explode(every_block)), True)
-            tasks = both.repartitionById(blocks * groups, "task").sortWithinPartitions(F.asc_nulls_last("query_id"))
+            dealt = self._weighted(asked, rows or 0).repartitionById(blocks, F.pmod(F.hash("query_id"), F.lit(blocks)))
+            # A checkpoint keeps its partitions, so each task of the product below has a single block.
+            packed = checkpointed(dealt.mapInArrow(_query_block, "queries binary"))
+
+            groups = max(math.ceil(spark.sparkContext.defaultParallelism / blocks), math.ceil(shards / shards_per_task))
+            paired = self.shards.coalesce(groups).crossJoin(packed.hint("shuffle_replicate_nl"))
+            is_first_of_task = F.monotonically_increasing_id() % 2**33 == 0
+            tasks = paired.withColumn("queries", F.when(is_first_of_task, F.col("queries")))
             found = tasks.mapInArrow(search_shards, "query_id long, doc_id long, score double")
             best = top_per_group(found, ["query_id"], [F.desc("score"), "doc_id"], k)
             return staged(best.select("query_id", F.col("place").alias("rank"), "doc_id", "score"))
@@ -136,7 +133,17 @@ def _posting_lists(shard: pa.RecordBatch, k1: float, b: float, mean_length: floa
     return PostingLists(doc_ids, shard["terms"].flatten(), offsets_of(holders), places, impacts)
 
 
-def _start_search(queries: pa.RecordBatch, k: int) -> BlockMaxSearch:
+def _query_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The queries of a partition as one compressed value."""
+    if queries := list(batches):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, queries[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(pa.concat_batches(queries))
+        yield pa.record_batch({"queries": [sink.getvalue().to_pybytes()]})
+
+
+def _start_search(block: pa.Buffer, k: int) -> BlockMaxSearch:
+    queries = pa.ipc.open_stream(block).read_next_batch()
     weights, offsets = from_lists(queries["weights"])
     return BlockMaxSearch(queries["query_id"].to_numpy(), queries["terms"].flatten(), weights, offsets, k)
 

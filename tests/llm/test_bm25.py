@@ -12,6 +12,7 @@ from reelmart.llm.bm25 import build_index
 from reelmart.llm.queries import best_matching_documents
 from tests.comparison import assert_rows
 from tests.llm.corpora import assert_matches_statement, by_id, documents, odd_rows, prose
+from tests.traffic import shuffled_bytes
 
 
 def terms_of(text):
@@ -42,6 +43,13 @@ def test_many_shards_and_blocks_give_the_exact_best_with_ties(spark, as_if_large
     assert_rows(found, brute_force(by_id(rows), queries, k=6, k1=0.9, b=0.4))
 
 
+def test_more_blocks_of_queries_shuffle_no_copies_of_the_index(spark):
+    index = build_index(documents(spark, [(seed, prose(seed, 200)) for seed in range(1_000)]))
+    asked = documents(spark, [(seed, prose(seed, 10)) for seed in range(12)]).withColumnRenamed("doc_id", "query_id")
+    in_one_block = shuffled_bytes(spark, lambda: index.search(asked, k=1))
+    assert shuffled_bytes(spark, lambda: index.search(asked, k=1, block_terms=12)) < 1.5 * in_one_block
+
+
 def test_blocks_below_the_rising_threshold_are_skipped():
     places = np.arange(1_600)
     shard = PostingLists(places, pa.array(["w"]), np.array([0, len(places)]), places, 1 / (1 + places))
