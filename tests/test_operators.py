@@ -21,6 +21,7 @@ from reelmart.operators.skew import HOT_KEY_ROWS, hot_key_condition
 from reelmart.session import settings_applied
 from tests.comparison import assert_rows
 from tests.made_up_data import frame
+from tests.traffic import shuffled_bytes
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -189,6 +190,18 @@ def test_equal_long_lists_emit_only_k_pairs_for_each_item(spark):
     assert overlapping_items(members, 3, Best(10, "jaccard")).count() == 20_000
 
 
+def test_smaller_tasks_find_the_same_overlaps_without_shuffling_more_lists(spark):
+    members = spark.range(12_000).selectExpr("string(id div 40) AS group", "string(id % 47) AS item", "sin(id) weight")
+    found = []
+
+    def search(**limits):
+        found.append(overlapping_items(members, 3, Best(3, "cosine"), **limits).collect())
+
+    in_one_task = shuffled_bytes(spark, search)
+    assert shuffled_bytes(spark, lambda: search(work_per_block=11_000, list_length=4_000)) < 1.5 * in_one_task
+    assert_rows(*found)
+
+
 def test_a_key_with_a_large_product_is_joined_in_several_tasks(spark):
     left = frame(spark, "key string, a int", [*[("hot", n) for n in range(9)], ("1", 1), (None, 1)])
     right = frame(spark, "key string, b int", [*[("hot", n) for n in range(200)], ("1", 1), ("2", 1), (None, 1)])
