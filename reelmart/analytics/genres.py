@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import day_of
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import fan_out_tasks, lookup
 from reelmart.operators.reshape import stack
 from reelmart.sources.usable import movie_genres, on_scale_ratings, with_values
 
@@ -33,7 +33,7 @@ def period_rollup(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         "year(day) AS year",
         "shiftleft(1, month(day) - 1 + if(rating_source = 'history', 0, 12)) AS months",
     )
-    by_genre = lookup(dated, genres, ["movieid"])
+    by_genre = lookup(dated, genres, ["movieid"], tasks=fan_out_tasks(ratings))
     volume = by_genre.groupBy("genre", "year", "months").agg(
         F.count("*").alias("total_ratings"), F.sum("rating").alias("stars")
     )
