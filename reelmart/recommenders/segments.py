@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from reelmart.operators.errors import added_error_sums, error_metrics, error_sums
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import fan_out_tasks, lookup
 from reelmart.operators.ordered import number_rows
 from reelmart.sources.usable import (
     EXPECTED,
@@ -78,7 +78,7 @@ def _genre_shares(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     genres = measured(movie_genres(movies).withColumn("is_first", is_first_genre))
     rated = with_values(on_scale_ratings(ratings), *PAIR).select(*PAIR).distinct()
     counts = (
-        lookup(rated, genres, ["movieid"], sample_from=ratings)
+        lookup(rated, genres, ["movieid"], sample_from=ratings, tasks=fan_out_tasks(ratings))
         .groupBy("userid", "genre")
         .agg(F.count("*").alias("movies"), F.count_if("is_first").alias("firsts"))
     )

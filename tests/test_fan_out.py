@@ -6,6 +6,7 @@ import pytest
 
 from reelmart.analytics.genres import period_rollup
 from reelmart.operators import joins
+from reelmart.recommenders.segments import _genre_shares
 from reelmart.session import estimated_bytes
 from reelmart.sources.feeds import MOVIES, read_feed, read_ratings
 from tests.comparison import assert_rows
@@ -28,3 +29,8 @@ def assert_tasks_follow_size(spark, as_if_large, monkeypatch, capsys):
 def test_the_genre_rollup(spark, odd_dir, assert_tasks_follow_size):
     ratings = read_ratings(spark, odd_dir)
     assert_tasks_follow_size(ratings, lambda: period_rollup(ratings, read_feed(spark, odd_dir, MOVIES)))
+
+
+def test_taste_profiles(spark, odd_dir, assert_tasks_follow_size):
+    ratings = read_ratings(spark, odd_dir)
+    assert_tasks_follow_size(ratings, lambda: _genre_shares(ratings, read_feed(spark, odd_dir, MOVIES)))
