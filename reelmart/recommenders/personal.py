@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.ratings import LIKED_RATING
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import fan_out_tasks, lookup
 from reelmart.operators.ordered import running, sum_so_far
 from reelmart.operators.ranking import top_per_group
 from reelmart.operators.reshape import count_up, stack
@@ -48,7 +48,8 @@ def fit_preferences(model: Change, ratings: DataFrame, movies: DataFrame, prior_
 
     all_ratings = ratings.agg(F.count("*")).scalar()
     usual = measured(shelves.groupBy("genre").agg(F.sum("raters").alias("raters"), F.count("*").alias("length")))
-    genre_picks = lookup(ratings, shelves.where(F.col("genre") != _ANY_GENRE).select("movieid", "genre"), ["movieid"])
+    genres = shelves.where(F.col("genre") != _ANY_GENRE).select("movieid", "genre")
+    genre_picks = lookup(ratings, genres, ["movieid"], tasks=fan_out_tasks(ratings))
     picks = (
         stack([genre_picks, ratings.withColumn("genre", F.lit(_ANY_GENRE))])
         .groupBy("userid", "genre")
@@ -69,11 +70,14 @@ def recommend(model: Snapshot, ratings: DataFrame, k: int = 10) -> DataFrame:
     affinities = model.read(AFFINITIES)
     wanted = count_up(_search_bounds(affinities, shelves, k), "pages", "page")
     demand = affinities.select("genre", F.explode(F.sequence(F.lit(1), _pages(k))).alias("page"))
+    # There are about two candidates for each rating.
+    tasks = max(model.spark.sparkContext.defaultParallelism, 2 * fan_out_tasks(ratings))
     candidates = (
         lookup(wanted, pages, ["genre", "page"], sample_from=demand)
         .select("userid", "affinity", "assured", F.inline("movies"))
         .withColumn("score", F.expr("affinity * appeal"))
         .where("score >= assured")
+        .repartition(tasks, *PAIR)
         .groupBy(*PAIR)
         .agg(F.max("score").alias("score"))
         .join(ratings, PAIR, "left_anti")

@@ -6,21 +6,24 @@ import pytest
 
 from reelmart.analytics.genres import period_rollup
 from reelmart.operators import joins
+from reelmart.recommenders import personal
 from reelmart.recommenders.segments import _genre_shares
 from reelmart.session import estimated_bytes
 from reelmart.sources.feeds import MOVIES, read_feed, read_ratings
+from reelmart.sources.usable import latest_ratings
+from reelmart.storage.scratch import staged
 from tests.comparison import assert_rows
 
 
 @pytest.fixture
 def assert_tasks_follow_size(spark, as_if_large, monkeypatch, capsys):
-    def check(ratings, result):
+    def check(ratings, result, times=1):
         expected = result().collect()
         tasks = spark.sparkContext.defaultParallelism + 5
         monkeypatch.setattr(joins, "_FAN_OUT_BYTES", estimated_bytes(ratings) // tasks)
         dealt = result()
         dealt.explain()
-        assert re.search(rf"hashpartitioning\(.*, {tasks}\)", capsys.readouterr().out)
+        assert re.search(rf"hashpartitioning\(.*, {times * tasks}\)", capsys.readouterr().out)
         assert_rows(dealt, expected)
 
     return check
@@ -34,3 +37,10 @@ def test_the_genre_rollup(spark, odd_dir, assert_tasks_follow_size):
 def test_taste_profiles(spark, odd_dir, assert_tasks_follow_size):
     ratings = read_ratings(spark, odd_dir)
     assert_tasks_follow_size(ratings, lambda: _genre_shares(ratings, read_feed(spark, odd_dir, MOVIES)))
+
+
+def test_personal_candidates(spark, odd_dir, store, assert_tasks_follow_size):
+    ratings = staged(latest_ratings(read_ratings(spark, odd_dir)))
+    with store.change() as model:
+        personal.fit_preferences(model, ratings, read_feed(spark, odd_dir, MOVIES))
+    assert_tasks_follow_size(ratings, lambda: personal.recommend(model, ratings), times=2)
