@@ -198,7 +198,7 @@ def test_smaller_tasks_find_the_same_overlaps_without_shuffling_more_lists(spark
         found.append(overlapping_items(members, 3, Best(3, "cosine"), **limits).collect())
 
     in_one_task = shuffled_bytes(spark, search)
-    assert shuffled_bytes(spark, lambda: search(work_per_block=11_000, list_length=4_000)) < 1.5 * in_one_task
+    assert shuffled_bytes(spark, lambda: search(work_per_block=2_000, list_length=4_000)) < 1.5 * in_one_task
     assert_rows(*found)
 
 
