@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.ratings import is_on_scale
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup_in_place
 from reelmart.operators.ranking import mark_repeats
 from reelmart.operators.reshape import stack, stack_labelled
 from reelmart.quality.suite import SEEN_CODES
@@ -64,7 +64,7 @@ def _with_outcome(rows: DataFrame, key: list[str] | None, movies: DataFrame | No
     fault = F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in _REQUIRED if name in rows.columns)), "null_field")
     judged = rows
     if movies:
-        judged = lookup(rows, movies.select("movieid", F.lit(True).alias("is_listed")), ["movieid"], "left")
+        judged = lookup_in_place(rows, {"movieid": movies.select("movieid", F.lit(True).alias("is_listed"))})
         fault = fault.when(F.isnull("is_listed"), "unknown_movie")
     allowed = {name: is_on_scale(name) for name in _ON_SCALE} | {"isseen": F.col("isseen").isin(*SEEN_CODES)}
     allowed[EXPECTED] |= F.col(EXPECTED) == _NOT_ASKED

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.model.facts import FACT_RATING
 from reelmart.model.star import rebuild
 from reelmart.quality.reconcile import reconcile
+from reelmart.quality.screening import screen_feeds
 from reelmart.session import settings_applied
 from reelmart.sources.feeds import COLUMNS, HISTORY, MOVIES, read_feeds
 from reelmart.storage.scratch import staged
@@ -51,3 +52,8 @@ def test_reconciling_finds_an_altered_row_without_shuffling_the_sound_days(spark
     assert shuffled_bytes(spark, lambda: reconcile(built, feeds).collect()) < 2 * one_shuffle
     differences = built.quality.read(f"differences_{FACT_RATING}").select("rating", "finding", "copies")
     assert_rows(differences, [(1.0, "missing", 1), (None, "surplus", 1)])
+
+
+def test_screening_shuffles_most_rows_only_to_find_repeats(spark, feeds, store, one_shuffle):
+    assert shuffled_bytes(spark, lambda: screen_feeds(store, feeds)) < 1.8 * one_shuffle
+    assert store.read(HISTORY).count() == RATINGS
