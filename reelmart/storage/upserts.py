@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from reelmart.operators.reshape import stack
+from reelmart.operators.skew import hot_key_condition
 from reelmart.session import byte_setting, estimated_bytes
 from reelmart.storage.scratch import staged_for_block
 from reelmart.storage.tables import Change, Snapshot, partitions_in
 
 FEWEST_BUCKETS = 16
 
+# A task merges about this many stored bytes, which take some ten times as much once they are sorted or hashed.
+_MERGE_BYTES = 16 * 1024**2
+
 
 @dataclass(frozen=True)
 class UpsertedTable:
@@ -21,11 +26,17 @@ class UpsertedTable:
 
     ``merge`` takes stored and new rows alike and returns what remains of them. It must treat each value of
     ``keys`` on its own, and give the same result whether rows are merged all at once or bit by bit.
+
+    ``merge_dealt``, if given, does the same for rows that are partitioned by ``keys``, and leaves them so. One shuffle
+    then serves both merging and writing, and only hot keys go through ``merge``. ``inputs`` turns the stored and new
+    rows into those that are merged, for a rule that also consults another table.
     """
 
     name: str
     keys: list[str]
     merge: Callable[[DataFrame], DataFrame]
+    merge_dealt: Callable[[DataFrame], DataFrame] | None = None
+    inputs: Callable[[DataFrame], DataFrame] | None = None
 
     def upsert(self, change: Change, rows: DataFrame) -> None:
         """Apply new rows, whose keys are not null. They are computed once.
@@ -33,18 +44,19 @@ class UpsertedTable:
         Once a bucket outgrows an input split, the table is dealt to more buckets. One late row thus rewrites a
         bounded amount at any size of table.
         """
+        buckets = change.properties.get(f"{self.name}_buckets", FEWEST_BUCKETS)
         with staged_for_block(rows) as new:
             if self.name not in change:
-                change.create(self.name, self.merge(new), self._bucket(FEWEST_BUCKETS))
+                merged = self._merged(new, buckets)
             else:
                 table = change.tables[self.name]
                 touched = partitions_in(new, table.partition_by)
-                merged = self.merge(stack([change.read(self.name, touched), new]))
+                merged = self._merged(stack([change.read(self.name, touched), new]), buckets)
                 table.folders = sorted({*table.folders} - {*table.folders_of(touched)})
-                change.append(self.name, merged)
+            change.append(self.name, merged, self._bucket(buckets), is_dealt=self.merge_dealt is not None)
         stored = change.read(self.name)
         splits = estimated_bytes(stored) // byte_setting(change.spark, "spark.sql.files.maxPartitionBytes")
-        if splits > change.properties.get(f"{self.name}_buckets", FEWEST_BUCKETS):
+        if splits > buckets:
             change.properties[f"{self.name}_buckets"] = 2 * splits
             change.create(self.name, stored, self._bucket(2 * splits))
 
@@ -52,5 +64,17 @@ class UpsertedTable:
         """The part of the table that may hold the keys of ``rows``."""
         return snapshot.read(self.name, partitions_in(rows, snapshot.tables[self.name].partition_by))
 
+    def _merged(self, rows: DataFrame, buckets: int) -> DataFrame:
+        rows = self.inputs(rows) if self.inputs else rows
+        if self.merge_dealt is None:
+            return self.merge(rows)
+        tasks = buckets * max(1, math.ceil(estimated_bytes(rows) / _MERGE_BYTES / buckets))
+        is_hot = hot_key_condition(rows, self.keys)
+        if is_hot is None:
+            return self.merge_dealt(rows.repartition(tasks, *self.keys))
+        ordinary = self.merge_dealt(rows.where(~is_hot).repartition(tasks, *self.keys))
+        return ordinary.unionByName(self.merge(rows.where(is_hot)))
+
     def _bucket(self, buckets: int) -> str:
-        return f"string(pmod(xxhash64({', '.join(self.keys)}), {buckets}))"
+        """``repartition`` uses this hash too, so with a multiple of ``buckets`` tasks, each writes to one bucket."""
+        return f"string(pmod(hash({', '.join(self.keys)}), {buckets}))"

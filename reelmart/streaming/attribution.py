@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,8 +24,6 @@ CREDITED_RATINGS = "credited_ratings"
 # Stands for the prediction of a recommendation that has no finite one, and loses against any that is.
 _NO_PREDICTION = -math.inf
 
-_SERVED = UpsertedTable("served", PAIR, lambda rows: rows.groupBy(*GRAIN).agg(F.max("prediction").alias("prediction")))
-
 
 def track_attribution(recommendations: DataFrame, ratings: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep every distinct valid rating with its recommendation, if any. A late one takes over the ratings it earns."""
@@ -36,17 +34,40 @@ def track_attribution(recommendations: DataFrame, ratings: DataFrame, sink: Sink
 
 def _credit_batch(change: Change, events: DataFrame) -> None:
     """Events of both kinds mark the buckets whose ratings are credited afresh."""
-    _SERVED.upsert(change, events.where("rating IS NULL").drop("rating"))
+    served = UpsertedTable("served", PAIR, _highest_predictions, _highest_predictions)
+    served.upsert(change, events.where("rating IS NULL").drop("rating"))
 
-    def credited(rows: DataFrame) -> DataFrame:
+    def with_served(rows: DataFrame) -> DataFrame:
         ratings = with_values(rows, "rating").selectExpr(*PAIR, "rated_at AS tstamp", "rating")
-        served = _SERVED.read_buckets_of(change, ratings)
-        return asof_join(ratings.distinct(), served, PAIR, "tstamp", "prediction", "backward").select(
-            *PAIR,
-            F.col("tstamp").alias("rated_at"),
-            "rating",
-            F.col("event_time").alias("recommended_at"),
-            F.nullif("prediction", F.lit(_NO_PREDICTION)).alias("predictedrating"),
-        )
-
-    UpsertedTable(CREDITED_RATINGS, PAIR, credited).upsert(change, events.withColumnRenamed("tstamp", "rated_at"))
+        return stack([ratings, served.read_buckets_of(change, ratings)])
+
+    credited = UpsertedTable(CREDITED_RATINGS, PAIR, _credit_across_tasks, _credit_within_tasks, with_served)
+    credited.upsert(change, events.selectExpr(*PAIR, "tstamp AS rated_at", "rating"))
+
+
+def _highest_predictions(served: DataFrame) -> DataFrame:
+    return served.groupBy(*GRAIN).agg(F.max("prediction").alias("prediction"))
+
+
+def _credit_across_tasks(events: DataFrame) -> DataFrame:
+    ratings = with_values(events, "rating").drop("prediction").distinct()
+    return _as_credits(asof_join(ratings, events.where("rating IS NULL"), PAIR, "tstamp", "prediction", "backward"))
+
+
+def _credit_within_tasks(events: DataFrame) -> DataFrame:
+    """At equal times ratings come before recommendations, so only a strictly earlier one is credited."""
+    is_served = F.isnull("rating")
+    so_far = Window.partitionBy(*PAIR).orderBy("tstamp", is_served).rowsBetween(Window.unboundedPreceding, 0)
+    offer = {"event_time": F.when(is_served, F.col("tstamp")), "prediction": F.col("prediction")}
+    carried = events.withColumns({name: F.last(value, ignorenulls=True).over(so_far) for name, value in offer.items()})
+    return _as_credits(carried.where(~is_served).dropDuplicates([*GRAIN, "rating"]))
+
+
+def _as_credits(matched: DataFrame) -> DataFrame:
+    return matched.select(
+        *PAIR,
+        F.col("tstamp").alias("rated_at"),
+        "rating",
+        F.col("event_time").alias("recommended_at"),
+        F.nullif("prediction", F.lit(_NO_PREDICTION)).alias("predictedrating"),
+    )
