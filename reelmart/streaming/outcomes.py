@@ -7,15 +7,16 @@ within reach of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.evaluation.outcomes import RESPONSE_WINDOW
 from reelmart.functions.dates import day_of, time_slot
-from reelmart.operators.joins import join_in_tiles, lookup
+from reelmart.operators.joins import join_in_tiles
 from reelmart.operators.reshape import stack
-from reelmart.session import side_by_side
+from reelmart.operators.skew import hot_key_condition
+from reelmart.session import estimated_bytes, shuffle_partitions, side_by_side
 from reelmart.sources.usable import GRAIN, PAIR, valid_ratings, with_values
 from reelmart.storage.scratch import staged_for_block
 from reelmart.storage.tables import Change, Snapshot, month_of
@@ -27,6 +28,9 @@ OUTCOMES = "recommendation_outcomes"
 # Each recommendation and each valid rating seen so far, once. A recommendation is an event without a rating.
 _EVENTS = "seen_events"
 
+# A task groups about this many stored bytes of events, so that a large batch does not spill.
+_TASK_BYTES = 16 * 1024**2
+
 
 def track_outcomes(recommendations: DataFrame, ratings: DataFrame, sink: Sink) -> StreamingQuery:
     """Append each pair of a recommendation and a rating of it that follows within the response window, once."""
@@ -37,22 +41,42 @@ def track_outcomes(recommendations: DataFrame, ratings: DataFrame, sink: Sink) -
 def _match_batch(change: Change, batch: DataFrame) -> None:
     """A pair is written by the batch that brings the later arrival of its two events."""
     with staged_for_block(_with_history(batch, change)) as events:
-        new, old = events.where("is_new"), events.where("NOT is_new")
+        paired = events.where("may_pair")
+        new, old = paired.where("is_new"), paired.where("NOT is_new")
         outputs = {
-            OUTCOMES: (stack([_pairs(served_in=new, rated_in=events), _pairs(served_in=old, rated_in=new)]), None),
-            _EVENTS: (new.drop("is_new"), month_of("tstamp")),
+            OUTCOMES: (stack([_pairs(served_in=new, rated_in=paired), _pairs(served_in=old, rated_in=new)]), None),
+            _EVENTS: (events.where("is_new").select(*batch.columns), month_of("tstamp")),
         }
         side_by_side(change.spark, lambda name: change.append(name, *outputs[name]), outputs)
 
 
 def _with_history(batch: DataFrame, stored: Snapshot) -> DataFrame:
-    """The batch's distinct events and the stored ones that they may repeat or match, told apart by ``is_new``."""
+    """The batch's distinct events and the stored ones that they may match, told apart by ``is_new``.
+
+    Most users and movies meet in only a rating or only a recommendation. One shuffle both drops the repeats and
+    rules these out: ``may_pair`` is false for them. A hot user and movie skips that test, so it stays spread out.
+    """
     events = batch.withColumn("is_new", F.lit(True))
     if _EVENTS in stored:
         nearby = history_around(stored, _EVENTS, _days_in_reach(batch))
-        related = lookup(nearby, batch.select(*PAIR).distinct(), PAIR, "left_semi")
-        events = stack([events, related.withColumn("is_new", F.lit(False))])
-    return events.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+        events = stack([events, nearby.withColumn("is_new", F.lit(False))])
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+
+    # The size of a batch may be unknown, and is then estimated as huge.
+    partitions = shuffle_partitions(batch.sparkSession)
+    tasks = min(max(partitions, estimated_bytes(events) // _TASK_BYTES), 32 * partitions)
+    is_hot = hot_key_condition(events, PAIR)
+    ordinary = distinct((events if is_hot is None else events.where(~is_hot)).repartition(tasks, *PAIR))
+    served, rated, arrived = (
+        F.bool_or(condition).over(Window.partitionBy(*PAIR))
+        for condition in (F.isnull("rating"), F.isnotnull("rating"), F.col("is_new"))
+    )
+    marked = ordinary.withColumn("may_pair", served & rated & arrived).where("is_new OR may_pair")
+    if is_hot is None:
+        return marked
+    return marked.unionByName(distinct(events.where(is_hot)).withColumn("may_pair", F.lit(True)))
 
 
 def _days_in_reach(batch: DataFrame) -> DataFrame:

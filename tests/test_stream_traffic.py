@@ -7,7 +7,7 @@ from reelmart.session import settings_applied
 from reelmart.sources.usable import PAIR
 from reelmart.storage.scratch import staged
 from reelmart.storage.upserts import FEWEST_BUCKETS
-from reelmart.streaming import attribution
+from reelmart.streaming import attribution, outcomes
 from tests.traffic import shuffled_bytes
 
 RATINGS, SERVED = 60_000, 600
@@ -40,3 +40,9 @@ def test_ratings_are_credited_and_stored_with_one_shuffle(spark, store, events,
     credited = store.read(attribution.CREDITED_RATINGS)
     assert (credited.count(), credited.where("predictedrating = 3").count()) == (RATINGS, SERVED)
     assert len(credited.inputFiles()) == FEWEST_BUCKETS
+
+
+def test_ratings_without_a_recommendation_stay_out_of_the_joins(spark, store, events, one_shuffle):
+    with store.change() as change:
+        assert shuffled_bytes(spark, lambda: outcomes._match_batch(change, events.drop("prediction"))) < 3 * one_shuffle
+    assert store.read(outcomes.OUTCOMES).count() == SERVED
