@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.model.facts import FACT_RATING
-from reelmart.model.star import rebuild
+from reelmart.model.star import rebuild, rebuild_fact
 from reelmart.quality.reconcile import reconcile
 from reelmart.quality.screening import screen_feeds
 from reelmart.session import settings_applied
@@ -54,6 +54,11 @@ def test_reconciling_finds_an_altered_row_without_shuffling_the_sound_days(spark
     assert_rows(differences, [(1.0, "missing", 1), (None, "surplus", 1)])
 
 
+def test_most_fact_rows_get_their_keys_without_a_shuffle(spark, feeds, built, one_shuffle):
+    assert shuffled_bytes(spark, lambda: rebuild_fact(built.model, FACT_RATING, feeds)) < one_shuffle / 2
+    assert built.model.read(FACT_RATING).dropna().count() == RATINGS
+
+
 def test_screening_shuffles_most_rows_only_to_find_repeats(spark, feeds, store, one_shuffle):
     assert shuffled_bytes(spark, lambda: screen_feeds(store, feeds)) < 1.8 * one_shuffle
     assert store.read(HISTORY).count() == RATINGS
