@@ -11,7 +11,7 @@ from reelmart.operators.ranking import top_per_group
 from reelmart.sources.deliveries import delivered_records, unseen_files
 from reelmart.sources.feeds import COLUMNS, MOVIES
 from reelmart.sources.usable import with_values
-from reelmart.storage.tables import Change, TableStore
+from reelmart.storage.tables import Change, Snapshot, TableStore
 
 _CORRECTIONS = "catalog_corrections"
 _MERGED_FILES = "catalog_files"
@@ -27,7 +27,13 @@ def latest_corrections(change: Change, records: DataFrame) -> DataFrame:
     if _CORRECTIONS in change:
         known = known.unionByName(change.read(_CORRECTIONS))
     latest = top_per_group(known, ["movieid"], [F.desc(name) for name in ("landed_at", "file_id", "position")], 1)
-    return change.replace(_CORRECTIONS, latest.drop("place")).select(*COLUMNS[MOVIES])
+    change.create(_CORRECTIONS, latest.drop("place"))
+    return stored_corrections(change)
+
+
+def stored_corrections(store: Snapshot) -> DataFrame:
+    """The winning record of each movie, as :func:`latest_corrections` last stored it."""
+    return store.read(_CORRECTIONS).select(*COLUMNS[MOVIES])
 
 
 def corrected(movies: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ An *event* is a fact row before the key lookup: it has the fact's measures, but
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -75,18 +75,22 @@ FACTS = {
 
 
 def resolve_keys(
-    events: DataFrame, dimensions: Mapping[str, DataFrame], left_join: Join = partial(lookup_each, how="left")
+    events: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    left_join: Join = partial(lookup_each, how="left"),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Swap each natural key for the surrogate key of its dimension, for the dimensions that are given.
 
     For events that are cheap to read again, ``lookup_in_place`` as the ``left_join`` spares most of them the shuffles.
+    The natural keys in ``keep`` stay beside their surrogates.
     """
     given = {name: dimension for name, dimension in DIMENSIONS.items() if name in dimensions}
     members = {
         dimension.natural_key: dimensions[name].select(dimension.natural_key, dimension.key)
         for name, dimension in given.items()
     }
-    others = [column for column in events.columns if column not in members]
+    others = [column for column in events.columns if column not in members or column in keep]
     return left_join(events, members).select(*[dimension.key for dimension in given.values()], *others)
 
 

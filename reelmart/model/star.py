@@ -23,8 +23,12 @@ MODEL_TABLES = (*DIMENSIONS, *FACTS)
 # The property that lists what has been appended to the rating fact since it was built.
 RATING_DELIVERIES = "rating_deliveries"
 
+# An extendable model stores this movie id with each fact row whose movie the catalogue does not list yet.
+AWAITED_MOVIE = "awaited_movieid"
+
 _PENDING_BUILD = "pending_build"
 _FINISHED_BUILD = "finished_build"
+_EXTENDABLE_FOLDERS = "extendable_folders"
 
 
 def rebuild(
@@ -33,6 +37,7 @@ def rebuild(
     build_id: str | None = None,
     facts: Iterable[str] = FACTS,
     review: Callable[[Tables], object] | None = None,
+    extendable: bool = False,
 ) -> None:
     """Store the three dimensions and then the facts, replacing the earlier model in one step.
 
@@ -40,6 +45,7 @@ def rebuild(
     renumbered keys. ``build_id`` names the input, for example by a scheduler's run id. Calling again with
     the same id resumes a stopped build after its dimensions, and leaves a finished build alone.
     ``review`` is given the stored tables before any reader sees them; if it raises, the earlier model stays.
+    An ``extendable`` model files the facts of unlisted movies apart, so that a later listing rewrites only those.
     """
     build_id = build_id or uuid.uuid4().hex
     progress = model.snapshot().properties
@@ -47,7 +53,7 @@ def rebuild(
         return
     if progress.get(_PENDING_BUILD) != build_id:
         store_pending_dimensions(model, feeds, build_id)
-    finish_pending_build(model, feeds, facts, review)
+    finish_pending_build(model, feeds, facts, review, extendable)
 
 
 def ensure_model(model: TableStore, feeds: Feeds) -> dict[str, DataFrame]:
@@ -79,12 +85,34 @@ def extend_dimensions(change: Change, feeds: Feeds) -> dict[str, DataFrame]:
     return side_by_side(change.spark, extend, DIMENSIONS)
 
 
-def store_fact(change: Change, name: str, feeds: Feeds) -> DataFrame:
+def store_fact(change: Change, name: str, feeds: Feeds, extendable: bool = False) -> DataFrame:
     """Replace one fact by the rows of its own feeds, keyed by the dimensions as they are stored."""
     if name == FACT_RATING:
         change.properties.pop(RATING_DELIVERIES, None)
     dimensions = {dimension: change.read(dimension) for dimension in DIMENSIONS}
-    return change.replace(name, resolve_keys(FACTS[name].events(feeds), dimensions, lookup_in_place))
+    events = FACTS[name].events(feeds)
+    if not extendable:
+        return change.replace(name, resolve_keys(events, dimensions, lookup_in_place))
+    change.drop(name)
+    append_facts(change, name, resolve_keys(events, dimensions, lookup_in_place, ["movieid"]))
+    return change.read(name)
+
+
+def append_facts(change: Change, name: str, keyed: DataFrame) -> None:
+    """Add rows, which have their keys and still their ``movieid``, to a fact of an extendable model."""
+    rows = keyed.withColumn(AWAITED_MOVIE, F.when(F.isnull("movie_sk"), F.col("movieid"))).drop("movieid")
+    change.append_with_waiting(name, rows, AWAITED_MOVIE)
+
+
+def mark_extendable(change: Change, build_id: str) -> None:
+    """Record that the model's tables, as they are now, hold exactly the input named ``build_id``."""
+    change.properties |= {_FINISHED_BUILD: build_id, _EXTENDABLE_FOLDERS: _model_folders(change)}
+
+
+def is_extendable(model: Snapshot, build_id: str) -> bool:
+    """Whether this is an extendable model of the input named ``build_id`` that no other job has changed since."""
+    recorded = model.properties.get(_FINISHED_BUILD), model.properties.get(_EXTENDABLE_FOLDERS)
+    return recorded == (build_id, _model_folders(model))
 
 
 def rebuild_fact(model: TableStore, name: str, feeds: Feeds) -> DataFrame:
@@ -107,7 +135,11 @@ def store_pending_dimensions(model: TableStore, feeds: Feeds, build_id: str) ->
 
 
 def finish_pending_build(
-    model: TableStore, feeds: Feeds, facts: Iterable[str] = FACTS, review: Callable[[Tables], object] | None = None
+    model: TableStore,
+    feeds: Feeds,
+    facts: Iterable[str] = FACTS,
+    review: Callable[[Tables], object] | None = None,
+    extendable: bool = False,
 ) -> None:
     """The second half: key the facts by the pending dimensions and switch readers to all of them.
 
@@ -117,15 +149,17 @@ def finish_pending_build(
         for name in DIMENSIONS:
             change.rename(_pending(name), name)
         names = {*facts} | {name for name in FACTS if name in change}
-        if all(is_small(change.read(name)) for name in DIMENSIONS):
+        if not extendable and all(is_small(change.read(name)) for name in DIMENSIONS):
             side_by_side(model.spark, lambda name: store_fact(change, name, feeds), names)
         else:
-            # Each fact now has broadcasts of the full allowed size, which should not all be in memory at once.
+            # Each fact may have broadcasts of the full allowed size, which should not all be in memory at once.
             for name in sorted(names):
-                store_fact(change, name, feeds)
+                store_fact(change, name, feeds, extendable)
         if review:
             review(stored_model(change))
         change.properties[_FINISHED_BUILD] = change.properties.pop(_PENDING_BUILD)
+        if extendable:
+            mark_extendable(change, change.properties[_FINISHED_BUILD])
 
 
 def stored_model(snapshot: Snapshot) -> dict[str, DataFrame]:
@@ -173,5 +207,9 @@ def used_keys(feeds: Feeds, name: str, dimension: DataFrame) -> dict[str, DataFr
     }
 
 
+def _model_folders(model: Snapshot) -> list[str]:
+    return sorted(folder for name in MODEL_TABLES if name in model for folder in model.tables[name].folders)
+
+
 def _pending(name: str) -> str:
     return f"pending_{name}"

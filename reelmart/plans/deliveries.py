@@ -19,13 +19,14 @@ RESENT = "resent"
 
 
 def refresh_from_deliveries(warehouse: Warehouse, files: DataFrame) -> None:
-    """Take in the files not seen before, then rebuild, check and publish the model if the raw tables have changed.
+    """Take in the files not seen before, then update, check and publish the model if the raw tables have changed.
 
-    The model is rebuilt, not appended to, because a newly listed movie also claims earlier rows. A run that
-    stopped after the raw tables is finished by the next one.
+    The model is extended, and a newly listed movie also claims its earlier rows. It is rebuilt if another job has
+    changed it or the raw tables, or if the last run stopped after the raw tables.
     """
+    undelivered = warehouse.raw.snapshot()
     take_in_files(warehouse.raw, files)
-    publish_from_raw(warehouse)
+    publish_from_raw(warehouse, undelivered)
 
 
 def take_in_files(raw: TableStore, files: DataFrame) -> None:

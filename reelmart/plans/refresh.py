@@ -7,14 +7,17 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.incremental.catalog import stored_corrections
+from reelmart.incremental.extension import extend_model
 from reelmart.model.dimensions import DIM_DATE, DIM_MOVIE, DIM_USER
 from reelmart.model.facts import FACT_BELIEF, FACT_RATING, FACT_RECOMMENDATION
-from reelmart.model.star import rebuild
+from reelmart.model.star import Tables, is_extendable, rebuild
 from reelmart.operators.reshape import stack
 from reelmart.quality.audit import RESULT_TABLES, Audit, run_audit
 from reelmart.session import side_by_side
 from reelmart.sources.csv_files import FILE_NAMES, read_csv
-from reelmart.sources.feeds import ALL_FEEDS, Feeds
+from reelmart.sources.feeds import ALL_FEEDS, MOVIES, TIMED_FEEDS, Feeds
+from reelmart.storage.tables import Snapshot
 from reelmart.storage.warehouse import Layer, Warehouse
 from reelmart.views.definitions import publish_views
 
@@ -40,12 +43,25 @@ def full_refresh(input_dir: str, warehouse: Warehouse, run_id: str | None = None
     return _summary(feeds, warehouse.model, publish_from_raw(warehouse))
 
 
-def publish_from_raw(warehouse: Warehouse) -> Audit:
-    """Rebuild the model unless it was built from the raw tables as they are now, check it, and then publish it."""
+def publish_from_raw(warehouse: Warehouse, undelivered: Snapshot | None = None) -> Audit:
+    """Rebuild the model unless it was built from the raw tables as they are now, check it, and then publish it.
+
+    ``undelivered`` is a version of the raw tables that only landed files have changed since. A model that holds
+    exactly that version is extended instead of rebuilt. The checks read the whole model either way.
+    """
     raw = warehouse.raw.snapshot()
     feeds = {feed: raw.read(feed) for feed in ALL_FEEDS}
-    build_id = f"raw version {raw.version}"
-    rebuild(warehouse.model, feeds, build_id, review=lambda model: run_audit(warehouse.quality, model, feeds))
+
+    def review(model: Tables) -> None:
+        run_audit(warehouse.quality, model, feeds)
+
+    has_deliveries = undelivered is not None and undelivered.version < raw.version
+    if has_deliveries and is_extendable(warehouse.model.snapshot(), _build_id(undelivered)):
+        gained = {feed: raw.appended_since(undelivered, feed) for feed in TIMED_FEEDS}
+        corrections = stored_corrections(raw) if raw.tables[MOVIES] != undelivered.tables[MOVIES] else None
+        extend_model(warehouse.model, gained, corrections, _build_id(raw), review)
+    else:
+        rebuild(warehouse.model, feeds, _build_id(raw), review=review, extendable=True)
     warehouse.quality.publish_tables(RESULT_TABLES)
     publish_views(warehouse.model)
     return Audit(warehouse.quality.snapshot())
@@ -72,6 +88,10 @@ def ingest_extracts(input_dir: str, raw: Layer, run_id: str) -> Feeds:
     return {feed: change.read(feed) for feed in ALL_FEEDS}
 
 
+def _build_id(raw: Snapshot) -> str:
+    return f"raw version {raw.version}"
+
+
 def _summary(feeds: Feeds, model: Layer, audit: Audit) -> DataFrame:
     rows = F.count("*")
     chart = model.published("vw_top_10_movies").orderBy(F.desc_nulls_last("avg_rating"), "title")
