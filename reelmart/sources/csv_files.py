@@ -48,9 +48,12 @@ def read_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return data.select(*[csv_text.typed(texts[name], data_type).alias(name) for name, data_type in columns.items()])
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files that :func:`read_csv` reads back unchanged, but for empty text."""
-    df.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_DIALECT).csv(path)
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Write a new folder of CSV files that :func:`read_csv` reads back unchanged, but for empty text.
+
+    There is a file per partition of ``df``. With ``gzip`` as the ``compression``, each is read by one task.
+    """
+    df.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", compression=compression, **_DIALECT).csv(path)
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:
