@@ -12,6 +12,7 @@ from reelmart.model.facts import FACTS, resolve_keys
 from reelmart.model.star import AWAITED_MOVIE, Tables, append_facts, extend_dimensions, mark_extendable, stored_model
 from reelmart.operators.joins import lookup
 from reelmart.operators.reshape import stack
+from reelmart.session import shuffles_sized_for
 from reelmart.sources.feeds import MOVIES, Feeds
 from reelmart.storage.scratch import measured
 from reelmart.storage.tables import Change, TableStore
@@ -26,7 +27,7 @@ def extend_model(
     of unlisted movies are written again. ``build_id`` and ``review`` are as for a rebuild, and readers likewise
     switch to all six tables in one step.
     """
-    with model.change() as change:
+    with model.change() as change, shuffles_sized_for(model.spark, gained.values()):
         listed = _merge_catalog(change, corrections) if corrections else None
         dimensions = extend_dimensions(change, gained)
         for name, fact in FACTS.items():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmart.model.dimensions import DIM_MOVIE, DIMENSIONS
 from reelmart.model.facts import FACT_RATING, FACTS, resolve_keys, weigh_by_listings
 from reelmart.operators.joins import lookup_in_place
-from reelmart.session import is_small, side_by_side
+from reelmart.session import is_small, shuffles_sized_for, side_by_side
 from reelmart.sources.feeds import MOVIES, Feeds
 from reelmart.storage.scratch import measured
 from reelmart.storage.tables import Change, Snapshot, TableStore
@@ -62,7 +62,7 @@ def ensure_model(model: TableStore, feeds: Feeds) -> dict[str, DataFrame]:
     if not any(name in stored for name in MODEL_TABLES):
         rebuild(model, feeds)
     else:
-        with model.change() as change:
+        with model.change() as change, shuffles_sized_for(model.spark, feeds.values()):
             for name in DIMENSIONS.keys() - change.tables.keys():
                 change.create(name, DIMENSIONS[name].build(feeds))
             for name in FACTS.keys() - change.tables.keys():
@@ -117,7 +117,7 @@ def is_extendable(model: Snapshot, build_id: str) -> bool:
 
 def rebuild_fact(model: TableStore, name: str, feeds: Feeds) -> DataFrame:
     """Rebuild one fact and leave the other five tables as they are. Returns how many of its rows lack each key."""
-    with model.change() as change:
+    with model.change() as change, shuffles_sized_for(model.spark, feeds.values()):
         fact = store_fact(change, name, feeds)
     lacking = [F.count_if(F.isnull(own.key)).alias(f"null_{own.key}") for own in DIMENSIONS.values()]
     return fact.agg(F.count("*").alias("row_count"), *lacking)
@@ -145,7 +145,7 @@ def finish_pending_build(
 
     Facts that are stored already are rebuilt whether or not ``facts`` names them, as their keys would be stale.
     """
-    with model.change() as change:
+    with model.change() as change, shuffles_sized_for(model.spark, feeds.values()):
         for name in DIMENSIONS:
             change.rename(_pending(name), name)
         names = {*facts} | {name for name in FACTS if name in change}
