@@ -12,7 +12,7 @@ from reelmart.functions.numeric import magnitude_band
 from reelmart.model.dimensions import DIM_MOVIE
 from reelmart.model.star import Tables, stored_model
 from reelmart.operators.reshape import stack
-from reelmart.session import side_by_side
+from reelmart.session import shuffles_sized_for, side_by_side
 from reelmart.storage.tables import Snapshot
 from reelmart.storage.warehouse import Layer
 from reelmart.views import definitions
@@ -59,7 +59,7 @@ _MODEL_VERSION = "dashboard_model_version"
 def refresh_dashboard(model: Snapshot, reports: Layer) -> None:
     """Compute every chart from the one given version of the model, and switch to all of them together."""
     tables = stored_model(model)
-    with reports.change() as change:
+    with reports.change() as change, shuffles_sized_for(reports.spark, tables.values()):
         side_by_side(reports.spark, lambda name: change.replace(name, CHARTS[name].rows(tables)), CHARTS)
         change.properties[_MODEL_VERSION] = model.version
     reports.publish_tables(CHARTS)

@@ -4,6 +4,7 @@ import pytest
 
 from reelmart.model.facts import FACT_RATING
 from reelmart.model.star import rebuild, rebuild_fact
+from reelmart.plans.dashboard import refresh_dashboard
 from reelmart.session import settings_applied
 from reelmart.sources.feeds import BELIEFS, COLUMNS, HISTORY, MOVIES, read_feeds
 from reelmart.storage.scratch import staged
@@ -56,3 +57,8 @@ def test_keying_a_fact_takes_more_tasks_as_it_grows(spark, feeds, built):
     assert rows_per_task(spark, lambda: rebuild(built.model, feeds)) < ROWS / 4
     assert rows_per_task(spark, lambda: rebuild_fact(built.model, FACT_RATING, feeds)) < ROWS / 4
     assert built.model.read(FACT_RATING).dropna().count() == ROWS
+
+
+def test_the_dashboard_takes_more_tasks_as_the_facts_grow(spark, built):
+    assert rows_per_task(spark, lambda: refresh_dashboard(built.model.snapshot(), built.reports)) < ROWS / 4
+    assert built.reports.read("dashboard_genres").first().total_ratings == ROWS
