@@ -9,12 +9,13 @@ from reelmart.functions.numeric import rounded
 from reelmart.functions.ratings import is_on_scale
 from reelmart.model.dimensions import DIMENSIONS
 from reelmart.model.facts import FACTS
-from reelmart.model.star import MODEL_TABLES, Tables, ensure_model
+from reelmart.model.star import Tables, ensure_model
 from reelmart.operators.checks import COPIES, measure, null_count
 from reelmart.operators.reshape import stack
 from reelmart.quality.suite import CHECKS, FIGURE_LABELS, FOREIGN_KEYS, Counts, Listing, figures_of, rows_for
-from reelmart.session import side_by_side
+from reelmart.session import shuffles_sized_for, side_by_side
 from reelmart.sources.feeds import Feeds, read_feeds
+from reelmart.storage.parquet import short_splits
 from reelmart.storage.scratch import staged
 from reelmart.storage.tables import Snapshot, TableStore
 from reelmart.storage.warehouse import Warehouse
@@ -54,7 +55,7 @@ def run_audit(results: TableStore, model: Tables, feeds: Feeds) -> Audit:
     Each fact is read twice: for its grain, and for the tallies from which all other checks are answered.
     """
     tables = {**feeds, **with_tallies(model)}
-    with results.change() as change:
+    with results.change() as change, shuffles_sized_for(results.spark, [model[name] for name in FACTS]):
 
         def store(name: str) -> None:
             if name in _LISTINGS:
@@ -64,7 +65,10 @@ def run_audit(results: TableStore, model: Tables, feeds: Feeds) -> Audit:
 
         change.drop(FIGURES)
         # Spark plans a whole query anew after each of its shuffles, so a query per table beats one for all.
-        side_by_side(results.spark, store, [*MODEL_TABLES, *_LISTINGS])
+        side_by_side(results.spark, store, [*DIMENSIONS, *_LISTINGS])
+        # Nearly every row of a fact has a grain of its own, so a task's hash table is as long as its input.
+        with short_splits(results.spark):
+            side_by_side(results.spark, store, FACTS)
     return Audit(results.snapshot())
 
 

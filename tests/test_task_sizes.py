@@ -3,8 +3,9 @@
 import pytest
 
 from reelmart.model.facts import FACT_RATING
-from reelmart.model.star import rebuild, rebuild_fact
+from reelmart.model.star import rebuild, rebuild_fact, stored_model
 from reelmart.plans.dashboard import refresh_dashboard
+from reelmart.quality.audit import run_audit, with_tallies
 from reelmart.session import settings_applied
 from reelmart.sources.feeds import BELIEFS, COLUMNS, HISTORY, MOVIES, read_feeds
 from reelmart.storage.scratch import staged
@@ -62,3 +63,8 @@ def test_keying_a_fact_takes_more_tasks_as_it_grows(spark, feeds, built):
 def test_the_dashboard_takes_more_tasks_as_the_facts_grow(spark, built):
     assert rows_per_task(spark, lambda: refresh_dashboard(built.model.snapshot(), built.reports)) < ROWS / 4
     assert built.reports.read("dashboard_genres").first().total_ratings == ROWS
+
+
+def test_the_audit_takes_more_tasks_as_the_facts_grow(spark, feeds, built):
+    model = with_tallies(stored_model(built.model.snapshot()))
+    assert rows_per_task(spark, lambda: run_audit(built.quality, model, feeds)) < ROWS / 4
