@@ -96,7 +96,28 @@ def _duplicates(table: str, label: str, *keys: str) -> Counts:
 
 
 def _grain(fact: str, label: str, time: str) -> Counts:
-    return _duplicates(fact, label, "user_sk", "movie_sk", time)
+    def probe(tables: Tables) -> checks.Figure:
+        grain = _narrow_grain(tables[fact], time)
+        return checks.duplicate_keys(grain, *grain.drop(checks.COPIES).columns)
+
+    return Counts(fact, {(label, "issues"): probe})
+
+
+def _narrow_grain(fact: DataFrame, time: str) -> DataFrame:
+    """Each row's user, movie and time, recoded one to one so that they take less room in a shuffle.
+
+    The low 24 bits of both keys and the second of the half day share one number. The other columns hold all that
+    remains, nulls included. They seldom differ from row to row, and so compress to almost nothing.
+    """
+    second = f"nvl(hour({time}) % 12 * 3600 + minute({time}) * 60 + second({time}), 0)"
+    user, movie = (f"nvl(bigint({key}), 0) & {2**24 - 1}" for key in ("user_sk", "movie_sk"))
+    return fact.selectExpr(
+        "shiftright(user_sk, 24) AS user_rest",
+        "shiftright(movie_sk, 24) AS movie_rest",
+        f"shiftleft({user}, 40) | shiftleft({movie}, 16) | {second} AS low_bits",
+        f"{time} - {second} * INTERVAL 1 SECOND AS time_rest",
+        *{checks.COPIES} & {*fact.columns},
+    )
 
 
 def _nulls(table: str, label: str, *columns: str) -> Counts:
