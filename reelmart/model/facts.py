@@ -61,16 +61,17 @@ def recommendation_events(feeds: Feeds) -> DataFrame:
 
 @dataclass(frozen=True)
 class Fact:
-    """The feeds that a fact comes from, and how they become its events."""
+    """The feeds that a fact comes from, how they become its events, and the column that dates those."""
 
     feeds: tuple[str, ...]
     events: Callable[[Feeds], DataFrame]
+    time: str
 
 
 FACTS = {
-    FACT_RATING: Fact(RATING_FEEDS, rating_events),
-    FACT_BELIEF: Fact((BELIEFS,), belief_events),
-    FACT_RECOMMENDATION: Fact((RECOMMENDATIONS,), recommendation_events),
+    FACT_RATING: Fact(RATING_FEEDS, rating_events, "rating_timestamp"),
+    FACT_BELIEF: Fact((BELIEFS,), belief_events, "belief_timestamp"),
+    FACT_RECOMMENDATION: Fact((RECOMMENDATIONS,), recommendation_events, "recommendation_timestamp"),
 }
 
 

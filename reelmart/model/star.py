@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.dates import day_of
 from reelmart.model.dimensions import DIM_MOVIE, DIMENSIONS
 from reelmart.model.facts import FACT_RATING, FACTS, resolve_keys, weigh_by_listings
 from reelmart.operators.joins import lookup_in_place
@@ -91,10 +93,11 @@ def store_fact(change: Change, name: str, feeds: Feeds, extendable: bool = False
         change.properties.pop(RATING_DELIVERIES, None)
     dimensions = {dimension: change.read(dimension) for dimension in DIMENSIONS}
     events = FACTS[name].events(feeds)
+    left_join = partial(lookup_in_place, derived={"full_date": day_of(FACTS[name].time)})
     if not extendable:
-        return change.replace(name, resolve_keys(events, dimensions, lookup_in_place))
+        return change.replace(name, resolve_keys(events, dimensions, left_join))
     change.drop(name)
-    append_facts(change, name, resolve_keys(events, dimensions, lookup_in_place, ["movieid"]))
+    append_facts(change, name, resolve_keys(events, dimensions, left_join, ["movieid"]))
     return change.read(name)
 
 

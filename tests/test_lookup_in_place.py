@@ -41,3 +41,16 @@ def test_a_hot_key_with_more_rows_than_a_broadcast_holds_is_shuffled(spark, even
     joined.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert joined.count() == hot.count() * table.count() > 0
+
+
+def test_rare_keys_that_spell_the_same_number_match_only_when_exactly_equal(spark):
+    # Malformed ids, made up for the test.
+    spellings = ["{}", "0{}", " {}", "{} ", "{}\n", "{}.0", "+{}", "-{}", "{}e0", "{}000000000000000", "{}\u0661"]
+    ids = ["", *{spelling.format(number): None for number in (*range(120), 9_999) for spelling in spellings}]
+    rows = [(text, number) for number, text in enumerate(ids)]
+    table = staged(spark.createDataFrame([*rows[:-20], (None, -1)], "first string, value bigint"))
+    events = staged(spark.createDataFrame([*rows, (None, -2)], "first string, payload bigint"))
+    expected = [(text, number, number if number < len(rows) - 20 else None) for text, number in rows]
+    joined = lookup_in_place(events, {"first": table})
+    assert joined.columns == ["first", "payload", "value"]
+    assert_rows(joined, [*expected, (None, -2, None)])
