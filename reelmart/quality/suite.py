@@ -106,16 +106,20 @@ def _grain(fact: str, label: str, time: str) -> Counts:
 def _narrow_grain(fact: DataFrame, time: str) -> DataFrame:
     """Each row's user, movie and time, recoded one to one so that they take less room in a shuffle.
 
-    The low 24 bits of both keys and the second of the half day share one number. The other columns hold all that
-    remains, nulls included. They seldom differ from row to row, and so compress to almost nothing.
+    The low 24 bits of both keys and the second of the half day share one number. The number of the half day is
+    rotated so that its low bytes lie right before those, and the rest of the second comes right after. What differs
+    from row to row is then one short run of bytes, even if the fact is not in time order. All that remains, nulls
+    included, compresses to almost nothing.
     """
+    half_day = f"unix_date(date({time})) * 2L + hour({time}) div 12"
     second = f"nvl(hour({time}) % 12 * 3600 + minute({time}) * 60 + second({time}), 0)"
     user, movie = (f"nvl(bigint({key}), 0) & {2**24 - 1}" for key in ("user_sk", "movie_sk"))
     return fact.selectExpr(
         "shiftright(user_sk, 24) AS user_rest",
         "shiftright(movie_sk, 24) AS movie_rest",
+        f"shiftleft({half_day}, 48) | shiftrightunsigned({half_day}, 16) AS half_day",
         f"shiftleft({user}, 40) | shiftleft({movie}, 16) | {second} AS low_bits",
-        f"{time} - {second} * INTERVAL 1 SECOND AS time_rest",
+        f"second({time}) + 1 - extract(SECOND FROM {time}) AS rest_of_second",
         *{checks.COPIES} & {*fact.columns},
     )
 
@@ -133,7 +137,7 @@ def _member_parity(dimension: str, raw_measure: str, feeds: tuple[str, ...]) ->
 
     def in_feeds(tables: Tables) -> checks.Figure:
         key = day_of("tstamp") if dimension == DIM_DATE else F.col(DIMENSIONS[dimension].natural_key)
-        return checks.distinct_values(stack_feeds(tables, feeds, key.alias("member")), "member")
+        return checks.distinct_values(stack_feeds(tables, feeds, key.alias("member")).distinct(), "member")
 
     label = "D_COUNT_COMPARISON"
     return Counts(dimension, {(label, raw_measure): in_feeds, (label, "dim_count"): _on(dimension, checks.row_count)})

@@ -1,6 +1,6 @@
 """The check that no user, movie and time occur twice in a fact."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import product
 
 from reelmart.model.facts import FACT_RATING
@@ -30,3 +30,18 @@ def test_the_check_shuffles_less_than_a_plain_grouping(spark):
     fact = spark.range(100_000, numPartitions=2).selectExpr(*keys, time)
     plain = shuffled_bytes(spark, fact.groupBy(fact.columns).count().where("count > 1").count)
     assert shuffled_bytes(spark, lambda: repeated(fact)) < 0.8 * plain
+
+
+def test_a_fact_out_of_time_order_shuffles_little_more_than_one_in_order(spark):
+    def moved(seconds):
+        keys = [f"pmod(xxhash64(id, '{key}'), 1000000) AS {key}" for key in ("user_sk", "movie_sk")]
+        time = f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '2020-01-01') AS rating_timestamp"
+        return shuffled_bytes(spark, lambda: repeated(spark.range(100_000, numPartitions=2).selectExpr(*keys, time)))
+
+    assert moved("pmod(xxhash64(id), 150000000)") < 1.3 * moved("id * 7")
+
+
+def test_times_that_share_the_low_bits_of_their_half_day_are_told_apart(spark):
+    steps = [0, *(sign * 2**bit for bit in range(21) for sign in (1, -1))]
+    times = [datetime(1970, 1, 1) + timedelta(hours=12 * step, microseconds=rest) for step in steps for rest in (0, -1)]
+    assert repeated(spark.createDataFrame([(1, 1, time) for time in times], GRAIN)) == 0
