@@ -49,8 +49,10 @@ def domain_violations(df: DataFrame, column: str, allowed: Sequence) -> Figure:
     return Figure(df, _count(df, ~F.col(column).isin(*allowed)))
 
 
-def distinct_values(df: DataFrame, column: str) -> Figure:
-    """The exact number of distinct non-null values."""
+def distinct_values(df: DataFrame, column: str, is_grouped: bool = False) -> Figure:
+    """The exact number of distinct non-null values. ``is_grouped`` says that ``df`` has one row for each already."""
+    if is_grouped:
+        return Figure(df, F.count(column))
     # Using the count keeps this shuffle identical to that of the other checks of the column, so Spark runs it once.
     return Figure(df, F.count_if(F.isnotnull(column) & (F.col("count") > 0)), per=(column,))
 

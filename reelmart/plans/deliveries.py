@@ -10,8 +10,8 @@ from reelmart.operators.reshape import stack
 from reelmart.plans.refresh import publish_from_raw
 from reelmart.session import side_by_side
 from reelmart.sources.deliveries import LEDGER, file_statuses, parse_files, typed_records
-from reelmart.sources.feeds import COLUMNS, MOVIES
-from reelmart.storage.scratch import staged, staged_for_block
+from reelmart.sources.feeds import ALL_FEEDS, COLUMNS, MOVIES
+from reelmart.storage.scratch import split_for_block, staged
 from reelmart.storage.tables import TableStore
 from reelmart.storage.warehouse import Warehouse
 
@@ -40,12 +40,15 @@ def take_in_files(raw: TableStore, files: DataFrame) -> None:
         new = files.join(seen, "file_id", "left_anti") if seen else files
         if new.isEmpty():
             return
-        with staged_for_block(parse_files(new)) as parsed:
-            entries = staged(_ledger_entries(new, file_statuses(parsed), seen))
+        # The parsed rows get a folder per table, so that each table reads only its own.
+        table = F.when(F.col("position") > 0, F.col("feed")).otherwise(LEDGER)
+        with split_for_block(parse_files(new).withColumn("table", table), "table", len(ALL_FEEDS) + 1) as parsed:
+            entries = staged(_ledger_entries(new, file_statuses(parsed.where(F.col("table") == LEDGER)), seen))
             loading = entries.where("rows_loaded > 0")
 
             def extend(feed: str) -> None:
-                records = typed_records(parsed, feed).join(loading, "file_id", "left_semi")
+                rows = parsed.where(F.col("table") == feed)
+                records = typed_records(rows, feed).join(loading, "file_id", "left_semi")
                 if feed == MOVIES:
                     movies, updates = change.read(MOVIES), latest_corrections(change, records)
                     unlisted = updates.join(movies, "movieid", "left_anti")
@@ -59,7 +62,8 @@ def take_in_files(raw: TableStore, files: DataFrame) -> None:
 
 def _ledger_entries(files: DataFrame, statuses: DataFrame, seen: DataFrame | None) -> DataFrame:
     identity = ["feed", "digest"]
-    entries = statuses.join(files.select("file_id", F.sha2("content", 256).alias("digest")), "file_id")
+    # The entries are used twice, and computing them reads and hashes the text of every file.
+    entries = staged(statuses.join(files.select("file_id", F.sha2("content", 256).alias("digest")), "file_id"))
     firsts = entries.groupBy(*identity).agg(F.min("file_id").alias("first_id"))
     if seen:
         firsts = firsts.join(seen, identity, "left_anti")

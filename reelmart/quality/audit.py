@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.dates import day_of
 from reelmart.functions.numeric import rounded
 from reelmart.functions.ratings import is_on_scale
-from reelmart.model.dimensions import DIMENSIONS
+from reelmart.model.dimensions import DIM_DATE, DIM_MOVIE, DIM_USER, DIMENSIONS
 from reelmart.model.facts import FACTS
 from reelmart.model.star import Tables, ensure_model
-from reelmart.operators.checks import COPIES, measure, null_count
+from reelmart.operators.checks import COPIES, measure, null_count, value_counts
 from reelmart.operators.reshape import stack
-from reelmart.quality.suite import CHECKS, FIGURE_LABELS, FOREIGN_KEYS, Counts, Listing, figures_of, rows_for
-from reelmart.session import shuffles_sized_for, side_by_side
-from reelmart.sources.feeds import Feeds, read_feeds
-from reelmart.storage.parquet import short_splits
-from reelmart.storage.scratch import staged
+from reelmart.quality.suite import CHECKS, FEEDS, FIGURE_LABELS, FOREIGN_KEYS, Counts, Listing, figures_of, rows_for
+from reelmart.session import is_small, shuffles_sized_for, side_by_side
+from reelmart.sources.feeds import TIMED_FEEDS, Feeds, read_feeds
+from reelmart.storage.parquet import files_kept_open, short_splits
+from reelmart.storage.scratch import staged_in_parts
 from reelmart.storage.tables import Snapshot, TableStore
 from reelmart.storage.warehouse import Warehouse
 
@@ -42,6 +43,14 @@ _CODES = ("rating_source", "is_seen", "user_certainty")
 _RATINGS = ("rating", "user_predict_rating", "system_predict_rating", "predicted_rating")
 _ALL_KEYS = "all_keys"
 
+# These figures of the facts are measured with a dimension's own, which read and group the same keys.
+_MEASURED_WITH = {
+    **{f"null_{dimension.key}": name for name, dimension in DIMENSIONS.items()},
+    "orphan_users": DIM_USER,
+    "orphan_movies": DIM_MOVIE,
+    "orphan_dates": DIM_DATE,
+}
+
 
 def stored_tables(warehouse: Warehouse, data_dir: str) -> Tables:
     """What the checks read: the feeds of a data folder and the warehouse's model. No stored table is rebuilt."""
@@ -53,15 +62,17 @@ def run_audit(results: TableStore, model: Tables, feeds: Feeds) -> Audit:
     """Check the model against the feeds and store all results, replacing earlier ones. Findings raise nothing.
 
     Each fact is read twice: for its grain, and for the tallies from which all other checks are answered.
+    Each feed is read once.
     """
-    tables = {**feeds, **with_tallies(model)}
+    tables = {**feeds, **_feed_tallies(feeds), **with_tallies(model)}
+    figures = _figures(tables)
     with results.change() as change, shuffles_sized_for(results.spark, [model[name] for name in FACTS]):
 
         def store(name: str) -> None:
             if name in _LISTINGS:
                 change.create(_LISTINGS[name], CHECKS[name].rows(tables))
             else:
-                change.append(FIGURES, _figures(name, tables))
+                change.append(FIGURES, figures[name])
 
         change.drop(FIGURES)
         # Spark plans a whole query anew after each of its shuffles, so a query per table beats one for all.
@@ -77,17 +88,22 @@ def with_tallies(model: Tables) -> dict[str, DataFrame]:
     tables = dict(model)
     spark = next(iter(model.values())).sparkSession
     untallied = [name for name in FACTS if f"{name}.{_ALL_KEYS}" not in model]
-    for tallies in side_by_side(spark, lambda name: _tallies(name, model[name]), untallied).values():
-        tables |= tallies
+    with files_kept_open(spark, len(FOREIGN_KEYS) + 1):
+        for tallies in side_by_side(spark, lambda name: _tallies(name, model[name]), untallied).values():
+            tables |= tallies
     return tables
 
 
-def _figures(table: str, tables: Tables) -> DataFrame:
-    """The figures of one table's counting checks, and the number of its rows that lack a key."""
-    figures = figures_of([name for name in _COUNTS if CHECKS[name].table == table], tables)
-    key = DIMENSIONS[table].natural_key if table in DIMENSIONS else _ALL_KEYS
-    figures[table, None, None, "null_keys"] = null_count(rows_for(tables, table, key), key)
-    return measure(figures, FIGURE_LABELS).coalesce(1)
+def _figures(tables: Tables) -> dict[str, DataFrame]:
+    """A query per table for the figures of the counting checks, and for the number of rows that lack a key."""
+    queries = {}
+    for table in (*DIMENSIONS, *FACTS):
+        key = DIMENSIONS[table].natural_key if table in DIMENSIONS else _ALL_KEYS
+        queries[table] = {(table, None, None, "null_keys"): null_count(rows_for(tables, table, key), key)}
+    for labels, figure in figures_of(_COUNTS, tables).items():
+        table, *_, name = labels
+        queries[_MEASURED_WITH.get(name, table)][labels] = figure
+    return {table: measure(figures, FIGURE_LABELS).coalesce(1) for table, figures in queries.items()}
 
 
 def _tallies(name: str, fact: DataFrame) -> dict[str, DataFrame]:
@@ -99,14 +115,40 @@ def _tallies(name: str, fact: DataFrame) -> dict[str, DataFrame]:
     coarse = {own: F.when(is_on_scale(own), rounded(own, 1)).otherwise(fact[own]) for own in _RATINGS if own in values}
     has_all_keys = F.when(F.expr(" AND ".join(f"{key} IS NOT NULL" for key in FOREIGN_KEYS)), True)
     sets = [*[[key] for key in FOREIGN_KEYS], [_ALL_KEYS, *values]]
-    tally = F.coalesce(*[F.when(F.grouping(columns[0]) == 0, columns[0]) for columns in sets]).alias("tally")
-    grouped = fact.withColumns({_ALL_KEYS: has_all_keys, **coarse}).groupingSets(sets, *FOREIGN_KEYS, *sets[-1])
-    counted = staged(grouped.agg(tally, F.count("*").alias(COPIES)))
-    parts = {columns[0]: counted.where(F.col("tally") == columns[0]).select(*columns, COPIES) for columns in sets}
+    parts = _count_per(fact.withColumns({_ALL_KEYS: has_all_keys, **coarse}), sets)
+    parts[_ALL_KEYS] = _unshuffled_if_small(parts[_ALL_KEYS])
     parts |= dict.fromkeys(["", ",".join(coarse), *values], parts[_ALL_KEYS])
     return {f"{name}.{columns}": part for columns, part in parts.items()}
 
 
+def _feed_tallies(feeds: Feeds) -> dict[str, DataFrame]:
+    """From one pass over the timed feeds, their ``copies`` of each user, of each day, and of each fact's rows."""
+    numbers = {feed: number for number, feed in enumerate(TIMED_FEEDS)}
+    rows = stack(feeds[feed].withColumn("feed", F.lit(number)) for feed, number in numbers.items() if feed in feeds)
+    sets = [["userid"], ["full_date", "feed"]]
+    with files_kept_open(rows.sparkSession, len(sets)), shuffles_sized_for(rows.sparkSession, feeds.values()):
+        parts = _count_per(rows.withColumn("full_date", day_of("tstamp")), sets)
+    daily = _unshuffled_if_small(parts["full_date"])
+    parts["full_date"] = value_counts(daily, "full_date", name=COPIES)
+    for name, fact in FACTS.items():
+        parts[name] = daily.where(F.col("feed").isin([numbers[feed] for feed in fact.feeds]))
+    return {f"{FEEDS}.{name}": part for name, part in parts.items()}
+
+
+def _count_per(rows: DataFrame, sets: list[list[str]]) -> dict[str, DataFrame]:
+    """Count the ``copies`` per each set of columns in one pass. Each count is stored apart, by its first column."""
+    named = {columns[0]: columns for columns in sets}
+    tally = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in named]).alias("tally")
+    grouped = rows.groupingSets(sets, *[column for columns in sets for column in columns])
+    parts = staged_in_parts(grouped.agg(tally, F.count("*").alias(COPIES)), "tally", named)
+    return {name: part.select(*named[name], COPIES) for name, part in parts.items()}
+
+
+def _unshuffled_if_small(tally: DataFrame) -> DataFrame:
+    """A tally in one partition can be grouped and summed without a shuffle."""
+    return tally.coalesce(1) if is_small(tally) else tally
+
+
 class Audit:
     """The stored results of one run of the suite."""
 

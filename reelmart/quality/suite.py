@@ -32,6 +32,9 @@ SEEN_CODES = (-1, 0, 1)
 FOREIGN_KEYS = tuple(dimension.key for dimension in DIMENSIONS.values())
 FIGURE_LABELS = ("table_name", "check_name", "check_type", "measure")
 
+# In the names of tallies, this stands for the timed feeds together.
+FEEDS = "feeds"
+
 Probe = Callable[[Tables], checks.Figure]
 
 
@@ -136,7 +139,10 @@ def _member_parity(dimension: str, raw_measure: str, feeds: tuple[str, ...]) ->
     """Counts the feeds' keys without the dimension's own code, so that a fault in that code would show."""
 
     def in_feeds(tables: Tables) -> checks.Figure:
-        key = day_of("tstamp") if dimension == DIM_DATE else F.col(DIMENSIONS[dimension].natural_key)
+        natural_key = DIMENSIONS[dimension].natural_key
+        if tally := tables.get(f"{FEEDS}.{natural_key}"):
+            return checks.distinct_values(tally, natural_key, is_grouped=True)
+        key = day_of("tstamp") if dimension == DIM_DATE else F.col(natural_key)
         return checks.distinct_values(stack_feeds(tables, feeds, key.alias("member")).distinct(), "member")
 
     label = "D_COUNT_COMPARISON"
@@ -145,16 +151,20 @@ def _member_parity(dimension: str, raw_measure: str, feeds: tuple[str, ...]) ->
 
 def _row_parity(fact: str, label: str) -> Counts:
     def in_feeds(tables: Tables) -> checks.Figure:
-        return checks.row_count(stack_feeds(tables, FACTS[fact].feeds, "tstamp"))
+        return checks.row_count(tables.get(f"{FEEDS}.{fact}") or stack_feeds(tables, FACTS[fact].feeds, "tstamp"))
 
     return Counts(fact, {(label, "raw_count"): in_feeds, (label, "fact_count"): _on(fact, checks.row_count)})
 
 
+def _keys_used(fact: str, key: str) -> Probe:
+    return lambda tables: checks.distinct_values(rows_for(tables, fact, key), key, f"{fact}.{key}" in tables)
+
+
 def _coverage(dimension: str, entity: str) -> Counts:
     probes = {}
     for fact, event in {FACT_RATING: "rating", FACT_BELIEF: "belief", FACT_RECOMMENDATION: "recommendation"}.items():
         label = f"{entity}_coverage_{event}"
-        probes[label, f"fact_{entity}s"] = _on(fact, checks.distinct_values, DIMENSIONS[dimension].key)
+        probes[label, f"fact_{entity}s"] = _keys_used(fact, DIMENSIONS[dimension].key)
         probes[label, f"dim_{entity}s"] = _on(dimension, checks.row_count)
     return Counts(dimension, probes)
 

@@ -1,8 +1,9 @@
-"""Measuring what a piece of work shuffles."""
+"""Measuring what a piece of work reads and shuffles."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +19,18 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     before = so_far()
     work()
     return so_far() - before
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that a session reads from files while it runs ``work``."""
+    context = spark.sparkContext._jsc.sc()
+    jvm, no_quantiles = spark._jvm, spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def latest_stages_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, jvm.java.util.ArrayList())
+        return iter(jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages))
+
+    before = next((stage.stageId() for stage in latest_stages_first()), -1)
+    work()
+    return sum(stage.inputRecords() for stage in takewhile(lambda own: own.stageId() > before, latest_stages_first()))
