stream_recommendation_outcomes: join only the events that may pair

Symptom: Each batch read all its staged events up to nine times for two joins, although few events can pair, and hashed them before sorting them.
Evidence: On 0.08 GB the query read 102,648,057 rows with 34 exchanges and 5 joins, shuffled 566 MB, and its largest task held 436 MB.
Fix: Stage the events that may pair in their own folder, match new and stored events in one join, and drop copies in the sort that the window needs anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1888 -> 1612 s, shuffle 5.59 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 14.38 -> 6.43 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 570 -> 403 MB; at 6 GB of input CPU 10634 -> 8921 s, shuffle 38.10 -> 38.49 GB, spill 0.00 -> 0.44 GB, read 120.29 -> 42.19 GB, longest task 100 -> 96 s, peak JVM execution memory of a task 738 -> 906 MB; with hot keys, at 1 GB of input CPU 1771 -> 1570 s, shuffle 5.06 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 12.89 -> 5.92 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 705 -> 403 MB.

@@ -16,9 +16,9 @@ from reelmart.functions.dates import day_of, time_slot
 from reelmart.operators.joins import join_in_tiles
 from reelmart.operators.reshape import stack
 from reelmart.operators.skew import hot_key_condition
-from reelmart.session import estimated_bytes, shuffle_partitions, side_by_side
+from reelmart.session import estimated_bytes, shuffle_partitions, shuffles_sized_for, side_by_side
 from reelmart.sources.usable import GRAIN, PAIR, valid_ratings, with_values
-from reelmart.storage.scratch import staged_for_block
+from reelmart.storage.scratch import split_for_block
 from reelmart.storage.tables import Change, Snapshot, month_of
 from reelmart.streaming.history import history_around
 from reelmart.streaming.runtime import Sink
@@ -40,11 +40,13 @@ def track_outcomes(recommendations: DataFrame, ratings: DataFrame, sink: Sink) -
 
 def _match_batch(change: Change, batch: DataFrame) -> None:
     """A pair is written by the batch that brings the later arrival of its two events."""
-    with staged_for_block(_with_history(batch, change)) as events:
-        paired = events.where("may_pair")
-        new, old = paired.where("is_new"), paired.where("NOT is_new")
+    # The join reads its sides several times, so the events that may pair get a folder of their own.
+    with (
+        split_for_block(_with_history(batch, change), "may_pair", parts=2) as events,
+        shuffles_sized_for(events.sparkSession, [events]),
+    ):
         outputs = {
-            OUTCOMES: (stack([_pairs(served_in=new, rated_in=paired), _pairs(served_in=old, rated_in=new)]), None),
+            OUTCOMES: (_new_pairs(events.where("may_pair")), None),
             _EVENTS: (events.where("is_new").select(*batch.columns), month_of("tstamp")),
         }
         side_by_side(change.spark, lambda name: change.append(name, *outputs[name]), outputs)
@@ -61,22 +63,24 @@ def _with_history(batch: DataFrame, stored: Snapshot) -> DataFrame:
         nearby = history_around(stored, _EVENTS, _days_in_reach(batch))
         events = stack([events, nearby.withColumn("is_new", F.lit(False))])
 
-    def distinct(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
-
     # The size of a batch may be unknown, and is then estimated as huge.
     partitions = shuffle_partitions(batch.sparkSession)
     tasks = min(max(partitions, estimated_bytes(events) // _TASK_BYTES), 32 * partitions)
     is_hot = hot_key_condition(events, PAIR)
-    ordinary = distinct((events if is_hot is None else events.where(~is_hot)).repartition(tasks, *PAIR))
+    ordinary = (events if is_hot is None else events.where(~is_hot)).repartition(tasks, *PAIR)
+    # Copies of an event are neighbours in this order, and a stored one comes first.
+    in_order = Window.partitionBy(*PAIR).orderBy("tstamp", "rating", "is_new")
+    same_time, same_rating = (F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in ("tstamp", "rating"))
     served, rated, arrived = (
-        F.bool_or(condition).over(Window.partitionBy(*PAIR))
+        F.bool_or(condition).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         for condition in (F.isnull("rating"), F.isnotnull("rating"), F.col("is_new"))
     )
-    marked = ordinary.withColumn("may_pair", served & rated & arrived).where("is_new OR may_pair")
+    marked = ordinary.withColumns({"is_copy": same_time & same_rating, "may_pair": served & rated & arrived})
+    kept = marked.where("NOT is_copy AND (is_new OR may_pair)").drop("is_copy")
     if is_hot is None:
-        return marked
-    return marked.unionByName(distinct(events.where(is_hot)).withColumn("may_pair", F.lit(True)))
+        return kept
+    hot = events.where(is_hot).groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+    return kept.unionByName(hot.withColumn("may_pair", F.lit(True)))
 
 
 def _days_in_reach(batch: DataFrame) -> DataFrame:
@@ -86,16 +90,29 @@ def _days_in_reach(batch: DataFrame) -> DataFrame:
     return batch.select("userid", F.explode(F.array(*days)).alias("tstamp"))
 
 
-def _pairs(served_in: DataFrame, rated_in: DataFrame) -> DataFrame:
-    """A rating can only follow a recommendation of its own time slot or the one before, so no others meet."""
+def _new_pairs(events: DataFrame) -> DataFrame:
+    """The pairs of which at least one event is new.
+
+    A rating can only follow a recommendation of its own time slot or the one before, so no others meet. A new rating
+    meets new and stored recommendations, and a stored rating only new ones.
+    """
     served_at, rated_at = F.col("recommended_at"), F.col("rated_at")
     slot = time_slot(F.col("tstamp"), RESPONSE_WINDOW)
-    served = served_in.where("rating IS NULL").select(
-        *PAIR, F.col("tstamp").alias("recommended_at"), F.explode(F.array(slot, slot + 1)).alias("slot")
+    served = events.where("rating IS NULL").select(
+        *PAIR,
+        F.col("tstamp").alias("recommended_at"),
+        F.explode(F.array(slot, slot + 1)).alias("slot"),
+        F.col("is_new").alias("newly_served"),
+    )
+    rated = with_values(events, "rating").select(
+        *PAIR,
+        "rating",
+        F.col("tstamp").alias("rated_at"),
+        slot.alias("slot"),
+        F.explode(F.expr("if(is_new, array(true, false), array(true))")).alias("newly_served"),
     )
-    rated = with_values(rated_in, "rating").withColumn("slot", slot).withColumnRenamed("tstamp", "rated_at")
     return (
-        join_in_tiles(rated, served, [*PAIR, "slot"])
+        join_in_tiles(rated, served, [*PAIR, "slot", "newly_served"])
         .where((rated_at > served_at) & (rated_at <= served_at + RESPONSE_WINDOW))
         .select(*PAIR, served_at, rated_at, "rating")
     )

@@ -1,14 +1,20 @@
 """A batch of a stream that matches ratings with recommendations shuffles the ratings as seldom as it can."""
 
+from datetime import datetime, timedelta
+
 import pytest
 
 from reelmart.operators.reshape import stack
 from reelmart.session import settings_applied
+from reelmart.sources.feeds import ADDITIONAL, HISTORY, RECOMMENDATIONS
 from reelmart.sources.usable import PAIR
 from reelmart.storage.scratch import staged
 from reelmart.storage.upserts import FEWEST_BUCKETS
 from reelmart.streaming import attribution, outcomes
-from tests.traffic import shuffled_bytes
+from reelmart.streaming.jobs import start_stream, stream_result
+from tests.comparison import assert_rows
+from tests.made_up_data import frame, write_table
+from tests.traffic import rows_read, shuffled_bytes
 
 RATINGS, SERVED = 60_000, 600
 
@@ -46,3 +52,41 @@ def test_ratings_without_a_recommendation_stay_out_of_the_joins(spark, store, ev
     with store.change() as change:
         assert shuffled_bytes(spark, lambda: outcomes._match_batch(change, events.drop("prediction"))) < 3 * one_shuffle
     assert store.read(outcomes.OUTCOMES).count() == SERVED
+
+
+def test_ratings_without_a_recommendation_are_not_read_for_the_join(spark, store, events):
+    with store.change() as change:
+        assert rows_read(spark, lambda: outcomes._match_batch(change, events.drop("prediction"))) < 3.5 * RATINGS
+    assert store.read(outcomes.OUTCOMES).count() == SERVED
+
+
+def test_copies_nulls_and_empty_batches_give_each_pair_once(warehouse, tmp_path):
+    # Repeated and incomplete rows, made up for the test.
+    first, second, third, fourth = (datetime(2024, 1, day) for day in (1, 2, 3, 4))
+    odd = [(None, "1", 4.0, third), ("a", None, 4.0, third), ("a", "1", None, third), ("a", "1", 4.0, None)]
+    rated = [("a", "1", 4.0, third), ("", "", 1.0, third), *odd]
+    served = [("a", first, "1", 3.0), ("a", first, "1", None), (None, first, "1", 3.0), ("a", first, None, 3.0)]
+    waves = [
+        (odd, []),
+        (rated, served),
+        ([*rated, ("a", "1", 2.0, third), ("a", "1", 4.0, fourth)], [("a", second, "1", 3.0), ("", first, "", 3.0)]),
+        (rated, served),
+    ]
+    for wave, (ratings, recommendations) in enumerate(waves):
+        for feed, rows in {HISTORY: ratings, ADDITIONAL: ratings, RECOMMENDATIONS: recommendations}.items():
+            write_table(tmp_path / feed / f"{wave}.parquet", feed, rows)
+        start_stream("outcomes", str(tmp_path), warehouse).awaitTermination()
+    distinct_ratings = [(third, 4.0), (third, 2.0), (fourth, 4.0)]
+    pairs = [("a", "1", served_at, *rating) for served_at in (first, second) for rating in distinct_ratings]
+    assert_rows(stream_result("outcomes", warehouse), [*pairs, ("", "", first, third, 1.0)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_user_and_movie_gets_each_pair_once_across_batches(spark, store):
+    times = [datetime(2024, 1, 1) + timedelta(hours=hours) for hours in range(60)]
+    rows = [("a", "1", 4.0 if number % 2 else None, time) for number, time in enumerate(times)]
+    for batch in (rows[20:40], rows[:30], rows):
+        with store.change() as change:
+            outcomes._match_batch(change, staged(frame(spark, HISTORY, batch)))
+    pairs = [("a", "1", served, rated, 4.0) for served in times[::2] for rated in times[1::2] if rated > served]
+    assert_rows(store.read(outcomes.OUTCOMES), pairs)
