@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.incremental.catalog import stored_corrections
 from reelmart.incremental.extension import extend_model
 from reelmart.model.dimensions import DIM_DATE, DIM_MOVIE, DIM_USER
-from reelmart.model.facts import FACT_BELIEF, FACT_RATING, FACT_RECOMMENDATION
+from reelmart.model.facts import FACT_BELIEF, FACT_RATING, FACT_RECOMMENDATION, FACTS
 from reelmart.model.star import Tables, is_extendable, rebuild
 from reelmart.operators.reshape import stack
 from reelmart.quality.audit import RESULT_TABLES, Audit, run_audit
+from reelmart.quality.suite import FEEDS
 from reelmart.session import side_by_side
 from reelmart.sources.csv_files import FILE_NAMES, read_csv
 from reelmart.sources.feeds import ALL_FEEDS, MOVIES, TIMED_FEEDS, Feeds
@@ -40,7 +41,11 @@ def full_refresh(input_dir: str, warehouse: Warehouse, run_id: str | None = None
     """
     run_id = run_id or uuid.uuid4().hex
     feeds = ingest_extracts(input_dir, warehouse.raw, run_id)
-    return _summary(feeds, warehouse.model, publish_from_raw(warehouse))
+    earlier_results = warehouse.quality.snapshot().version
+    audit = publish_from_raw(warehouse)
+    # Repeating a finished run skips its audit, and other jobs may have changed the tables since.
+    is_audit_fresh = warehouse.quality.snapshot().version > earlier_results
+    return _summary(feeds, warehouse.model, audit, is_audit_fresh)
 
 
 def publish_from_raw(warehouse: Warehouse, undelivered: Snapshot | None = None) -> Audit:
@@ -92,7 +97,7 @@ def _build_id(raw: Snapshot) -> str:
     return f"raw version {raw.version}"
 
 
-def _summary(feeds: Feeds, model: Layer, audit: Audit) -> DataFrame:
+def _summary(feeds: Feeds, model: Layer, audit: Audit, is_audit_fresh: bool) -> DataFrame:
     rows = F.count("*")
     chart = model.published("vw_top_10_movies").orderBy(F.desc_nulls_last("avg_rating"), "title")
     figures = {
@@ -102,4 +107,16 @@ def _summary(feeds: Feeds, model: Layer, audit: Audit) -> DataFrame:
         "top_title": chart.select("title").limit(1),
         "mae_global": model.published("vw_recommendation_quality_metrics").select("mae_global"),
     }
-    return model.spark.range(1, numPartitions=1).select(*[df.scalar().alias(name) for name, df in figures.items()])
+    values = {name: df.scalar() for name, df in figures.items()}
+    if is_audit_fresh:
+        values |= _audited_sizes(feeds, audit)
+    return model.spark.range(1, numPartitions=1).select(*[value.alias(name) for name, value in values.items()])
+
+
+def _audited_sizes(feeds: Feeds, audit: Audit) -> dict[str, Column]:
+    """The sizes of the facts and the feeds. Only feeds that the audit has not counted are read."""
+    counted = audit.row_counts()
+    sizes = {name: counted.select(table).scalar() for name, table in _TABLE_SIZES.items() if table in FACTS}
+    of_facts = {feed for fact in FACTS.values() for feed in fact.feeds}
+    others = stack(rows.select("movieid") for feed, rows in feeds.items() if feed not in of_facts)
+    return sizes | {"raw_rows": counted.select(FEEDS).scalar() + others.agg(F.count("*")).scalar()}

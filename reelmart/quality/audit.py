@@ -181,6 +181,14 @@ class Audit:
             total(check.isin(*_RULE_CHECKS)).alias("rule_issues"),
         ).withColumn("passed", F.expr("repeated_keys = 0 AND null_keys = 0 AND count_gap = 0 AND rule_issues = 0"))
 
+    def row_counts(self) -> DataFrame:
+        """One row with the number of rows found in each fact, and in the ``feeds`` of all facts together."""
+        figure = F.col("measure")
+        counts = {name: (figure == "fact_count") & (F.col("table_name") == name) for name in FACTS}
+        counts[FEEDS] = figure == "raw_count"
+        totals = [F.sum(F.when(is_counted, F.col("value"))).alias(name) for name, is_counted in counts.items()]
+        return self._snapshot.read(FIGURES).agg(*totals)
+
     def _as_figures(self, name: str) -> DataFrame:
         listing = self._snapshot.read(_LISTINGS[name])
         *values, count = [column for column in listing.columns if column != "check_type"]

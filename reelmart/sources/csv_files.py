@@ -10,7 +10,7 @@ of every size are read as lines, in parallel, and every record is held to the on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions import csv_text
@@ -59,27 +59,51 @@ def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
 def _records(spark: SparkSession, path: str) -> DataFrame:
     """Every ``record`` with its ``file`` and ``is_header``.
 
-    Most lines are a data record wherever they stand, and are never shuffled. Their place matters only in a file
-    with quoted line breaks, and for lines that look like their file's first.
+    Most lines are a data record wherever they stand, and are never shuffled. Most files have the usual header, and
+    only once, so it is known by its text. Only other files are read once more, for the lines whose place matters:
+    all of them if there are quoted line breaks, and otherwise those that look like a first line.
     """
     lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), "value"
     )
     value, text = F.col("value"), lines.where(_has_text())
-    per_split = text.groupBy("file", "split").agg(
-        F.min_by(F.xxhash64(value), "line").alias("first"), F.bool_or(csv_text.has_odd_quotes(value)).alias("breaks")
-    )
-    files = staged(per_split.groupBy("file").agg(F.expr("min_by(first, split) first"), F.expr("any(breaks) breaks")))
-    # This is no larger than the list of files, which Spark holds in memory anyway.
-    known = lines.join(F.broadcast(files), "file")
-    needs_place = F.col("breaks") | (F.xxhash64(value) == F.col("first"))
-    placed = _joined_lines(staged(known.where(needs_place).select(*lines.columns)))
-    plain = known.where(~needs_place & _has_text()).select("file", "value", F.lit(False).alias("is_header"))
+    line_hash = F.xxhash64(value)
+    first_line = text.select(line_hash).first()
+    usual_header = F.lit(first_line[0] if first_line else None)
+    irregular = _irregular_files(text, usual_header)
+
+    is_irregular = F.col("file").isin([row.file for row in irregular])
+    has_breaks = F.col("file").isin([row.file for row in irregular if row.breaks])
+    looks_first = is_irregular & line_hash.isin({row.first for row in irregular})
+    is_header = ~is_irregular & (line_hash == usual_header)
+    parts = [text.where(~has_breaks & ~looks_first).select("file", "value", is_header.alias("is_header"))]
+    if irregular:
+        parts.append(_joined_lines(staged(_numbered(lines.where(is_irregular).where(has_breaks | looks_first)))))
     without_line_end = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return stack([plain, placed]).select("file", "is_header", without_line_end.alias("record"))
+    return stack(parts).select("file", "is_header", without_line_end.alias("record"))
+
+
+def _irregular_files(text: DataFrame, usual_header: Column) -> list[Row]:
+    """Each ``file`` that has quoted line ``breaks``, another ``first`` line than the usual header, or that one twice.
+
+    Lines are given by their hashes. The result is no larger than the list of files, which Spark holds in memory anyway.
+    """
+    value, line_hash = F.col("value"), F.xxhash64("value")
+    splits = _numbered(text).groupBy("file", "split")
+    per_split = splits.agg(
+        F.min_by(line_hash, "line").alias("first"),
+        F.bool_or(csv_text.has_odd_quotes(value)).alias("breaks"),
+        F.count_if(line_hash == usual_header).alias("headers"),
+    )
+    files = per_split.groupBy("file").agg(
+        F.expr("min_by(first, split) first"), F.expr("any(breaks) breaks"), F.expr("sum(headers) headers")
+    )
+    return files.where(F.col("breaks") | (F.col("first") != usual_header) | (F.col("headers") > 1)).collect()
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add ``line``, which orders the lines of a split."""
+    return lines.withColumn("line", F.monotonically_increasing_id())
 
 
 def _joined_lines(lines: DataFrame) -> DataFrame:
